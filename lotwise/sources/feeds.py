@@ -1,0 +1,56 @@
+"""The feeds and the shapes of their JSON payloads.
+
+Every leaf is declared as text, because the services quote numbers in some years and not in
+others. Fields bind by name, so key order and further keys do not matter.
+"""
+
+from collections.abc import Iterable
+
+AVAILABILITY = "availability"
+REGISTER = "datastore"
+STATION_FEED = "humidity"
+WEATHER = ("temperature", "rainfall", "humidity", "wind_direction", "wind_speed")
+ALL = (AVAILABILITY, REGISTER, *WEATHER)
+
+# The columns that identify a request. Retries and reruns answer the same request again.
+REQUEST = ("feed", "area", "slot_key", "page_no")
+
+AVAILABILITY_PAYLOAD = """struct<
+    items: array<struct<
+        timestamp: string,
+        carpark_data: array<struct<
+            carpark_number: string,
+            carpark_info: array<struct<
+                lot_type: string, lots_available: string, total_lots: string
+            >>
+        >>
+    >>
+>"""
+
+WEATHER_PAYLOAD = """struct<
+    metadata: struct<stations: array<struct<
+        id: string, name: string, location: struct<latitude: string, longitude: string>
+    >>>,
+    items: array<struct<
+        timestamp: string, readings: array<struct<station_id: string, value: string>>
+    >>
+>"""
+
+REGISTER_PAYLOAD = """struct<
+    result: struct<
+        fields: array<struct<id: string, type: string>>,
+        records: array<struct<
+            car_park_no: string, address: string, x_coord: string, y_coord: string
+        >>,
+        total: string
+    >
+>"""
+
+
+def checked(feeds: Iterable[str]) -> list[str]:
+    """``feeds`` as a list; raise ``ValueError`` if one is unknown."""
+    feeds = list(feeds)
+    unknown = [feed for feed in feeds if feed not in ALL]
+    if unknown:
+        raise ValueError(f"unknown feed {', '.join(unknown)}; choose from {', '.join(ALL)}")
+    return feeds
