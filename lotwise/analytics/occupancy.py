@@ -150,13 +150,18 @@ def daily_turnover(reports: DataFrame) -> DataFrame:
 
 def lagged_pairs(reports: DataFrame, lags: Sequence[timedelta]) -> DataFrame:
     """Each point's occupancy beside the ``earlier`` one exactly ``lag_minutes`` before it."""
-    earlier = {str(lag // timedelta(minutes=1)): series.shifted("occupancy", -lag) for lag in lags}
+    earlier = [
+        F.struct(
+            F.lit(lag // timedelta(minutes=1)).alias("lag_minutes"),
+            series.shifted("occupancy", -lag).alias("earlier"),
+        )
+        for lag in lags
+    ]
     return (
         series.with_slot_number(series.points(reports))
-        .withColumns(earlier)
-        .unpivot(["carpark_id", "occupancy"], list(earlier), "lag_minutes", "earlier")
+        .withColumn("lags", F.array(*earlier))
+        .select("carpark_id", "occupancy", F.inline("lags"))
         .where(F.col("earlier").isNotNull())
-        .withColumn("lag_minutes", F.col("lag_minutes").cast("int"))
     )
 
 

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.forecasting import features
-from lotwise.forecasting.models import Recipe
+from lotwise.forecasting.models import Recipe, predict
 from lotwise.functions import clock
 from lotwise.operators import series
 from lotwise.operators.rows import overall
 from lotwise.runtime import scratch_table
 from lotwise.warehouse import Warehouse
 
-HABITS = Recipe("day_ahead", features.DAY_AHEAD, "occupancy")
+HABITS = Recipe("day_ahead", features.DAY_AHEAD, "occupancy", rule_of_thumb="habit")
 
 
 def forecast_with_bands(
@@ -32,7 +32,7 @@ def forecast_with_bands(
     in_training = (F.col("date_time") < clock.at(cutoff)) & F.col("has_habit")
     model = HABITS.fit(cases.where(in_training))
     forecast = F.col("forecast")
-    scored = model.transform(cases).withColumn("forecast", features.within_unit(F.col("prediction")))
+    scored = predict(model, cases).withColumn("forecast", features.within_unit(F.col("prediction")))
 
     tails = [(1 - coverage) / 2, (1 + coverage) / 2]
     # Errors in steps of a thousandth have at most 2,001 values, which bounds the exact quantiles.

@@ -8,13 +8,12 @@ from collections.abc import Iterable
 from datetime import datetime
 
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.forecasting import features
 from lotwise.forecasting.features import CALENDAR, FULLNESS, HISTORY, LOCAL_WEATHER
-from lotwise.forecasting.models import ModelStore, Recipe, logistic, root_mean_square
+from lotwise.forecasting.models import ModelStore, Recipe, logistic, predict, root_mean_square
 from lotwise.operators import series
 from lotwise.runtime import scratch_table
 from lotwise.sources.inputs import Inputs
@@ -24,7 +23,7 @@ OCCUPANCY_MODEL = "occupancy"
 RISK_MODEL = "full_risk"
 
 WITH_WEATHER = Recipe("habits_and_weather", (*HISTORY, *CALENDAR, *LOCAL_WEATHER), "change")
-FULL_RISK = Recipe("fullness", FULLNESS, "later_full", logistic)
+FULL_RISK = Recipe("fullness", FULLNESS, "later_full", logistic, rule_of_thumb="usually_full")
 
 
 def settled_cases(points: DataFrame) -> DataFrame:
@@ -94,7 +93,7 @@ def forecast_full_risk(warehouse: Warehouse, reports: DataFrame, cutoff: datetim
             "carpark_id",
             F.col("date_time").alias("origin_time"),
             (F.col("later_full") == 1).alias("became_full"),
-            vector_to_array("probability")[1].alias("probability"),
+            F.col("prediction").alias("probability"),
         ),
     )
     outcome = F.col("became_full").cast("double")
@@ -113,4 +112,4 @@ def forecast_full_risk(warehouse: Warehouse, reports: DataFrame, cutoff: datetim
 def _scored(store: ModelStore, recipe: Recipe, cases: DataFrame, cutoff: datetime) -> DataFrame:
     cases = kept_for(cases, [recipe])
     model = store.load(train_and_save(store, recipe, cases, cutoff))
-    return model.transform(features.starting_from(cases, cutoff))
+    return predict(model, features.starting_from(cases, cutoff))

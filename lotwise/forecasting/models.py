@@ -1,19 +1,22 @@
 """Training recipes, and the versioned store of trained models."""
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lotwise.operators.quality import require_rows
 from lotwise.warehouse import TableSpec, Warehouse, columns
 
+_log = logging.getLogger(__name__)
+
 
 def ridge() -> Estimator:
     """Least squares with a slight penalty, solved from sums gathered in a single pass."""
@@ -32,18 +35,33 @@ def logistic() -> Estimator:
 
 @dataclass(frozen=True)
 class Recipe:
-    """How to train a model: which ``features`` predict which ``label``, and by what method."""
+    """How to train a model: which ``features`` predict which ``label``, and by what method.
+
+    ``rule_of_thumb`` is SQL for the prediction of a network that has no history to train on yet.
+    """
 
     name: str
     features: tuple[str, ...]
     label: str
     method: Callable[[], Estimator] = ridge
+    rule_of_thumb: str = "0D"
 
     def fit(self, cases: DataFrame) -> PipelineModel:
         """Train on all of ``cases``. The model picks its own features when it scores."""
+        if cases.isEmpty():
+            _log.warning("%s has nothing to train on and follows its rule of thumb", self.name)
+            rule = f"SELECT *, {self.rule_of_thumb} AS prediction FROM __THIS__"
+            return PipelineModel([SQLTransformer(statement=rule)])
         assembler = VectorAssembler(inputCols=list(self.features), outputCol="features")
-        pipeline = Pipeline(stages=[assembler, self.method().setLabelCol(self.label)])
-        return pipeline.fit(require_rows(cases, f"the training set of {self.name}"))
+        return Pipeline(stages=[assembler, self.method().setLabelCol(self.label)]).fit(cases)
+
+
+def predict(model: PipelineModel, cases: DataFrame) -> DataFrame:
+    """Add ``prediction``, the expected value of the label. For a yes or no, that is the chance."""
+    scored = model.transform(cases)
+    if "probability" in scored.columns:
+        scored = scored.withColumn("prediction", vector_to_array("probability")[1])
+    return scored.select(*cases.columns, "prediction")
 
 
 class ModelStore:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotwise.forecasting import features, hour_ahead
 from lotwise.forecasting.features import CALENDAR, HISTORY
-from lotwise.forecasting.models import ModelStore, Recipe, root_mean_square, tree
+from lotwise.forecasting.models import ModelStore, Recipe, predict, root_mean_square, tree
 from lotwise.functions import clock
 from lotwise.operators.quality import require_rows
 from lotwise.operators.rows import union_all
@@ -53,7 +53,7 @@ def select_model(
             F.col("date_time") < clock.at(start + split_length)
         )
         model = recipe.fit(features.known_before(cases, start)) if recipe else incumbent
-        scored = model.transform(tests) if model else tests.withColumn("prediction", F.lit(0.0))
+        scored = predict(model, tests) if model else tests.withColumn("prediction", F.lit(0.0))
         return scored.select(
             F.lit(recipe.name if recipe else SERVING).alias("model"),
             clock.at(start).alias("test_start"),

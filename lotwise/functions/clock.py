@@ -23,7 +23,8 @@ SLOTS_PER_DAY = DAY // SLOT
 REFRESH_DAY = 25
 REFRESH_HOUR = 3
 
-_EPOCH = datetime(1970, 1, 1)
+# Times are counted from before any real one, so that whole-number division is a floor.
+_EPOCH = datetime.min
 
 
 def _column(time: Column | str) -> Column:
@@ -93,14 +94,14 @@ def exact_seconds_between(earlier: Column | str, later: Column | str) -> Column:
     return (_column(later) - _column(earlier)).cast("decimal(18, 6)")
 
 
-def microseconds(time: Column | str) -> Column:
-    """A time as a number, for window frames that reach back by time."""
-    return (exact_seconds_between(at(_EPOCH), time) * 1_000_000).cast("bigint")
-
-
 def period_number(time: Column | str, length: timedelta = SLOT) -> Column:
     """The number of the period that holds ``time``; successive periods differ by one."""
-    return F.floor(seconds_between(at(_EPOCH), time) / length.total_seconds())
+    return F.call_function("div", _column(time) - at(_EPOCH), F.lit(length))
+
+
+def microseconds(time: Column | str) -> Column:
+    """A time as a number, for ranking and for window frames that reach back by time."""
+    return period_number(time, timedelta(microseconds=1))
 
 
 def period_start(number: Column | str, length: timedelta = SLOT) -> Column:

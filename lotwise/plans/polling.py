@@ -46,7 +46,7 @@ def poll(
     # Ids rise from pass to pass: the second of the pass, then a number that is unique within it.
     tasks = fetched.rdd.getNumPartitions()
     in_task = F.monotonically_increasing_id() % 2**33
-    second = F.floor(clock.microseconds(clock.at(now)) / 1_000_000)
+    second = clock.seconds_between(clock.at(clock.HISTORY_START), clock.at(now))
     response_id = second * 2**31 + in_task * tasks + F.spark_partition_id()
     table.append(fetched.withColumns({"response_id": response_id, "fetched_at": clock.at(now)}))
     return fetched.count()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwise.forecasting import features, hour_ahead
 from lotwise.forecasting.features import CALENDAR, HISTORY, HORIZON, MEMORY, REGIONAL_RAIN
-from lotwise.forecasting.models import ModelStore, Recipe
+from lotwise.forecasting.models import ModelStore, Recipe, predict
 from lotwise.functions import clock
 from lotwise.operators import series
 from lotwise.operators.rows import overall
@@ -69,7 +69,7 @@ def _absorb(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     if serving := store.serving():
         unseen = features.starting_from(parked.union(rained), serving["trained_until"])
         if origins := [origin for (origin,) in unseen.distinct().collect()]:
-            scored = store.load(serving["version"]).transform(_cases_at(warehouse, origins))
+            scored = predict(store.load(serving["version"]), _cases_at(warehouse, origins))
             _publish(warehouse, scored, serving["version"])
 
 

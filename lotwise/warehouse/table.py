@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.functions import clock
-from lotwise.runtime import scratch_folder
+from lotwise.runtime import scratch_folder, shuffle_partitions
 from lotwise.warehouse.folder import Folder
 from lotwise.warehouse.spec import PartitionValue, TableSpec, ddl
 
@@ -249,7 +249,7 @@ class Table:
         rows = self._conformed(rows)
         layout = [self.spec.partition.name] if self.spec.partition else []
         if file_number is not None:
-            rows = rows.repartition(*layout, file_number)
+            rows = rows.repartition(shuffle_partitions(self.spark), *layout, file_number)
         elif layout:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *layout)

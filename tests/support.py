@@ -1,18 +1,31 @@
-"""Helpers for comparing results with SQL and with literal rows."""
+"""Helpers for building small inputs, and for comparing results with SQL and with literal rows."""
 
+import io
 import os
 from collections import Counter
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.queries.catalog import defining_sql
 from lotwise.sources.inputs import SCHEMAS
+from lotwise.warehouse import Table, TableSpec, columns
+
+_ARROW_TYPES = {
+    "string": pa.string(),
+    "int": pa.int32(),
+    "bigint": pa.int64(),
+    "double": pa.float64(),
+    "timestamp_ntz": pa.timestamp("us"),
+}
 
 
 def data_folder(name: str) -> str:
@@ -25,6 +38,78 @@ def time(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
+def arrow_table(schema: str, rows: Sequence[tuple]) -> pa.Table:
+    """Literal rows under a schema of plain columns, or under that of the named input table."""
+    declared = columns(SCHEMAS.get(schema, schema))
+    fields = pa.schema({name: _ARROW_TYPES[kind] for name, kind in declared.items()})
+    return pa.Table.from_pylist([dict(zip(declared, row, strict=True)) for row in rows], fields)
+
+
+def frame(spark: SparkSession, schema: str, rows: Sequence[tuple]) -> DataFrame:
+    """Like :func:`arrow_table`, as a DataFrame."""
+    return spark.createDataFrame(arrow_table(schema, rows), SCHEMAS.get(schema, schema))
+
+
+def data_files(path: str) -> set[Path]:
+    """The data files below a local folder."""
+    return set(Path(path).rglob("part-*"))
+
+
+class Stopped(Exception):
+    """Stands for a job being killed."""
+
+
+@contextmanager
+def stop_during_swap(spec: TableSpec) -> Iterator[None]:
+    """Stop a table's rewrite at the worst moment: the old rows are gone, the new not yet there."""
+    overwrite = Table._overwrite
+
+    def interrupted(table: Table, rows: DataFrame, *others) -> None:
+        if table.spec.name != spec.name:
+            return overwrite(table, rows, *others)
+        if spec.partition:
+            for value in table.partitions_of(rows):
+                table._empty_folder(spec.partition.folder(value))
+        else:
+            overwrite(table, rows.limit(0), *others)
+        raise Stopped
+
+    with patch.object(Table, "_overwrite", interrupted):
+        yield
+
+
+@contextmanager
+def stop_before_append(spec: TableSpec) -> Iterator[None]:
+    """Stop a job when it is about to append to a table."""
+    append = Table.append
+
+    def interrupted(table: Table, rows: DataFrame) -> None:
+        if table.spec.name == spec.name:
+            raise Stopped
+        append(table, rows)
+
+    with patch.object(Table, "append", interrupted):
+        yield
+
+
+@contextmanager
+def setting(spark: SparkSession, option: str, value: str) -> Iterator[None]:
+    """Give a session option another value for one block."""
+    before = spark.conf.get(option)
+    spark.conf.set(option, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(option, before)
+
+
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def run_sql(sql: str, folder: str) -> pa.Table:
     """The result of DuckDB SQL over the input tables in ``folder``."""
     with duckdb.connect() as connection:
