@@ -47,7 +47,8 @@ def daily_slot_coverage(
 ) -> DataFrame:
     """Per feed and date from slot ``start`` through ``end``: slots due and loaded, and rows."""
     slots = {feed: rows.select("slot") for feed, rows in facts.items()}
-    stored = union_labelled("feed", slots).groupBy("feed", "slot").count()
+    in_range = union_labelled("feed", slots).where(clock.is_between("slot", start, end))
+    stored = in_range.groupBy("feed", "slot").count()
     steps = stored.sparkSession.range(max((end - start) // clock.SLOT + 1, 0))
     due = steps.select(
         F.explode(F.lit(list(facts))).alias("feed"),
@@ -80,13 +81,14 @@ def daily_sketches(reports: DataFrame) -> DataFrame:
 
 def roll_up_sketches(sketches: DataFrame) -> DataFrame:
     """Estimates per day, per month and overall, from :func:`daily_sketches` alone."""
-    periods = sketches.selectExpr(
-        "stack(3, 'day', day, 'month', trunc(day, 'month'), 'all', NULL) AS (grain, period_start)",
-        "*",
-    )
-    estimates = [
-        F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in ("carparks", "reports")
+    totals = [
+        F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("carparks")).alias("carparks"),
+        F.hll_sketch_estimate(F.hll_union_agg("reports")).alias("reports"),
     ]
-    return periods.groupBy("grain", "period_start").agg(
-        F.sum("row_count").alias("row_count"), *estimates
-    )
+    grains = {
+        "day": sketches.groupBy(F.col("day").alias("period_start")).agg(*totals),
+        "month": sketches.groupBy(F.trunc("day", "month").alias("period_start")).agg(*totals),
+        "all": sketches.agg(F.lit(None).cast("date").alias("period_start"), *totals),
+    }
+    return union_labelled("grain", grains)

@@ -7,9 +7,10 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise import feeds
 from lotwise.functions import clock
 from lotwise.operators import flatten, profiling
-from lotwise.sources import archive, feeds
+from lotwise.sources import archive
 
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
 
@@ -27,7 +28,9 @@ def daily_health(responses: DataFrame) -> DataFrame:
         F.min(F.when(archive.succeeded(), F.col("fetched_at"))).alias("answered_at"),
     )
     delay = clock.exact_seconds_between("slot", "answered_at").cast("double")
-    timed = archive.with_slot(requests).withColumns({"slot_date": F.to_date("slot"), "value": delay})
+    timed = archive.with_slot(requests).withColumns(
+        {"slot_date": F.to_date("slot"), "value": delay}
+    )
 
     day = ["feed", "slot_date"]
     sums = [F.sum(name).alias(name) for name in ("responses", "failed_responses")]

@@ -30,15 +30,19 @@ def weather_by_slot(
         .groupBy("station_id", F.col("date_time").alias("read_at"))
         .agg(*(F.max(name).alias(name) for name in measures))
     )
-    first = clock.period_number(clock.next_slot("read_at"))
+    first = clock.period_number(F.col("read_at") - timedelta.resolution) + 1
     last = clock.period_number(F.col("read_at") + lifetime)
-    served = readings.withColumn("slot_no", F.explode(F.when(first <= last, F.sequence(first, last))))
+    slots = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last"))
     latest = [
         F.max_by(name, F.when(F.col(name).isNotNull(), F.col("read_at"))).alias(name)
         for name in measures
     ]
-    return served.groupBy("station_id", "slot_no").agg(*latest).select(
-        "station_id", clock.period_start("slot_no").alias("date_time"), *measures
+    return (
+        readings.withColumns({"first": first, "last": last})
+        .withColumn("slot_no", F.explode(slots))
+        .groupBy("station_id", "slot_no")
+        .agg(*latest)
+        .select("station_id", clock.period_start("slot_no").alias("date_time"), *measures)
     )
 
 
@@ -116,6 +120,10 @@ def hourly_temperature(
         .groupBy(*POSITION, "hour_start")
         .agg(F.sum("stations").alias("stations"), bounded.alias("temperature"))
     )
-    return lookup(estimates, carparks, POSITION, "inner").select(
-        "carpark_id", "hour_start", "stations", "temperature"
+    # Joining by hour of the day too splits up a position that very many carparks share.
+    by_hour = carparks.withColumn("hour_of_day", F.explode(F.sequence(F.lit(0), F.lit(23))))
+    return (
+        estimates.withColumn("hour_of_day", F.hour("hour_start"))
+        .join(by_hour, [*POSITION, "hour_of_day"])
+        .select("carpark_id", "hour_start", "stations", "temperature")
     )

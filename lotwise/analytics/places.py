@@ -7,7 +7,7 @@ from lotwise.operators import series, spatial
 from lotwise.operators.components import with_component
 from lotwise.operators.joins import lookup
 from lotwise.operators.spatial import POSITION
-from lotwise.runtime import checkpoint
+from lotwise.runtime import checkpoint, scratch_table
 
 
 def nearest_stations(register: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
@@ -47,13 +47,22 @@ def nearby_alternatives(reports: DataFrame, register: DataFrame, walk_m: float =
     The search runs per time and grid cell, and between positions instead of carparks.
     """
     spot = [*POSITION, "date_time"]
-    sites = spatial.carpark_sites(register)
-    placed = lookup(series.points(reports), sites, ["carpark_id"], "inner")
+    sites = checkpoint(spatial.carpark_sites(register))
+    crowds = sites.groupBy(*POSITION).agg((F.count("*") > 1).alias("shared"))
+    placed = scratch_table(
+        series.points(reports)
+        .select("carpark_id", "date_time", "free_lots")
+        .transform(lookup, lookup(sites, crowds, POSITION), ["carpark_id"], "inner")
+    )
     full = placed.where(F.col("free_lots") == 0).select("carpark_id", *spot)
+    offers = placed.where(F.col("free_lots") > 0).select(
+        *spot, F.lit(1).alias("sites"), F.struct("carpark_id", "free_lots").alias("first"), "shared"
+    )
     with_room = (
-        placed.where(F.col("free_lots") > 0)
+        offers.where("shared")
         .groupBy(*spot)
-        .agg(F.count("*").alias("sites"), F.min(F.struct("carpark_id", "free_lots")).alias("first"))
+        .agg(F.sum("sites").alias("sites"), F.min("first").alias("first"))
+        .unionByName(offers.where("NOT shared").drop("shared"))
     )
     best = (
         spatial.within(full.select(*spot).distinct(), with_room, walk_m, same=["date_time"])

@@ -3,11 +3,13 @@
 import argparse
 import sys
 from collections.abc import Sequence
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise.forecasting import hour_ahead, selection
 from lotwise.functions import clock
 from lotwise.plans import lake, maintenance, polling, schedule
 from lotwise.queries.catalog import all_queries
@@ -85,8 +87,17 @@ def _rebuild(args: Arguments) -> DataFrame:
 
 def _load_days(args: Arguments) -> DataFrame:
     """Append a folder of whole-day temperature documents to the weather table."""
+    return _into_weather_table(args, day_files.read_day_files(_session(args), args.folder))
+
+
+def _pull_days(args: Arguments) -> DataFrame:
+    """Ask the live service for whole days of temperatures, and append them to the weather table."""
+    days = _areas(args).withColumn("date", F.explode(F.lit(args.date)))
+    return _into_weather_table(args, live.Service(args.feeds_url).fetch_days(days, "temperature"))
+
+
+def _into_weather_table(args: Arguments, documents: DataFrame) -> DataFrame:
     warehouse, target = _warehouse(args), lake.WEATHER_TABLE
-    documents = day_files.read_day_files(warehouse.spark, args.folder)
     lake.load_day_files(documents, warehouse, "temperature", target, list(target.columns))
     return warehouse.table(target).rows()
 
@@ -125,12 +136,25 @@ def _stream(args: Arguments) -> None:
 def _poll(args: Arguments) -> None:
     """Send the requests and retries that are due, and archive the responses."""
     warehouse, now = _warehouse(args), datetime.now()
-    areas = warehouse.spark.range(1).select(F.explode(F.lit(args.area)).alias("area"))
-    requests = live.scheduled_requests(areas, args.start or now - POLL_LOOKBACK, args.end or now)
+    start, end = args.start or (args.end or now) - POLL_LOOKBACK, args.end or now
+    requests = live.scheduled_requests(_areas(args), start, end)
     service = live.Service(args.feeds_url, args.register_url)
     print(f"{polling.poll(requests, warehouse, service.fetch, now)} responses archived")
 
 
+def _select_model(args: Arguments) -> DataFrame:
+    """Backtest the hour-ahead candidates against the serving model, and promote a better one."""
+    cases = hour_ahead.weather_cases(Inputs(_session(args), args.data), datetime.now())
+    kept = hour_ahead.kept_for(cases, selection.CANDIDATES)
+    return selection.select_model(_warehouse(args), kept)
+
+
+def _train_live(args: Arguments) -> None:
+    """Train the model of the forecast stream on the slots that the stream has seen."""
+    cutoff = args.end + clock.SLOT if args.end else datetime.now()
+    print(f"version {forecasts.train_live_model(_warehouse(args), cutoff)} now serves")
+
+
 def _session(args: Arguments) -> SparkSession:
     return build_session(args.master)
 
@@ -143,6 +167,10 @@ def _responses(args: Arguments) -> DataFrame:
     return Inputs(_session(args), args.data).responses
 
 
+def _areas(args: Arguments) -> DataFrame:
+    return _session(args).range(1).select(F.explode(F.lit(args.area)).alias("area"))
+
+
 def _slot(key: str) -> datetime:
     try:
         return clock.parse_slot_key(key)
@@ -165,6 +193,7 @@ _OPTIONS = {
     "--every": {"help": "keep running, with a batch this often, like '10 minutes'"},
     "--batch-bytes": {"type": int, "help": "take in about this much per batch"},
     "--area": {"required": True, "action": "append", "help": "may be given several times"},
+    "--date": {"required": True, "action": "append", "type": date.fromisoformat},
     "--feeds-url": {"required": True, "help": "the base address of the feeds; may hold {area}"},
     "--register-url": {"required": True, "help": "the address of the register; may hold {area}"},
     "--master": {"help": "a Spark master, unless spark-submit sets it"},
@@ -184,6 +213,9 @@ _COMMANDS = {
     "sql": (_sql, "statement --warehouse --master --output"),
     "stream": (_stream, "job --warehouse --inbox --every --batch-bytes --master"),
     "poll": (_poll, "--warehouse --area --feeds-url --register-url --start --end --master"),
+    "pull-days": (_pull_days, "--warehouse --area --date --feeds-url --master --output"),
+    "select-model": (_select_model, "--data --warehouse --master --output"),
+    "train-live": (_train_live, "--warehouse --end --master"),
 }
 
 
@@ -197,10 +229,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
         for option in options.split():
             command.add_argument(option, **_OPTIONS[option])
     args = parser.parse_args(arguments)
+    start, end = getattr(args, "start", None), getattr(args, "end", None)
+    if start and end and start > end:
+        parser.error("--start is after --end")
 
     try:
         result = args.action(args)
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         print(f"lotwise: {problem}", file=sys.stderr)
         return 1
     if result is not None and args.output:

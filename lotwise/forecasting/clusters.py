@@ -1,4 +1,4 @@
-"""Kinds of carpark use, such as homes, offices and shops, found from the shape of the average day."""
+"""Kinds of carpark use, such as homes, offices and shops, told apart by their average day."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -29,7 +29,8 @@ def usage_clusters(warehouse: Warehouse, reports: DataFrame, kinds: int = 4) ->
 
     Groups are numbered in the order of their smallest carpark id.
     """
-    profiles = checkpoint(daily_profiles(reports).withColumn("features", array_to_vector("profile")))
+    vector = array_to_vector(F.col("profile"))
+    profiles = checkpoint(daily_profiles(reports).withColumn("features", vector))
     if profiles.isEmpty():
         grouped = profiles.withColumn("group", F.lit(0))
     else:
@@ -50,7 +51,8 @@ def usage_clusters(warehouse: Warehouse, reports: DataFrame, kinds: int = 4) ->
     stored = warehouse.replace_as("usage_clusters", numbered.select("cluster", "found.*"))
 
     gaps = F.zip_with("profile", "mean_profile", lambda own, mean: (own - mean) * (own - mean))
-    return grouped.join(stored, "group").select(
+    # There are at most `kinds` groups to broadcast.
+    return grouped.join(F.broadcast(stored), "group").select(
         "carpark_id",
         (_total(F.col("profile")) / len(_HOURS)).alias("mean_occupancy"),
         "cluster",

@@ -127,8 +127,10 @@ def with_local_weather(
     known = F.col("slot") < clock.at(known_at)
     homes = places.home_stations(register.where(known), stations.where(known))
     by_slot = local_weather.weather_by_slot(_as_served(temperature), _as_served(rainfall))
+    # Cases are pooled, so no station and time is hot, and a plain join will do.
     return (
-        local_weather.with_weather(cases, homes, by_slot)
+        lookup(cases, homes, ["carpark_id"])
+        .join(by_slot, ["station_id", "date_time"], "left")
         .withColumn("has_temperature", F.col("temperature").isNotNull().cast("double"))
         .withColumn("wet_occupancy", F.when(F.col("rainfall") > 0, F.col("occupancy")))
         .fillna(0.0, list(LOCAL_WEATHER))

@@ -9,7 +9,7 @@ from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import DecisionTreeRegressor, LinearRegression
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -20,12 +20,7 @@ _log = logging.getLogger(__name__)
 
 def ridge() -> Estimator:
     """Least squares with a slight penalty, solved from sums gathered in a single pass."""
-    return LinearRegression(solver="normal", regParam=1e-4)
-
-
-def tree() -> Estimator:
-    """A regression tree, for effects that do not add up."""
-    return DecisionTreeRegressor(maxDepth=6, seed=0)
+    return GeneralizedLinearRegression(family="gaussian", regParam=1e-4)
 
 
 def logistic() -> Estimator:

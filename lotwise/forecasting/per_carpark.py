@@ -54,8 +54,9 @@ def ridge_models(
     trains = F.col("date_time") < clock.at(cutoff)
     earlier = {"hour": series.shifted(now, -clock.HOUR), "day": series.shifted(now, -clock.DAY)}
     terms = {"one": F.lit(1.0), "hour": hour, "day": day, "now": now}
+    carpark = Window.partitionBy("carpark_id")
     sums = {
-        f"{a}_{b}": F.sum(F.when(trains, terms[a] * terms[b])).over(Window.partitionBy("carpark_id"))
+        f"{a}_{b}": F.sum(F.when(trains, terms[a] * terms[b])).over(carpark)
         for a, b in combinations_with_replacement(terms, 2)
     }
     points = series.with_slot_number(series.points(reports))
@@ -112,7 +113,7 @@ def seasonal_smoothing(
                 yield carpark_id, target, level + offsets[target % SLOTS_PER_DAY], seen
 
     def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = forecasts(row for batch in batches for row in batch.itertuples(False, None))
+        rows = forecasts(row for batch in batches for row in batch.itertuples(index=False))
         while ready := list(islice(rows, _ROWS_PER_BATCH)):
             yield pd.DataFrame(ready)
 

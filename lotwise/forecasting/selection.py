@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.forecasting import features, hour_ahead
 from lotwise.forecasting.features import CALENDAR, HISTORY
-from lotwise.forecasting.models import ModelStore, Recipe, predict, root_mean_square, tree
+from lotwise.forecasting.models import ModelStore, Recipe, predict, root_mean_square
 from lotwise.functions import clock
 from lotwise.operators.quality import require_rows
 from lotwise.operators.rows import union_all
@@ -21,8 +22,8 @@ SERVING = "serving"
 CALENDAR_ONLY = Recipe("calendar", ("occupancy", *CALENDAR), "change")
 CANDIDATES = (
     Recipe("habits", HISTORY, "change"),
+    Recipe("habits_and_calendar", (*HISTORY, *CALENDAR), "change"),
     hour_ahead.WITH_WEATHER,
-    Recipe("habits_tree", HISTORY, "change", tree),
 )
 
 
@@ -60,7 +61,7 @@ def select_model(
             (hour_ahead.forecast() - F.col("later_occupancy")).alias("error"),
         )
 
-    trials = [partial(backtest, recipe, start) for recipe in (None, *candidates) for start in starts]
+    trials = [partial(backtest, *trial) for trial in product([None, *candidates], starts)]
     scores = checkpoint(
         union_all(run_together(warehouse.spark, *trials))
         .groupBy("model", "test_start")

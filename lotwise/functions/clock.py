@@ -40,6 +40,11 @@ def at(moment: datetime) -> Column:
     return F.expr(_literal(moment))
 
 
+def is_between(column: str, start: datetime, end: datetime) -> Column:
+    """Whether a column's time lies from ``start`` through ``end``."""
+    return F.col(column).between(at(start), at(end))
+
+
 def is_any_of(column: str, moments: Iterable[datetime]) -> Column:
     """Whether a column holds one of ``moments``, in a form that Parquet scans can use."""
     listed = ", ".join(map(_literal, moments))

@@ -36,7 +36,7 @@ def carpark_rows(register: DataFrame, reports: DataFrame) -> DataFrame:
     """
     capacities = reports.select("carpark_id", "total_lots")
     reporting = lookup(capacities, register, ["carpark_id"], "inner")
-    silent = register.join(capacities.select("carpark_id").distinct(), "carpark_id", "anti")
+    silent = lookup(register, capacities.select("carpark_id").distinct(), ["carpark_id"], "anti")
     return reporting.unionByName(silent, allowMissingColumns=True).select(
         *register.columns, "total_lots"
     )
@@ -74,7 +74,7 @@ def snapshot_periods(snapshots: DataFrame) -> DataFrame:
 
 def carpark_versions(snapshots: DataFrame) -> DataFrame:
     """Each carpark's runs of consecutive snapshots with equal details, and when they held."""
-    entries = register_entries(snapshots).join(snapshot_periods(snapshots), "slot")
+    entries = lookup(register_entries(snapshots), snapshot_periods(snapshots), ["slot"])
     in_order = Window.partitionBy("carpark_id").orderBy("slot")
     details = F.struct(*CARPARK_DETAILS)
     uninterrupted = F.lag("next_slot").over(in_order) == F.col("slot")

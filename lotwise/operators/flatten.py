@@ -12,8 +12,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise import feeds
 from lotwise.functions import values
-from lotwise.sources import feeds
 from lotwise.warehouse import columns, star
 
 

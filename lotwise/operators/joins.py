@@ -6,7 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.operators.rows import overall
-from lotwise.runtime import checkpoint, shuffle_partitions
+from lotwise.runtime import broadcast_limit, checkpoint, shuffle_partitions
+
+# Keys are counted in hash buckets, so finding the hot ones needs no shuffle of all keys.
+_BUCKETS_PER_PARTITION = 64
 
 
 def lookup(
@@ -41,7 +44,7 @@ def join_on(
 
 def _fits_broadcast(side: DataFrame) -> bool:
     """Whether the measured size of a table of scalars is within the session's threshold."""
-    limit = side.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    limit = broadcast_limit(side.sparkSession)
     if limit < 0:
         return False
     row_bytes = F.lit(8 * (len(side.columns) + 1))
@@ -54,17 +57,19 @@ def _fits_broadcast(side: DataFrame) -> bool:
 def _salted_join(
     rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
 ) -> DataFrame:
-    ways = shuffle_partitions(rows.sparkSession)
-    sizes = rows.groupBy(*keys).count()
-    # A hot key has more than one partition's share of the rows, so there are fewer than `ways`.
-    is_hot = F.col("count") * ways > overall(sizes, F.sum("count"))
-    hot = F.broadcast(checkpoint(sizes.where(is_hot).select(*keys, F.lit(ways).alias("_ways"))))
-
-    def salted(frame: DataFrame, salt: str) -> DataFrame:
-        marked = join_on(frame, hot, keys, "left", nulls_match=True).fillna(1, ["_ways"])
-        return marked.withColumn("_salt", F.expr(salt)).drop("_ways")
+    """A shuffle join that spreads each hot bucket of keys, copying its share of ``side``."""
+    partitions = shuffle_partitions(rows.sparkSession)
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    sizes = rows.groupBy(bucket).count()
+    # A hot bucket has more than one partition's share of the rows, so there are fewer of them
+    # than partitions.
+    is_hot = F.col("count") * partitions > overall(sizes, F.sum("count"))
+    hot = [number for number, _ in sizes.where(is_hot).collect()]
+    if not hot:
+        return join_on(rows, side, keys, how, nulls_match)
 
+    ways = F.when(bucket.isin(hot), partitions).otherwise(1)
     # The task's number spreads even identical rows, and is the same when a task is retried.
-    spread = salted(rows, "spark_partition_id() % _ways")
-    copied = salted(side, "explode(sequence(0, _ways - 1))")
+    spread = rows.withColumn("_salt", F.spark_partition_id() % ways)
+    copied = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return join_on(spread, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")

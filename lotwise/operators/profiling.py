@@ -78,8 +78,9 @@ def describe(measures: Mapping[str, DataFrame]) -> DataFrame:
     value, count = F.col("value"), F.col("count")
     means = tally.groupBy("measure").agg((F.sum(value * count) / F.sum(count)).alias("mean_value"))
     squares = F.sum(count * (value - F.col("mean_value")) ** 2)
+    # There is one mean per measure to broadcast.
     moments = (
-        tally.join(means, "measure")
+        tally.join(F.broadcast(means), "measure")
         .groupBy("measure", "mean_value")
         .agg(
             F.sum(count).alias("value_count"),

@@ -125,8 +125,10 @@ def key_problems(rows: DataFrame, key: str, copies: Column | None = None) -> Dat
 
 def carpark_key_problems(register: DataFrame, reports: DataFrame) -> DataFrame:
     """The key problems of the carpark dimension, counted without building its fan-out."""
-    matches = register.join(reports.groupBy("carpark_id").count(), "carpark_id", "left")
-    return key_problems(matches, "carpark_id", copies=F.coalesce("count", F.lit(1)))
+    records = register.groupBy("carpark_id").agg(F.count("*").alias("records"))
+    matches = reports.groupBy("carpark_id").agg(F.count("*").alias("matches"))
+    copies = F.col("records") * F.coalesce("matches", F.lit(1))
+    return key_problems(records.join(matches, "carpark_id", "left"), "carpark_id", copies)
 
 
 def orphans(fact: DataFrame, snapshots: DataFrame, key: str) -> DataFrame:

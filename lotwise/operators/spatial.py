@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.operators.joins import lookup
 from lotwise.operators.rows import first_per, latest_snapshot, top_per
 from lotwise.runtime import checkpoint
 
@@ -93,7 +94,7 @@ def nearest(origins: DataFrame, targets: DataFrame, target_id: str, count: int)
     searching = _in_cells_around(finest, size, cells=2 * math.sqrt(2) * _MARGIN)
     candidates = _with_distance(searching.join(on_grids, cell)).drop("size")
     closest = top_per(candidates, POSITION, ["distance_m", target_id], count)
-    return origins.join(closest, list(POSITION))
+    return lookup(origins, closest, POSITION, "inner")
 
 
 class Patches:

@@ -7,13 +7,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise import feeds
 from lotwise.functions import clock
 from lotwise.operators import dimensions, quality
 from lotwise.operators.flatten import LOT_REPORTS
 from lotwise.operators.rows import latest_snapshot
 from lotwise.plans.landing import land_accepted, stage_landed
 from lotwise.runtime import checkpoint
-from lotwise.sources import archive, datasets, feeds
+from lotwise.sources import archive, datasets
 from lotwise.warehouse import TableSpec, Warehouse, columns, star
 
 UNIQUE_CARPARK = replace(

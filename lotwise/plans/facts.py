@@ -75,6 +75,18 @@ def store_slots(
     report.append(reconcile_slots(staged, table.read(dates)))
 
 
+def loaded_slots(
+    warehouse: Warehouse, fact: star.Fact, start: datetime, end: datetime
+) -> set[datetime]:
+    """The slots of a range whose load ran to its report, and whose rows are still all stored."""
+    report, in_range = warehouse.table(load_report(fact)), clock.is_between("slot", start, end)
+    if not report.exists():
+        return set()
+    stored = warehouse.table(fact.spec).read().where(in_range).groupBy("slot").count()
+    reported = report.read().where(in_range).select("slot", "staged_rows")
+    return {slot for slot, _ in reported.intersect(stored).collect()}
+
+
 def replace_fact(warehouse: Warehouse, fact: star.Fact, staged: DataFrame) -> None:
     """Replace a whole fact and its count report. Availability also replaces the time table."""
     table = warehouse.table(fact.spec)

@@ -18,7 +18,7 @@ from lotwise.operators.rows import latest_snapshot
 from lotwise.plans.dimensions import replace_dimension
 from lotwise.plans.facts import replace_fact
 from lotwise.plans.summaries import rebuild_daily_stats
-from lotwise.runtime import cached, checkpoint, run_together
+from lotwise.runtime import cached, checkpoint, for_each, run_together
 from lotwise.sources import datasets, day_files, landed_files
 from lotwise.sources.datasets import Dataset
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns, star
@@ -102,11 +102,10 @@ def validate_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def rebuild_warehouse(files: DataFrame, warehouse: Warehouse) -> None:
     """Replace the facts, the dimensions and the daily carpark table from the lake alone."""
-    steps = [partial(stage_files, files, warehouse, dataset) for dataset in datasets.ALL]
-    reports, temperature, rainfall, registers, station_lists = run_together(warehouse.spark, *steps)
-
-    register = latest_snapshot(registers.where(clock.is_refresh_slot("slot")))
-    stations = latest_snapshot(station_lists.where(clock.is_refresh_slot("slot")))
+    staged = for_each(warehouse.spark, datasets.ALL, partial(stage_files, files, warehouse))
+    reports = staged[datasets.AVAILABILITY]
+    register = latest_snapshot(staged[datasets.CARPARKS].where(clock.is_refresh_slot("slot")))
+    stations = latest_snapshot(staged[datasets.STATIONS].where(clock.is_refresh_slot("slot")))
 
     def replace_carparks() -> None:
         capacities = dimensions.reports_at_latest_snapshot(reports, register)
@@ -117,14 +116,11 @@ def rebuild_warehouse(files: DataFrame, warehouse: Warehouse) -> None:
         rows = dimensions.station_rows(stations)
         replace_dimension(warehouse, star.STATION_DIMENSION, stations, rows)
 
-    run_together(
-        warehouse.spark,
-        partial(replace_fact, warehouse, star.AVAILABILITY, reports),
-        partial(replace_fact, warehouse, star.TEMPERATURE, temperature),
-        partial(replace_fact, warehouse, star.RAINFALL, rainfall),
-        replace_carparks,
-        replace_stations,
-    )
+    replace_facts = [
+        partial(replace_fact, warehouse, fact, staged[dataset])
+        for fact, dataset in datasets.OF_FACT.items()
+    ]
+    run_together(warehouse.spark, *replace_facts, replace_carparks, replace_stations)
     fact, time = warehouse.table(star.AVAILABILITY.spec), warehouse.table(star.TIME)
     rebuild_daily_stats(warehouse, fact.read(), time.read())
 

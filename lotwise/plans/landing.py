@@ -71,7 +71,7 @@ def land_accepted(responses: DataFrame, warehouse: Warehouse, dataset: Dataset)
 
 
 def land_as_received(responses: DataFrame, warehouse: Warehouse, dataset: Dataset) -> None:
-    """Land every answer of a feed, unreadable values included, for others to judge."""
+    """Land every answer of a feed, unreadable values included, rejecting nothing."""
     listing = dataset.listing
     documents = archive.answers(responses, [dataset.feed], listing.payload_schema)
     slots = archive.slots_of(archive.select_responses(responses, [dataset.feed]))
@@ -104,7 +104,7 @@ def landed_outputs(warehouse: Warehouse, wanted: Iterable[Dataset]) -> DataFrame
 def validate_payloads(
     responses: DataFrame, warehouse: Warehouse, enforcing: bool = False
 ) -> DataFrame:
-    """Judge every response and quarantine the faulty ones; if ``enforcing``, also raise."""
+    """Give every response a verdict and quarantine the faulty; if ``enforcing``, also raise."""
     judged = checkpoint(archive.verdicts(responses))
     is_ok = F.col("verdict") == "ok"
     warehouse.table(FAULTY_PAYLOADS).replace(judged.where(~is_ok))

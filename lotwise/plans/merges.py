@@ -22,8 +22,11 @@ LOT_REPORTS = TableSpec(
 )
 CURRENT_CARPARKS = TableSpec(
     "carpark_current",
-    star.STAGING_CARPARKS.columns
-    | columns("first_slot timestamp_ntz, last_slot timestamp_ntz, snapshots bigint, active boolean"),
+    columns(
+        "carpark_id string, carpark_location string, carpark_latitude double, "
+        "carpark_longitude double, first_slot timestamp_ntz, last_slot timestamp_ntz, "
+        "snapshots bigint, active boolean"
+    ),
     lineage=columns("slots array<timestamp_ntz>, as_of timestamp_ntz, change string"),
 )
 REGISTER_MERGES = TableSpec(
@@ -68,7 +71,7 @@ def merge_lot_reports(warehouse: Warehouse, delivery: DataFrame) -> None:
     version = F.col("version")
 
     def versioned(rows: DataFrame, is_new: int) -> DataFrame:
-        # Of two copies of one load the delivered one wins, so a replay takes the stored one's place.
+        # Of two copies of one load the delivered one wins, so a replay replaces the stored one.
         rank = clock.microseconds("loaded_at") * 2 + is_new
         return rows.select(*LOT_REPORTS.columns, rank.alias("version"))
 

@@ -11,9 +11,10 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise import feeds
 from lotwise.functions import clock, values
 from lotwise.runtime import checkpoint
-from lotwise.sources import archive, feeds
+from lotwise.sources import archive
 from lotwise.sources.live import REGISTER_PAGE_SIZE
 from lotwise.warehouse import Warehouse
 

@@ -10,7 +10,7 @@ from lotwise.analytics.coverage import daily_slot_coverage
 from lotwise.functions import clock
 from lotwise.operators.quality import require_rows
 from lotwise.plans import dimensions, facts, summaries
-from lotwise.runtime import run_together
+from lotwise.runtime import for_each, run_together
 from lotwise.sources import archive
 from lotwise.warehouse import Warehouse, star
 
@@ -29,17 +29,17 @@ def run_schedule(
     Returns the daily carpark table, and raises if it is empty. A run over everything replaces
     that table; a run over a range recomputes only the days that it loaded.
     """
+    fact, daily = warehouse.table(star.AVAILABILITY.spec), warehouse.table(star.DAILY_CARPARK_STATS)
+    adds_to_history = (start or end) and daily.exists() and any(fact.partitions())
     selected = archive.select_responses(responses, start=start, end=end)
     availability_slots, *_ = run_together(
         warehouse.spark,
-        *(partial(facts.ingest_feed, selected, warehouse, fact) for fact in star.FACTS),
+        *(partial(facts.ingest_feed, selected, warehouse, kind) for kind in star.FACTS),
         partial(dimensions.refresh_carparks, selected, warehouse),
         partial(dimensions.refresh_stations, selected, warehouse),
     )
-    fact, daily = warehouse.table(star.AVAILABILITY.spec), warehouse.table(star.DAILY_CARPARK_STATS)
-    if (start or end) and daily.exists():
-        loaded_dates = {slot.date() for slot in availability_slots}
-        summaries.refresh_daily_carpark_stats(warehouse, fact, loaded_dates)
+    if adds_to_history:
+        summaries.refresh_daily_carpark_stats(warehouse, fact, availability_slots)
         return require_rows(daily.rows(), daily.spec.name)
     return summaries.rebuild_daily_stats(warehouse, fact.read(), warehouse.table(star.TIME).read())
 
@@ -52,21 +52,23 @@ def backfill(
 ) -> DataFrame:
     """Load the facts of every slot from ``start`` that is not loaded yet; returns the coverage.
 
-    Without ``end``, the range runs through the archive's latest slot. A slot counts as loaded
-    once its report row is written, so one that a stop interrupted is loaded again.
+    Without ``end``, the range runs through the archive's latest slot. If the warehouse has a
+    daily carpark table, the days that were loaded are brought up to date in it.
     """
     if end is None:
         latest = responses.agg(F.max("slot_key")).first()[0]
         end = clock.parse_slot_key(latest) if latest else start - clock.SLOT
 
-    def catch_up(fact: star.Fact) -> None:
+    def catch_up(fact: star.Fact) -> list[datetime]:
         in_range = archive.select_responses(responses, [fact.feed], start, end)
-        reported = warehouse.table(facts.load_report(fact)).read().where("complete")
-        loaded = {slot for (slot,) in reported.select("slot").collect()}
-        missing = set(archive.slots_of(in_range)) - loaded
-        if missing:
-            facts.ingest_feed(archive.in_slots(in_range, missing), warehouse, fact)
+        missing = set(archive.slots_of(in_range)) - facts.loaded_slots(warehouse, fact, start, end)
+        if not missing:
+            return []
+        return facts.ingest_feed(archive.in_slots(in_range, missing), warehouse, fact)
 
-    run_together(warehouse.spark, *(partial(catch_up, fact) for fact in star.FACTS))
+    loaded = for_each(warehouse.spark, star.FACTS, catch_up)
+    if warehouse.table(star.DAILY_CARPARK_STATS).exists():
+        availability = warehouse.table(star.AVAILABILITY.spec)
+        summaries.refresh_daily_carpark_stats(warehouse, availability, loaded[star.AVAILABILITY])
     stored = {fact.feed: warehouse.table(fact.spec).read() for fact in star.FACTS}
     return daily_slot_coverage(stored, start, end)

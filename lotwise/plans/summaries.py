@@ -62,6 +62,8 @@ def refresh_daily_carpark_stats(warehouse: Warehouse, fact: Table, dates: Iterab
     The table merges years, so the same month and day of every other year is read as well.
     """
     days = {(day.month, day.day) for day in dates}
+    if not days:
+        return
     rows = fact.read([day for day in fact.partitions() if day and (day.month, day.day) in days])
     fresh = weighted_daily_stats(rows, time_rows(rows), "lots_available", "carpark_id")
     stale = (F.col("month") * 100 + F.col("day")).isin([month * 100 + day for month, day in days])

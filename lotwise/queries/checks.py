@@ -69,17 +69,15 @@ def describe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Repeated and null values in the keys of the three dimensions, which Parquet cannot enforce."""
+    """Repeated and null values in the three dimensions' keys, which Parquet cannot enforce."""
     inputs = Inputs(spark, data_dir)
     reports = reports_at_latest_snapshot(inputs.availability, inputs.carparks)
-    return union_labelled(
-        "table_name",
-        {
-            "time": quality.key_problems(inputs.availability, "date_time"),
-            "weather_stations": quality.key_problems(latest_snapshot(inputs.stations), "station_id"),
-            "carpark": quality.carpark_key_problems(latest_snapshot(inputs.carparks), reports),
-        },
-    )
+    problems = {
+        "time": quality.key_problems(inputs.availability, "date_time"),
+        "weather_stations": quality.key_problems(latest_snapshot(inputs.stations), "station_id"),
+        "carpark": quality.carpark_key_problems(latest_snapshot(inputs.carparks), reports),
+    }
+    return union_labelled("table_name", problems)
 
 
 def audit_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwise import feeds
 from lotwise.analytics import feeds as reports
 from lotwise.functions import clock
 from lotwise.operators.flatten import LOT_REPORTS, READINGS, REGISTER_RECORDS, STATIONS
-from lotwise.sources import archive, day_files, feeds
+from lotwise.sources import archive, day_files
 from lotwise.sources.inputs import Inputs
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwise.operators.dimensions import as_entities
 from lotwise.operators.rows import union_labelled
 from lotwise.plans import dimensions, facts, lake, landing, maintenance, schedule
-from lotwise.runtime import run_together
+from lotwise.runtime import for_each
 from lotwise.sources import datasets
 from lotwise.sources.inputs import Inputs
 from lotwise.warehouse import Warehouse, star
@@ -71,7 +71,7 @@ def csv_landing_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ten-minute feeds as CSV, one output per dataset and slot, and count their rows."""
     responses, warehouse = Inputs(spark, data_dir).responses, Warehouse.scratch(spark)
     wanted = datasets.OF_FACT.values()
-    run_together(spark, *(partial(landing.land_as_received, responses, warehouse, d) for d in wanted))
+    for_each(spark, wanted, partial(landing.land_as_received, responses, warehouse))
     return landing.landed_outputs(warehouse, wanted)
 
 
@@ -84,12 +84,10 @@ def csv_stage_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_dimension_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage landed carpark and station lists, with quoted and multi-line text intact."""
-    stage = partial(
-        lake.stage_files, Inputs(spark, data_dir).landing_files, Warehouse.scratch(spark)
-    )
-    wanted = (datasets.CARPARKS, datasets.STATIONS)
-    staged = run_together(spark, *(partial(stage, dataset) for dataset in wanted))
-    entities = {d.name: as_entities(rows) for d, rows in zip(wanted, staged, strict=True)}
+    files, warehouse = Inputs(spark, data_dir).landing_files, Warehouse.scratch(spark)
+    wanted = [datasets.CARPARKS, datasets.STATIONS]
+    staged = for_each(spark, wanted, partial(lake.stage_files, files, warehouse))
+    entities = {dataset.name: as_entities(rows) for dataset, rows in staged.items()}
     return union_labelled("dataset", entities)
 
 

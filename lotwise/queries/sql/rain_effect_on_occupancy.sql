@@ -1,7 +1,8 @@
 -- uses: car_reports, station_distances
 WITH skies AS (
     SELECT station_id, date_trunc('hour', date_time) AS hour_start,
-           CASE WHEN bool_or(rainfall > 0) THEN true WHEN bool_or(rainfall = 0) THEN false END AS wet
+           CASE WHEN bool_or(rainfall > 0) THEN true
+                WHEN bool_or(rainfall = 0) THEN false END AS wet
     FROM staged_rainfall
     GROUP BY 1, 2
 )

@@ -1,7 +1,6 @@
 """Filling and maintaining the star schema from the staged tables."""
 
 from contextlib import nullcontext
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from lotwise.operators.dimensions import (
 from lotwise.operators.rows import latest_snapshot, overall, preview, union_labelled
 from lotwise.plans import dimensions, facts, maintenance, merges, summaries
 from lotwise.queries import two_deliveries
-from lotwise.runtime import run_together
+from lotwise.runtime import for_each
 from lotwise.sources.database import Database, embedded_database
 from lotwise.sources.inputs import Inputs
 from lotwise.warehouse import Warehouse, star
@@ -53,14 +52,15 @@ def daily_weather_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
     time = time_rows(inputs.availability)
 
-    def summarise(fact: star.Fact) -> tuple[str, DataFrame]:
+    def summarise(fact: star.Fact) -> DataFrame:
+        destination = f"daily_{fact.feed}_stats"
         stored = summaries.rebuild_daily_stats(
-            warehouse, inputs.staged(fact), time, f"daily_{fact.feed}_stats", fact.measure, fact.entity
+            warehouse, inputs.staged(fact), time, destination, fact.measure, fact.entity
         )
-        return fact.feed, stored.toDF(*stored.columns[:3], "max_value", "min_value", "average_value")
+        return stored.toDF("month", "day", "station_id", "max_value", "min_value", "average_value")
 
-    steps = [partial(summarise, fact) for fact in (star.TEMPERATURE, star.RAINFALL)]
-    return union_labelled("metric", dict(run_together(spark, *steps)))
+    stats = for_each(spark, [star.TEMPERATURE, star.RAINFALL], summarise)
+    return union_labelled("metric", {fact.feed: rows for fact, rows in stats.items()})
 
 
 def daily_stats_late_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,16 +145,16 @@ def fact_load_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append to, replace and append again to each fact, and summarise what it holds per date."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
 
-    def load(fact: star.Fact) -> tuple[str, DataFrame]:
+    def load(fact: star.Fact) -> DataFrame:
         staged = inputs.staged(fact)
         early, late = two_deliveries(staged)
         facts.load_fact(warehouse, fact.name, staged, append=True)
         facts.load_fact(warehouse, fact.name, early, append=False)
         facts.load_fact(warehouse, fact.name, late, append=True)
-        return fact.name, facts.summary_by_date(warehouse, fact)
+        return facts.summary_by_date(warehouse, fact)
 
-    steps = [partial(load, fact) for fact in star.FACTS]
-    return union_labelled("fact", dict(run_together(spark, *steps)))
+    loaded = for_each(spark, star.FACTS, load)
+    return union_labelled("fact", {fact.name: summary for fact, summary in loaded.items()})
 
 
 def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,8 @@ def fact_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     for minute in range(0, 60, 10):
         table.append(staged.where(F.minute("slot") == minute))
     files = maintenance.compact_closed_dates(table)
-    return facts.summary_by_date(warehouse, star.RAINFALL).join(files, "fact_date").select(
+    summary = facts.summary_by_date(warehouse, star.RAINFALL)
+    return summary.join(files, "fact_date").select(
         "fact_date",
         "closed",
         "row_count",

@@ -11,12 +11,12 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise import feeds
 from lotwise.functions import clock
 from lotwise.functions.documents import computed_once, json_document, let
 from lotwise.functions.values import as_time
 from lotwise.operators.flatten import Listing, per_feed, typed
 from lotwise.operators.rows import first_per
-from lotwise.sources import feeds
 from lotwise.sources.inputs import SCHEMAS
 from lotwise.warehouse import Partition, TableSpec, columns
 

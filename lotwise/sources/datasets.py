@@ -2,8 +2,8 @@
 
 from dataclasses import dataclass
 
+from lotwise import feeds
 from lotwise.operators import flatten
-from lotwise.sources import feeds
 from lotwise.warehouse import Partition, TableSpec, star
 
 # RFC 4180 quoting. Spark's defaults would escape with backslashes and trim outer spaces.
@@ -18,7 +18,7 @@ CSV_OPTIONS = {
 }
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Dataset:
     """A feed's entries, their CSV header and their staging table, all matched by position."""
 

@@ -11,8 +11,9 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwise import feeds
 from lotwise.functions import clock
-from lotwise.sources import feeds
+from lotwise.runtime import checkpoint
 
 # The path of each ten-minute feed below the service's base address.
 ENDPOINTS = {
@@ -35,7 +36,7 @@ class Service:
     """
 
     feeds_url: str
-    register_url: str
+    register_url: str = ""
     connections: int = 8
     timeout_seconds: float = 30
 
@@ -54,21 +55,41 @@ class Service:
             F.lit(self.register_url + ("&" if "?" in self.register_url else "?")),
             F.col("page_no") * REGISTER_PAGE_SIZE,
         )
-        address = F.when(is_register, page).otherwise(snapshot)
-        return F.replace(address, F.lit("{area}"), F.url_encode("area"))
+        return _in_area(F.when(is_register, page).otherwise(snapshot))
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Send each request once, and return it with the ``status`` and ``body`` that came back."""
-        timeout = self.timeout_seconds
+        return self._sent(requests.select(*feeds.REQUEST, self.url().alias("url")))
+
+    def fetch_days(self, days: DataFrame, metric: str) -> DataFrame:
+        """Ask for a whole ``date`` of a weather metric per ``area``, as saved day documents.
+
+        A request that fails gives a document without a body, which loading quarantines.
+        """
+        address = F.concat(F.lit(f"{self.feeds_url.rstrip('/')}/{ENDPOINTS[metric]}?date="), "date")
+        requests = days.select(
+            F.concat("area", F.lit(f"/{metric}/"), "date", F.lit(".json")).alias("file_path"),
+            F.lit(metric).alias("metric"),
+            _in_area(address).alias("url"),
+        )
+        body = F.when(F.col("status") == 200, F.col("body")).alias("body")
+        return checkpoint(self._sent(requests).select("file_path", "metric", body))
+
+    def _sent(self, requests: DataFrame) -> DataFrame:
+        """The rows with their last column, ``url``, replaced by ``status`` and ``body``."""
+        timeout, kept = self.timeout_seconds, requests.drop("url")
 
         def send(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                for *request, url in batch.itertuples(False, None):
+                for *request, url in batch.itertuples(index=False, name=None):
                     yield pd.DataFrame([(*request, *get(url, timeout))])
 
-        schema = "feed string, area string, slot_key string, page_no int, status int, body string"
-        addressed = requests.select(*feeds.REQUEST, self.url().alias("url"))
-        return addressed.repartition(self.connections, *feeds.REQUEST).mapInPandas(send, schema)
+        spread = requests.repartition(self.connections, *kept.columns)
+        return spread.mapInPandas(send, f"{kept.schema.toDDL()}, status int, body string")
+
+
+def _in_area(address: Column) -> Column:
+    return F.replace(address, F.lit("{area}"), F.url_encode("area"))
 
 
 def get(url: str, timeout_seconds: float) -> tuple[int | None, str | None]:
@@ -90,6 +111,8 @@ def scheduled_requests(areas: DataFrame, start: datetime, end: datetime) -> Data
     Availability, temperature and rainfall are due in every slot, the other weather metrics every
     half hour, and the register in the monthly refresh slot.
     """
+    if start > end:
+        raise ValueError(f"no slot from {start} on is due by {end}")
     slots = F.sequence(clock.at(clock.slot_at(start)), clock.at(end), F.lit(clock.SLOT))
     feed = F.col("feed")
     is_due = (

@@ -6,7 +6,6 @@ arrived, not on when, and a newer answer replaces the rows of an older one.
 """
 
 from datetime import datetime
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +14,7 @@ from lotwise.functions import clock
 from lotwise.operators.rows import union_labelled
 from lotwise.plans.facts import load_report, store_slots
 from lotwise.plans.landing import quarantine_responses
-from lotwise.runtime import cached, run_together
+from lotwise.runtime import cached, for_each
 from lotwise.sources import archive, datasets
 from lotwise.streaming.job import StreamJob
 from lotwise.warehouse import Partition, TableSpec, Warehouse, columns, star
@@ -36,8 +35,8 @@ def _absorb(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     warehouse.table(RECEIVED).append(batch)
     slots = {fact: [row.slot for row in asked if row.feed == fact.feed] for fact in star.FACTS}
     due = [fact for fact in star.FACTS if slots[fact]]
-    counts = run_together(warehouse.spark, *(partial(_reload, warehouse, f, slots[f]) for f in due))
-    report = union_labelled("fact", {f.name: rows for f, rows in zip(due, counts, strict=True)})
+    counts = for_each(warehouse.spark, due, lambda fact: _reload(warehouse, fact, slots[fact]))
+    report = union_labelled("fact", {fact.name: totals for fact, totals in counts.items()})
     stamped = report.withColumn("batch_id", F.lit(batch_id))
     warehouse.table(BATCH_REPORT).rewrite(lambda _: stamped, [batch_id])
 

@@ -2,7 +2,7 @@
 
 No stream uses a watermark, because no row may be dropped for being late. Whatever grows with the
 history is therefore kept in date-partitioned tables and not in Spark's state store, and a batch
-reads and rewrites only the dates that it can affect. Spark delivers the last batch again after
+rewrites only the dates that it can affect. Spark delivers the last batch again after
 a stop, so every job takes in a batch in a way that can be repeated.
 """
 
@@ -55,9 +55,10 @@ class StreamJob:
 def watch(
     spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """The rows of Parquet files as they arrive in ``inbox``, about ``batch_bytes`` at a time."""
+    """The rows of Parquet files arriving below ``inbox``, about ``batch_bytes`` at a time."""
     limits = {"maxBytesPerTrigger": batch_bytes} if batch_bytes else {}
-    return spark.readStream.schema(schema).options(**limits).parquet(inbox)
+    reader = spark.readStream.schema(schema).options(**limits)
+    return reader.parquet(inbox, recursiveFileLookup=True)
 
 
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> list[date]:

@@ -1,28 +1,21 @@
 """Feeding stored history to a stream, to seed its tables or to see what it would have done."""
 
+import uuid
+from collections.abc import Sequence
 from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions import clock
 from lotwise.operators.rows import union_all
 from lotwise.runtime import run_together
 from lotwise.streaming.job import StreamJob, watch
 from lotwise.warehouse import Warehouse
+from lotwise.warehouse.folder import Folder
 
-
-def deliver(job: StreamJob, warehouse: Warehouse, *deliveries: DataFrame) -> None:
-    """Put rows in each of the job's inboxes, resume the job, and let it run until it is idle."""
-    inboxes = {
-        warehouse.path("_inbox", job.name, str(number)): rows
-        for number, rows in enumerate(deliveries)
-    }
-    writes = [partial(rows.write.parquet, inbox, "append") for inbox, rows in inboxes.items()]
-    run_together(warehouse.spark, *writes)
-    arrivals = [watch(warehouse.spark, inbox, rows.schema) for inbox, rows in inboxes.items()]
-    job.start(warehouse, *arrivals).awaitTermination()
+# Small row groups let several tasks share a file.
+_PARCEL_OPTIONS = {"parquet.block.row.count.limit": "65536"}
 
 
 def replay(
@@ -34,10 +27,38 @@ def replay(
 ) -> None:
     """Deliver whole tables in several batches, stopping and resuming the job after each.
 
-    ``arrival`` orders the rows: the name of a time column, or a number. It must not be null.
+    Rows arrive in the order of ``arrival``, a time or a number that is never null.
     """
-    order = clock.microseconds(arrival) if isinstance(arrival, str) else arrival
+    order = F.col(arrival) if isinstance(arrival, str) else arrival
     moments = union_all(rows.select(order.alias("moment")) for rows in tables).distinct()
-    cuts = moments.approxQuantile("moment", [part / batches for part in range(1, batches)], 0.01)
-    for after, until in pairwise([float("-inf"), *sorted(set(cuts)), float("inf")]):
-        deliver(job, warehouse, *(rows.where((order > after) & (order <= until)) for rows in tables))
+    shares = [part / batches for part in range(1, batches)]
+    cuts = sorted(set(moments.agg(F.percentile_approx("moment", shares)).first()[0] or []))
+    kind = moments.schema["moment"].dataType
+    is_past = [F.lit(True), *(order > F.lit(str(cut)).cast(kind) for cut in cuts), F.lit(False)]
+    in_batch = [begun & ~ended for begun, ended in pairwise(is_past)]
+    _run(job, warehouse, [[rows.where(belongs) for rows in tables] for belongs in in_batch])
+
+
+def deliver(job: StreamJob, warehouse: Warehouse, *tables: DataFrame) -> None:
+    """Put rows in each of the job's inboxes, resume the job, and let it run until it is idle."""
+    _run(job, warehouse, [tables])
+
+
+def _run(job: StreamJob, warehouse: Warehouse, deliveries: Sequence[Sequence[DataFrame]]) -> None:
+    """Write all deliveries aside at once, and then hand them to the job one by one."""
+    spark = warehouse.spark
+
+    def pack(rows: DataFrame) -> str:
+        parcel = warehouse.path("_parcels", uuid.uuid4().hex)
+        rows.write.options(**_PARCEL_OPTIONS).parquet(parcel)
+        return parcel
+
+    packing = [partial(pack, rows) for tables in deliveries for rows in tables]
+    parcels = iter(run_together(spark, *packing))
+    for tables in deliveries:
+        arrivals = []
+        for number, rows in enumerate(tables):
+            inbox = warehouse.path("inbox", job.name, str(number))
+            Folder(spark, inbox).take_in(next(parcels))
+            arrivals.append(watch(spark, inbox, rows.schema))
+        job.start(warehouse, *arrivals).awaitTermination()

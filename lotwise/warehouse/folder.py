@@ -25,6 +25,13 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
 
+    def take_in(self, source: str) -> None:
+        """Move a finished folder into this one, so that its files appear all at once."""
+        finished = self._to_path(source)
+        self._fs.mkdirs(self._root)
+        if not self._fs.rename(finished, self._to_path(self._root, finished.getName())):
+            raise OSError(f"cannot move {source} into {self._root.toString()}")
+
     def read_note(self, name: str) -> str:
         """The text of a small file, empty if there is none."""
         if not self.has(name):

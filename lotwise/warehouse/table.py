@@ -197,6 +197,11 @@ class Table:
                 self._empty_folder(folder)
         self._notes.write_note(_PENDING, "")
 
+    def discard_draft(self) -> None:
+        """Free the space of the last draft, which otherwise stays until the next rewrite."""
+        self.recover()
+        self._empty().write.mode("overwrite").parquet(self._draft_path)
+
     def _pending(self) -> dict[str, bool] | None:
         """The folders that an unfinished rewrite replaces and whether each gets rows, if any."""
         try:

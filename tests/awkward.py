@@ -14,8 +14,8 @@ from random import Random
 
 import pyarrow.parquet as pq
 
+from lotwise import feeds
 from lotwise.functions.clock import SLOT, format_slot_key
-from lotwise.sources import feeds
 from tests import payloads
 from tests.support import arrow_table
 

@@ -7,7 +7,6 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from pathlib import Path
-from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.queries.catalog import defining_sql
 from lotwise.sources.inputs import SCHEMAS
-from lotwise.warehouse import Table, TableSpec, columns
+from lotwise.warehouse import columns
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -55,43 +54,6 @@ def data_files(path: str) -> set[Path]:
     return set(Path(path).rglob("part-*"))
 
 
-class Stopped(Exception):
-    """Stands for a job being killed."""
-
-
-@contextmanager
-def stop_during_swap(spec: TableSpec) -> Iterator[None]:
-    """Stop a table's rewrite at the worst moment: the old rows are gone, the new not yet there."""
-    overwrite = Table._overwrite
-
-    def interrupted(table: Table, rows: DataFrame, *others) -> None:
-        if table.spec.name != spec.name:
-            return overwrite(table, rows, *others)
-        if spec.partition:
-            for value in table.partitions_of(rows):
-                table._empty_folder(spec.partition.folder(value))
-        else:
-            overwrite(table, rows.limit(0), *others)
-        raise Stopped
-
-    with patch.object(Table, "_overwrite", interrupted):
-        yield
-
-
-@contextmanager
-def stop_before_append(spec: TableSpec) -> Iterator[None]:
-    """Stop a job when it is about to append to a table."""
-    append = Table.append
-
-    def interrupted(table: Table, rows: DataFrame) -> None:
-        if table.spec.name == spec.name:
-            raise Stopped
-        append(table, rows)
-
-    with patch.object(Table, "append", interrupted):
-        yield
-
-
 @contextmanager
 def setting(spark: SparkSession, option: str, value: str) -> Iterator[None]:
     """Give a session option another value for one block."""

@@ -48,7 +48,8 @@ def test_formatting_ignores_the_session_zone(spark):
 )
 def test_periods(spark, moment, hour_start, next_slot, slot_of_day):
     periods = [clock.hour_start("t"), clock.next_slot("t"), clock.slot_of_day("t")]
-    assert evaluate(spark, time(moment), *periods) == (time(hour_start), time(next_slot), slot_of_day)
+    expected = (time(hour_start), time(next_slot), slot_of_day)
+    assert evaluate(spark, time(moment), *periods) == expected
 
 
 def test_slot_keys_are_read_back(spark):
@@ -57,7 +58,9 @@ def test_slot_keys_are_read_back(spark):
     assert clock.format_slot_key(clock.parse_slot_key("20200308T023000")) == "20200308T023000"
 
 
-@pytest.mark.parametrize("key", ["", "2020-01-25", "2020125T30000", "20200230T030000", "20200125T030500"])
+@pytest.mark.parametrize(
+    "key", ["", "2020-01-25", "2020125T30000", "20200230T030000", "20200125T030500"]
+)
 def test_malformed_slot_keys_are_refused(key):
     with pytest.raises(ValueError):
         clock.parse_slot_key(key)

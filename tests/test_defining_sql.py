@@ -1,5 +1,7 @@
 """Every query that SQL can define gives the rows of that SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from lotwise.queries.catalog import all_queries, has_sql
@@ -8,12 +10,21 @@ from tests.support import assert_matches_sql, data_folder
 DEFINED = {name: query for name, query in all_queries().items() if has_sql(name)}
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_tables(spark, awkward_folder, name):
-    assert_matches_sql(DEFINED[name](spark, awkward_folder), name, awkward_folder)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, awkward_folder):
+    """The selected comparisons, run a few at a time because each leaves most cores idle."""
+
+    def compare(name, tables):
+        folder = awkward_folder if tables == "awkward" else data_folder(tables)
+        assert_matches_sql(DEFINED[name](spark, folder), name, folder)
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    selected = [test for test in request.session.items if test.path == request.path]
+    yield {test.name: pool.submit(compare, **test.callspec.params) for test in selected}
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", ["awkward", "sf0.001"])
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, name):
-    folder = data_folder("sf0.001")
-    assert_matches_sql(DEFINED[name](spark, folder), name, folder)
+def test_query_matches_its_sql(request, comparisons, name, tables):
+    comparisons[request.node.name].result()

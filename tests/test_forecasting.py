@@ -16,7 +16,7 @@ from lotwise.queries import CUTOFF, forecasts, streams
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import forecasts as live
 from lotwise.streaming.replay import deliver
-from tests.support import bag, data_folder, frame, run_sql, time
+from tests.support import assert_rows, bag, data_folder, frame, run_sql, time
 
 POINTS = """
     SELECT carpark_id, date_time, 1 - sum(lots_available) / sum(total_lots) AS occupancy
@@ -64,7 +64,8 @@ def test_smoothing_equals_a_plain_loop(spark, awkward_folder):
         for target in (max(history) + clock.SLOT * step for step in range(1, 7)):
             expected[carpark, target, len(history)] = np.clip(level + offsets[target.time()], 0, 1)
     found = forecasts.seasonal_smoothing_forecast(spark, awkward_folder).collect()
-    assert {(r.carpark_id, r.target_time, r.points): r.forecast for r in found} == pytest.approx(expected)
+    by_target = {(row.carpark_id, row.target_time, row.points): row.forecast for row in found}
+    assert by_target == pytest.approx(expected)
 
 
 def ridge_by_numpy(history):
@@ -108,8 +109,11 @@ def test_ridge_models_of_stuck_closed_and_young_carparks(spark):
 
 def test_the_hour_ahead_forecast_beats_no_change(spark, sample):
     found = forecasts.availability_forecast(spark, sample).toPandas()
-    keyed = found.set_index(["carpark_id", "origin_time"])[["current_occupancy", "actual_occupancy"]]
-    assert {key: (now, later) for key, now, later in keyed.itertuples()} == pairs_apart(sample, clock.HOUR)
+    cases = {
+        (row.carpark_id, row.origin_time): (row.current_occupancy, row.actual_occupancy)
+        for row in found.itertuples()
+    }
+    assert cases == pairs_apart(sample, clock.HOUR)
     assert found.forecast.between(0, 1).all()
     no_change = rms(found.current_occupancy - found.actual_occupancy)
     assert rms(found.forecast - found.actual_occupancy) < 0.6 * no_change
@@ -117,7 +121,8 @@ def test_the_hour_ahead_forecast_beats_no_change(spark, sample):
 
 def test_the_risk_model_ranks_and_beats_a_constant(spark, sample):
     found = forecasts.full_carpark_risk(spark, sample).toPandas()
-    expected = {key: later == 1 for key, (now, later) in pairs_apart(sample, clock.HOUR).items() if now < 1}
+    pairs = pairs_apart(sample, clock.HOUR)
+    expected = {key: later == 1 for key, (now, later) in pairs.items() if now < 1}
     assert found.set_index(["carpark_id", "origin_time"]).became_full.to_dict() == expected
     full, free = (found.probability[found.became_full == kind].to_numpy() for kind in (True, False))
     assert (full[:, None] > free).mean() > 0.9
@@ -144,7 +149,8 @@ def test_day_ahead_bands_hold_about_four_times_in_five(spark, sample, warehouse)
 def test_a_network_without_history_gets_a_rule_of_thumb(spark, warehouse):
     rows = [(CUTOFF + gap, "A", "C", 2, 8, CUTOFF) for gap in (timedelta(0), clock.HOUR, clock.DAY)]
     reports = frame(spark, "staged_availability", rows)
-    assert bag(hour_ahead.forecast_full_risk(warehouse, reports, CUTOFF)) == {("A", CUTOFF, False, 0): 1}
+    risks = hour_ahead.forecast_full_risk(warehouse, reports, CUTOFF)
+    assert_rows(risks, [("A", CUTOFF, False, 0)])
     (row,) = day_ahead.forecast_with_bands(warehouse, reports, CUTOFF).collect()
     assert 0 <= row.lower_bound <= row.forecast == 0.75 <= row.upper_bound <= 1
 
@@ -224,7 +230,7 @@ def test_the_stream_forecasts_the_coming_hour(spark, awkward_folder):
         if moment > newest - clock.HOUR
     }
     board = streams.streaming_forecast_scoring(spark, awkward_folder)
-    assert bag(board, "carpark_id", "target_time", "current_occupancy") == dict.fromkeys(expected, 1)
+    assert_rows(board.select("carpark_id", "target_time", "current_occupancy"), list(expected))
 
 
 def test_the_stream_scores_like_a_batch_with_the_newest_model(spark, sample, warehouse):

@@ -13,7 +13,8 @@ SIDE = [("hot", "x"), ("a", "y"), ("a", "z"), (None, "nobody"), ("b", None), ("u
 
 @pytest.mark.parametrize("threshold", ["10m", "-1"])
 @pytest.mark.parametrize(
-    ("how", "nulls_match"), [("left", False), ("left", True), ("inner", False), ("semi", True), ("anti", False)]
+    ("how", "nulls_match"),
+    [("left", False), ("left", True), ("inner", False), ("semi", True), ("anti", False)],
 )
 def test_a_lookup_equals_a_plain_join(spark, threshold, how, nulls_match):
     rows = frame(spark, "number int, key string", list(enumerate(KEYS)))

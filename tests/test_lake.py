@@ -57,7 +57,11 @@ def test_each_offending_record_is_quarantined(files, warehouse):
     assert_rows(report.where("NOT accepted").drop("file_id"), [("carpark", 4, 1, 1, 1, 1, False)])
     assert_rows(
         warehouse.table(lake.OFFENDING_RECORDS).rows().select("record_no", "reason", "line"),
-        [(2, "missing_time", ",B2,C,x,2"), (3, "bad_time", "soon,B3,C,1,2"), (4, "wrong_width", "B4")],
+        [
+            (2, "missing_time", ",B2,C,x,2"),
+            (3, "bad_time", "soon,B3,C,1,2"),
+            (4, "wrong_width", "B4"),
+        ],
     )
 
 
@@ -70,7 +74,11 @@ def test_unlisted_columns_stay_null(files, warehouse):
 
 @pytest.mark.parametrize(
     "listed",
-    [["date_time", "station_id", "snow"], ["date_time", "rainfall"], ["date_time", *["rainfall"] * 2]],
+    [
+        ["date_time", "station_id", "snow"],
+        ["date_time", "rainfall"],
+        ["date_time", "rainfall", "rainfall"],
+    ],
 )
 def test_a_bad_column_list_is_refused_before_any_write(files, warehouse, listed):
     with pytest.raises(ValueError):

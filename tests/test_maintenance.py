@@ -11,17 +11,8 @@ from lotwise.plans import facts, maintenance
 from lotwise.queries import star_schema
 from lotwise.sources.database import Database, embedded_database
 from lotwise.warehouse import star
-from tests.support import (
-    Stopped,
-    assert_rows,
-    assert_same_table,
-    bag,
-    data_files,
-    frame,
-    run_sql,
-    stop_during_swap,
-    time,
-)
+from tests.faults import Stopped, stop_during_swap
+from tests.support import assert_rows, assert_same_table, bag, data_files, frame, run_sql, time
 
 SCHEMA = "date_time timestamp_ntz, station_id string, rainfall double"
 LOAD = [
@@ -48,7 +39,11 @@ def test_an_unknown_fact_is_refused_before_any_write(spark, warehouse):
 def test_compaction_spares_the_open_date_and_dates_that_are_compact(rainfall):
     assert_rows(
         maintenance.compact_closed_dates(rainfall),
-        [(date(2020, 3, 7), True, 3, 1), (date(2020, 3, 8), True, 3, 1), (date(2020, 3, 9), False, 3, 3)],
+        [
+            (date(2020, 3, 7), True, 3, 1),
+            (date(2020, 3, 8), True, 3, 1),
+            (date(2020, 3, 9), False, 3, 3),
+        ],
     )
     compacted = data_files(rainfall.path)
     maintenance.compact_closed_dates(rainfall)
@@ -85,7 +80,8 @@ def test_the_compaction_query_keeps_every_row(spark, awkward_folder):
     """
     counts = report.drop("files_before", "files_after")
     assert_same_table(counts.toArrow(), run_sql(expected, awkward_folder))
-    assert all(row.files_after == (1 if row.closed else row.files_before) for row in report.collect())
+    for row in report.collect():
+        assert row.files_after == (1 if row.closed else row.files_before)
 
 
 def test_a_reset_empties_the_star_schema_and_nothing_else(spark, warehouse, rainfall):

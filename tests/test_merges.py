@@ -5,7 +5,8 @@ from datetime import date
 import pytest
 
 from lotwise.plans import merges, summaries
-from tests.support import Stopped, assert_rows, data_files, frame, stop_during_swap, time
+from tests.faults import Stopped, stop_during_swap
+from tests.support import assert_rows, data_files, frame, time
 
 MONDAY, TUESDAY, FRIDAY = (time(f"2020-01-{day:02} 08:00") for day in (6, 7, 10))
 FIRST = [
@@ -74,7 +75,8 @@ def test_merging_known_times_adds_no_rows(spark, warehouse):
 def test_the_register_merge_inserts_updates_and_deactivates(spark, warehouse):
     may, june = time("2019-05-25 03:00"), time("2019-06-25 03:00")
     earlier = [(name, "old", 1.0, 1.0, may) for name in ("same", "moved", "closed")]
-    later = [("same", "old", 1.0, 1.0, june), *((n, None, 2.0, 2.0, june) for n in ("moved", "new"))]
+    later = [(name, None, 2.0, 2.0, june) for name in ("moved", "new")]
+    later.append(("same", "old", 1.0, 1.0, june))
     for snapshot in (earlier, later, later, earlier):
         merges.merge_register(warehouse, frame(spark, "staged_carparks", snapshot))
     assert_rows(

@@ -27,7 +27,8 @@ def test_the_slot_filter_reaches_all_three_scans(plan):
 
 def test_daily_statistics_shuffle_only_their_groups(spark, awkward_folder):
     reports = Inputs(spark, awkward_folder).availability
-    plan = plan_of(weighted_daily_stats(reports, time_rows(reports), "lots_available", "carpark_id"))
+    stats = weighted_daily_stats(reports, time_rows(reports), "lots_available", "carpark_id")
+    plan = plan_of(stats)
     assert shuffles(plan) == 1
     assert "partial_max" in plan
     assert "struct<date_time:timestamp_ntz,carpark_id:string,lots_available:int>" in plan

@@ -39,13 +39,10 @@ def services(monkeypatch):
 
 def test_addresses(spark):
     rows = [("wind_speed", "far north", "20200308T023000", 0), ("datastore", "x", "", 2)]
-    assert_rows(
-        frame(spark, REQUEST, rows).select(SERVICE.url()),
-        [
-            ("https://feeds.invalid/far+north/environment/wind-speed?date_time=2020-03-08T02%3A30%3A00",),
-            ("https://register.invalid/?id=7&limit=100&offset=200",),
-        ],
-    )
+    assert [url for (url,) in frame(spark, REQUEST, rows).select(SERVICE.url()).collect()] == [
+        "https://feeds.invalid/far+north/environment/wind-speed?date_time=2020-03-08T02%3A30%3A00",
+        "https://register.invalid/?id=7&limit=100&offset=200",
+    ]
 
 
 def test_each_feed_keeps_its_own_rhythm(spark):
@@ -85,3 +82,16 @@ def test_the_first_register_page_tells_how_many_follow(spark, warehouse):
         polling.poll(requests(spark, "datastore"), warehouse, SERVICE.fetch, now)
     answered = archive.scan_snapshots(warehouse.table(polling.RESPONSES).rows())
     assert_rows(answered.select("page_no", "responses"), [(0, 1), (1, 1), (2, 1)])
+
+
+@pytest.mark.usefixtures("services")
+def test_whole_days_are_fetched_as_day_documents(spark):
+    days = spark.sql("SELECT 'north' AS area, DATE'2020-05-08' AS date")
+    fetched = SERVICE.fetch_days(days, "temperature").union(SERVICE.fetch_days(days, "rainfall"))
+    assert_rows(
+        fetched,
+        [
+            ("north/temperature/2020-05-08.json", "temperature", "{}"),
+            ("north/rainfall/2020-05-08.json", "rainfall", None),
+        ],
+    )

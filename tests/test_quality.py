@@ -54,7 +54,11 @@ def test_the_daily_average_truncates_toward_zero_and_keeps_unmatched_facts(spark
     rows = [(SLOT, "neg", -3), (SLOT, "neg", -4), (SLOT, None, None), (LATER, "lost", 5)]
     assert_rows(
         daily_stats(spark, rows, frame(spark, "date_time timestamp_ntz", [(SLOT,)])),
-        [(1, 25, "neg", -3, -4, -3), (1, 25, None, None, None, None), (None, None, "lost", 5, 5, 5)],
+        [
+            (1, 25, "neg", -3, -4, -3),
+            (1, 25, None, None, None, None),
+            (None, None, "lost", 5, 5, 5),
+        ],
     )
 
 
@@ -68,12 +72,13 @@ def test_the_daily_average_does_not_overflow_for_a_hot_key(spark):
 def test_profiles_equal_numpy(spark):
     random = Random(3)
     spread = [random.choice([0.0, random.gauss(1e6, 5)]) for _ in range(2001)]
-    samples = {"spread": spread, "four": [27.0, 28.0, None, 29.0, 32.0], "one": [1.0], "none": [None]}
+    samples = {"spread": spread, "four": [27, 28, None, 29, 32], "one": [1], "none": [None]}
     tables = {n: frame(spark, f"{n} double", [(v,) for v in vs]) for n, vs in samples.items()}
     found = {name: rest for name, *rest in profiling.describe(tables).collect()}
 
     quartiles = np.quantile(spread, [0, 0.25, 0.5, 0.75, 1])
-    assert found["spread"] == pytest.approx([2001, np.mean(spread), np.std(spread, ddof=1), *quartiles], 1e-12)
+    moments = [2001, np.mean(spread), np.std(spread, ddof=1)]
+    assert found["spread"] == pytest.approx([*moments, *quartiles], rel=1e-12)
     assert found["four"] == pytest.approx([4, 29, 2.160247, 27, 27.75, 28.5, 29.75, 32])
     assert found["one"] == [1, 1, None, 1, 1, 1, 1, 1]
     assert found["none"] == [0, *[None] * 7]
@@ -89,8 +94,10 @@ def test_sketched_quantiles_are_within_a_percent_of_their_rank(spark, folder):
         SELECT carpark_id, lot_type, list(lots_available) AS lots
         FROM staged_availability WHERE lots_available IS NOT NULL GROUP BY ALL
     """
-    groups = {(r["carpark_id"], r["lot_type"]): r["lots"] for r in run_sql(exact, folder).to_pylist()}
-    for carpark, lot_type, count, *found in parking.approx_availability_quantiles(spark, folder).collect():
+    listed = run_sql(exact, folder).to_pylist()
+    groups = {(row["carpark_id"], row["lot_type"]): row["lots"] for row in listed}
+    sketched = parking.approx_availability_quantiles(spark, folder)
+    for carpark, lot_type, count, *found in sketched.collect():
         lots = np.array(groups.pop((carpark, lot_type)))
         assert count == len(lots)
         for fraction, value in zip((0.05, 0.5, 0.95), found, strict=True):

@@ -5,11 +5,12 @@ from datetime import date
 import pytest
 
 from lotwise.operators.quality import QualityError
-from lotwise.plans import dimensions, facts, landing, schedule
+from lotwise.plans import dimensions, facts, landing, maintenance, schedule
 from lotwise.sources import archive, datasets
 from lotwise.warehouse import Warehouse, star
+from tests.faults import Stopped, stop_before_append
 from tests.payloads import availability, register, response, weather
-from tests.support import Stopped, assert_rows, bag, data_files, frame, stop_before_append, time
+from tests.support import assert_rows, bag, data_files, frame, time
 
 REFRESH, NEXT, NEXT_YEAR = "20190825T030000", "20190825T031000", "20200825T031000"
 AT_REFRESH, AT_NEXT = time("2019-08-25 03:00"), time("2019-08-25 03:10")
@@ -21,6 +22,7 @@ FIRST_LOTS = {
     "CPZ": [("C", 1, 5)],
     "CPE": [],
 }
+NEXT_LOTS = {"CPA": [("C", 40, 100)], "CPB": [("C", 8, 50)]}
 STATIONS = [("ST1", "North Road", 1.375, 103.75), ("ST2", "Harbour, East", 1.25, 103.875)]
 RECORDS = [("CPA", ADDRESS, "30000.5", "31000.25"), ("CPB", "BLK 2", 28000, 38000)]
 
@@ -28,7 +30,7 @@ RECORDS = [("CPA", ADDRESS, "30000.5", "31000.25"), ("CPB", "BLK 2", 28000, 3800
 ARCHIVE = [
     response(1, "availability", REFRESH, availability("2019-08-25T02:59:27+08:00", FIRST_LOTS)),
     response(2, "availability", NEXT, None, status=None),
-    response(3, "availability", NEXT, availability("", {"CPA": [("C", 40, 9)], "CPB": [("C", 8, 9)]})),
+    response(3, "availability", NEXT, availability("", NEXT_LOTS)),
     response(4, "availability", NEXT, '{"items": [{"carpark_da'),
     response(5, "availability", "20190825T032000", '{"items": []}'),
     response(6, "availability", NEXT_YEAR, availability("", {"CPA": [("C", "90", "100")]})),
@@ -181,6 +183,16 @@ def test_a_backfill_leaves_loaded_slots_alone_and_redoes_interrupted_ones(respon
     )
 
 
+def test_after_a_reset_nothing_counts_as_loaded_or_summarised(responses, warehouse):
+    responses = archive.select_responses(responses, ["availability"])
+    schedule.run_schedule(responses, warehouse)
+    maintenance.reset_schema(warehouse)
+    latest = schedule.run_schedule(responses, warehouse, start=time("2020-01-01 00:00"))
+    assert_rows(latest, [(8, 25, "CPA", 90, 90, 90)])
+    schedule.backfill(responses, warehouse)
+    assert_rows(warehouse.table(star.DAILY_CARPARK_STATS).rows(), DAILY)
+
+
 def test_landing_a_slot_again_replaces_that_slot_only(spark, responses, warehouse):
     landing.land_as_received(responses, warehouse, datasets.RAINFALL)
     emptied = frame(spark, "feed_responses", [response(30, "rainfall", REFRESH, weather([]))])
@@ -191,6 +203,7 @@ def test_landing_a_slot_again_replaces_that_slot_only(spark, responses, warehous
 
 def test_the_snapshot_source_selects_feeds_and_slots(responses):
     found = archive.scan_snapshots(responses, ["availability"], AT_NEXT, AT_NEXT)
-    assert_rows(found.select("request_time", "responses", "response_id"), [("2019-08-25T03:10:00", 3, 3)])
+    answer = found.select("request_time", "responses", "response_id")
+    assert_rows(answer, [("2019-08-25T03:10:00", 3, 3)])
     with pytest.raises(ValueError, match="unknown feed snow"):
         archive.scan_snapshots(responses, ["snow"])

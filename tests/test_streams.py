@@ -11,7 +11,8 @@ from lotwise.streaming import alerts, availability, dimensions, ingest, weather
 from lotwise.streaming.replay import deliver
 from lotwise.warehouse import star
 from tests import payloads
-from tests.support import Stopped, assert_rows, data_files, frame, stop_during_swap, time
+from tests.faults import Stopped, stop_during_swap
+from tests.support import assert_rows, data_files, frame, time
 
 MIDNIGHT = time("2020-01-01 00:00")
 
@@ -123,10 +124,14 @@ def test_alerts_stay_open_across_restarts_and_late_rows_correct_them(send, wareh
     old_files = data_files(log.path)
     send(alerts.FULL_ALERTS, staged_availability=[report(0, 0), report(10, 14), report(20, 15)])
     assert old_files <= data_files(log.path)
-    assert_rows(log.rows(), [("A", minute(-10), "raised", 5, 100), ("A", minute(20), "cleared", 15, 100)])
+    assert_rows(
+        log.rows(), [("A", minute(-10), "raised", 5, 100), ("A", minute(20), "cleared", 15, 100)]
+    )
 
     send(alerts.FULL_ALERTS, twice=True, staged_availability=[report(-10, 6), report(20, 16)])
-    assert_rows(log.rows(), [("A", minute(0), "raised", 0, 100), ("A", minute(20), "cleared", 31, 200)])
+    assert_rows(
+        log.rows(), [("A", minute(0), "raised", 0, 100), ("A", minute(20), "cleared", 31, 200)]
+    )
 
 
 def test_late_reports_split_and_remove_silences(send, warehouse):

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.warehouse import TableSpec, by_date, columns
-from tests.support import Stopped, assert_rows, data_files, frame, stop_during_swap, time
+from tests.faults import Stopped, stop_during_swap
+from tests.support import assert_rows, data_files, frame, time
 
 SCHEMA = "date_time timestamp_ntz, name string, amount int"
 DATED = TableSpec("dated", columns(SCHEMA), by_date("date_time"), order=("date_time", "name"))

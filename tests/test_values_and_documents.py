@@ -8,9 +8,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from lotwise import feeds
 from lotwise.functions import values
 from lotwise.functions.documents import csv_fields, csv_lines, json_document
-from lotwise.sources import feeds
 from tests.support import frame, time
 
 READABLE = {
