@@ -97,8 +97,11 @@ def forecast_full_risk(warehouse: Warehouse, reports: DataFrame, cutoff: datetim
         ),
     )
     outcome = F.col("became_full").cast("double")
-    ranking = BinaryClassificationEvaluator(rawPredictionCol="probability")
-    area = None if risks.isEmpty() else ranking.evaluate(risks.withColumn("label", outcome))
+    # The curve is drawn through ten thousand thresholds, so that it needs no sort of all cases.
+    threshold = F.rint(F.col("probability") * 10_000).alias("rawPrediction")
+    tally = risks.groupBy(threshold, outcome.alias("label")).count()
+    ranking = BinaryClassificationEvaluator(weightCol="count", numBins=0)
+    area = None if risks.isEmpty() else ranking.evaluate(tally)
     quality = risks.agg(
         F.count("*").alias("cases"),
         F.lit(area).cast("double").alias("area_under_roc"),

@@ -14,6 +14,12 @@ from lotwise.functions import clock
 
 CAR_LOTS = "C"
 
+# The columns of a report that points are made from.
+POINT_INPUT = (
+    "date_time timestamp_ntz, carpark_id string, lot_type string, lots_available int, "
+    "total_lots int"
+)
+
 
 def plausible_reports(reports: DataFrame) -> DataFrame:
     """Reports with a positive capacity and a count of free lots that fits it."""
@@ -60,12 +66,6 @@ def points(reports: DataFrame) -> DataFrame:
     return pooled.withColumn("occupancy", occupancy(F.col("free_lots"), F.col("capacity")))
 
 
-def merge_points(parts: DataFrame) -> DataFrame:
-    """Whole points from points that were pooled batch by batch."""
-    totals = [F.sum(name).alias(name) for name in ("free_lots", "capacity")]
-    return parts.groupBy("carpark_id", "date_time").agg(*totals, pooled_occupancy())
-
-
 def in_time_order(*keys: Column | str) -> WindowSpec:
     """A window over each series by ``date_time``."""
     return Window.partitionBy(*keys).orderBy("date_time")

@@ -35,14 +35,12 @@ REGISTER_MERGES = TableSpec(
 )
 
 
-def insert_missing(table: Table, rows: DataFrame) -> list:
-    """Append each distinct row that the table lacks. Returns the only partitions consulted."""
+def insert_missing(table: Table, rows: DataFrame) -> None:
+    """Append each distinct row that the table lacks, consulting only the rows' own partitions."""
     names = list(table.spec.columns)
     distinct = checkpoint(rows.select(*names).distinct())
-    partitions = table.partitions_of(distinct)
-    stored = table.read(partitions).select(*names)
+    stored = table.read(table.partitions_of(distinct)).select(*names)
     table.append(join_on(distinct, stored, names, "anti", nulls_match=True))
-    return partitions
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:

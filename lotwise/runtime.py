@@ -50,6 +50,9 @@ def tune(spark: SparkSession) -> SparkSession:
             max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
         ),
     }
+    if is_local(spark):
+        # On one machine, even tasks matter more than large files.
+        sizing["spark.sql.adaptive.advisoryPartitionSizeInBytes"] = "8m"
     for option, value in sizing.items():
         if spark.conf.get(option, None) is None:
             spark.conf.set(option, value)
@@ -103,7 +106,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that readers can skip columns and rows."""
     path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
+    # Computed measures rarely repeat, so building dictionaries would only cost time.
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -7,7 +7,7 @@ from lotwise.functions import clock
 from lotwise.operators import series
 from lotwise.operators.rows import first_per, overall
 from lotwise.runtime import checkpoint
-from lotwise.streaming.job import BATCH_LINEAGE, StreamJob, append_batch, dates_from
+from lotwise.streaming.job import StreamJob, append_batch, arrivals_table, dates_from
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns
 
 # The percentages of free lots at which an alert is raised and cleared. The band between them
@@ -17,6 +17,7 @@ CLEAR_AT_PERCENT = 15
 
 LONGEST_PAUSE = clock.HOUR
 
+CAR_REPORTS = arrivals_table("alert_reports", series.POINT_INPUT)
 ALERT_LOG = TableSpec(
     "full_alerts",
     columns(
@@ -38,14 +39,6 @@ SILENCES = TableSpec(
 )
 
 
-def point_parts(owner: str) -> TableSpec:
-    """A stream's occupancy points, pooled batch by batch."""
-    declared = columns(
-        "carpark_id string, date_time timestamp_ntz, free_lots bigint, capacity bigint"
-    )
-    return TableSpec(f"state/{owner}_points", declared, by_date("date_time"), BATCH_LINEAGE)
-
-
 def alert_events(points: DataFrame, earlier_log: DataFrame) -> DataFrame:
     """The points at which an alert is raised or cleared, carrying on from ``earlier_log``.
 
@@ -68,12 +61,12 @@ def alert_events(points: DataFrame, earlier_log: DataFrame) -> DataFrame:
 
 def _absorb_into_alerts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Rewrite the log from the earliest date that the batch touches."""
-    parts, log = warehouse.table(point_parts("alert")), warehouse.table(ALERT_LOG)
-    touched = append_batch(parts, checkpoint(series.points(batch)), batch_id)
+    reports, log = warehouse.table(CAR_REPORTS), warehouse.table(ALERT_LOG)
+    touched = append_batch(reports, series.car_reports(batch), batch_id)
     if touched:
-        affected = dates_from(parts, min(touched))
+        affected = dates_from(reports, min(touched))
         earlier = log.read([day for day in log.partitions() if day < min(touched)])
-        events = alert_events(series.merge_points(parts.read(affected)), earlier)
+        events = alert_events(series.points(reports.read(affected)), earlier)
         log.rewrite(lambda _: events, affected)
 
 
@@ -101,11 +94,14 @@ def _absorb_into_silences(warehouse: Warehouse, batch: DataFrame, _: int) -> Non
     """Stretches are the whole state: merging a report into them twice changes nothing."""
     # Rows that are nobody's report are kept under a null id, because they still move the clock.
     reporter = F.when(F.col("lots_available").isNotNull(), F.col("carpark_id")).alias("carpark_id")
-    reports = checkpoint(batch.select(reporter, "date_time").distinct())
-    earliest = reports.agg(F.min("date_time")).first()[0]
+    # Reports within one clock hour always share a stretch, so they are combined before any sort.
+    hours = batch.groupBy(reporter, clock.period_number("date_time", LONGEST_PAUSE)).agg(
+        F.min("date_time").alias("first_seen"), F.max("date_time").alias("last_seen")
+    )
+    new = checkpoint(hours.select("carpark_id", "first_seen", "last_seen"))
+    earliest = new.agg(F.min("first_seen")).first()[0]
     if earliest is None:
         return
-    new = reports.selectExpr("carpark_id", "date_time AS first_seen", "date_time AS last_seen")
     table = warehouse.table(SILENCES)
     table.rewrite(
         lambda stored: merge_stretches(stored.select(*new.columns).unionByName(new)),

@@ -1,7 +1,5 @@
 """Live summaries of arriving lot counter reports: the daily table, the board and the last hour."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,11 +8,11 @@ from lotwise.operators import series
 from lotwise.operators.rows import first_per
 from lotwise.plans.merges import upsert
 from lotwise.plans.summaries import refresh_daily_carpark_stats
-from lotwise.streaming.job import BATCH_LINEAGE, StreamJob, append_batch
-from lotwise.warehouse import TableSpec, Warehouse, by_date, columns, star
+from lotwise.streaming.job import StreamJob, append_batch, arrivals_table
+from lotwise.warehouse import TableSpec, Warehouse, by_date, columns
 
-ARRIVED_FACTS = replace(
-    star.AVAILABILITY.spec, name="state/arrived_availability", lineage=BATCH_LINEAGE, order=()
+ARRIVED_FACTS = arrivals_table(
+    "daily_stats_reports", "date_time timestamp_ntz, carpark_id string, lots_available int"
 )
 BOARD = TableSpec(
     "latest_availability",

@@ -14,20 +14,14 @@ from lotwise.operators import series
 from lotwise.operators.rows import overall
 from lotwise.plans.merges import upsert
 from lotwise.runtime import checkpoint, run_together
-from lotwise.streaming.alerts import point_parts
-from lotwise.streaming.job import BATCH_LINEAGE, StreamJob, append_batch
+from lotwise.streaming.job import StreamJob, append_batch, arrivals_table
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns
 
 LIVE_MODEL = "live_occupancy"
 LIVE_RECIPE = Recipe("habits_and_rain", (*HISTORY, *CALENDAR, *REGIONAL_RAIN), "change")
 
-POINTS = point_parts("forecast")
-GAUGES = TableSpec(
-    "state/forecast_gauges",
-    columns("date_time timestamp_ntz, readings bigint, wet bigint"),
-    by_date("date_time"),
-    BATCH_LINEAGE,
-)
+CAR_REPORTS = arrivals_table("forecast_reports", series.POINT_INPUT)
+GAUGES = arrivals_table("forecast_gauges", "date_time timestamp_ntz, readings bigint, wet bigint")
 _FORECAST = columns(
     "carpark_id string, origin_time timestamp_ntz, target_time timestamp_ntz, "
     "current_occupancy double, forecast double, model_version int"
@@ -38,7 +32,7 @@ COMING_HOUR = TableSpec("coming_hour_forecasts", _FORECAST)
 
 def train_live_model(warehouse: Warehouse, cutoff: datetime) -> int:
     """Train on what the stream has seen before ``cutoff``. The next batch uses the new version."""
-    cases = hour_ahead.settled_cases(series.merge_points(warehouse.table(POINTS).read()))
+    cases = hour_ahead.settled_cases(series.points(warehouse.table(CAR_REPORTS).read()))
     cases = features.with_regional_rain(cases, warehouse.table(GAUGES).read())
     return hour_ahead.train_and_save(
         ModelStore(warehouse, LIVE_MODEL),
@@ -56,14 +50,13 @@ def _absorb(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Remember the batch, then score the slots in it that the model was not trained on."""
 
     def remember(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        rows = checkpoint(rows)
         append_batch(warehouse.table(spec), rows, batch_id)
         return rows.select("date_time")
 
     parked, rained = run_together(
         warehouse.spark,
-        partial(remember, POINTS, series.points(batch)),
-        partial(remember, GAUGES, features.gauge_counts(batch)),
+        partial(remember, CAR_REPORTS, series.car_reports(batch)),
+        partial(remember, GAUGES, checkpoint(features.gauge_counts(batch))),
     )
     store = ModelStore(warehouse, LIVE_MODEL)
     if serving := store.serving():
@@ -81,8 +74,8 @@ def _cases_at(warehouse: Warehouse, origins: list[datetime]) -> DataFrame:
         for days in range(MEMORY.days + 1)
         for side in (-1, 0, 1)
     }
-    parts = warehouse.table(POINTS).read({time.date() for time in needed})
-    points = series.merge_points(parts.where(clock.is_any_of("date_time", needed)))
+    reports = warehouse.table(CAR_REPORTS).read({time.date() for time in needed})
+    points = series.points(reports.where(clock.is_any_of("date_time", needed)))
     cases = features.hour_ahead_cases(points).where(clock.is_any_of("date_time", origins))
     gauges = warehouse.table(GAUGES).read({origin.date() for origin in origins})
     return features.with_regional_rain(cases, gauges)

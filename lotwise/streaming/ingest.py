@@ -6,6 +6,7 @@ arrived, not on when, and a newer answer replaces the rows of an older one.
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from lotwise.functions import clock
 from lotwise.operators.rows import union_labelled
 from lotwise.plans.facts import load_report, store_slots
 from lotwise.plans.landing import quarantine_responses
-from lotwise.runtime import cached, for_each
+from lotwise.runtime import cached, for_each, run_together
 from lotwise.sources import archive, datasets
 from lotwise.streaming.job import StreamJob
 from lotwise.warehouse import Partition, TableSpec, Warehouse, columns, star
@@ -46,9 +47,13 @@ def _reload(warehouse: Warehouse, fact: star.Fact, slots: list[datetime]) -> Dat
     dataset, dates = datasets.OF_FACT[fact], {slot.date() for slot in slots}
     received = archive.select_responses(warehouse.table(RECEIVED).read(dates), [fact.feed])
     with cached(archive.screen(archive.in_slots(received, slots), dataset.listing)) as screened:
-        quarantine_responses(warehouse, fact.feed, screened, slots)
-        staged = archive.accepted_rows(screened, dataset.listing)
-        store_slots(warehouse, fact, staged.toDF(*dataset.staging.columns, "slot"), slots)
+        rows = archive.accepted_rows(screened, dataset.listing)
+        staged = rows.toDF(*dataset.staging.columns, "slot")
+        run_together(
+            warehouse.spark,
+            partial(quarantine_responses, warehouse, fact.feed, screened, slots),
+            partial(store_slots, warehouse, fact, staged, slots),
+        )
     checks = warehouse.table(load_report(fact)).read(dates).where(clock.is_any_of("slot", slots))
     totals = [F.sum(name).alias(name) for name in ("staged_rows", "stored_rows")]
     return checks.agg(F.lit(len(slots)).alias("slots"), *totals).fillna(0)

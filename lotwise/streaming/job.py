@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from lotwise.warehouse import Table, Warehouse, columns
+from lotwise.warehouse import Table, TableSpec, Warehouse, by_date, columns
 
 BATCH_LINEAGE = columns("batch_id bigint")
 
@@ -61,6 +61,13 @@ def watch(
     return reader.parquet(inbox, recursiveFileLookup=True)
 
 
+def arrivals_table(name: str, declaration: str) -> TableSpec:
+    """A table in which a stream keeps rows as they arrive, by the date of their ``date_time``."""
+    return TableSpec(
+        f"state/{name}", columns(declaration), by_date("date_time"), BATCH_LINEAGE, rebalance=False
+    )
+
+
 def append_batch(table: Table, rows: DataFrame, batch_id: int) -> list[date]:
     """Append a batch's rows once, however often the batch is delivered; returns their dates."""
     dates = table.partitions_of(rows)

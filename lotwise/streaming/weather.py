@@ -11,13 +11,15 @@ from lotwise.functions import clock
 from lotwise.operators.rows import union_labelled
 from lotwise.plans.merges import insert_missing
 from lotwise.runtime import checkpoint
-from lotwise.streaming.job import StreamJob, dates_from
+from lotwise.streaming.job import StreamJob, arrivals_table, dates_from
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns, star
 
 MATCH_TOLERANCE = timedelta(minutes=20)
 
 DISTINCT_TEMPERATURES = replace(star.TEMPERATURE.spec, name="distinct_temperatures", lineage={})
-WET_READINGS = replace(star.RAINFALL.spec, name="state/wet_readings", lineage={})
+WET_READINGS = arrivals_table(
+    "wet_readings", "date_time timestamp_ntz, station_id string, rainfall double"
+)
 SPELLS = TableSpec(
     "rain_spells",
     columns(
@@ -26,10 +28,8 @@ SPELLS = TableSpec(
     ),
     by_date("end_time", "end_date"),
 )
-MATCHABLE_READINGS = TableSpec(
-    "state/matchable_readings",
-    columns("metric string, station_id string, date_time timestamp_ntz, value double"),
-    by_date("date_time"),
+MATCHABLE_READINGS = arrivals_table(
+    "matchable_readings", "metric string, station_id string, date_time timestamp_ntz, value double"
 )
 MATCHES = TableSpec(
     "rain_temperature_pairs",
@@ -97,7 +97,9 @@ def _absorb_into_matches(warehouse: Warehouse, batch: DataFrame, _: int) -> None
     """A new pair has a side in this batch, and its other side within a day of it."""
     readings = warehouse.table(MATCHABLE_READINGS)
     new = checkpoint(batch.distinct())
-    dates = insert_missing(readings, new)
+    # A reading that is stored again only yields pairs that are known already.
+    readings.append(new)
+    dates = readings.partitions_of(new)
     known = readings.read({day + step * clock.DAY for day in dates for step in (-1, 0, 1)})
     insert_missing(warehouse.table(MATCHES), _pairs(known, new).unionByName(_pairs(new, known)))
 

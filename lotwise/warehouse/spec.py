@@ -58,7 +58,8 @@ class TableSpec:
 
     ``columns`` are what users see. ``lineage`` columns record where rows came from, so that jobs
     can be run again; they are null when a writer does not supply them. ``order`` sorts the rows
-    of each file.
+    of each file. A table whose writes each cover few partitions can do without ``rebalance``,
+    the shuffle that gathers a partition's rows before they are written.
     """
 
     name: str
@@ -66,6 +67,7 @@ class TableSpec:
     partition: Partition | None = None
     lineage: Mapping[str, str] = field(default_factory=dict)
     order: tuple[str, ...] = ()
+    rebalance: bool = True
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 

@@ -255,7 +255,7 @@ class Table:
         layout = [self.spec.partition.name] if self.spec.partition else []
         if file_number is not None:
             rows = rows.repartition(shuffle_partitions(self.spark), *layout, file_number)
-        elif layout:
+        elif layout and self.spec.rebalance:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *layout)
         if self.spec.order:
