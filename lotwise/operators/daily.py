@@ -6,7 +6,7 @@ does is weight each fact by its number of time rows, so the time table is counte
 count is used as a weight (Yan and Larson, "Eager Aggregation and Lazy Aggregation", VLDB 1995).
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
@@ -20,29 +20,39 @@ def with_calendar(fact: DataFrame, time: DataFrame) -> DataFrame:
     return lookup(fact, counted, ["date_time"]).fillna(0, ["time_rows"])
 
 
+def weighted_totals(rows: DataFrame, measure: str, key: str, weight: Column) -> DataFrame:
+    """Per month, day and ``key``: the extremes, the weighted ``total`` and the ``weights``."""
+    value = F.col(measure)
+    weight = F.when(value.isNotNull(), weight)
+    # A hot key times a large slot outgrows 64 bits, so whole numbers are summed as decimals.
+    sum_type = "decimal(28, 0)" if _is_whole(rows, measure) else "double"
+    return rows.groupBy("month", "day", key).agg(
+        F.max(value).alias(f"max_{measure}"),
+        F.min(value).alias(f"min_{measure}"),
+        F.sum((value * weight).cast(sum_type)).alias("total"),
+        F.sum(weight.cast(sum_type)).alias("weights"),
+    )
+
+
+def weighted_average(whole: bool) -> Column:
+    """The average of :func:`weighted_totals`. A ``whole`` one is truncated toward zero."""
+    return F.expr("total div weights" if whole else "total / weights")
+
+
 def weighted_daily_stats(fact: DataFrame, time: DataFrame, measure: str, key: str) -> DataFrame:
     """Summarise ``measure`` per month, day and ``key``, as a left join to ``time`` would.
 
     Years merge. Facts without a time row have weight 1 and a null month and day. The average of
-    whole numbers is a whole number, truncated toward zero.
+    whole numbers is a whole number.
     """
-    value = F.col(measure)
-    weight = F.when(value.isNotNull(), F.greatest("time_rows", F.lit(1)))
-    if isinstance(fact.schema[measure].dataType, IntegralType):
-        # A hot key times a large slot outgrows 64 bits, so the sums are decimals.
-        total, weights = (F.sum(term.cast("decimal(28, 0)")) for term in (value * weight, weight))
-        average = F.call_function("div", total, weights)
-    else:
-        average = F.sum(value * weight) / F.sum(weight.cast("double"))
-    return (
-        with_calendar(fact.select("date_time", key, measure), time)
-        .groupBy("month", "day", key)
-        .agg(
-            F.max(value).alias(f"max_{measure}"),
-            F.min(value).alias(f"min_{measure}"),
-            average.alias(f"average_{measure}"),
-        )
-    )
+    dated = with_calendar(fact.select("date_time", key, measure), time)
+    totals = weighted_totals(dated, measure, key, F.greatest("time_rows", F.lit(1)))
+    average = weighted_average(_is_whole(fact, measure))
+    return totals.withColumn(f"average_{measure}", average).drop("total", "weights")
+
+
+def _is_whole(rows: DataFrame, measure: str) -> bool:
+    return isinstance(rows.schema[measure].dataType, IntegralType)
 
 
 def plain_daily_stats(fact: DataFrame, measure: str, key: str) -> DataFrame:

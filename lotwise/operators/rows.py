@@ -1,11 +1,16 @@
 """Small ways to pick and combine rows."""
 
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwise.runtime import shuffle_partitions
+
+_COPIES_PER_CHUNK = 10_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name."""
@@ -51,6 +56,26 @@ def latest_snapshot(snapshots: DataFrame) -> DataFrame:
     return snapshots.where(F.col("slot") == overall(snapshots, F.max("slot")))
 
 
+def time_span(rows: DataFrame, column: str = "date_time") -> tuple[datetime, datetime] | None:
+    """The earliest and latest time in a column, or ``None`` if it has none."""
+    earliest, latest = rows.agg(F.min(column), F.max(column)).first()
+    return None if earliest is None else (earliest, latest)
+
+
+def distinct_slots(rows: DataFrame, column: str = "slot") -> set[datetime]:
+    """The slots in a column. There are at most 144 a day, whatever the data volume."""
+    return {slot for (slot,) in rows.select(column).distinct().collect()}
+
+
+def repeated(rows: DataFrame, copies: str) -> DataFrame:
+    """Each row as often as its positive number of ``copies`` says, made in chunks by many tasks."""
+    chunks = F.sequence(copies, F.lit(1), F.lit(-_COPIES_PER_CHUNK))
+    size = F.least(copies, F.lit(_COPIES_PER_CHUNK))
+    tasks = shuffle_partitions(rows.sparkSession)
+    spread = rows.withColumn(copies, F.explode(chunks)).repartition(tasks, *rows.columns)
+    return spread.withColumn(copies, F.explode(F.sequence(F.lit(1), size))).drop(copies)
+
+
 def preview(rows: DataFrame, count: int = 5) -> DataFrame:
     """The first rows in the order of all columns, whatever order they are stored in."""
     return rows.orderBy(ascending(*rows.columns)).limit(count)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from lotwise.functions import clock
 from lotwise.operators.dimensions import time_rows
 from lotwise.operators.quality import reconcile_slots
-from lotwise.operators.rows import union_labelled
+from lotwise.operators.rows import distinct_slots, union_labelled
 from lotwise.plans.landing import land_accepted, stage_landed
+from lotwise.plans.merges import sync_slots
 from lotwise.runtime import run_together
 from lotwise.sources import datasets
 from lotwise.warehouse import TableSpec, Warehouse, columns, star
@@ -54,24 +55,23 @@ def store_slots(
 ) -> None:
     """Append the staged rows of ``slots`` to a fact, and report the counts.
 
-    Whatever an earlier or interrupted run stored for these slots is taken out first, so loading
-    a slot twice never doubles it. Availability also fills the time table.
+    Whatever an earlier or interrupted run stored for these slots is taken into account, so
+    loading a slot twice never doubles it. Availability also fills the time table.
     """
     table, report = warehouse.table(fact.spec), warehouse.table(load_report(fact))
-    of_slots, slot_dates = clock.is_any_of("slot", slots), {slot.date() for slot in slots}
-    report.delete(of_slots, slot_dates)
+    dates = {slot.date() for slot in slots}
+    report.delete(clock.is_any_of("slot", slots), dates)
 
     if fact == star.AVAILABILITY:
-        dates = slot_dates
-        time, at_slots = warehouse.table(star.TIME), clock.is_any_of("date_time", slots)
+        time = warehouse.table(star.TIME)
         run_together(
             warehouse.spark,
-            partial(table.replace_where, of_slots, staged, dates),
-            partial(time.replace_where, at_slots, time_rows(staged), dates),
+            partial(sync_slots, table, staged, slots, dates),
+            partial(sync_slots, time, time_rows(staged), slots, dates, "date_time"),
         )
     else:
-        dates = slot_dates | _note_stray_dates(warehouse, fact, staged, slot_dates)
-        table.replace_where(of_slots, staged, dates)
+        dates |= _note_stray_dates(warehouse, fact, staged, dates)
+        sync_slots(table, staged, slots, dates)
     report.append(reconcile_slots(staged, table.read(dates)))
 
 
@@ -84,7 +84,7 @@ def loaded_slots(
         return set()
     stored = warehouse.table(fact.spec).read().where(in_range).groupBy("slot").count()
     reported = report.read().where(in_range).select("slot", "staged_rows")
-    return {slot for slot, _ in reported.intersect(stored).collect()}
+    return distinct_slots(reported.intersect(stored))
 
 
 def replace_fact(warehouse: Warehouse, fact: star.Fact, staged: DataFrame) -> None:

@@ -1,15 +1,16 @@
 """Merging deliveries into stored tables. Every merge here can be repeated without effect."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
+from datetime import date, datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.functions import clock
 from lotwise.operators.dimensions import CARPARK_DETAILS, register_entries, time_rows
 from lotwise.operators.joins import join_on, lookup
-from lotwise.operators.rows import overall
+from lotwise.operators.rows import distinct_slots, overall, repeated, time_span
 from lotwise.runtime import checkpoint
 from lotwise.warehouse import Partition, Table, TableSpec, Warehouse, by_date, columns, star
 
@@ -35,12 +36,70 @@ REGISTER_MERGES = TableSpec(
 )
 
 
-def insert_missing(table: Table, rows: DataFrame) -> None:
-    """Append each distinct row that the table lacks, consulting only the rows' own partitions."""
+def insert_missing(table: Table, rows: DataFrame, time_column: str = "date_time") -> None:
+    """Append each distinct row that the table lacks, consulting only the rows' own span of time."""
     names = list(table.spec.columns)
     distinct = checkpoint(rows.select(*names).distinct())
-    stored = table.read(table.partitions_of(distinct)).select(*names)
-    table.append(join_on(distinct, stored, names, "anti", nulls_match=True))
+    if span := time_span(distinct, time_column):
+        stored = table.read(table.partitions_of(distinct))
+        rivals = stored.where(clock.is_between(time_column, *span)).select(*names)
+        table.append(join_on(distinct, rivals, names, "anti", nulls_match=True))
+
+
+def sync_slots(
+    table: Table,
+    rows: DataFrame,
+    slots: Collection[datetime],
+    dates: Collection[date],
+    slot_column: str = "slot",
+) -> None:
+    """Make the table hold exactly ``rows`` for ``slots``, whose stored rows lie in ``dates``.
+
+    A new slot is appended. So is the lacking part of a slot that grew, as it does when a retry
+    gets through or a stopped write is resumed. Only a slot that loses rows has its date rewritten.
+    """
+    names = [*table.spec.columns, *table.spec.lineage]
+    rows = rows.select(*names)
+    stored = table.read(dates).where(clock.is_any_of(slot_column, slots)).select(*names)
+    if held := distinct_slots(stored, slot_column):
+        wanted = rows.where(clock.is_any_of(slot_column, held)).withColumn("copies", F.lit(1))
+        lacking = checkpoint(
+            wanted.unionByName(stored.withColumn("copies", F.lit(-1)))
+            .groupBy(*names)
+            .agg(F.sum("copies").alias("copies"))
+            .where("copies != 0")
+        )
+        if revised := distinct_slots(lacking.where("copies < 0"), slot_column):
+            table.delete(clock.is_any_of(slot_column, revised), dates)
+        is_kept = clock.is_any_of(slot_column, held - revised)
+        rows = rows.where(~is_kept).unionByName(repeated(lacking.where(is_kept), "copies"))
+    table.append(rows)
+
+
+def fold(
+    table: Table,
+    partials: DataFrame,
+    combine: Mapping[str, Callable[[str], Column]],
+    derived: Mapping[str, Column],
+    delivery: int,
+) -> None:
+    """Fold partial aggregates into stored ones, and compute the ``derived`` columns anew.
+
+    ``combine`` gives each aggregate's way of merging; the other columns identify its group.
+    Deliveries are numbered upward. A row keeps its ``last_delivery`` and so ignores a replay.
+    """
+    group = [name for name in partials.columns if name not in combine]
+    arrived = checkpoint(partials.withColumn("last_delivery", F.lit(delivery)))
+    combine = {**combine, "last_delivery": F.max}
+    totals = [merge(name).alias(name) for name, merge in combine.items()]
+
+    def merged(stored: DataFrame) -> DataFrame:
+        taken_in = stored.where(F.col("last_delivery") >= delivery).select(*group)
+        new = join_on(arrived, taken_in, group, "anti", nulls_match=True)
+        both = stored.select(*new.columns).unionByName(new)
+        return both.groupBy(*group).agg(*totals).withColumns(dict(derived))
+
+    table.rewrite(merged, table.partitions_of(arrived))
 
 
 def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
@@ -63,29 +122,37 @@ def merge_lot_reports(warehouse: Warehouse, delivery: DataFrame) -> None:
     """Merge whole loads of lot reports, so that a rerun revises its rows instead of doubling them.
 
     Per time, carpark and lot type, all rows of the latest load stay, since several counters can
-    share an id. Only the dates of the delivery are rewritten.
+    share an id. Only dates on which a stored slot is delivered again are rewritten.
     """
-    key = ["date_time", "carpark_id", "lot_type"]
-    version = F.col("version")
+    table = warehouse.table(LOT_REPORTS)
+    stored = table.read_at("date_time", distinct_slots(delivery, "date_time"))
+    dates = {slot.date() for slot in distinct_slots(stored, "date_time")}
+    is_rewritten, new = F.to_date("date_time").isin(dates), _versioned(delivery, is_new=True)
+    table.rewrite(
+        lambda old: _newest(_versioned(old, is_new=False).unionByName(new.where(is_rewritten))),
+        dates,
+    )
+    table.append(_newest(new.where(~is_rewritten)))
+
+
+def _versioned(reports: DataFrame, is_new: bool) -> DataFrame:
+    """Of two copies of one load the delivered one ranks higher, so a replay replaces the stored."""
+    version = clock.microseconds("loaded_at") * 2 + int(is_new)
+    return reports.select(*LOT_REPORTS.columns, version.alias("version"))
+
 
-    def versioned(rows: DataFrame, is_new: int) -> DataFrame:
-        # Of two copies of one load the delivered one wins, so a replay replaces the stored one.
-        rank = clock.microseconds("loaded_at") * 2 + is_new
-        return rows.select(*LOT_REPORTS.columns, rank.alias("version"))
+def _newest(reports: DataFrame) -> DataFrame:
+    """The rows with the highest ``version`` of their time, carpark and lot type."""
+    key, version = ["date_time", "carpark_id", "lot_type"], F.col("version")
 
     def contested(rows: DataFrame, group: Sequence[str]) -> DataFrame:
         newest = F.when(F.min(version) < F.max(version), F.max(version)).alias("newest")
         return rows.groupBy(*group).agg(newest).where(F.col("newest").isNotNull())
 
-    def merged(stored: DataFrame) -> DataFrame:
-        rows = versioned(stored, 0).unionByName(versioned(delivery, 1))
-        # Few slots are ever rerun, and only their rows need to be grouped by key.
-        rerun = lookup(rows, contested(rows, ["date_time"]), ["date_time"], "semi")
-        judged = lookup(rows, contested(rerun, key), key, nulls_match=True)
-        return judged.where(version == F.coalesce("newest", version))
-
-    table = warehouse.table(LOT_REPORTS)
-    table.rewrite(merged, table.partitions_of(delivery))
+    # Few slots are ever rerun, and only their rows need to be grouped by key.
+    rerun = lookup(reports, contested(reports, ["date_time"]), ["date_time"], "semi")
+    ranked = lookup(reports, contested(rerun, key), key, nulls_match=True)
+    return ranked.where(version == F.coalesce("newest", version))
 
 
 def merge_register(warehouse: Warehouse, snapshots: DataFrame) -> None:

@@ -39,7 +39,7 @@ def run_schedule(
         partial(dimensions.refresh_stations, selected, warehouse),
     )
     if adds_to_history:
-        summaries.refresh_daily_carpark_stats(warehouse, fact, availability_slots)
+        summaries.refresh_daily_carpark_stats(warehouse, availability_slots)
         return require_rows(daily.rows(), daily.spec.name)
     return summaries.rebuild_daily_stats(warehouse, fact.read(), warehouse.table(star.TIME).read())
 
@@ -68,7 +68,6 @@ def backfill(
 
     loaded = for_each(warehouse.spark, star.FACTS, catch_up)
     if warehouse.table(star.DAILY_CARPARK_STATS).exists():
-        availability = warehouse.table(star.AVAILABILITY.spec)
-        summaries.refresh_daily_carpark_stats(warehouse, availability, loaded[star.AVAILABILITY])
+        summaries.refresh_daily_carpark_stats(warehouse, loaded[star.AVAILABILITY])
     stored = {fact.feed: warehouse.table(fact.spec).read() for fact in star.FACTS}
     return daily_slot_coverage(stored, start, end)

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 from lotwise.analytics import coverage
 from lotwise.operators.daily import plain_daily_stats, weighted_daily_stats
 from lotwise.operators.dimensions import time_rows
-from lotwise.operators.joins import join_on
 from lotwise.operators.quality import require_rows
-from lotwise.plans.merges import upsert
-from lotwise.runtime import checkpoint
-from lotwise.warehouse import Partition, Table, TableSpec, Warehouse, columns, star
+from lotwise.plans.merges import fold, upsert
+from lotwise.warehouse import Partition, TableSpec, Warehouse, columns, star
 
 COUNTER_DAYS = TableSpec(
     "daily_lot_type_stats",
@@ -56,14 +54,15 @@ def rebuild_plain_daily_stats(
     return require_rows(stored, destination)
 
 
-def refresh_daily_carpark_stats(warehouse: Warehouse, fact: Table, dates: Iterable[date]) -> None:
-    """Recompute the daily carpark table for ``dates`` only, from an availability ``fact``.
+def refresh_daily_carpark_stats(warehouse: Warehouse, dates: Iterable[date]) -> None:
+    """Recompute the daily carpark table for ``dates`` only, from the stored availability fact.
 
     The table merges years, so the same month and day of every other year is read as well.
     """
     days = {(day.month, day.day) for day in dates}
     if not days:
         return
+    fact = warehouse.table(star.AVAILABILITY.spec)
     rows = fact.read([day for day in fact.partitions() if day and (day.month, day.day) in days])
     fresh = weighted_daily_stats(rows, time_rows(rows), "lots_available", "carpark_id")
     stale = (F.col("month") * 100 + F.col("day")).isin([month * 100 + day for month, day in days])
@@ -76,12 +75,11 @@ def merge_counter_days(warehouse: Warehouse, reports: DataFrame, delivery: int)
     """Fold a delivery of reports into the daily statistics per lot type.
 
     Sums and counts are stored beside the mean, so no earlier report is read again. Deliveries
-    are numbered upward. A row remembers the last one it took in and ignores a replay.
+    are numbered upward, and a replayed one changes nothing.
     """
-    group = ["stat_date", "carpark_id", "lot_type"]
-    arrived = checkpoint(
+    partials = (
         reports.withColumn("stat_date", F.to_date("date_time"))
-        .groupBy(*group)
+        .groupBy("stat_date", "carpark_id", "lot_type")
         .agg(
             F.count("*").alias("row_count"),
             F.max("lots_available").alias("max_lots_available"),
@@ -89,7 +87,6 @@ def merge_counter_days(warehouse: Warehouse, reports: DataFrame, delivery: int)
             F.sum("lots_available").alias("lots_sum"),
             F.count("lots_available").alias("lots_count"),
             F.lit(delivery).alias("first_delivery"),
-            F.lit(delivery).alias("last_delivery"),
         )
     )
     combine = {
@@ -99,22 +96,9 @@ def merge_counter_days(warehouse: Warehouse, reports: DataFrame, delivery: int)
         "lots_sum": F.sum,
         "lots_count": F.sum,
         "first_delivery": F.min,
-        "last_delivery": F.max,
     }
-
-    def merged(stored: DataFrame) -> DataFrame:
-        taken_in = stored.where(F.col("last_delivery") >= delivery).select(*group)
-        new = join_on(arrived, taken_in, group, "anti", nulls_match=True)
-        return (
-            stored.select(*new.columns)
-            .unionByName(new)
-            .groupBy(*group)
-            .agg(*(aggregate(name).alias(name) for name, aggregate in combine.items()))
-            .withColumn("average_lots_available", F.try_divide("lots_sum", "lots_count"))
-        )
-
-    table = warehouse.table(COUNTER_DAYS)
-    table.rewrite(merged, table.partitions_of(arrived))
+    mean = {"average_lots_available": F.try_divide("lots_sum", "lots_count")}
+    fold(warehouse.table(COUNTER_DAYS), partials, combine, mean, delivery)
 
 
 def counter_days(warehouse: Warehouse, delivery: int) -> DataFrame:

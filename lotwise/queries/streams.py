@@ -30,7 +30,7 @@ def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_daily_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the daily carpark table current as lot reports arrive, however late."""
-    warehouse, spec = Warehouse.scratch(spark), star.DAILY_CARPARK_STATS
+    warehouse, spec = Warehouse.scratch(spark), availability.DAILY_TABLE
     replay(availability.DAILY_STATS, warehouse, Inputs(spark, data_dir).availability)
     return require_rows(warehouse.table(spec).rows(), spec.name)
 

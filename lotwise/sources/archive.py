@@ -16,7 +16,7 @@ from lotwise.functions import clock
 from lotwise.functions.documents import computed_once, json_document, let
 from lotwise.functions.values import as_time
 from lotwise.operators.flatten import Listing, per_feed, typed
-from lotwise.operators.rows import first_per
+from lotwise.operators.rows import distinct_slots, first_per
 from lotwise.sources.inputs import SCHEMAS
 from lotwise.warehouse import Partition, TableSpec, columns
 
@@ -65,9 +65,8 @@ def with_slot(responses: DataFrame) -> DataFrame:
 
 
 def slots_of(responses: DataFrame) -> list[datetime]:
-    """The slots asked for, in order. There are at most 144 a day, whatever the data volume."""
-    slots = with_slot(responses.select("slot_key").distinct()).select("slot")
-    return sorted(slot for (slot,) in slots.collect())
+    """The slots asked for, in order."""
+    return sorted(distinct_slots(with_slot(responses)))
 
 
 def answers(responses: DataFrame, names: Iterable[str], payload_schema: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import clock
 from lotwise.operators import series
-from lotwise.operators.rows import first_per, overall
+from lotwise.operators.rows import first_per, overall, time_span
 from lotwise.runtime import checkpoint
 from lotwise.streaming.job import StreamJob, append_batch, arrivals_table, dates_from
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns
@@ -60,14 +60,20 @@ def alert_events(points: DataFrame, earlier_log: DataFrame) -> DataFrame:
 
 
 def _absorb_into_alerts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Rewrite the log from the earliest date that the batch touches."""
+    """Work out the log anew from the batch's earliest slot, and keep everything before it."""
     reports, log = warehouse.table(CAR_REPORTS), warehouse.table(ALERT_LOG)
-    touched = append_batch(reports, series.car_reports(batch), batch_id)
-    if touched:
-        affected = dates_from(reports, min(touched))
-        earlier = log.read([day for day in log.partitions() if day < min(touched)])
-        events = alert_events(series.points(reports.read(affected)), earlier)
-        log.rewrite(lambda _: events, affected)
+    slots = append_batch(reports, series.car_reports(batch), batch_id)
+    if not slots:
+        return
+    is_settled = F.col("date_time") < clock.at(min(slots))
+    dates = dates_from(reports, min(slots).date())
+
+    def corrected(stored: DataFrame) -> DataFrame:
+        points = series.points(reports.read(dates).where(~is_settled))
+        events = alert_events(points, log.read().where(is_settled))
+        return stored.where(is_settled).select(*events.columns).unionByName(events)
+
+    log.rewrite(corrected, dates)
 
 
 def merge_stretches(stretches: DataFrame) -> DataFrame:
@@ -99,14 +105,12 @@ def _absorb_into_silences(warehouse: Warehouse, batch: DataFrame, _: int) -> Non
         F.min("date_time").alias("first_seen"), F.max("date_time").alias("last_seen")
     )
     new = checkpoint(hours.select("carpark_id", "first_seen", "last_seen"))
-    earliest = new.agg(F.min("first_seen")).first()[0]
-    if earliest is None:
-        return
-    table = warehouse.table(SILENCES)
-    table.rewrite(
-        lambda stored: merge_stretches(stored.select(*new.columns).unionByName(new)),
-        [None, *dates_from(table, earliest.date())],
-    )
+    if span := time_span(new, "first_seen"):
+        table = warehouse.table(SILENCES)
+        table.rewrite(
+            lambda stored: merge_stretches(stored.select(*new.columns).unionByName(new)),
+            [None, *dates_from(table, min(span).date())],
+        )
 
 
 def silences(warehouse: Warehouse) -> DataFrame:

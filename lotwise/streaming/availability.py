@@ -1,19 +1,27 @@
 """Live summaries of arriving lot counter reports: the daily table, the board and the last hour."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.analytics.counters import COUNTER
 from lotwise.operators import series
+from lotwise.operators.daily import weighted_average, weighted_totals
+from lotwise.operators.joins import lookup
 from lotwise.operators.rows import first_per
-from lotwise.plans.merges import upsert
-from lotwise.plans.summaries import refresh_daily_carpark_stats
+from lotwise.plans.merges import fold, upsert
 from lotwise.streaming.job import StreamJob, append_batch, arrivals_table
-from lotwise.warehouse import TableSpec, Warehouse, by_date, columns
+from lotwise.warehouse import TableSpec, Warehouse, by_date, columns, star
 
-ARRIVED_FACTS = arrivals_table(
+ARRIVED_REPORTS = arrivals_table(
     "daily_stats_reports", "date_time timestamp_ntz, carpark_id string, lots_available int"
 )
+DAILY_TABLE = replace(
+    star.DAILY_CARPARK_STATS,
+    name="live_daily_carpark_stats",
+    lineage={"total": "decimal(38, 0)", "weights": "decimal(38, 0)", "last_delivery": "bigint"},
+)
 BOARD = TableSpec(
     "latest_availability",
     columns(
@@ -32,9 +40,27 @@ PERIODS = TableSpec(
 
 
 def _absorb_into_daily_stats(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """A late row changes its slot's weight for all carparks, so its whole day is recomputed."""
-    facts = warehouse.table(ARRIVED_FACTS)
-    refresh_daily_carpark_stats(warehouse, facts, append_batch(facts, batch, batch_id))
+    """Add what the batch changes to the stored sums, reading only the slots that it touches.
+
+    A value's weight is the size of its slot. New rows bring that whole weight with them, and the
+    slot's earlier rows, of any carpark, gain as much weight as there are new rows.
+    """
+    reports = warehouse.table(ARRIVED_REPORTS)
+    rows = reports.read_at("date_time", append_batch(reports, batch, batch_id))
+    is_new = F.col("batch_id") == batch_id
+    sizes = rows.groupBy("date_time").agg(
+        F.count("*").alias("size"), F.count_if(is_new).alias("growth")
+    )
+    dated = sizes.withColumns({"month": F.month("date_time"), "day": F.dayofmonth("date_time")})
+    gain = F.when(is_new, F.col("size")).otherwise(F.col("growth"))
+    extremes = {"max_lots_available": F.max, "min_lots_available": F.min}
+    fold(
+        warehouse.table(DAILY_TABLE),
+        weighted_totals(lookup(rows, dated, ["date_time"]), "lots_available", "carpark_id", gain),
+        {**extremes, "total": F.sum, "weights": F.sum},
+        {"average_lots_available": weighted_average(whole=True)},
+        batch_id,
+    )
 
 
 def _absorb_into_board(warehouse: Warehouse, batch: DataFrame, _: int) -> None:

@@ -12,7 +12,7 @@ from lotwise.forecasting.models import ModelStore, Recipe, predict
 from lotwise.functions import clock
 from lotwise.operators import series
 from lotwise.operators.rows import overall
-from lotwise.plans.merges import upsert
+from lotwise.plans.merges import sync_slots
 from lotwise.runtime import checkpoint, run_together
 from lotwise.streaming.job import StreamJob, append_batch, arrivals_table
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns
@@ -48,25 +48,29 @@ def _combined(reports: DataFrame, rainfall: DataFrame) -> DataFrame:
 
 def _absorb(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Remember the batch, then score the slots in it that the model was not trained on."""
-
-    def remember(spec: TableSpec, rows: DataFrame) -> DataFrame:
-        append_batch(warehouse.table(spec), rows, batch_id)
-        return rows.select("date_time")
-
     parked, rained = run_together(
         warehouse.spark,
-        partial(remember, CAR_REPORTS, series.car_reports(batch)),
-        partial(remember, GAUGES, checkpoint(features.gauge_counts(batch))),
+        partial(append_batch, warehouse.table(CAR_REPORTS), series.car_reports(batch), batch_id),
+        partial(append_batch, warehouse.table(GAUGES), features.gauge_counts(batch), batch_id),
     )
     store = ModelStore(warehouse, LIVE_MODEL)
-    if serving := store.serving():
-        unseen = features.starting_from(parked.union(rained), serving["trained_until"])
-        if origins := [origin for (origin,) in unseen.distinct().collect()]:
-            scored = predict(store.load(serving["version"]), _cases_at(warehouse, origins))
-            _publish(warehouse, scored, serving["version"])
+    serving = store.serving()
+    origins = {slot for slot in parked | rained if serving and slot >= serving["trained_until"]}
+    if not origins:
+        return
+    scored = predict(store.load(serving["version"]), _cases_at(warehouse, origins))
+    forecasts = scored.select(
+        "carpark_id",
+        F.col("date_time").alias("origin_time"),
+        (F.col("date_time") + HORIZON).alias("target_time"),
+        F.col("occupancy").alias("current_occupancy"),
+        hour_ahead.forecast(),
+        F.lit(serving["version"]).alias("model_version"),
+    )
+    _publish(warehouse, checkpoint(forecasts), origins)
 
 
-def _cases_at(warehouse: Warehouse, origins: list[datetime]) -> DataFrame:
+def _cases_at(warehouse: Warehouse, origins: set[datetime]) -> DataFrame:
     """The cases at some slots, reading only the times of earlier days that their features use."""
     needed = {
         origin - clock.DAY * days + HORIZON * side
@@ -74,25 +78,15 @@ def _cases_at(warehouse: Warehouse, origins: list[datetime]) -> DataFrame:
         for days in range(MEMORY.days + 1)
         for side in (-1, 0, 1)
     }
-    reports = warehouse.table(CAR_REPORTS).read({time.date() for time in needed})
-    points = series.points(reports.where(clock.is_any_of("date_time", needed)))
+    points = series.points(warehouse.table(CAR_REPORTS).read_at("date_time", needed))
     cases = features.hour_ahead_cases(points).where(clock.is_any_of("date_time", origins))
-    gauges = warehouse.table(GAUGES).read({origin.date() for origin in origins})
-    return features.with_regional_rain(cases, gauges)
+    return features.with_regional_rain(cases, warehouse.table(GAUGES).read_at("date_time", origins))
 
 
-def _publish(warehouse: Warehouse, scored: DataFrame, version: int) -> None:
+def _publish(warehouse: Warehouse, forecasts: DataFrame, origins: set[datetime]) -> None:
     """Log the forecasts, and show the app those whose target lies after the newest snapshot."""
     log = warehouse.table(FORECAST_LOG)
-    forecasts = scored.select(
-        "carpark_id",
-        "date_time",
-        F.col("date_time") + HORIZON,
-        "occupancy",
-        hour_ahead.forecast(),
-        F.lit(version),
-    ).toDF(*_FORECAST)
-    upsert(log, forecasts, ["carpark_id", "origin_time"])
+    sync_slots(log, forecasts, origins, {origin.date() for origin in origins}, "origin_time")
     recent = log.read(log.partitions()[-2:])
     coming = recent.where(F.col("target_time") > overall(recent, F.max("origin_time")))
     warehouse.table(COMING_HOUR).rewrite(lambda _: coming)

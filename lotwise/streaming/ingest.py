@@ -11,7 +11,6 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions import clock
 from lotwise.operators.rows import union_labelled
 from lotwise.plans.facts import load_report, store_slots
 from lotwise.plans.landing import quarantine_responses
@@ -54,7 +53,7 @@ def _reload(warehouse: Warehouse, fact: star.Fact, slots: list[datetime]) -> Dat
             partial(quarantine_responses, warehouse, fact.feed, screened, slots),
             partial(store_slots, warehouse, fact, staged, slots),
         )
-    checks = warehouse.table(load_report(fact)).read(dates).where(clock.is_any_of("slot", slots))
+    checks = warehouse.table(load_report(fact)).read_at("slot", slots)
     totals = [F.sum(name).alias(name) for name in ("staged_rows", "stored_rows")]
     return checks.agg(F.lit(len(slots)).alias("slots"), *totals).fillna(0)
 

@@ -8,13 +8,14 @@ a stop, so every job takes in a batch in a way that can be repeated.
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lotwise.operators.rows import distinct_slots
 from lotwise.warehouse import Table, TableSpec, Warehouse, by_date, columns
 
 BATCH_LINEAGE = columns("batch_id bigint")
@@ -68,12 +69,12 @@ def arrivals_table(name: str, declaration: str) -> TableSpec:
     )
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> list[date]:
-    """Append a batch's rows once, however often the batch is delivered; returns their dates."""
-    dates = table.partitions_of(rows)
+def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[datetime]:
+    """Append a batch once, however often it is delivered. Returns the slots of its rows."""
+    slots = distinct_slots(rows, "date_time")
     stamped = rows.withColumn("batch_id", F.lit(batch_id))
-    table.replace_where(F.col("batch_id") == batch_id, stamped, dates)
-    return dates
+    table.replace_where(F.col("batch_id") == batch_id, stamped, {slot.date() for slot in slots})
+    return slots
 
 
 def dates_from(table: Table, first: date) -> list[date]:

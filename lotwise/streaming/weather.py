@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lotwise.analytics import weather
 from lotwise.functions import clock
-from lotwise.operators.rows import union_labelled
+from lotwise.operators.rows import time_span, union_labelled
 from lotwise.plans.merges import insert_missing
 from lotwise.runtime import checkpoint
 from lotwise.streaming.job import StreamJob, arrivals_table, dates_from
@@ -48,13 +48,13 @@ def _absorb_distinct(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
 
 def _absorb_into_spells(warehouse: Warehouse, wet: DataFrame, _: int) -> None:
     """Recompute the spells that end late enough for the batch to extend or merge them."""
-    earliest = wet.agg(F.min("date_time")).first()[0]
-    if earliest is None:
+    span = time_span(wet)
+    if not span:
         return
     # Spells ignore repeated readings, so a repeated append is harmless.
     readings = warehouse.table(WET_READINGS)
     readings.append(wet)
-    first_date = (earliest - weather.SPELL_BREAK).date()
+    first_date = (min(span) - weather.SPELL_BREAK).date()
 
     def recomputed(stored: DataFrame) -> DataFrame:
         begun = stored.agg(F.min(F.to_date("start_time"))).first()[0] or first_date
@@ -94,14 +94,19 @@ def _pairs(rain_from: DataFrame, temperature_from: DataFrame) -> DataFrame:
 
 
 def _absorb_into_matches(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
-    """A new pair has a side in this batch, and its other side within a day of it."""
-    readings = warehouse.table(MATCHABLE_READINGS)
+    """A new pair has one side in this batch, and its other side close to it in time."""
     new = checkpoint(batch.distinct())
+    span = time_span(new)
+    if not span:
+        return
     # A reading that is stored again only yields pairs that are known already.
+    readings = warehouse.table(MATCHABLE_READINGS)
     readings.append(new)
-    dates = readings.partitions_of(new)
-    known = readings.read({day + step * clock.DAY for day in dates for step in (-1, 0, 1)})
-    insert_missing(warehouse.table(MATCHES), _pairs(known, new).unionByName(_pairs(new, known)))
+    dates = {day + step * clock.DAY for day in readings.partitions_of(new) for step in (-1, 0, 1)}
+    near = clock.is_between("date_time", min(span) - MATCH_TOLERANCE, max(span) + MATCH_TOLERANCE)
+    known = readings.read(dates).where(near)
+    pairs = _pairs(known, new).unionByName(_pairs(new, known))
+    insert_missing(warehouse.table(MATCHES), pairs, "rain_time")
 
 
 DEDUPLICATE = StreamJob("distinct_temperatures", _absorb_distinct)

@@ -94,6 +94,10 @@ class Table:
         untouched = [value for value in wanted if self.spec.partition.folder(value) not in pending]
         return self._scan(untouched).unionByName(drafted)
 
+    def read_at(self, column: str, times: Collection[datetime]) -> DataFrame:
+        """The rows at some ``times``, for a table that is partitioned by the date of ``column``."""
+        return self.read({time.date() for time in times}).where(clock.is_any_of(column, times))
+
     def rows(self) -> DataFrame:
         """The table as users see it."""
         return self.read().select(*self.spec.columns)

@@ -45,6 +45,29 @@ def test_a_stopped_merge_can_be_run_again_and_spares_other_dates(spark, warehous
     assert tuesday_files and tuesday_files <= data_files(table.path)
 
 
+def test_a_new_slot_is_merged_without_rewriting_its_date(spark, warehouse):
+    table, noon = warehouse.table(merges.LOT_REPORTS), time("2020-01-06 12:00")
+    merges.merge_lot_reports(warehouse, reports(spark, FIRST))
+    first_files, later = data_files(table.path), [(noon, "A", "C", 5, 9, noon)]
+    merges.merge_lot_reports(warehouse, reports(spark, later))
+    assert first_files < data_files(table.path)
+    assert_rows(table.rows(), [*FIRST, *later])
+
+
+def test_syncing_a_slot_writes_no_more_than_it_must(spark, warehouse):
+    table = warehouse.table(merges.LOT_REPORTS)
+
+    def sync(rows):
+        merges.sync_slots(table, reports(spark, rows), [MONDAY], [MONDAY.date()], "date_time")
+        assert_rows(table.rows(), rows)
+        return data_files(table.path)
+
+    first_files = sync(RERUN)
+    assert sync(RERUN) == first_files
+    assert sync([*RERUN, *RERUN[:1] * 20_001]) > first_files
+    assert not sync([*RERUN[1:], FIRST[0]]) & first_files
+
+
 def test_daily_statistics_take_in_a_replayed_delivery_once(spark, warehouse):
     path = warehouse.table(summaries.COUNTER_DAYS).path
     summaries.merge_counter_days(warehouse, reports(spark, FIRST), 1)

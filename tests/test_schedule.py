@@ -135,6 +135,13 @@ def test_a_run_resumed_after_a_stop_equals_a_clean_run(responses, warehouse, loa
     assert contents(warehouse) == contents(loaded)
 
 
+def test_a_second_run_leaves_the_fact_files_alone(responses, loaded):
+    tables = [loaded.table(spec) for spec in (star.TIME, *(fact.spec for fact in star.FACTS))]
+    before = contents(loaded), [data_files(table.path) for table in tables]
+    schedule.run_schedule(responses, loaded)
+    assert (contents(loaded), [data_files(table.path) for table in tables]) == before
+
+
 def test_overlapping_ranges_equal_one_run(responses, warehouse, loaded):
     schedule.run_schedule(responses, warehouse, end=AT_NEXT)
     schedule.run_schedule(responses, warehouse, start=AT_NEXT)

@@ -73,7 +73,7 @@ def test_a_late_row_reweights_other_carparks_across_years(send, warehouse):
     send(availability.DAILY_STATS, staged_availability=first)
     send(availability.DAILY_STATS, twice=True, staged_availability=[report(0, None, "B")])
     assert_rows(
-        warehouse.table(star.DAILY_CARPARK_STATS).rows(),
+        warehouse.table(availability.DAILY_TABLE).rows(),
         [(1, 1, "A", 40, 10, 30), (1, 1, "B", None, None, None), (12, 31, "A", 5, 5, 5)],
     )
 
