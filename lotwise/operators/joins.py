@@ -59,7 +59,9 @@ def _salted_join(
 ) -> DataFrame:
     """A shuffle join that spreads each hot bucket of keys, copying its share of ``side``."""
     partitions = shuffle_partitions(rows.sparkSession)
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION))
+    # Equal values hash alike only if they have the same type on both sides.
+    alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
+    bucket = F.pmod(F.xxhash64(*alike), F.lit(partitions * _BUCKETS_PER_PARTITION))
     sizes = rows.groupBy(bucket).count()
     # A hot bucket has more than one partition's share of the rows, so there are fewer of them
     # than partitions.

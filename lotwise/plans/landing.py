@@ -56,7 +56,9 @@ def land(
     )
 
 
-def land_accepted(responses: DataFrame, warehouse: Warehouse, dataset: Dataset) -> dict:
+def land_accepted(
+    responses: DataFrame, warehouse: Warehouse, dataset: Dataset
+) -> dict[datetime, int]:
     """Land a feed's accepted answers and quarantine the rest. Returns the rows landed per slot."""
     selected = archive.select_responses(responses, [dataset.feed])
     with cached(archive.screen(selected, dataset.listing)) as screened:

@@ -38,8 +38,8 @@ def poll(
     ``fetch`` adds ``status`` and ``body`` to request rows, like
     :meth:`lotwise.sources.live.Service.fetch`. Passes must be at least a second apart.
     """
-    table = warehouse.table(RESPONSES)
-    archived = table.read(table.partitions_of(requests))
+    table, slots = warehouse.table(RESPONSES), archive.slots_of(requests)
+    archived = archive.in_slots(table.read({slot.date() for slot in slots}), slots)
     wanted = requests.select(*feeds.REQUEST).unionByName(_further_pages(archived, page_size))
     # The checkpoint keeps Spark from sending a request again when it recomputes a partition.
     fetched = checkpoint(fetch(due_requests(wanted.distinct(), archived, now)))

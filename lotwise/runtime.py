@@ -37,18 +37,17 @@ def build_session(
 
 
 def tune(spark: SparkSession) -> SparkSession:
-    """Fill in task-sizing options that the session leaves unset. None affects a result.
-
-    Counter readings compress to about three bytes a row, so Spark's stock size floors would
-    put a million rows in a single task while other cores idle. Folder listings would take
-    a task per folder.
-    """
+    """Fill in task-sizing options that the session leaves unset. None affects a result."""
+    tasks = max(spark.sparkContext.defaultParallelism, 8)
     sizing = {
+        # Counter readings compress to about three bytes a row, so the stock size floors would put
+        # a million rows in a single task while other cores idle.
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(
-            max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
-        ),
+        # Otherwise a small cached batch keeps all shuffle partitions, and is written as many files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Otherwise listing the landing zone takes a task per slot.
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
     }
     if is_local(spark):
         # On one machine, even tasks matter more than large files.

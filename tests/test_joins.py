@@ -43,3 +43,10 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
         per_task = bag(lookup(copies, side, ["key"]).select(F.spark_partition_id()))
     assert per_task.total() == 8000
     assert max(per_task.values()) <= 3000
+
+
+def test_salting_loses_no_match_between_keys_of_different_widths(spark):
+    copies = spark.range(0, 80, 1, 8).select(F.lit(7).alias("key"))
+    side = frame(spark, "key bigint, label string", [(7, "x"), (2**40, "y")])
+    with setting(spark, THRESHOLD, "-1"):
+        assert bag(lookup(copies, side, ["key"])) == {(7, "x"): 80}

@@ -54,6 +54,12 @@ def test_a_file_holds_one_date_in_order(table):
     assert pq.ParquetFile(file).read()["name"].to_pylist() == ["c", None, "b"]
 
 
+def test_reading_one_time_opens_only_its_date(table):
+    found = table.read_at("date_time", [time("2020-01-06 09:00")])
+    assert_rows(found.select("name"), [("c",)])
+    assert [f"fact_date={MONDAY}" in file for file in found.inputFiles()] == [True]
+
+
 def test_listed_columns_are_filled_by_position(spark, warehouse):
     table = warehouse.table(FLAT)
     table.append_columns(frame(spark, "x int, y string", [(1, "a")]), ["amount", "name"])
