@@ -9,6 +9,8 @@ from lotwise.operators.joins import lookup
 from lotwise.operators.spatial import POSITION
 from lotwise.runtime import checkpoint, scratch_table
 
+_SPOT = [*POSITION, "date_time"]
+
 
 def nearest_stations(register: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
     """The closest stations of each carpark, by the latest snapshots of both."""
@@ -46,30 +48,14 @@ def nearby_alternatives(reports: DataFrame, register: DataFrame, walk_m: float =
 
     The search runs per time and grid cell, and between positions instead of carparks.
     """
-    spot = [*POSITION, "date_time"]
-    sites = checkpoint(spatial.carpark_sites(register))
-    crowds = sites.groupBy(*POSITION).agg((F.count("*") > 1).alias("shared"))
-    placed = scratch_table(
-        series.points(reports)
-        .select("carpark_id", "date_time", "free_lots")
-        .transform(lookup, lookup(sites, crowds, POSITION), ["carpark_id"], "inner")
-    )
-    full = placed.where(F.col("free_lots") == 0).select("carpark_id", *spot)
-    offers = placed.where(F.col("free_lots") > 0).select(
-        *spot, F.lit(1).alias("sites"), F.struct("carpark_id", "free_lots").alias("first"), "shared"
-    )
-    with_room = (
-        offers.where("shared")
-        .groupBy(*spot)
-        .agg(F.sum("sites").alias("sites"), F.min("first").alias("first"))
-        .unionByName(offers.where("NOT shared").drop("shared"))
-    )
+    placed = scratch_table(_placed_points(reports, register))
+    full = placed.where(F.col("free_lots") == 0).select("carpark_id", *_SPOT)
     best = (
-        spatial.within(full.select(*spot).distinct(), with_room, walk_m, same=["date_time"])
-        .groupBy(*spot)
+        spatial.within(full.select(*_SPOT).distinct(), _offers(placed), walk_m, same=["date_time"])
+        .groupBy(*_SPOT)
         .agg(F.sum("sites").alias("options"), F.min(F.struct("distance_m", "first")).alias("best"))
     )
-    return full.join(best, spot, "left").select(
+    return full.join(best, _SPOT, "left").select(
         "carpark_id",
         "date_time",
         F.coalesce("options", F.lit(0)).alias("options"),
@@ -79,6 +65,26 @@ def nearby_alternatives(reports: DataFrame, register: DataFrame, walk_m: float =
     )
 
 
+def _placed_points(reports: DataFrame, register: DataFrame) -> DataFrame:
+    """The points of registered carparks, with their position and whether it is ``shared``."""
+    sites = checkpoint(spatial.carpark_sites(register))
+    crowds = sites.groupBy(*POSITION).agg((F.count("*") > 1).alias("shared"))
+    points = series.points(reports).select("carpark_id", "date_time", "free_lots")
+    return lookup(points, lookup(sites, crowds, POSITION), ["carpark_id"], "inner")
+
+
+def _offers(placed: DataFrame) -> DataFrame:
+    """Per position and time, the number of ``sites`` with room and the ``first`` of them by id.
+
+    Most positions hold one carpark, so only the shared ones are shuffled.
+    """
+    first = F.struct("carpark_id", "free_lots").alias("first")
+    with_room = placed.where(F.col("free_lots") > 0)
+    alone = with_room.where("NOT shared").select(*_SPOT, F.lit(1).alias("sites"), first)
+    crowds = with_room.where("shared").groupBy(*_SPOT)
+    return alone.unionByName(crowds.agg(F.count("*").alias("sites"), F.min(first).alias("first")))
+
+
 def parking_zones(register: DataFrame, hop_m: float = 300) -> DataFrame:
     """Group carparks that are linked by chains of short hops, and count each one's neighbours."""
     sites = checkpoint(spatial.carpark_sites(register))

@@ -31,40 +31,42 @@ def forecast_with_bands(
     cases = scratch_table(features.day_ahead_cases(series.points(reports)))
     in_training = (F.col("date_time") < clock.at(cutoff)) & F.col("has_habit")
     model = HABITS.fit(cases.where(in_training))
-    forecast = F.col("forecast")
     scored = predict(model, cases).withColumn("forecast", features.within_unit(F.col("prediction")))
+    later = features.starting_from(scored, cutoff + clock.DAY)
+    banded = _with_bands(later, scored.where(in_training), coverage, fewest_cases)
+    forecasts = warehouse.replace_as("day_ahead_forecasts", banded)
+    warehouse.replace_as("reports/day_ahead_forecasts", _quality(forecasts))
+    return forecasts
+
 
-    tails = [(1 - coverage) / 2, (1 + coverage) / 2]
+def _with_bands(
+    scored: DataFrame, training: DataFrame, coverage: float, fewest_cases: int
+) -> DataFrame:
+    forecast = F.col("forecast")
     # Errors in steps of a thousandth have at most 2,001 values, which bounds the exact quantiles.
-    errors = scored.where(in_training).select(
-        "carpark_id", F.rint((F.col("occupancy") - forecast) * 1000).alias("thousandths")
-    )
-    tally = errors.groupBy("carpark_id", "thousandths").count()
-    quantiles = F.percentile("thousandths", tails, F.col("count"))
+    error = F.rint((F.col("occupancy") - forecast) * 1000).alias("thousandths")
+    tally = training.groupBy("carpark_id", error).count()
+    tails = F.percentile("thousandths", [(1 - coverage) / 2, (1 + coverage) / 2], F.col("count"))
     own = tally.groupBy("carpark_id").agg(
-        F.when(F.sum("count") >= fewest_cases, quantiles).alias("own_band")
+        F.when(F.sum("count") >= fewest_cases, tails).alias("own_band")
     )
-    band = F.coalesce("own_band", overall(tally, quantiles))
+    band = F.coalesce("own_band", overall(tally, tails), F.lit([-1000.0, 1000.0]))
     low, high = (features.within_unit(forecast + band[side] / 1000) for side in (0, 1))
-
-    later = features.starting_from(scored, cutoff + clock.DAY).join(own, "carpark_id", "left")
-    forecasts = warehouse.replace_as(
-        "day_ahead_forecasts",
-        later.select(
-            "carpark_id",
-            F.col("date_time").alias("target_time"),
-            F.col("occupancy").alias("actual_occupancy"),
-            forecast,
-            F.least(low, forecast).alias("lower_bound"),
-            F.greatest(high, forecast).alias("upper_bound"),
-        ),
+    return scored.join(own, "carpark_id", "left").select(
+        "carpark_id",
+        F.col("date_time").alias("target_time"),
+        F.col("occupancy").alias("actual_occupancy"),
+        forecast,
+        F.least(low, forecast).alias("lower_bound"),
+        F.greatest(high, forecast).alias("upper_bound"),
     )
+
+
+def _quality(forecasts: DataFrame) -> DataFrame:
     actual, lower, upper = F.col("actual_occupancy"), F.col("lower_bound"), F.col("upper_bound")
-    quality = forecasts.agg(
+    return forecasts.agg(
         F.count("*").alias("cases"),
         F.avg(actual.between(lower, upper).cast("double")).alias("coverage"),
         F.avg(upper - lower).alias("mean_width"),
-        F.avg(F.abs(forecast - actual)).alias("mae"),
+        F.avg(F.abs(F.col("forecast") - actual)).alias("mae"),
     )
-    warehouse.replace_as("reports/day_ahead_forecasts", quality)
-    return forecasts

@@ -96,20 +96,23 @@ def forecast_full_risk(warehouse: Warehouse, reports: DataFrame, cutoff: datetim
             F.col("prediction").alias("probability"),
         ),
     )
+    warehouse.replace_as("reports/full_risks", _risk_quality(risks))
+    return risks
+
+
+def _risk_quality(risks: DataFrame) -> DataFrame:
     outcome = F.col("became_full").cast("double")
     # The curve is drawn through ten thousand thresholds, so that it needs no sort of all cases.
     threshold = F.rint(F.col("probability") * 10_000).alias("rawPrediction")
     tally = risks.groupBy(threshold, outcome.alias("label")).count()
     ranking = BinaryClassificationEvaluator(weightCol="count", numBins=0)
     area = None if risks.isEmpty() else ranking.evaluate(tally)
-    quality = risks.agg(
+    return risks.agg(
         F.count("*").alias("cases"),
         F.lit(area).cast("double").alias("area_under_roc"),
         F.avg((F.col("probability") - outcome) ** 2).alias("mean_squared_error"),
         F.var_pop(outcome).alias("constant_mean_squared_error"),
     )
-    warehouse.replace_as("reports/full_risks", quality)
-    return risks
 
 
 def _scored(store: ModelStore, recipe: Recipe, cases: DataFrame, cutoff: datetime) -> DataFrame:

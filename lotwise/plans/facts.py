@@ -11,8 +11,8 @@ from lotwise.functions import clock
 from lotwise.operators.dimensions import time_rows
 from lotwise.operators.quality import reconcile_slots
 from lotwise.operators.rows import distinct_slots, union_labelled
+from lotwise.plans.incremental import sync_slots
 from lotwise.plans.landing import land_accepted, stage_landed
-from lotwise.plans.merges import sync_slots
 from lotwise.runtime import run_together
 from lotwise.sources import datasets
 from lotwise.warehouse import TableSpec, Warehouse, columns, star

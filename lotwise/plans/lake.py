@@ -1,7 +1,7 @@
 """Loading from a lake of landed CSV files and from saved day documents.
 
 Fields bind by position, whatever the header says. One bad record rejects its whole file, and
-files are judged before anything is written.
+files are checked before anything is written.
 """
 
 from collections.abc import Iterator, Sequence

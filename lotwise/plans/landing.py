@@ -107,8 +107,8 @@ def validate_payloads(
     responses: DataFrame, warehouse: Warehouse, enforcing: bool = False
 ) -> DataFrame:
     """Give every response a verdict and quarantine the faulty; if ``enforcing``, also raise."""
-    judged = checkpoint(archive.verdicts(responses))
+    assessed = checkpoint(archive.verdicts(responses))
     is_ok = F.col("verdict") == "ok"
-    warehouse.table(FAULTY_PAYLOADS).replace(judged.where(~is_ok))
-    report = judged.drop("body")
+    warehouse.table(FAULTY_PAYLOADS).replace(assessed.where(~is_ok))
+    report = assessed.drop("body")
     return enforce(report, "payload validation", is_ok) if enforcing else report

@@ -53,21 +53,23 @@ def backfill(
     """Load the facts of every slot from ``start`` that is not loaded yet; returns the coverage.
 
     Without ``end``, the range runs through the archive's latest slot. If the warehouse has a
-    daily carpark table, the days that were loaded are brought up to date in it.
+    daily carpark table, the days of the range are brought up to date in it.
     """
     if end is None:
         latest = responses.agg(F.max("slot_key")).first()[0]
         end = clock.parse_slot_key(latest) if latest else start - clock.SLOT
 
-    def catch_up(fact: star.Fact) -> list[datetime]:
+    def catch_up(fact: star.Fact) -> None:
         in_range = archive.select_responses(responses, [fact.feed], start, end)
-        missing = set(archive.slots_of(in_range)) - facts.loaded_slots(warehouse, fact, start, end)
-        if not missing:
-            return []
-        return facts.ingest_feed(archive.in_slots(in_range, missing), warehouse, fact)
+        loaded = facts.loaded_slots(warehouse, fact, start, end)
+        if missing := set(archive.slots_of(in_range)) - loaded:
+            facts.ingest_feed(archive.in_slots(in_range, missing), warehouse, fact)
 
-    loaded = for_each(warehouse.spark, star.FACTS, catch_up)
+    for_each(warehouse.spark, star.FACTS, catch_up)
     if warehouse.table(star.DAILY_CARPARK_STATS).exists():
-        summaries.refresh_daily_carpark_stats(warehouse, loaded[star.AVAILABILITY])
+        # An earlier run may have stopped after loading its slots and before summarising them.
+        dates = filter(None, warehouse.table(star.AVAILABILITY.spec).partitions())
+        covered = [day for day in dates if start.date() <= day <= end.date()]
+        summaries.refresh_daily_carpark_stats(warehouse, covered)
     stored = {fact.feed: warehouse.table(fact.spec).read() for fact in star.FACTS}
     return daily_slot_coverage(stored, start, end)

@@ -10,7 +10,7 @@ from lotwise.analytics import coverage
 from lotwise.operators.daily import plain_daily_stats, weighted_daily_stats
 from lotwise.operators.dimensions import time_rows
 from lotwise.operators.quality import require_rows
-from lotwise.plans.merges import fold, upsert
+from lotwise.plans.incremental import fold, upsert
 from lotwise.warehouse import Partition, TableSpec, Warehouse, columns, star
 
 COUNTER_DAYS = TableSpec(

@@ -40,12 +40,12 @@ def is_valid() -> Column:
 
 def select_responses(
     responses: DataFrame,
-    names: Iterable[str] = feeds.ALL,
+    names: Iterable[str] | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
-    """The responses of some feeds from slot ``start`` through ``end``, filtered in the scan."""
-    wanted = F.col("feed").isin(feeds.checked(names))
+    """The responses of some feeds or all, from slot ``start`` through ``end``."""
+    wanted = F.lit(True) if names is None else F.col("feed").isin(feeds.checked(names))
     if start:
         wanted &= F.col("slot_key") >= clock.format_slot_key(start)
     if end:
@@ -82,7 +82,7 @@ def answers(responses: DataFrame, names: Iterable[str], payload_schema: str) ->
 
 def scan_snapshots(
     responses: DataFrame,
-    names: Iterable[str] = feeds.ALL,
+    names: Iterable[str] | None = None,
     start: datetime | None = None,
     end: datetime | None = None,
 ) -> DataFrame:
@@ -115,9 +115,10 @@ def screen(responses: DataFrame, listing: Listing) -> DataFrame:
     parsed = responses.select("*", _payload(listing.payload_schema)).withColumns(
         {"failure": _failure(F.col("payload")), "records": listing.records(F.col("payload"))}
     )
-    judged = parsed.withColumn("reason", F.coalesce("failure", listing.objection(F.col("records"))))
+    objection = listing.objection(F.col("records"))
+    assessed = parsed.withColumn("reason", F.coalesce("failure", objection))
     accepted = F.col("reason").isNull()
-    slim = judged.select(
+    slim = assessed.select(
         *feeds.REQUEST,
         "response_id",
         "status",
@@ -160,11 +161,12 @@ def verdicts(responses: DataFrame) -> DataFrame:
         )
 
     found = computed_once(F.when(succeeded(), per_feed(inspect)))
-    judged = responses.withColumn("found", found).withColumn(
+    assessed = responses.withColumn("found", found).withColumn(
         "verdict", F.coalesce(_failure(F.col("found")), "found.objection", F.lit("ok"))
     )
     faulty_body = F.when(F.col("verdict") != "ok", F.col("body")).alias("body")
-    return judged.select("response_id", "feed", "verdict", "found.entries", faulty_body).distinct()
+    slim = assessed.select("response_id", "feed", "verdict", "found.entries", faulty_body)
+    return slim.distinct()
 
 
 def _payload(schema: str) -> Column:

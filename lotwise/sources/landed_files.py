@@ -1,7 +1,7 @@
 """A lake of small CSV files named ``<dataset>_<slot_key>.csv``.
 
 The lake is a table with one row per written version of a file: ``file_id``, ``file_path`` and
-``csv_text``. A file covers one area and slot, so it is parsed and judged within its own row.
+``csv_text``. A file covers one area and slot, so it is parsed and checked within its own row.
 """
 
 from collections.abc import Iterable

@@ -10,7 +10,7 @@ from lotwise.operators import series
 from lotwise.operators.daily import weighted_average, weighted_totals
 from lotwise.operators.joins import lookup
 from lotwise.operators.rows import first_per
-from lotwise.plans.merges import fold, upsert
+from lotwise.plans.incremental import fold, upsert
 from lotwise.streaming.job import StreamJob, append_batch, arrivals_table
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns, star
 

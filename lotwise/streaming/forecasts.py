@@ -12,7 +12,7 @@ from lotwise.forecasting.models import ModelStore, Recipe, predict
 from lotwise.functions import clock
 from lotwise.operators import series
 from lotwise.operators.rows import overall
-from lotwise.plans.merges import sync_slots
+from lotwise.plans.incremental import sync_slots
 from lotwise.runtime import checkpoint, run_together
 from lotwise.streaming.job import StreamJob, append_batch, arrivals_table
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns

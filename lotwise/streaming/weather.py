@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotwise.analytics import weather
 from lotwise.functions import clock
 from lotwise.operators.rows import time_span, union_labelled
-from lotwise.plans.merges import insert_missing
+from lotwise.plans.incremental import insert_missing
 from lotwise.runtime import checkpoint
 from lotwise.streaming.job import StreamJob, arrivals_table, dates_from
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns, star

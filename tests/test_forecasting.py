@@ -152,7 +152,7 @@ def test_a_network_without_history_gets_a_rule_of_thumb(spark, warehouse):
     risks = hour_ahead.forecast_full_risk(warehouse, reports, CUTOFF)
     assert_rows(risks, [("A", CUTOFF, False, 0)])
     (row,) = day_ahead.forecast_with_bands(warehouse, reports, CUTOFF).collect()
-    assert 0 <= row.lower_bound <= row.forecast == 0.75 <= row.upper_bound <= 1
+    assert (row.lower_bound, row.forecast, row.upper_bound) == (0, 0.75, 1)
 
 
 class ChangedFuture(Inputs):

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from lotwise.plans import merges, summaries
+from lotwise.plans import incremental, merges, summaries
 from tests.faults import Stopped, stop_during_swap
 from tests.support import assert_rows, data_files, frame, time
 
@@ -58,7 +58,7 @@ def test_syncing_a_slot_writes_no_more_than_it_must(spark, warehouse):
     table = warehouse.table(merges.LOT_REPORTS)
 
     def sync(rows):
-        merges.sync_slots(table, reports(spark, rows), [MONDAY], [MONDAY.date()], "date_time")
+        incremental.sync_slots(table, reports(spark, rows), [MONDAY], [MONDAY.date()], "date_time")
         assert_rows(table.rows(), rows)
         return data_files(table.path)
 
