@@ -1,5 +1,7 @@
 """Carparks in relation to each other and to the weather stations."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -46,22 +48,30 @@ def occupancy_heatmap(reports: DataFrame, register: DataFrame, cell_m: int = 100
 def nearby_alternatives(reports: DataFrame, register: DataFrame, walk_m: float = 500) -> DataFrame:
     """Whenever a carpark is full: how many within a walk have room, and which is closest.
 
-    The search runs per time and grid cell, and between positions instead of carparks.
+    The search runs per time and grid cell, and between positions instead of carparks. A first
+    pass keeps only a count and the least distance, so that no pair is ever stored or sorted. A
+    second pass looks no further than that distance, and settles ties by id.
     """
     placed = scratch_table(_placed_points(reports, register))
     full = placed.where(F.col("free_lots") == 0).select("carpark_id", *_SPOT)
-    best = (
-        spatial.within(full.select(*_SPOT).distinct(), _offers(placed), walk_m, same=["date_time"])
+    search = partial(spatial.within, targets=_offers(placed), radius=walk_m, same=["date_time"])
+    counted = (
+        search(full.select(*_SPOT).distinct())
         .groupBy(*_SPOT)
-        .agg(F.sum("sites").alias("options"), F.min(F.struct("distance_m", "first")).alias("best"))
+        .agg(F.sum("sites").alias("options"), F.min("distance_m").alias("least_m"))
+    )
+    best = (
+        search(counted, reach=F.col("least_m"))
+        .groupBy(*_SPOT, "options", "distance_m")
+        .agg(F.min("first").alias("first"))
     )
     return full.join(best, _SPOT, "left").select(
         "carpark_id",
         "date_time",
         F.coalesce("options", F.lit(0)).alias("options"),
-        F.col("best.first.carpark_id").alias("alternative_id"),
-        "best.distance_m",
-        "best.first.free_lots",
+        F.col("first.carpark_id").alias("alternative_id"),
+        "distance_m",
+        "first.free_lots",
     )
 
 

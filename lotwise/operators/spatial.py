@@ -21,9 +21,9 @@ METRES_PER_DEGREE = 111_000
 ORIGIN_LATITUDE = -4
 ORIGIN_LONGITUDE = 80
 
-# Searches reach a little further than asked, so that floating-point error at a cell border
-# loses no neighbour. The exact distance decides in the end.
-_MARGIN = 1.000001
+# Searches reach this share of a cell further than asked, so that floating-point error at a cell
+# border loses no neighbour. The exact distance decides in the end.
+_MARGIN = 1e-6
 
 # Cell sizes from 4 metres up to the size of the globe, and then one cell for everything.
 _CELL_SIZES = [*(2.0**power for power in range(2, 26)), math.inf]
@@ -51,16 +51,22 @@ def _sites(snapshots: DataFrame, entity: str) -> DataFrame:
 
 
 def within(
-    origins: DataFrame, targets: DataFrame, radius: float, same: Sequence[str] = ()
+    origins: DataFrame,
+    targets: DataFrame,
+    radius: float,
+    same: Sequence[str] = (),
+    reach: Column | None = None,
 ) -> DataFrame:
     """Pair each origin with the targets at most ``radius`` away that agree in columns ``same``.
 
+    An origin's own ``reach`` may take the place of the radius, which then only sizes the cells.
     The result keeps the origin's position and adds ``distance_m``.
     """
     size = F.lit(float(radius))
-    searching = _in_cells_around(origins, size, cells=_MARGIN)
+    reach = size if reach is None else reach
+    searching = _in_cells_around(origins, size, cells=reach / size)
     pairs = searching.join(_as_targets(targets, size), [*same, "cell_north", "cell_east"])
-    return _with_distance(pairs).where(F.col("distance_m") <= radius)
+    return _with_distance(pairs).where(F.col("distance_m") <= reach)
 
 
 def nearest(origins: DataFrame, targets: DataFrame, target_id: str, count: int) -> DataFrame:
@@ -91,7 +97,7 @@ def nearest(origins: DataFrame, targets: DataFrame, target_id: str, count: int)
         .agg(F.min(size).alias("size"))
     )
     # Whatever lies in the nine cells is at most two cell diagonals away.
-    searching = _in_cells_around(finest, size, cells=2 * math.sqrt(2) * _MARGIN)
+    searching = _in_cells_around(finest, size, cells=2 * math.sqrt(2))
     candidates = _with_distance(searching.join(on_grids, cell)).drop("size")
     closest = top_per(candidates, POSITION, ["distance_m", target_id], count)
     return lookup(origins, closest, POSITION, "inner")
@@ -128,7 +134,7 @@ class Patches:
         same = self._cell[:-2]
         origin = [*same, *POSITION, "patch"]
         searching = _in_cells_around(
-            origins.select(*origin), F.lit(self._size), cells=self._radius / self._size * _MARGIN
+            origins.select(*origin), F.lit(self._size), cells=self._radius / self._size
         )
         boxes = searching.join(self._boxes.withColumnRenamed("patch", "other_patch"), self._cell)
 
@@ -156,7 +162,7 @@ def _length(north: Column, east: Column) -> Column:
     return F.sqrt(north * north + east * east)
 
 
-def _cell_number(axis: str, size: Column, shift: float = 0.0) -> Column:
+def _cell_number(axis: str, size: Column, shift: Column | float = 0.0) -> Column:
     """Absurdly remote positions share the outermost cell instead of overflowing."""
     outermost = F.lit(1e15)
     return F.floor(F.greatest(-outermost, F.least(outermost, F.col(axis) / size + shift)))
@@ -166,8 +172,9 @@ def _in_cell(rows: DataFrame, size: Column) -> DataFrame:
     return rows.withColumns({f"cell_{axis}": _cell_number(axis, size) for axis in POSITION})
 
 
-def _in_cells_around(rows: DataFrame, size: Column, cells: float) -> DataFrame:
+def _in_cells_around(rows: DataFrame, size: Column, cells: Column | float) -> DataFrame:
     """A copy of each row for every cell within ``cells`` cell widths along both axes."""
+    cells = cells + _MARGIN
     for axis in POSITION:
         reached = F.sequence(_cell_number(axis, size, -cells), _cell_number(axis, size, cells))
         rows = rows.withColumn(f"cell_{axis}", F.explode(reached))
