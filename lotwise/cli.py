@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotwise.forecasting import hour_ahead, selection
 from lotwise.functions import clock
-from lotwise.plans import lake, maintenance, polling, schedule
+from lotwise.plans import lake, maintenance, polling, rebuild, schedule
 from lotwise.queries.catalog import all_queries
 from lotwise.runtime import build_session
 from lotwise.sources import day_files, landed_files, live
@@ -79,9 +79,12 @@ def _backfill(args: Arguments) -> DataFrame:
 
 
 def _rebuild(args: Arguments) -> DataFrame:
-    """Rebuild the star schema from a folder of landed CSV files."""
+    """Rebuild the star schema from the warehouse's landing zone, or from a lake of CSV files."""
     warehouse = _warehouse(args)
-    lake.rebuild_warehouse(landed_files.read_lake(warehouse.spark, args.folder), warehouse)
+    if args.lake:
+        rebuild.from_lake(landed_files.read_lake(warehouse.spark, args.lake), warehouse)
+    else:
+        rebuild.from_landing_zone(warehouse)
     return maintenance.key_counts(warehouse)
 
 
@@ -186,6 +189,7 @@ _OPTIONS = {
     "--data": {"required": True, "help": "the folder of input tables"},
     "--warehouse": {"required": True, "help": "the location of the warehouse"},
     "--folder": {"required": True, "help": "the folder that holds the files, at any depth"},
+    "--lake": {"help": "a folder with <dataset>_<slot>.csv files at any depth"},
     "--start": {"type": _slot, "help": "the first slot, like 20200125T030000"},
     "--end": {"type": _slot, "help": "the last slot"},
     "--url": {"required": True, "help": "a JDBC URL"},
@@ -206,7 +210,7 @@ _COMMANDS = {
     "reset": (_reset, "--warehouse --master --output"),
     "run": (_run, "--data --warehouse --start --end --master --output"),
     "backfill": (_backfill, "--data --warehouse --start --end --master --output"),
-    "rebuild": (_rebuild, "--folder --warehouse --master --output"),
+    "rebuild": (_rebuild, "--warehouse --lake --master --output"),
     "load-days": (_load_days, "--folder --warehouse --master --output"),
     "compact": (_compact, "fact --warehouse --master --output"),
     "publish": (_publish, "fact --warehouse --url --master --output"),

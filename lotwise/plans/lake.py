@@ -6,19 +6,12 @@ files are checked before anything is written.
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.functions import clock
-from lotwise.operators import dimensions
 from lotwise.operators.flatten import READINGS, typed
-from lotwise.operators.rows import latest_snapshot
-from lotwise.plans.dimensions import replace_dimension
-from lotwise.plans.facts import replace_fact
-from lotwise.plans.summaries import rebuild_daily_stats
-from lotwise.runtime import cached, checkpoint, for_each, run_together
+from lotwise.runtime import cached, checkpoint
 from lotwise.sources import datasets, day_files, landed_files
 from lotwise.sources.datasets import Dataset
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns, star
@@ -100,31 +93,6 @@ def validate_files(files: DataFrame, warehouse: Warehouse) -> DataFrame:
     return inspected.select("file_id", "dataset", "data_rows", *counts, accepted)
 
 
-def rebuild_warehouse(files: DataFrame, warehouse: Warehouse) -> None:
-    """Replace the facts, the dimensions and the daily carpark table from the lake alone."""
-    staged = for_each(warehouse.spark, datasets.ALL, partial(stage_files, files, warehouse))
-    reports = staged[datasets.AVAILABILITY]
-    register = latest_snapshot(staged[datasets.CARPARKS].where(clock.is_refresh_slot("slot")))
-    stations = latest_snapshot(staged[datasets.STATIONS].where(clock.is_refresh_slot("slot")))
-
-    def replace_carparks() -> None:
-        capacities = dimensions.reports_at_latest_snapshot(reports, register)
-        rows = dimensions.carpark_rows(register, capacities)
-        replace_dimension(warehouse, star.CARPARK_DIMENSION, register, rows)
-
-    def replace_stations() -> None:
-        rows = dimensions.station_rows(stations)
-        replace_dimension(warehouse, star.STATION_DIMENSION, stations, rows)
-
-    replace_facts = [
-        partial(replace_fact, warehouse, fact, staged[dataset])
-        for fact, dataset in datasets.OF_FACT.items()
-    ]
-    run_together(warehouse.spark, *replace_facts, replace_carparks, replace_stations)
-    fact, time = warehouse.table(star.AVAILABILITY.spec), warehouse.table(star.TIME)
-    rebuild_daily_stats(warehouse, fact.read(), time.read())
-
-
 def load_day_files(
     documents: DataFrame,
     warehouse: Warehouse,

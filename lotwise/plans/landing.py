@@ -81,9 +81,12 @@ def land_as_received(responses: DataFrame, warehouse: Warehouse, dataset: Datase
     land(warehouse, dataset, documents.withColumn("records", records), slots)
 
 
-def stage_landed(warehouse: Warehouse, dataset: Dataset, slots: Iterable[datetime]) -> DataFrame:
-    """Replace a staging table by the typed rows of some landed slots, and return them."""
-    landed = warehouse.table(dataset.landing).read(list(map(clock.format_slot_key, slots)))
+def stage_landed(
+    warehouse: Warehouse, dataset: Dataset, slots: Iterable[datetime] | None = None
+) -> DataFrame:
+    """Replace a staging table by the typed rows of some landed slots or all, and return them."""
+    keys = None if slots is None else list(map(clock.format_slot_key, slots))
+    landed = warehouse.table(dataset.landing).read(keys)
     by_position = landed.toDF(*dataset.staging.columns, "slot_key")
     slot = clock.slot_from_key("slot_key").alias("slot")
     staging = warehouse.table(dataset.staging)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwise.operators.dimensions import as_entities
 from lotwise.operators.rows import union_labelled
-from lotwise.plans import dimensions, facts, lake, landing, maintenance, schedule
+from lotwise.plans import dimensions, facts, lake, landing, maintenance, rebuild, schedule
 from lotwise.runtime import for_each
 from lotwise.sources import datasets
 from lotwise.sources.inputs import Inputs
@@ -103,7 +103,7 @@ def csv_column_list_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_rebuild_from_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star schema from the landed CSV files, and count each table's rows and keys."""
     warehouse = Warehouse.scratch(spark)
-    lake.rebuild_warehouse(Inputs(spark, data_dir).landing_files, warehouse)
+    rebuild.from_lake(Inputs(spark, data_dir).landing_files, warehouse)
     return maintenance.key_counts(warehouse)
 
 

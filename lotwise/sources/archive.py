@@ -50,6 +50,10 @@ def select_responses(
         wanted &= F.col("slot_key") >= clock.format_slot_key(start)
     if end:
         wanted &= F.col("slot_key") <= clock.format_slot_key(end)
+    if "slot_date" in responses.columns:
+        # A stored archive can skip the folders of other dates altogether.
+        first, last = (start or datetime.min).date(), (end or datetime.max).date()
+        wanted &= F.col("slot_date").between(first.isoformat(), last.isoformat())
     return responses.where(wanted)
 
 

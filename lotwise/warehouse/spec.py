@@ -1,5 +1,6 @@
 """Declarations of stored tables: columns, folder layout and sort order."""
 
+import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from datetime import date
@@ -71,6 +72,11 @@ class TableSpec:
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
+    def __post_init__(self) -> None:
+        # Replacing a table overwrites its folder, so a name must never lead anywhere else.
+        if not re.fullmatch(r"\w[\w.]*(/\w[\w.]*)*", self.name):
+            raise ValueError(f"{self.name!r} does not name a folder inside a warehouse")
+
     @property
     def stored_columns(self) -> dict[str, str]:
         """Every column that a scan of the table has."""

@@ -31,6 +31,10 @@ class Warehouse:
     spark: SparkSession
     location: str
 
+    def __post_init__(self) -> None:
+        if not self.location:
+            raise ValueError("a warehouse needs a location")
+
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
         """A new, empty warehouse in the cluster's shared folder."""

@@ -1,8 +1,12 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from lotwise.cli import main
+from lotwise.queries.catalog import all_queries
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import weather
 from tests.support import assert_matches_sql
@@ -13,6 +17,11 @@ def test_list_describes_the_queries(capsys):
     assert "daily_carpark_stats              Rebuild the daily table" in capsys.readouterr().out
 
 
+def test_the_guide_describes_every_query():
+    guide = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)` \|", guide, re.MULTILINE) == list(all_queries())
+
+
 def test_a_query_writes_its_result(spark, awkward_folder, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "slot_filter", "--data", awkward_folder, "--output", output]) == 0

@@ -1,6 +1,7 @@
 """Polling with retries and paging. The services and their addresses are made up for the tests."""
 
 import io
+import re
 from datetime import timedelta
 from urllib.error import HTTPError
 from urllib.response import addinfourl
@@ -11,7 +12,7 @@ from lotwise.plans import polling
 from lotwise.sources import archive, live
 from lotwise.sources.inputs import Inputs
 from tests import payloads
-from tests.support import assert_rows, bag, frame, time
+from tests.support import assert_rows, bag, frame, plan_of, time
 
 SLOT = time("2020-01-25 03:00")
 REQUEST = "feed string, area string, slot_key string, page_no int"
@@ -80,7 +81,8 @@ def test_the_first_register_page_tells_how_many_follow(spark, warehouse):
     for minutes in range(3):
         now = SLOT + timedelta(minutes=minutes)
         polling.poll(requests(spark, "datastore"), warehouse, SERVICE.fetch, now)
-    answered = archive.scan_snapshots(warehouse.table(polling.RESPONSES).rows())
+    answered = archive.scan_snapshots(Inputs(spark, warehouse.location).responses, start=SLOT)
+    assert re.search(r"PartitionFilters: .*>= 2020-01-25", plan_of(answered))
     assert_rows(answered.select("page_no", "responses"), [(0, 1), (1, 1), (2, 1)])
 
 

@@ -1,11 +1,12 @@
 """The batch schedule on an archive that is small enough to check by hand."""
 
+import shutil
 from datetime import date
 
 import pytest
 
 from lotwise.operators.quality import QualityError
-from lotwise.plans import dimensions, facts, landing, maintenance, schedule
+from lotwise.plans import dimensions, facts, landing, maintenance, rebuild, schedule
 from lotwise.sources import archive, datasets
 from lotwise.warehouse import Warehouse, star
 from tests.faults import Stopped, stop_before_append
@@ -148,6 +149,17 @@ def test_overlapping_ranges_equal_one_run(responses, warehouse, loaded):
     assert contents(warehouse) == contents(loaded)
 
 
+def test_a_rebuild_restores_a_warehouse_from_its_landing_zone(spark, loaded, warehouse):
+    shutil.copytree(loaded.location, warehouse.location)
+    maintenance.reset_schema(warehouse)
+    rebuild.from_landing_zone(warehouse)
+    assert contents(warehouse) == contents(loaded)
+
+    with pytest.raises(QualityError, match="landed availability data has no rows"):
+        rebuild.from_lake(frame(spark, "landing_files", []), warehouse)
+    assert contents(warehouse) == contents(loaded)
+
+
 def test_a_run_without_availability_fails(responses, warehouse):
     with pytest.raises(QualityError, match="daily_carpark_stats has no rows"):
         schedule.run_schedule(responses.limit(0), warehouse)

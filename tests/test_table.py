@@ -34,6 +34,12 @@ def doubled(rows):
     return rows.withColumn("amount", F.col("amount") * 2)
 
 
+@pytest.mark.parametrize("name", ["", ".", "..", "/etc", "reports/../..", "reports/"])
+def test_a_name_that_leaves_its_folder_is_refused(name):
+    with pytest.raises(ValueError, match="does not name a folder"):
+        TableSpec(name, columns(SCHEMA))
+
+
 def test_a_table_that_was_never_written_is_empty(warehouse):
     table = warehouse.table(DATED)
     assert table.rows().dtypes == list(DATED.columns.items())
