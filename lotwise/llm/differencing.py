@@ -40,15 +40,18 @@ def partition(sizes: Sequence[int], windows: int) -> list[Window]:
 def fill_windows(sizes: Sequence[int], capacity: int) -> list[Window]:
     """Partition positive ``sizes`` into few windows, none of which exceeds ``capacity``.
 
-    The count starts at its lower bound. While a window overflows, it rises by as many windows as
-    the overflow would fill, and by half a percent at least.
+    The count starts at its lower bound. Windows that fit are settled. The items of those that
+    overflow are spread again over at least one window more, until all fit.
     """
     if any(size > capacity for size in sizes):
         raise ValueError("an item is larger than a window")
-    count = max(-(-sum(sizes) // capacity), sum(2 * size > capacity for size in sizes))
-    while True:
-        windows = partition(sizes, count)
-        overflow = sum(load - capacity for load, _ in windows if load > capacity)
-        if not overflow:
-            return windows
-        count += max(-(-overflow // capacity), count // 200)
+    settled, waiting, overflowing = [], list(range(len(sizes))), []
+    while waiting:
+        own = [sizes[item] for item in waiting]
+        least = max(-(-sum(own) // capacity), sum(2 * size > capacity for size in own))
+        windows = partition(own, max(least, len(overflowing) + 1))
+        windows = [(load, [waiting[item] for item in items]) for load, items in windows]
+        settled += [(load, items) for load, items in windows if load <= capacity]
+        overflowing = [items for load, items in windows if load > capacity]
+        waiting = [item for items in overflowing for item in items]
+    return settled
