@@ -2,8 +2,8 @@
 
 import os
 import re
-from functools import partial
-from itertools import pairwise
+from codecs import charmap_decode
+from itertools import chain, compress
 from pathlib import Path
 from string import ascii_letters
 from typing import NamedTuple
@@ -23,7 +23,14 @@ _LETTERS = buffers.byte_set(ascii_letters.encode())
 _MARKS = buffers.byte_set(b".,")
 _CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 130
-_ENCODED_AT_ONCE = 256
+_MERGED_AT_ONCE = 64
+# A space and letters of Latin-1, which the byte-level pattern always leaves in one piece.
+_PLAIN_WORD = re.compile(rb" (?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# A byte-level vocabulary spells the bytes that Latin-1 cannot print by the characters from 256 on.
+_UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
+_ALPHABET = "".join(
+    chr(256 + _UNPRINTABLE.index(byte) if byte in _UNPRINTABLE else byte) for byte in range(256)
+)
 
 
 class Vocabulary(NamedTuple):
@@ -46,26 +53,14 @@ class Vocabulary(NamedTuple):
         token_bytes[list(ids.values())] = list(map(len, ids))
         return cls(tokenizer, token_bytes)
 
-    def encode_each(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as little-endian 32-bit numbers."""
-        spelled = [word.decode(errors="replace") for word in words]
-        encode = partial(self.tokenizer.encode_batch_fast, add_special_tokens=False)
-        if self.token_bytes is None:
-            return [np.array(result.ids, "<u4").tobytes() for result in encode(spelled)]
-        # One call for all words is far cheaper. Their lengths tell where each one's ids end.
-        ids = np.array(encode([spelled], is_pretokenized=True)[0].ids, "<u4")
-        word_ends = np.cumsum([len(word.encode()) for word in spelled])
-        ends = 4 * np.searchsorted(np.cumsum(self.token_bytes[ids]), word_ends, side="right")
-        packed = ids.tobytes()
-        return [packed[start:end] for start, end in pairwise([0, *ends.tolist()])]
-
 
 class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for many texts."""
 
     def __init__(self, vocabulary: Vocabulary):
-        self._vocabulary = vocabulary
-        self._by_word = vocabulary.token_bytes is not None
+        self._tokenizer, self._token_bytes = vocabulary
+        self._by_word = self._token_bytes is not None
+        self._merger = Tokenizer(self._tokenizer.model)
         self._cache: dict[bytes, bytes] = {}
         self._cached_bytes = 0
 
@@ -86,14 +81,41 @@ class Encoder:
     def _encoded(self, words: list[bytes]) -> list[bytes]:
         if self._cached_bytes > _CACHE_BYTES:
             self._cache, self._cached_bytes = {}, 0
-        cache = self._cache
-        unseen = [word for word in words if word not in cache]
-        for first in range(0, len(unseen), _ENCODED_AT_ONCE):
-            batch = unseen[first : first + _ENCODED_AT_ONCE]
-            packed = self._vocabulary.encode_each(batch)
-            cache.update(zip(batch, packed, strict=True))
-            self._cached_bytes += sum(map(len, batch + packed)) + _ENTRY_BYTES * len(batch)
-        return [cache[word] for word in words]
+        encoded = list(map(self._cache.get, words))
+        unseen = [place for place, ids in enumerate(encoded) if ids is None]
+        new = self._encode_new([words[place] for place in unseen])
+        for place in unseen:
+            encoded[place] = new[words[place]]
+        self._cache |= new
+        self._cached_bytes += sum(map(len, chain(new, new.values()))) + _ENTRY_BYTES * len(new)
+        return encoded
+
+    def _encode_new(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of each word, as little-endian 32-bit numbers."""
+        new = self._merged(list(filter(_PLAIN_WORD.fullmatch, words))) if self._by_word else {}
+        others = [word for word in words if word not in new]
+        spelled = [word.decode(errors="replace") for word in others]
+        results = self._tokenizer.encode_batch_fast(spelled, add_special_tokens=False)
+        packed = (np.array(result.ids, "<u4").tobytes() for result in results)
+        return new | dict(zip(others, packed, strict=True))
+
+    def _merged(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Plain words need no splitting, so they go to the model directly and many at a time.
+
+        That takes a third of the time. A word is left out if a token should cross its edge.
+        """
+        spelled = [
+            charmap_decode(b"".join(words[first : first + _MERGED_AT_ONCE]), None, _ALPHABET)[0]
+            for first in range(0, len(words), _MERGED_AT_ONCE)
+        ]
+        results = self._merger.encode_batch_fast(spelled, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(result.ids for result in results), "<u4")
+        token_edges = buffers.bounds_of(self._token_bytes[ids])
+        word_edges = buffers.bounds_of(np.fromiter(map(len, words), np.int64))
+        tokens_before = np.searchsorted(token_edges, word_edges)
+        aligned = token_edges[tokens_before] == word_edges
+        own = buffers.binary_array(ids, tokens_before).to_numpy(zero_copy_only=False)
+        return dict(compress(zip(words, own, strict=True), (aligned[:-1] & aligned[1:]).tolist()))
 
 
 def _never_merges_words(tokenizer: Tokenizer) -> bool:
