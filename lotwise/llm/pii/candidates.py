@@ -110,41 +110,54 @@ def propose(text: Column) -> Column:
         (text.contains("dot") | text.contains("[at]") | text.contains("(at)")).alias("spelled_out"),
     )
 
+    unmarked = F.replace(text, F.lit(_MARK), F.lit(_NO_MARK))
+
     def triggered(has: Column) -> Column:
-        found = (F.when(has[each.trigger], _matches(text, each)) for each in GENERATORS)
-        return F.flatten(F.array_compact(F.array(*found)))
+        split = (F.when(has[each.trigger], _split(unmarked, each)) for each in GENERATORS)
+        return F.filter(F.array(*split), lambda found: F.array_size(found["matches"]) > 0)
 
-    return let(triggers, triggered)
+    return F.flatten(F.transform(let(triggers, triggered), _located))
 
 
-def _matches(text: Column, generator: Generator) -> Column:
-    """SQL has no offsets of matches, so the text is split into gaps and matches to add them up."""
-    unmarked = F.replace(text, F.lit(_MARK), F.lit(_NO_MARK))
-    marked = F.regexp_replace(unmarked, generator.pattern, f"{_MARK}$0{_MARK}")
-
-    def candidates(parts: Column, ends: Column) -> Column:
-        def candidate(at: Column) -> Column:
-            before = F.concat_ws("", *(F.get(parts, at - back) for back in (3, 2, 1)))
-            return F.struct(
-                F.lit(generator.kind).alias("kind"),
-                ends[at - 1].alias("start"),
-                ends[at].alias("end"),
-                F.lit(generator.proof is not None).alias("certain"),
-                parts[at].alias("value"),
-                F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(parts[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
-            )
-
-        matches = F.filter(F.sequence(F.lit(0), F.size(parts) - 1), lambda at: at % 2 == 1)
+def _split(text: Column, generator: Generator) -> Column:
+    """The text in ``parts`` that alternate between gaps and matches, and the wanted ``matches``."""
+
+    def with_matches(parts: Column) -> Column:
+        last = F.size(parts) - 2
+        matches = F.when(last > 0, F.sequence(F.lit(1), last, F.lit(2)))
         if generator.proof:
             matches = F.filter(matches, lambda at: generator.proof(parts[at]))
-        return F.transform(matches, candidate)
-
-    def located(parts: Column) -> Column:
-        ends = running(F.transform(parts, lambda part: F.length(part)), add)
-        return let(ends, lambda ends: candidates(parts, ends))
-
-    return let(F.split(marked, _MARK), located)
+        return F.struct(
+            F.lit(generator.kind).alias("kind"),
+            F.lit(generator.proof is not None).alias("certain"),
+            parts.alias("parts"),
+            matches.alias("matches"),
+        )
+
+    marked = F.regexp_replace(text, generator.pattern, f"{_MARK}$0{_MARK}")
+    return let(F.split(marked, _MARK), with_matches)
+
+
+def _located(split: Column) -> Column:
+    """SQL does not tell where a match lies, so offsets are summed from the lengths of the parts."""
+    parts = split["parts"]
+
+    def candidate(ends: Column, at: Column) -> Column:
+        before = F.concat_ws("", *(F.get(parts, at - back) for back in (3, 2, 1)))
+        return F.struct(
+            split["kind"].alias("kind"),
+            ends[at - 1].alias("start"),
+            ends[at].alias("end"),
+            split["certain"].alias("certain"),
+            parts[at].alias("value"),
+            F.right(before, F.lit(_CONTEXT_CHARS)).alias("before"),
+            F.left(parts[at + 1], F.lit(_CONTEXT_CHARS)).alias("after"),
+        )
+
+    return let(
+        running(F.transform(parts, lambda part: F.length(part)), add),
+        lambda ends: F.transform(split["matches"], lambda at: candidate(ends, at)),
+    )
 
 
 def features(candidate: Column) -> Column:

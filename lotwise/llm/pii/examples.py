@@ -59,15 +59,15 @@ _RECIPES = (
 )
 
 
-def made_up_examples(spark: SparkSession, count: int = 6000) -> DataFrame:
-    """``count`` rows of ``text`` and its true ``spans``. They are the same in every run."""
+def made_up_examples(spark: SparkSession, count: int = 6000, seed: int = 0) -> DataFrame:
+    """``count`` rows of ``text`` and its true ``spans``, which depend on ``seed`` alone."""
     cases = [
         "\t".join([kind or "", form, "|".join(leads)])
         for kind, forms, leads in _RECIPES
         for form in forms
     ]
     case = F.split(_drawn(F.split(F.lit("\r".join(cases)), "\r"), "case"), "\t")
-    rows = spark.range(count).select(
+    rows = spark.range(seed << 32, (seed << 32) + count).select(
         case[0].alias("kind"),
         _filled(_drawn(F.split(case[2], r"\|"), "lead"), "before").alias("before"),
         _filled(case[1], "value").alias("value"),
@@ -99,5 +99,8 @@ def _filled(form: Column, purpose: str) -> Column:
 def _with_check_digits(value: Column) -> Column:
     luhn = (10 - luhn_remainder(F.replace(value, F.lit("!"), F.lit("0")))) % 10
     account = 98 - iban_remainder(F.replace(value, F.lit("??"), F.lit("00")))
-    checked = F.replace(value, F.lit("!"), luhn.cast("string"))
-    return F.replace(checked, F.lit("??"), F.format_string("%02d", account))
+    return (
+        F.when(value.contains("!"), F.replace(value, F.lit("!"), luhn.cast("string")))
+        .when(value.contains("??"), F.replace(value, F.lit("??"), F.format_string("%02d", account)))
+        .otherwise(value)
+    )
