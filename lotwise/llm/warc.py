@@ -135,7 +135,7 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = 256 << 2
 
     def archives(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         task, rows = TaskContext.get(), map(Chunk._make, rows_of(batches))
-        files, root = FileSystem.from_uri(folder)
+        files, root = _located(folder)
         for number, opening in enumerate(rows):
             name = f"{run}-{task.partitionId():05}-{number:03}.warc.gz"
             unfinished = f"{root}/.{name}.{task.taskAttemptId()}"
@@ -157,6 +157,11 @@ def write_archives(chunks: DataFrame, folder: str, archive_bytes: int = 256 << 2
     return stored(chunks.select(*Chunk._fields).mapInArrow(write, _ARCHIVES))
 
 
+def _located(path: str) -> tuple[FileSystem, str]:
+    """The file system and name behind a path as Spark writes it, which is without escapes."""
+    return FileSystem.from_uri(path if path.startswith("/") else quote(path, "/:@"))
+
+
 def _write_record(archive: BinaryIO, first: Chunk, rows: Iterator[Chunk]) -> None:
     """Write the record that starts with ``first``, taking its other chunks from ``rows``."""
     head = first.http_head or b""
@@ -203,7 +208,7 @@ def read_archives(archives: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFr
 
     def chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
         for (path,) in rows_of(batches):
-            files, name = FileSystem.from_uri(path)
+            files, name = _located(path)
             with files.open_input_stream(name, None) as raw:
                 stream = gzip.open(raw) if path.endswith(".gz") else BufferedReader(raw)
                 while head := _read_head(stream, _LONGEST_HEAD):
@@ -237,7 +242,8 @@ def _read_record(stream: BinaryIO, head: bytes, chunk_bytes: int) -> Iterator[tu
     if headers.get("content-type", "").startswith("application/http"):
         http_head = _read_head(stream, min(size, _LONGEST_HEAD))
         size -= len(http_head)
-    record = Chunk(*(headers.get(name.lower()) for name in _FIELDS.values()), http_head, size, 0, b"")
+    named = (headers.get(name.lower()) for name in _FIELDS.values())
+    record = Chunk(*named, http_head, size, chunk_no=0, chunk=b"")
 
     digest, done = hashlib.sha256(), 0
     for number in count():
