@@ -3,13 +3,12 @@
 The index is a table with a row for each *segment* and term. A segment is a few megabytes of
 documents whose words are numbered through, and a row lists the positions of its term there. The
 postings of even the most frequent word are therefore spread over all segments, and a search never
-compares postings of different segments. The row of the empty term, which is no word, lists where
-the segment's documents end and what their ids are.
+compares postings of different segments. The row of the empty term, which is no word, lists the
+ids and lengths of the segment's documents.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
-from itertools import count
 from math import ceil
 from typing import NamedTuple
 
@@ -21,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import buffers
-from lotwise.llm.batches import arrow_schema, map_slices
+from lotwise.llm.batches import arrow_schema, slices
 from lotwise.llm.buffers import Texts, Words
 from lotwise.llm.tables import Store, ids_and_texts, stored
 
@@ -29,7 +28,7 @@ _POSTINGS = (
     "segment long, term string, positions binary, "
     "documents array<struct<doc_id: long, n_words: long>>"
 )
-_MATCHES = "segment long, ordinal int, doc_id long, item long, start long, end long"
+_MATCHES = "segment long, ordinal int, doc_id long, item_id {}, start long, end long"
 _WORD_BYTES = buffers.byte_set(b"0123456789abcdefghijklmnopqrstuvwxyz" + bytes(range(128, 256)))
 _CANDIDATES_AT_ONCE = 1 << 20
 
@@ -50,12 +49,14 @@ class PhraseIndex:
         cls, docs: DataFrame, store: Store = stored, segment_bytes: int = 4 << 20
     ) -> "PhraseIndex":
         """Index ``docs`` in one pass without a shuffle, and keep the postings with ``store``."""
-        numbers = count()
+        fields = arrow_schema(_POSTINGS)
 
-        def segment(batch: pa.RecordBatch) -> list:
-            return _segment(batch, TaskContext.get().partitionId() << 32 | next(numbers))
+        def segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (rows[part] for rows in batches for part in slices(rows["text"], segment_bytes))
+            for number, part in enumerate(parts, TaskContext.get().partitionId() << 32):
+                yield pa.record_batch(_segment(part, number), schema=fields)
 
-        return cls(store(map_slices(ids_and_texts(docs), segment, _POSTINGS, size=segment_bytes)))
+        return cls(store(ids_and_texts(docs).mapInArrow(segments, _POSTINGS)))
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "PhraseIndex":
@@ -93,8 +94,7 @@ class PhraseIndex:
         vocabulary = vocabulary.cast(pa.large_string(), safe=False).cast(pa.string())
         shared = spark.sparkContext.broadcast((item_ids, vocabulary, terms, words.bounds))
 
-        id_type = items.schema["item_id"].dataType.simpleString()
-        schema = _MATCHES.replace("item long", f"item_id {id_type}")
+        schema = _MATCHES.format(items.schema["item_id"].dataType.simpleString())
         fields = arrow_schema(schema)
 
         def search_segment(rows: pa.Table) -> pa.Table:
