@@ -50,10 +50,8 @@ class ChainModel(NamedTuple):
         (stay_out, enter), (leave, stay_in) = self.transitions
         best_out, best_in, choices = 0.0, 0.0, []
         for names in chain:
-            if choices:
-                out, into = (best_out + stay_out, best_in + leave), (best_out + enter, best_in + stay_in)
-            else:
-                out = into = (0.0, 0.0)
+            out = (best_out + stay_out, best_in + leave) if choices else (0.0, 0.0)
+            into = (best_out + enter, best_in + stay_in) if choices else (0.0, 0.0)
             choices.append((out[1] > out[0], into[1] > into[0]))
             best_out = max(out)
             best_in = max(into) + sum(self.weights.get(name, 0.0) for name in names)

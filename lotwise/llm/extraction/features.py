@@ -24,6 +24,10 @@ _CONTENT_NAMES = re.compile(r"\b(?:article|body|content|entry|main|post|prose|st
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|\S+)""", re.IGNORECASE)
 _NAME_BREAKS = re.compile(r"[_\d]|(?<=[a-z])(?=[A-Z])")
 _HIDDEN = re.compile(r"""display:\s*none|aria-hidden=["']?true|\shidden(?:=|\s*$)""")
+# A page that has one of these also says something about the blocks outside it.
+_LANDMARKS = frozenset(["in:article", "in:main", "in:story", "named:content"])
+# A heading with no more characters than this beside it may be a site's name and its motto.
+_MOTTO = 80
 _SENTENCE_ENDS = tuple(".!?…。\"”")
 _LEGAL = re.compile(r"©|[Aa]ll rights reserved|[Cc]ookies|[Pp]rivacy [Pp]olicy")
 
@@ -40,10 +44,10 @@ def describe(page: Page) -> list[list[str]]:
         prose[element.parent] += prose[element]
         linked[element.parent] += linked[element]
 
-    ancestry = _ancestry(page, prose, own)
+    headline, story = _story(page, prose)
+    ancestry = _ancestry(page, story, densest=max(own, key=own.get, default=None))
     total = max(prose[page.elements[0]], 1)
-    landmarks = {"in:article", "in:main", "in:headline", "named:content"}
-    present = landmarks.intersection(frozenset().union(*ancestry.values()))
+    present = _LANDMARKS.intersection(frozenset().union(*ancestry.values()))
     described = []
     for place, (text, element, link_chars) in enumerate(page.blocks):
         container, inherited = _container(element), ancestry[element]
@@ -59,6 +63,7 @@ def describe(page: Page) -> list[list[str]]:
                 f"sentence:{text.endswith(_SENTENCE_ENDS)}",
                 f"legal:{len(text) < 300 and bool(_LEGAL.search(text))}",
                 f"place:{5 * place // len(page.blocks)}",
+                f"from headline:{max(-1, min(place - headline, 2)) if story else None}",
                 f"container prose:{5 * own[container] // total}",
                 f"container links:{4 * linked[container] // max(nearby, 1)}",
             ]
@@ -71,24 +76,32 @@ def _container(element: Element) -> Element:
     return element.parent or element
 
 
-def _ancestry(page: Page, prose: Counter, own: Counter) -> dict[Element, frozenset[str]]:
-    """For each element, what it and its ancestors say about the text inside."""
-    marks: dict[Element, set[str]] = {}
-    if own:
-        marks.setdefault(max(own, key=own.get), set()).add("in:densest")
-    for heading in (element for element in page.elements if element.tag == "h1"):
-        # The story of a headline is the nearest ancestor that holds clearly more than the headline.
-        story = _container(heading)
-        if story.parent and prose[story] < 2 * prose[heading] and story.tag in ("header", "hgroup"):
-            story = story.parent
-        if story.tag not in ("", "html", "body"):
-            marks.setdefault(story, set()).add("in:headline")
+def _story(page: Page, prose: Counter) -> tuple[int, Element | None]:
+    """The place of the first highest heading that stands with some prose, and their element."""
+    for tag in ("h1", "h2"):
+        for place, (_, heading, _) in enumerate(page.blocks):
+            if heading.tag == tag:
+                story = _container(heading)
+                if story.tag in ("header", "hgroup"):
+                    story = _container(story)
+                if prose[story] > prose[heading] + _MOTTO:
+                    return place, story
+    return 0, None
+
 
+def _ancestry(
+    page: Page, story: Element | None, densest: Element | None
+) -> dict[Element | None, frozenset[str]]:
+    """For each element, what it and its ancestors say about the text inside."""
     ancestry = {None: frozenset()}
     for element in page.elements:
         inherited = ancestry[element.parent]
-        added = _hints(element, inherited) | marks.get(element, set())
-        if element.tag == "main" or "in:headline" in added and "named:furniture" not in added:
+        added = _hints(element, inherited)
+        if element is densest:
+            added.add("in:densest")
+        if element is story and element.tag not in ("", "html", "body"):
+            added.add("in:story")
+        if element is story or element.tag == "main":
             # A wrapper with a name like "with-sidebar" says nothing about the story inside it.
             inherited -= {"named:furniture", "named:header"}
         ancestry[element] = inherited | added if added else inherited

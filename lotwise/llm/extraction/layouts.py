@@ -4,6 +4,7 @@ A third of the pages use semantic elements, a third use telling class names, and
 neither, so that the model learns to read markup and to do without it.
 """
 
+from collections.abc import Callable
 from random import Random
 from string import ascii_lowercase
 
@@ -40,6 +41,7 @@ class Composer:
     def __init__(self, seed: int):
         self._random = Random(seed)
         self._style = ("semantic", "named", "bare")[seed % 3]
+        self._paragraph = "div" if self._chance(0.15) else "p"
         letters = (self._random.choices(ascii_lowercase, k=2 + n % 7) for n in range(40))
         self._vocabulary = ["".join(word) for word in letters]
 
@@ -55,21 +57,20 @@ class Composer:
             name = "x" if self._style == "bare" else self._random.choice(["main", "wrap", "row"])
             middle = f'<{tag} class="{name}">{middle}</{tag}>'
         below = self._some(self._advert, 0.2) + self._some(self._footer, 0.9)
-        body = self._story() if self._chance(0.04) else above + middle + below
-        if self._chance(0.03):
-            return f'<html><body data-label="main">{self._paragraphs(1, 4, 2, 80)}</body></html>'
-        return f"<html><body>{body}{self._some(self._notice, 0.1)}</body></html>"
+        below += self._some(self._notice, 0.1)
+        body = self._story() if self._chance(0.07) else above + middle + below
+        return f'<html><body data-label="main">{body}</body></html>'
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
 
-    def _some(self, make, probability: float) -> str:
+    def _some(self, make: Callable[[], str], probability: float) -> str:
         return make() if self._chance(probability) else ""
 
     def _words(self, least: int, most: int) -> str:
         return " ".join(self._random.choices(self._vocabulary, k=self._random.randint(least, most)))
 
-    def _several(self, least: int, most: int, make) -> str:
+    def _several(self, least: int, most: int, make: Callable[[], str]) -> str:
         return "".join(make() for _ in range(self._random.randint(least, most)))
 
     def _paragraphs(self, least: int, most: int, shortest: int, longest: int) -> str:
@@ -117,9 +118,12 @@ class Composer:
 
     def _comments(self) -> str:
         tag = self._random.choice(["div", "li", "article" if self._style == "semantic" else "div"])
+        inline = self._chance(0.3)
 
         def comment() -> str:
             author = self._link(2) if self._chance(0.5) else self._words(1, 4)
+            if inline:
+                return f"<{tag}><b>{author}</b> {self._words(3, 90)}.</{tag}>"
             return f"<{tag}><div>{author}</div>{self._paragraphs(1, 2, 3, 90)}</{tag}>"
 
         heading = self._some(lambda: f"<h3>{self._words(1, 2)}</h3>", 0.7)
@@ -137,7 +141,8 @@ class Composer:
         return self._part("footer", self._some(self._links, 0.4) + text)
 
     def _story(self) -> str:
-        headline = self._some(lambda: f"<h1>{self._words(1, 12)}{self._some(lambda: '.', 0.2)}</h1>", 0.85)
+        level, ending = self._random.choice("1112"), "." * self._chance(0.2)
+        headline = self._some(lambda: f"<h{level}>{self._words(1, 12)}{ending}</h{level}>", 0.9)
         if self._style == "semantic" and self._chance(0.2):
             byline = f'<p data-label="other">{self._words(2, 6)}</p>'
             headline = f"<header>{headline}{byline}</header>"
@@ -148,12 +153,13 @@ class Composer:
         ending = self._some(lambda: self._part("sharing", self._links()), 0.2)
         if self._style != "bare":
             ending += self._some(self._comments, 0.15)
-        return self._part("story", headline + body + ending)
+        story = headline + body + ending
+        return story if self._chance(0.12) else self._part("story", story)
 
     def _prose(self) -> str:
         text = self._words(1, self._random.choice([4, 20, 60, 150]))
         linked = self._some(lambda: f" {self._link()}{self._words(2, 20)}", 0.15)
-        return f"<p>{text}{linked}{self._some(lambda: '.', 0.85)}</p>"
+        return f"<{self._paragraph}>{text}{linked}{'.' * self._chance(0.85)}</{self._paragraph}>"
 
     def _story_block(self) -> str:
         if self._chance(0.72):
