@@ -13,6 +13,7 @@ from itertools import groupby, islice
 from operator import itemgetter
 from os.path import commonprefix
 from typing import NamedTuple
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -41,6 +42,7 @@ class ChatMarkup:
 
     In roles and texts, ``<|`` gains a backslash between its two characters. So does a ``<|`` that
     already has backslashes there, which makes escaping reversible and leaves all else untouched.
+    Line feeds and percent signs in a role are percent-encoded.
     """
 
     START, END = "<|im_start|>", "<|im_end|>\n"
@@ -55,7 +57,7 @@ class ChatMarkup:
         """The turns that were rendered as ``formatted``."""
         blocks = (block.removeprefix(self.START) for block in formatted.split(self.END)[:-1])
         parts = (self.unescape(block).partition("\n") for block in blocks)
-        return [Turn(role.replace("%0A", "\n").replace("%25", "%"), text) for role, _, text in parts]
+        return [Turn(unquote(role), text) for role, _, text in parts]
 
     @staticmethod
     def escape(text: str) -> str:

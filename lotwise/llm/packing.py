@@ -107,8 +107,5 @@ def sequences(pieces: DataFrame) -> DataFrame:
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
-    return (
-        pieces.groupBy("sequence_id")
-        .agg(F.sum("length").alias("length"), parts)
-        .select("sequence_id", "length", joined.alias("ids"), F.col("parts.offset").alias("offsets"))
-    )
+    gathered = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
+    return gathered.withColumns({"ids": joined, "offsets": F.col("parts.offset")}).drop("parts")

@@ -57,7 +57,8 @@ def describe(texts: Texts, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
     in_passage = hashes + buffers.owners(by_word).astype(np.uint64)
     word_text = buffers.owners(words.bounds)
     firsts = np.arange(len(hashes))
-    triples = buffers.span_hashes(hashes, firsts, np.minimum(firsts + 3, words.bounds[1:][word_text]))
+    ends = np.minimum(firsts + 3, words.bounds[1:][word_text])
+    triples = buffers.span_hashes(hashes, firsts, ends)
     features = [
         _root_shares(texts.translated(_KIND_OF), _KIND_COUNT, by_byte),
         _root_shares(length_class, len(_LENGTH_EDGES) + 1, by_word),

@@ -16,7 +16,7 @@ from lotwise.llm.pii.expressions import digits_of, iban_remainder, let, luhn_rem
 KINDS = ("email", "ip", "card", "phone", "ssn", "iban", "secret")
 
 _CONTEXT_CHARS = 28
-# Control characters that no pattern matches. The first marks matches; in texts, it becomes the second.
+# No pattern matches these two. The first marks matches, so a text's own become the second.
 _MARK, _NO_MARK = "\x01", "\x02"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
@@ -73,7 +73,9 @@ GENERATORS = (
         r"[0-9](?:[ -]?[0-9])++",
         lambda value: _has_digits(value, 13, 19) & (luhn_remainder(value) == 0),
     ),
-    Generator("phone", "digit", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: _has_digits(value, 9, 15)),
+    Generator(
+        "phone", "digit", r"\+[0-9][ ().0-9-]+[0-9]", lambda value: _has_digits(value, 9, 15)
+    ),
     Generator(
         "email",
         "spelled_out",
@@ -84,7 +86,8 @@ GENERATORS = (
     Generator(
         "card",
         "digit",
-        r"[0-9](?<!\w.)[0-9]{3}(?:[0-9]{9,15}+|([ ./-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?)(?!\w)",
+        r"[0-9](?<!\w.)[0-9]{3}"
+        r"(?:[0-9]{9,15}+|([ ./-])[0-9]{4,6}\1[0-9]{4,5}(?:\1[0-9]{4})?)(?!\w)",
     ),
     Generator(
         "phone", "digit", r"[+(0-9](?<![\w+].)(?<![0-9][./-].)(?:[ ()./-]{0,2}+[0-9]){6,15}+(?!\w)"

@@ -5,6 +5,7 @@ and treats each row by itself: ids, repeated rows and other columns do not matte
 no spans and stays null.
 """
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -82,7 +83,9 @@ class Detector(NamedTuple):
             F.transform(let(F.coalesce(text, F.lit("")), propose), scored),
             lambda span: span["score"] >= limits[span["kind"]],
         )
-        outer_first = _sorted(selected, lambda s: [s["start"], -s["end"], ~s["certain"], -s["score"]])
+        outer_first = _sorted(
+            selected, lambda span: [span["start"], -span["end"], ~span["certain"], -span["score"]]
+        )
         return _sorted(
             let(outer_first, without_contained),
             lambda span: [F.array_position(F.lit(list(KINDS)), span["kind"]), span["start"]],
@@ -104,7 +107,7 @@ def _threshold(scores: np.ndarray, labels: np.ndarray) -> float:
     return float(limits[merit.argmax()])
 
 
-def _sorted(spans: Column, keys) -> Column:
+def _sorted(spans: Column, keys: Callable[[Column], list[Column]]) -> Column:
     def keyed(span: Column) -> Column:
         order = (key.alias(f"key_{rank}") for rank, key in enumerate(keys(span)))
         return F.struct(*order, span.alias("span"))

@@ -21,13 +21,14 @@ _ALPHABETS = {
 _PROSE = ("~~~~~ ~~~ ", "~~ ~~~~~~, ", "~~~~~~~. ", "~~~~: ", "~~~ ~~~~\n", "")
 _ENDINGS = (" ~~~~ ~~", ".", ", ~~~", "\n~~~~~", '" ~~~', "")
 _PHONE = ("Phone: ", "call us on ", "Tel. ", "mobile ", "teléfono ", "Fax ")
+_ANY_PHONE = _PROSE + _PHONE
 _CARD = ("card number ", "Visa ", "credit card: ", "Karte ", "tarjeta ")
 _SECRET = ('token = "', "api_key: ", "Bearer ", "SECRET=", "password ", 'auth="', "the key is ")
 _NUMBERED = ("order ", "Invoice no. ", "serial ", "tracking: ", "ticket ", "item ", "Ref. ")
 
 # The kind, or null for a look-alike; the forms of the value; and what may come before it.
 _RECIPES = (
-    ("email", ("~~~~~ [at] ~~~~~~ [dot] ~~~", "~~~.~~~~(at)~~~~~.~~", "~~~~##[at]~~~~.com"), _PROSE),
+    ("email", ("~~~~ [at] ~~~~~ [dot] ~~~", "~~~.~~~(at)~~~~~.~~", "~~~~##[at]~~~~.com"), _PROSE),
     ("email", ("~~~~~ at ~~~~~~~ dot com", "~.~~~~ at ~~~ dot ~~ dot uk"), (*_PROSE, "mail ")),
     (None, ("~~~~ at ~~~ dot ~~~~~", "~~~~~~ at ~~~~.^~~~~", "~~~~ at ~~~~~ dot ~~~~"), _PROSE),
     ("ip", ("2&&&:&&&&:&&&&:&&&:&&&&:&&&&:&&&:&&&&", "2&&&:&&&::&&&&:&&"), (*_PROSE, "IP ")),
@@ -37,8 +38,8 @@ _RECIPES = (
     ("card", ("%###############", "%###-####-####-####", "3### ###### #####"), _CARD),
     (None, ("################", "#############", "##################"), _PROSE + _NUMBERED),
     (None, ("####-####-####", "19## 19## 20## 20##", "#### #### ####"), _PROSE + _NUMBERED),
-    ("phone", ("(%##) ###-####", "%##-###-####", "%##.###.####", "0# ## ## ## ##"), _PROSE + _PHONE),
-    ("phone", ("0## #### ####", "0### / #######", "1-8##-###-####", "(0##) #######"), _PROSE + _PHONE),
+    ("phone", ("(%##) ###-####", "%##-###-####", "%##.###.####", "0# ## ## ## ##"), _ANY_PHONE),
+    ("phone", ("0## #### ####", "0### / #######", "1-8##-###-####", "(0##) #######"), _ANY_PHONE),
     ("phone", ("%#########", "###-####", "%## ### ###", "0##########", "%## ### ####"), _PHONE),
     (None, ("20##-0#-1#", "1#.0#.20##", "0#/1#/19##", "19##-20##", "20##-1#-0# 1#"), _PROSE),
     (None, ("#######", "########", "#########", "##########", "############"), _PROSE + _NUMBERED),
@@ -49,7 +50,7 @@ _RECIPES = (
     ("ssn", ("###-##-####",), (*_PROSE, "SSN ")),
     ("ssn", ("#########", "### ## ####"), ("SSN: ", "social security no. ", "tax id ")),
     ("iban", ("DE?? #### #### #### #### ##", "GB??^^^^##############"), (*_PROSE, "IBAN ")),
-    ("iban", ("FR?? #### #### #### #### #### ###", "ES??####################"), (*_PROSE, "Konto ")),
+    ("iban", ("FR?? #### #### #### #### #### ###", "ES??" + "#" * 20), (*_PROSE, "Konto ")),
     (None, ("^^############", "^^## ^^^^ ####", "^^##^^^^########"), _PROSE + _NUMBERED),
     ("secret", ("&" * 32, "&" * 40, "$" * 40, "&" * 64, "#" + "*" * 23, "*" * 39 + "#"), _SECRET),
     ("secret", ("~~_^#" + "*" * 30, "~~~_^#" + "*" * 34, "AKIA#" + "^" * 15), _PROSE + _SECRET),

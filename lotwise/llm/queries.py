@@ -24,7 +24,7 @@ from lotwise.runtime import scratch_folder
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The personal data of each document: counts and a digest of the certain spans, and all spans."""
+    """Each document's personal data: counts and a digest of the certain spans, and all spans."""
 
     def listed(spans: Column) -> Column:
         spelled = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
@@ -145,7 +145,8 @@ def conversation_digests(turns: DataFrame) -> DataFrame:
                     content = markup.unescape(text[span["content_start"] : span["content_end"]])
                     learned.update(content.encode())
                     loss_chars += len(content)
-            yield conv_id, n_turns, said.hexdigest(), loss_chars, learned.hexdigest(), formatted_chars
+            read_back = n_turns, said.hexdigest(), loss_chars, learned.hexdigest()
+            yield conv_id, *read_back, formatted_chars
 
     return (
         chat.format_conversations(turns, markup)
