@@ -73,7 +73,13 @@ class NearDuplicates:
             )
             originals = store(originals)
 
-            members = self._with_blocks(_groups(originals, store), store)
+            members = _groups(originals, store)
+            # Candidates grow with the corpus, so they are never broadcast. Their texts are set
+            # aside once, and no later step touches the corpus again.
+            candidates = members.select("doc_id").hint("merge")
+            texts = store(texts.join(candidates, "doc_id", "left_semi"))
+
+            members = self._with_blocks(members, store)
             classes = close_links(self._links(_blocks(members), texts), store)
             divided = members.where("blocks > 1")
             if divided.count():
