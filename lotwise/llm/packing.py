@@ -24,6 +24,8 @@ from lotwise.llm.tokens import Encoder, Vocabulary
 _PIECE = ["doc_id", "start"]
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACES = "doc_id long, start long, sequence_id long, offset long"
+# The larger a slice, the fewer times a word is looked up.
+_SLICE_BYTES = 3 << 20
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class Packer:
         def tokenize(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             encoder = Encoder(Vocabulary(*shared.value))
             for batch in batches:
-                for part in slices(batch["text"]):
+                for part in slices(batch["text"], _SLICE_BYTES):
                     ids, bounds = encoder.encode(Texts.of(batch["text"][part]))
                     columns = self._cut(batch["doc_id"][part], ids, bounds)
                     yield pa.record_batch(columns, schema=fields)

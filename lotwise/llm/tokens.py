@@ -5,7 +5,7 @@ import re
 from codecs import charmap_decode
 from itertools import chain, compress
 from pathlib import Path
-from string import ascii_letters
+from string import ascii_letters, punctuation
 from typing import NamedTuple
 
 import numpy as np
@@ -17,15 +17,17 @@ from lotwise.llm.buffers import Texts, Words
 DEFAULT_VOCABULARY = "byte_bpe_50k.json"
 
 _VISIBLE = buffers.byte_set(bytes(range(0x21, 0x7F)))
-# The first bytes of all characters that are white space anywhere in Unicode.
+# All but the first bytes of the characters that are white space anywhere in Unicode.
 _STARTS_VISIBLE = buffers.all_bytes_but(bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3")
 _LETTERS = buffers.byte_set(ascii_letters.encode())
-_MARKS = buffers.byte_set(b".,")
+# An apostrophe may start a contraction, and the others left out here are common in added tokens.
+_CUT_MARKS = "".join(sorted(set(punctuation) - set("'<>|[]_")))
+_MARKS = buffers.byte_set(_CUT_MARKS.encode())
 _CACHE_BYTES = 96 << 20
 _ENTRY_BYTES = 130
 _MERGED_AT_ONCE = 64
-# A space and letters of Latin-1, which the byte-level pattern always leaves in one piece.
-_PLAIN_WORD = re.compile(rb" (?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
+# Letters of Latin-1 after at most one space, which the byte-level pattern leaves in one piece.
+_PLAIN_WORD = re.compile(rb" ?(?:[A-Za-z]++|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])++")
 # A byte-level vocabulary spells the bytes that Latin-1 cannot print by the characters from 256 on.
 _UNPRINTABLE = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _ALPHABET = "".join(
@@ -58,6 +60,8 @@ class Encoder:
     """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for many texts."""
 
     def __init__(self, vocabulary: Vocabulary):
+        # A task owns one core, so further threads would only spin and crowd out other tasks.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer, self._token_bytes = vocabulary
         self._by_word = self._token_bytes is not None
         self._merger = Tokenizer(self._tokenizer.model)
@@ -128,15 +132,16 @@ def _never_merges_words(tokenizer: Tokenizer) -> bool:
         and splitter.use_regex
         and not splitter.add_prefix_space
         and not any(token.lstrip or token.rstrip or token.single_word for token in added)
-        and not any(re.search(r"[^!-~]|[.,]", token.content) for token in added)
+        and not any(re.search(f"[^!-~]|[{re.escape(_CUT_MARKS)}]", t.content) for t in added)
     )
 
 
 def _word_openings(texts: Texts) -> np.ndarray:
     """Offsets at which the byte-level pattern always starts anew, whatever surrounds them."""
-    data = texts.data
+    data, visible, starts_visible = texts.data, texts.mask(_VISIBLE), texts.mask(_STARTS_VISIBLE)
     opens = np.zeros(len(data) + 1, bool)
-    opens[:-2] = (data[:-1] == ord(" ")) & texts.mask(_STARTS_VISIBLE)[1:]
-    opens[1:-1] |= (data[1:] == ord("\n")) & texts.mask(_VISIBLE)[:-1]
+    opens[:-2] = (data[:-1] == ord(" ")) & starts_visible[1:]
+    opens[1:-1] |= (data[1:] == ord("\n")) & visible[:-1]
+    opens[2:-1] |= (data[1:-1] == ord("\n")) & visible[:-2] & starts_visible[2:]
     opens[1:-1] |= texts.mask(_MARKS)[1:] & texts.mask(_LETTERS)[:-1]
     return opens

@@ -15,7 +15,7 @@ from lotwise.llm.packing import Packer, sequences
 from lotwise.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, texts_of
 
-FRAGMENTS = [*"ab.,'s1 \n\t\r\x1cé  \u0085🙂", "  ", " the", "<|endoftext|>"]
+FRAGMENTS = [*"ab.,!#'s1 \n\t\r\x1cé  \u0085🙂", "  ", " the", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])
