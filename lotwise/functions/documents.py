@@ -1,5 +1,6 @@
 """Whole JSON and CSV documents held in a text column."""
 
+import uuid
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -10,6 +11,8 @@ _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
 }
+# A key that no body can know, and so none can write.
+_SEAL = f"_{uuid.uuid4().hex}"
 
 # Everything up to a line break that is outside quotes. Possessive quantifiers keep the match
 # linear and off the call stack, however long a field is.
@@ -33,18 +36,21 @@ def computed_once(value: Column) -> Column:
 def json_document(text: Column, schema: str) -> Column:
     """The struct in ``text``, or null unless it is one complete JSON object of that shape.
 
-    ``from_json`` stops after the first value and ignores the rest. Inside an envelope, trailing
-    text and a second object become errors too.
+    ``from_json`` stops after the first value and ignores the rest. The text is therefore parsed
+    as the first of exactly two elements of a list. A secret key names that list and marks its
+    second element, so a text that closes the list itself cannot pass for whole.
     """
+    element = schema.replace("struct<", f"struct<{_SEAL}: boolean, ", 1)
     envelope = F.from_json(
-        F.concat(F.lit('{"found":['), text, F.lit('],"complete":true}')),
-        f"found array<{schema}>, complete boolean, damage string",
+        F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":true}}]}}')),
+        f"{_SEAL} array<{element}>, damage string",
         _STRICT_JSON,
     )
 
     def unwrap(parsed: Column) -> Column:
-        intact = parsed["damage"].isNull() & parsed["complete"]
-        return F.when(intact & (F.size(parsed["found"]) == 1), F.get(parsed["found"], 0))
+        pair = parsed[_SEAL]
+        intact = parsed["damage"].isNull() & (F.size(pair) == 2) & F.get(pair, 1)[_SEAL]
+        return F.when(intact, F.get(pair, 0).dropFields(_SEAL))
 
     return let(envelope, unwrap)
 

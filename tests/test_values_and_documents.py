@@ -49,6 +49,7 @@ def test_only_one_complete_object_of_the_right_shape_parses(spark):
         *(None, "", "null", "<html>", "[{}]", "{'items': []}", '{"other": NaN}'),
         *('{"items": []', '{"items": []}}', "{} trailing", "{}{}", "{},{}", '{},"key":1'),
         *('{"items": {}}', '{"items": ""}', '{"items": [{"readings": 5}]}', '{"metadata": []}'),
+        *('{}],"x":[1', '{}],"complete":true} junk', '{},{}],"x":[1', "{},{}]} junk"),
     ]
     bodies = frame(spark, "body string", [(body,) for body in (*good, *bad)])
     parsed = bodies.where(json_document(F.col("body"), feeds.WEATHER_PAYLOAD).isNotNull())
