@@ -80,13 +80,10 @@ def daily_rain_peaks(rainfall: DataFrame) -> DataFrame:
     lent = readings.withColumn("stat_date", F.explode(F.array("date", F.date_add("date", 1))))
     in_order = Window.partitionBy("station_id", "stat_date").orderBy("moment")
 
-    def fallen_until(earlier: timedelta) -> Column:
-        end = -(earlier // timedelta(microseconds=1))
-        frame = in_order.rangeBetween(Window.unboundedPreceding, end)
-        return F.coalesce(F.sum(rain).over(frame), F.lit(0.0))
+    def fallen_within(period: timedelta) -> Column:
+        return F.sum(rain).over(in_order.rangeBetween(1 - period // timedelta.resolution, 0))
 
-    now = fallen_until(timedelta(0))
-    trailing = {"hour": now - fallen_until(clock.HOUR), "day": now - fallen_until(clock.DAY)}
+    trailing = {"hour": fallen_within(clock.HOUR), "day": fallen_within(clock.DAY)}
     return (
         lent.withColumns(trailing)
         .where(F.col("date") == F.col("stat_date"))
