@@ -5,11 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators.rows import overall
-from lotwise.runtime import broadcast_limit, checkpoint, shuffle_partitions
-
-# Keys are counted in hash buckets, so finding the hot ones needs no shuffle of all keys.
-_BUCKETS_PER_PARTITION = 64
+from lotwise.runtime import broadcast_limit, checkpoint
 
 
 def lookup(
@@ -24,12 +20,12 @@ def lookup(
     ``side`` is computed and measured first. Within ``spark.sql.autoBroadcastJoinThreshold`` it
     is broadcast, and ``rows`` are never shuffled. Left to itself, Spark would learn that an
     aggregated side is small only after shuffling both. Beyond the threshold the join shuffles,
-    with the rows of hot keys spread over all partitions.
+    and adaptive execution splits the partitions of hot keys. It can do so because the computed
+    side arrives as plain rows. Either way ``rows`` are read once.
     """
     side = checkpoint(side)
-    if _fits_broadcast(side):
-        return join_on(rows, F.broadcast(side), keys, how, nulls_match)
-    return _salted_join(rows, side, keys, how, nulls_match)
+    sized = F.broadcast(side) if _fits_broadcast(side) else side.hint("merge")
+    return join_on(rows, sized, keys, how, nulls_match)
 
 
 def join_on(
@@ -52,26 +48,3 @@ def _fits_broadcast(side: DataFrame) -> bool:
         if data_type == "string":
             row_bytes += F.coalesce(F.octet_length(name), F.lit(0))
     return (side.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
-
-
-def _salted_join(
-    rows: DataFrame, side: DataFrame, keys: Sequence[str], how: str, nulls_match: bool
-) -> DataFrame:
-    """A shuffle join that spreads each hot bucket of keys, copying its share of ``side``."""
-    partitions = shuffle_partitions(rows.sparkSession)
-    # Equal values hash alike only if they have the same type on both sides.
-    alike = [F.col(key).try_cast(rows.schema[key].dataType) for key in keys]
-    bucket = F.pmod(F.xxhash64(*alike), F.lit(partitions * _BUCKETS_PER_PARTITION))
-    sizes = rows.groupBy(bucket).count()
-    # A hot bucket has more than one partition's share of the rows, so there are fewer of them
-    # than partitions.
-    is_hot = F.col("count") * partitions > overall(sizes, F.sum("count"))
-    hot = [number for number, _ in sizes.where(is_hot).collect()]
-    if not hot:
-        return join_on(rows, side, keys, how, nulls_match)
-
-    ways = F.when(bucket.isin(hot), partitions).otherwise(1)
-    # The task's number spreads even identical rows, and is the same when a task is retried.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % ways)
-    copied = side.withColumn("_salt", F.explode(F.sequence(F.lit(0), ways - 1)))
-    return join_on(spread, copied, [*keys, "_salt"], how, nulls_match).drop("_salt")

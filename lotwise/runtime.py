@@ -46,6 +46,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # Otherwise a small cached batch keeps all shuffle partitions, and is written as many files.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+        # Otherwise a hot key stays in one task if the next step reuses the join's partitioning.
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
         # Otherwise listing the landing zone takes a task per slot.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
     }

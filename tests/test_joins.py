@@ -1,4 +1,4 @@
-"""Lookups give the rows of a plain join, whether they broadcast or salt."""
+"""Lookups give the rows of a plain join, whether they broadcast or shuffle."""
 
 import pytest
 from pyspark.sql import functions as F
@@ -29,8 +29,8 @@ def test_the_size_check_counts_the_bytes_of_text(spark):
     rows = frame(spark, "key string", [("a",)])
     short, long = (frame(spark, "key string, label string", [("a", "x" * n)]) for n in (10, 5000))
     with setting(spark, THRESHOLD, "1k"):
-        assert "_salt" not in plan_of(lookup(rows, short, ["key"]))
-        assert "_salt" in plan_of(lookup(rows, long, ["key"]))
+        assert "BroadcastHashJoin" in plan_of(lookup(rows, short, ["key"]))
+        assert "SortMergeJoin" in plan_of(lookup(rows, long, ["key"]))
 
 
 def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
@@ -39,14 +39,31 @@ def test_identical_rows_of_a_hot_key_are_spread_over_tasks(spark):
     with (
         setting(spark, THRESHOLD, "-1"),
         setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"),
+        setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100"),
+        setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "100"),
     ):
         per_task = bag(lookup(copies, side, ["key"]).select(F.spark_partition_id()))
     assert per_task.total() == 8000
     assert max(per_task.values()) <= 3000
 
 
-def test_salting_loses_no_match_between_keys_of_different_widths(spark):
+def test_shuffling_loses_no_match_between_keys_of_different_widths(spark):
     copies = spark.range(0, 80, 1, 8).select(F.lit(7).alias("key"))
     side = frame(spark, "key bigint, label string", [(7, "x"), (2**40, "y")])
     with setting(spark, THRESHOLD, "-1"):
         assert bag(lookup(copies, side, ["key"])) == {(7, "x"): 80}
+
+
+def test_chained_lookups_read_their_large_side_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).mapInArrow(counted, "id bigint")
+    first, second = (spark.range(10).withColumn(name, F.lit(1)) for name in "ab")
+    with setting(spark, THRESHOLD, "-1"):
+        assert len(lookup(lookup(rows, first, ["id"]), second, ["id"]).collect()) == 1000
+    assert seen.value == 1000
