@@ -4,10 +4,9 @@ A position is ``north`` and ``east`` in metres. Sites that share a position are
 so a default position given to a third of the register does not make the work quadratic.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise.operators.joins import lookup
@@ -25,8 +24,8 @@ ORIGIN_LONGITUDE = 80
 # border loses no neighbour. The exact distance decides in the end.
 _MARGIN = 1e-6
 
-# Cell sizes from 4 metres up to the size of the globe, and then one cell for everything.
-_CELL_SIZES = [*(2.0**power for power in range(2, 26)), math.inf]
+# A box with more targets than this is cut into so many strips along both axes.
+_BOX_TARGETS, _STRIPS = 12, 4
 
 
 def carpark_sites(snapshots: DataFrame) -> DataFrame:
@@ -72,37 +71,72 @@ def within(
 def nearest(origins: DataFrame, targets: DataFrame, target_id: str, count: int) -> DataFrame:
     """Each origin's ``count`` nearest targets, however far away, ties going to the smaller id.
 
-    Targets are counted on grids of doubling cell size. Each origin then searches only the finest
-    grid on which the three by three cells around it hold enough, so the number of candidates
-    adapts to the local density. The result adds ``place`` and ``distance_m``.
+    The result adds ``place`` and ``distance_m``.
     """
-    cell = ["size", "cell_north", "cell_east"]
-    size, each_size = F.col("size"), F.explode(F.lit(_CELL_SIZES))
     contenders = top_per(targets, POSITION, [target_id], count).drop("place")
-    on_grids = _as_targets(contenders.withColumn("size", each_size), size)
-
-    around = on_grids.groupBy(*cell).count()
-    for axis in ("cell_north", "cell_east"):
-        around = around.withColumn(axis, F.explode(F.sequence(F.col(axis) - 1, F.col(axis) + 1)))
-    stocked = (
-        around.groupBy(*cell)
-        .agg(F.sum("count").alias("targets"))
-        .where((F.col("targets") >= count) | (size == math.inf))
-    )
-
-    finest = (
-        _in_cell(origins.select(*POSITION).distinct().withColumn("size", each_size), size)
-        .join(stocked, cell, "semi")
-        .groupBy(*POSITION)
-        .agg(F.min(size).alias("size"))
-    )
-    # Whatever lies in the nine cells is at most two cell diagonals away.
-    searching = _in_cells_around(finest, size, cells=2 * math.sqrt(2))
-    candidates = _with_distance(searching.join(on_grids, cell)).drop("size")
+    candidates = near_candidates(origins.select(*POSITION).distinct(), contenders, count)
     closest = top_per(candidates, POSITION, ["distance_m", target_id], count)
     return lookup(origins, closest, POSITION, "inner")
 
 
+def near_candidates(positions: DataFrame, targets: DataFrame, count: int) -> DataFrame:
+    """Pair each position with a few targets, among which are its ``count`` nearest.
+
+    No more than ``count`` targets may share a position. All start in one bounding box, and crowded
+    boxes are cut up level by level. At each level a position drops the boxes that lie wholly
+    beyond ``count`` other targets, so its work stays small wherever the targets are.
+    """
+    members = checkpoint(targets.withColumn("box", F.lit("")))
+    searching, boxes = positions.withColumn("box", F.lit("")), _boxes(members)
+    is_crowded = F.col("targets") > max(_BOX_TARGETS, count)
+    while not boxes.where(is_crowded).isEmpty():
+        # A box is named by its parent's name and one more letter.
+        part = F.when(is_crowded, _strip("north") * _STRIPS + _strip("east")).otherwise(0)
+        name = F.concat("box", F.char(part + ord("a"))).alias("box")
+        members = checkpoint(lookup(members, boxes, ["box"]).select(*targets.columns, name))
+        boxes = _boxes(members)
+        parts = boxes.withColumn("parent", F.left("box", F.length("box") - 1))
+        entered = lookup(searching.withColumnRenamed("box", "parent"), parts, ["parent"], "inner")
+        searching = _worth_searching(entered, count)
+    placed = members.withColumnsRenamed({axis: f"target_{axis}" for axis in POSITION})
+    return _with_distance(lookup(searching, placed, ["box"], "inner")).drop("box")
+
+
+def _box_edges() -> list[Column]:
+    return [
+        *(F.min(axis).alias(f"low_{axis}") for axis in POSITION),
+        *(F.max(axis).alias(f"high_{axis}") for axis in POSITION),
+    ]
+
+
+def _box_distances() -> tuple[Column, Column]:
+    """How far the nearest and the farthest point of a box are from a position."""
+    sides = [(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}")) for a in POSITION]
+    nearest_point = _length(*(F.greatest(*side, F.lit(0.0)) for side in sides))
+    return nearest_point, _length(*(F.least(*side) for side in sides))
+
+
+def _boxes(members: DataFrame) -> DataFrame:
+    return members.groupBy("box").agg(F.count("*").alias("targets"), *_box_edges())
+
+
+def _strip(axis: str) -> Column:
+    """The strip of its box that a member lies in. Opposite edges never share one."""
+    own, low, high = F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}")
+    inner = F.least(F.floor((own - low) / (high - low) * _STRIPS), F.lit(_STRIPS - 1))
+    return F.when(own == high, _STRIPS - 1).otherwise(inner)
+
+
+def _worth_searching(boxes: DataFrame, count: int) -> DataFrame:
+    """Of each position's boxes, those that begin within a distance that holds enough targets."""
+    least, most = _box_distances()
+    own = Window.partitionBy(*POSITION)
+    within = F.sum("targets").over(own.orderBy("most"))
+    bound = F.min(F.when(F.col("within") >= count, F.col("most"))).over(own)
+    bounded = boxes.withColumn("most", most).withColumn("within", within).withColumn("bound", bound)
+    return bounded.where(least <= F.col("bound")).select(*POSITION, "box")
+
+
 class Patches:
     """Weighted positions, grouped into square patches whose members are all mutual neighbours.
 
@@ -116,11 +150,7 @@ class Patches:
         self._size = radius / 1.5
         self._cell = [*same, "cell_north", "cell_east"]
         placed = _in_cell(positions, F.lit(self._size))
-        boxes = placed.groupBy(*self._cell).agg(
-            F.sum("weight").alias("weight"),
-            *(F.min(axis).alias(f"low_{axis}") for axis in POSITION),
-            *(F.max(axis).alias(f"high_{axis}") for axis in POSITION),
-        )
+        boxes = placed.groupBy(*self._cell).agg(F.sum("weight").alias("weight"), *_box_edges())
         # The checkpoint fixes the generated ids before anything depends on them.
         self._boxes = checkpoint(boxes.withColumn("patch", F.monotonically_increasing_id()))
         numbered = placed.join(self._boxes.select(*self._cell, "patch"), self._cell)
@@ -138,11 +168,7 @@ class Patches:
         )
         boxes = searching.join(self._boxes.withColumnRenamed("patch", "other_patch"), self._cell)
 
-        below = [F.col(f"low_{axis}") - F.col(axis) for axis in POSITION]
-        above = [F.col(axis) - F.col(f"high_{axis}") for axis in POSITION]
-        sides = list(zip(below, above, strict=True))
-        touches = _length(*(F.greatest(*side, F.lit(0.0)) for side in sides)) <= self._radius
-        covers = _length(*(F.least(*side) for side in sides)) <= self._radius
+        touches, covers = (distance <= self._radius for distance in _box_distances())
 
         others = self.members.select(*POSITION, "patch", "weight").toDF(
             "target_north", "target_east", "other_patch", "weight"

@@ -57,6 +57,16 @@ def test_nearest_equals_brute_force(spark, stations):
     assert_rows(found.select("c", "place", "distance_m", "s"), expected)
 
 
+def test_two_distant_areas_are_searched_without_comparing_all_pairs(spark):
+    random = Random(1)
+    here, there = (
+        [("x", random.uniform(0, 2e4), east + random.uniform(0, 2e4)) for _ in range(2000)]
+        for east in (0, 7e4)
+    )
+    origins = sites(spark, "c", here).drop("c")
+    assert spatial.near_candidates(origins, sites(spark, "s", there), 3).count() <= 2000 * 100
+
+
 def test_within_equals_brute_force(spark):
     origins, targets = scattered(3, 150, "c"), scattered(4, 150, "s")
     found = spatial.within(sites(spark, "c", origins), sites(spark, "s", targets), 300)
