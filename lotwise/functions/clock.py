@@ -7,7 +7,7 @@ daylight-saving gap, so this module offers replacements that do not.
 
 import re
 from collections.abc import Iterable
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ REFRESH_HOUR = 3
 
 # Times are counted from before any real one, so that whole-number division is a floor.
 _EPOCH = datetime.min
+# The slots in one word of a bit set, and how many words cost a plan as much as one listed slot.
+_BITS, _WORDS_PER_LITERAL = 63, 16
 
 
 def _column(time: Column | str) -> Column:
@@ -45,10 +47,32 @@ def is_between(column: str, start: datetime, end: datetime) -> Column:
     return F.col(column).between(at(start), at(end))
 
 
-def is_any_of(column: str, moments: Iterable[datetime]) -> Column:
-    """Whether a column holds one of ``moments``, in a form that Parquet scans can use."""
-    listed = ", ".join(map(_literal, moments))
-    return F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
+def is_any_of(column: str, slots: Iterable[datetime]) -> Column:
+    """Whether a column of slots holds one of ``slots``, in a form that Parquet scans can use.
+
+    Scattered slots are listed. Many close ones become their range and a bit for each slot in it,
+    which makes one small expression of a whole year.
+    """
+    slots = sorted(set(slots))
+    if not slots:
+        return F.lit(False)
+    first, size = slots[0], (slots[-1] - slots[0]) // SLOT // _BITS + 1
+    if len(slots) <= max(_BITS, size / _WORDS_PER_LITERAL):
+        return F.expr(f"`{column}` IN ({', '.join(map(_literal, slots))})")
+    words = [0] * size
+    for slot in slots:
+        word, bit = divmod((slot - first) // SLOT, _BITS)
+        words[word] |= 1 << bit
+    bits = F.split(F.lit(",".join(map(str, words))), ",").cast("array<bigint>")
+    number = period_number(column) - (first - _EPOCH) // SLOT
+    own = F.get(bits, F.floor(number / _BITS).cast("int"))
+    is_set = F.getbit(own, F.pmod(number, F.lit(_BITS)).cast("int")) == 1
+    return is_between(column, first, slots[-1]) & is_set
+
+
+def dates_between(start: datetime, end: datetime) -> set[date]:
+    """The dates that the times from ``start`` through ``end`` fall on."""
+    return set(map(date.fromordinal, range(start.toordinal(), end.toordinal() + 1)))
 
 
 def parse_slot_key(key: str) -> datetime:

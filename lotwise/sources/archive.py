@@ -59,8 +59,10 @@ def select_responses(
 
 def in_slots(responses: DataFrame, slots: Collection[datetime]) -> DataFrame:
     """The responses of the listed slots, filtered in the scan."""
-    keys = ", ".join(f"'{clock.format_slot_key(slot)}'" for slot in slots)
-    return responses.where(f"slot_key IN ({keys})" if slots else "false")
+    if not slots:
+        return responses.limit(0)
+    in_range = with_slot(select_responses(responses, start=min(slots), end=max(slots)))
+    return in_range.where(clock.is_any_of("slot", slots)).select(*responses.columns)
 
 
 def with_slot(responses: DataFrame) -> DataFrame:
@@ -125,6 +127,7 @@ def screen(responses: DataFrame, listing: Listing) -> DataFrame:
     slim = assessed.select(
         *feeds.REQUEST,
         "response_id",
+        "fetched_at",
         "status",
         "reason",
         F.when(F.col("failure").isNotNull(), F.col("response_id")).alias("failed_id"),
@@ -135,10 +138,10 @@ def screen(responses: DataFrame, listing: Listing) -> DataFrame:
     return with_slot(kept.drop("failed_id"))
 
 
-def accepted_rows(screened: DataFrame, listing: Listing) -> DataFrame:
-    """The typed rows of the answers that :func:`screen` accepted, followed by their ``slot``."""
-    records = screened.select("slot", F.explode("records").alias("record"))
-    rows = records.select(*typed(F.col("record"), listing.columns), "slot")
+def accepted_rows(screened: DataFrame, listing: Listing, *kept: str) -> DataFrame:
+    """The typed rows of the answers that :func:`screen` accepted, then ``slot`` and ``kept``."""
+    records = screened.select("slot", *kept, F.explode("records").alias("record"))
+    rows = records.select(*typed(F.col("record"), listing.columns), "slot", *kept)
     return rows.withColumn("date_time", F.col("slot")) if listing.stamped_with_slot else rows
 
 

@@ -7,7 +7,8 @@ class Folder:
     """A folder on any file system that Hadoop can reach."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._to_path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark.sparkContext._jvm
+        self._to_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._to_path(path)
         self._fs = self._root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -20,10 +21,13 @@ class Folder:
         return self._fs.exists(self._to_path(self._root, name))
 
     def names(self) -> list[str]:
-        """The names of the folder's entries."""
-        if not self.exists():
+        """The names of the folder's entries, from one listing that leaves the JVM in one piece."""
+        entries = self._fs.listStatus(self._root) if self.exists() else []
+        if not len(entries):
             return []
-        return sorted(entry.getPath().getName() for entry in self._fs.listStatus(self._root))
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listing[1:-1]}".split(f",{paths[0].getParent().toString()}/")[1:])
 
     def take_in(self, source: str) -> None:
         """Move a finished folder into this one, so that its files appear all at once."""

@@ -22,6 +22,8 @@ from lotwise.warehouse.spec import PartitionValue, TableSpec, ddl
 Partitions = Collection[PartitionValue]
 
 _PENDING = "pending"
+# Asking for so few folders by name is cheaper than listing the folders of a long history.
+_LOOKED_UP_SINGLY = 4
 
 
 @dataclass(frozen=True)
@@ -219,9 +221,10 @@ class Table:
             return None
 
     def _present(self, partitions: Partitions) -> list[str]:
-        if not self.exists():
-            return []
-        return sorted(filter(self._folder.has, set(map(self.spec.partition.folder, partitions))))
+        wanted = set(map(self.spec.partition.folder, partitions))
+        if len(wanted) <= _LOOKED_UP_SINGLY:
+            return sorted(filter(self._folder.has, wanted))
+        return sorted(wanted.intersection(self._folder.names()))
 
     def _scan(self, partitions: Partitions | None) -> DataFrame:
         if partitions is None:

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.functions import clock
-from tests.support import frame, time
+from tests.support import frame, plan_of, time
 
 IN_THE_GAP = time("2020-03-08 02:34:56.5")
 
@@ -72,3 +72,12 @@ def test_malformed_slot_keys_are_refused(key):
 )
 def test_refresh_slot(spark, slot, is_due):
     assert evaluate(spark, time(slot), clock.is_refresh_slot("t")) == (is_due,)
+
+
+def test_a_year_of_slots_with_gaps_is_selected_without_listing_them(spark):
+    grid = [clock.HISTORY_START + clock.SLOT * step for step in range(-100, 52_660)]
+    wanted = {slot for step, slot in enumerate(grid[100:-100]) if step % 97}
+    rows = frame(spark, "slot timestamp_ntz", [(None,), *((slot,) for slot in grid)])
+    chosen = rows.repartition(2).where(clock.is_any_of("slot", wanted))
+    assert set(chosen.toArrow()["slot"].to_pylist()) == wanted
+    assert len(plan_of(chosen)) < 40_000
