@@ -14,6 +14,13 @@ from lotwise.sources import archive
 
 _JSON_TYPES = {str: "string", float: "number", bool: "boolean", type(None): "null"}
 
+# The grammar of JSON strings and numbers. Each pattern below goes on from where its last match
+# ended, so it never starts inside a string, and it leaves everything after a broken token alone.
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
+_NEXT_TEXT_VALUE = rf'\G((?:[^"]++|{_STRING}(?=\s*+:))*+){_STRING}'
+_NEXT_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+){_NUMBER}'
+
 
 def _first_and_last_slot() -> list[Column]:
     return [F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")]
@@ -85,21 +92,23 @@ def station_catalog(responses: DataFrame) -> DataFrame:
 def schema_drift(responses: DataFrame) -> DataFrame:
     """Every JSON path and type that each feed has delivered, and when.
 
-    Each body is reduced to its outline where it is read. Feeds have few distinct outlines, so
-    responses are counted per outline before the outlines are split into paths.
+    The JVM blanks the values of each body where it is read. An area's bodies then mostly look
+    alike from slot to slot, and only the distinct skeletons are walked in Python.
     """
 
     @F.pandas_udf("string")
-    def outline(bodies: pd.Series) -> pd.Series:
-        return bodies.map(_outline)
+    def outline(skeletons: pd.Series) -> pd.Series:
+        return skeletons.map(_outline)
 
-    outlined = (
+    without_texts = F.regexp_replace("body", _NEXT_TEXT_VALUE, '$1""')
+    skeleton = F.regexp_replace(without_texts, _NEXT_NUMBER, "$1 0 ").alias("skeleton")
+    outlines = (
         archive.with_slot(responses.where(archive.succeeded() & F.col("body").isNotNull()))
-        .select("response_id", "feed", "slot", outline("body").alias("outline"))
+        .select("response_id", "feed", "slot", skeleton)
         .distinct()
-    )
-    outlines = outlined.groupBy("feed", "outline").agg(
-        F.count("*").alias("responses"), *_first_and_last_slot()
+        .groupBy("feed", "skeleton")
+        .agg(F.count("*").alias("responses"), *_first_and_last_slot())
+        .withColumn("outline", outline("skeleton"))
     )
     leaf = F.col("leaf")
     return (

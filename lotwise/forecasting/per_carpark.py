@@ -1,11 +1,10 @@
 """A small model for each carpark. Each function takes staged lot counter reports."""
 
-from collections.abc import Iterator
 from datetime import datetime, timedelta
-from itertools import combinations_with_replacement, groupby, islice
-from operator import itemgetter
+from itertools import combinations_with_replacement
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +17,6 @@ from lotwise.operators import series
 
 BASELINES = {"hour_ago": clock.HOUR, "day_ago": clock.DAY, "week_ago": clock.WEEK}
 
-_ROWS_PER_BATCH = 10_000
-
 
 def backtest_baselines(reports: DataFrame) -> DataFrame:
     """The errors of forecasting a point by an earlier one, as the bar that any model must clear."""
@@ -95,38 +92,42 @@ def seasonal_smoothing(
 ) -> DataFrame:
     """Each carpark's next hour, by exponential smoothing with an offset per time of day.
 
-    Each step depends on the one before, which no built-in aggregate expresses. Spark sorts the
-    points, and Python passes over them holding only one carpark's level and offsets.
+    Each step depends on the one before, which no built-in aggregate expresses. Spark gathers each
+    carpark's points, at most 144 a day, and NumPy takes one step for a whole batch of carparks.
     """
-    steps = range(1, HORIZON // clock.SLOT + 1)
-
-    def forecasts(points: Iterator[tuple]) -> Iterator[tuple]:
-        for carpark_id, history in groupby(points, key=itemgetter(0)):
-            level, offsets, seen = None, [0.0] * SLOTS_PER_DAY, 0
-            for _, slot_no, occupancy in history:
-                level = occupancy if level is None else level
-                error = occupancy - level - offsets[slot_no % SLOTS_PER_DAY]
-                level += level_gain * error
-                offsets[slot_no % SLOTS_PER_DAY] += offset_gain * error
-                seen += 1
-            for target in (slot_no + step for step in steps):
-                yield carpark_id, target, level + offsets[target % SLOTS_PER_DAY], seen
-
-    def smooth(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = forecasts(row for batch in batches for row in batch.itertuples(index=False))
-        while ready := list(islice(rows, _ROWS_PER_BATCH)):
-            yield pd.DataFrame(ready)
-
-    smoothed = (
+    ahead = np.arange(1, HORIZON // clock.SLOT + 1)
+
+    @F.arrow_udf("array<double>")
+    def smooth(histories: pa.Array) -> pa.Array:
+        slots, occupancy = (field.to_numpy() for field in histories.flatten().flatten())
+        sizes = histories.value_lengths().to_numpy()
+        firsts = np.cumsum(sizes) - sizes
+        levels, offsets = occupancy[firsts], np.zeros((len(sizes), SLOTS_PER_DAY))
+        for step in range(sizes.max()):
+            active = np.flatnonzero(sizes > step)
+            point = firsts[active] + step
+            cell = active, slots[point] % SLOTS_PER_DAY
+            error = occupancy[point] - levels[active] - offsets[cell]
+            levels[active] += level_gain * error
+            offsets[cell] += offset_gain * error
+        targets = (slots[firsts + sizes - 1, None] + ahead) % SLOTS_PER_DAY
+        forecasts = levels[:, None] + np.take_along_axis(offsets, targets, axis=1)
+        return pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * len(ahead), forecasts.ravel())
+
+    histories = (
         series.with_slot_number(series.points(reports))
-        .select("carpark_id", "slot_no", "occupancy")
-        .repartition("carpark_id")
-        .sortWithinPartitions("carpark_id", "slot_no")
-        .mapInPandas(smooth, "carpark_id string, slot_no bigint, forecast double, points bigint")
+        .groupBy("carpark_id")
+        .agg(F.sort_array(F.collect_list(F.struct("slot_no", "occupancy"))).alias("history"))
+    )
+    smoothed = histories.select(
+        "carpark_id",
+        F.element_at("history", -1)["slot_no"].alias("last_slot"),
+        F.size("history").cast("bigint").alias("points"),
+        F.posexplode(smooth("history")).alias("step", "forecast"),
     )
     return smoothed.select(
         "carpark_id",
-        clock.period_start("slot_no").alias("target_time"),
+        clock.period_start(F.col("last_slot") + F.col("step") + 1).alias("target_time"),
         within_unit(F.col("forecast")).alias("forecast"),
         "points",
     )
