@@ -14,6 +14,11 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.driver.memory": "6g",
+        # Thousands of tiny jobs never earn back the optimising compiler, or a helper per process.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-Djdk.lang.Process.launchMechanism=VFORK"
+        ),
     }
     session = build_session("local[*]", options)
     session.sparkContext.setLogLevel("OFF")
