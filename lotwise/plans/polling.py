@@ -1,22 +1,26 @@
 """Polling the live services and archiving every raw response.
 
-The archive is the only state. Each pass asks it which requests are still open and sends those
-that are due, so no executor ever sleeps through a retry delay, and a pass that was missed or
-interrupted is made up for by the next. Run a pass every few minutes.
+Each pass asks the archive which requests are still open and sends those that are due, so no
+executor ever sleeps through a retry delay. A pass starts at the oldest slot that still has an open
+request, so it makes up for an outage of any length. Run a pass every few minutes.
 """
 
+import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise import feeds
 from lotwise.functions import clock, values
+from lotwise.functions.documents import json_document
+from lotwise.operators.rows import first_per
+from lotwise.plans.incremental import upsert
 from lotwise.runtime import checkpoint
 from lotwise.sources import archive
-from lotwise.sources.live import REGISTER_PAGE_SIZE
-from lotwise.warehouse import Warehouse
+from lotwise.sources.live import scheduled_requests
+from lotwise.warehouse import TableSpec, Warehouse, columns
 
 # A failed request is retried five times, 15 minutes apart.
 RETRIES = 5
@@ -24,60 +28,150 @@ RETRY_DELAY = timedelta(minutes=15)
 
 # Named like the input table, so that a polling warehouse can serve as a data folder.
 RESPONSES = archive.archive_table("feed_responses.parquet")
+PROGRESS = TableSpec("state/poll_progress", columns("area string, open_since timestamp_ntz"))
+REGISTER_PULLS = TableSpec(
+    "reports/register_pulls",
+    columns(
+        "area string, slot_key string, pages bigint, records bigint, total int, finished boolean, "
+        "adds_up boolean"
+    ),
+)
 
+# Adds ``status`` and ``body`` to request rows, like :meth:`lotwise.sources.live.Service.fetch`.
+Fetch = Callable[[DataFrame], DataFrame]
 
-def poll(
-    requests: DataFrame,
+_PULL = ["area", "slot_key"]
+_log = logging.getLogger(__name__)
+
+
+def poll_on_schedule(
+    areas: DataFrame,
     warehouse: Warehouse,
-    fetch: Callable[[DataFrame], DataFrame],
+    fetch: Fetch,
     now: datetime,
-    page_size: int = REGISTER_PAGE_SIZE,
+    start: datetime | None = None,
+    end: datetime | None = None,
 ) -> int:
+    """One pass over what the schedule asks of each ``area`` through ``end``, or through ``now``.
+
+    The pass starts where earlier ones left requests open, or at ``start`` if that is earlier. The
+    very first starts at ``start``, or at the last slot. Returns how many responses it archived.
+    """
+    end, progress = min(end or now, now), warehouse.table(PROGRESS)
+    noted = progress.read().join(areas, "area", "semi").agg(F.min("open_since")).first()[0]
+    first = clock.slot_at(min(filter(None, [noted, start, end])))
+
+    def note(slot: datetime) -> None:
+        upsert(progress, areas.distinct().withColumn("open_since", clock.at(slot)), ["area"])
+
+    if first != noted:
+        note(first)
+    sent, still_open = _pass(scheduled_requests(areas, first, end), warehouse, fetch, now)
+    oldest = still_open.agg(F.min("slot_key")).first()[0]
+    if (reached := clock.parse_slot_key(oldest) if oldest else clock.slot_at(end)) != first:
+        note(reached)
+    return sent
+
+
+def poll(requests: DataFrame, warehouse: Warehouse, fetch: Fetch, now: datetime) -> int:
     """Send the ``requests`` that are due at ``now`` and archive the responses; returns how many.
 
-    ``fetch`` adds ``status`` and ``body`` to request rows, like
-    :meth:`lotwise.sources.live.Service.fetch`. Passes must be at least a second apart.
+    A register page with records is followed by the next one in the same pass. Only a page without
+    records ends a register, because its ``total`` may be missing or wrong. Whether the records add
+    up to that total is stored in ``reports/``. Passes must be at least a second apart.
     """
-    table, slots = warehouse.table(RESPONSES), archive.slots_of(requests)
+    return _pass(requests, warehouse, fetch, now)[0]
+
+
+def _pass(
+    requests: DataFrame, warehouse: Warehouse, fetch: Fetch, now: datetime
+) -> tuple[int, DataFrame]:
+    """The number of responses archived, and the requests that remain open."""
+    table = warehouse.table(RESPONSES)
+    requests = archive.select_responses(requests, end=now).select(*feeds.REQUEST).distinct()
+    slots = archive.slots_of(requests)
     archived = archive.in_slots(table.read({slot.date() for slot in slots}), slots)
-    wanted = requests.select(*feeds.REQUEST).unionByName(_further_pages(archived, page_size))
-    # The checkpoint keeps Spark from sending a request again when it recomputes a partition.
-    fetched = checkpoint(fetch(due_requests(wanted.distinct(), archived, now)))
+    outcomes = checkpoint(_outcomes(archived))
 
     # Ids rise from pass to pass: the second of the pass, then a number that is unique within it.
-    tasks = fetched.rdd.getNumPartitions()
-    in_task = F.monotonically_increasing_id() % 2**33
-    second = clock.seconds_between(clock.at(clock.HISTORY_START), clock.at(now))
-    response_id = second * 2**31 + in_task * tasks + F.spark_partition_id()
-    table.append(fetched.withColumns({"response_id": response_id, "fetched_at": clock.at(now)}))
-    return fetched.count()
-
-
-def due_requests(requests: DataFrame, archived: DataFrame, now: datetime) -> DataFrame:
-    """The requests to send at ``now``, each with the number of its ``attempt``, from 0."""
-    history = archived.groupBy(*feeds.REQUEST).agg(
-        F.count_distinct("response_id").alias("attempt"),
-        F.max("fetched_at").alias("last_tried"),
-        F.bool_or(archive.is_valid()).alias("answered"),
+    next_id, sent = (now - clock.HISTORY_START) // timedelta(seconds=1) * 2**31, 0
+    is_due = F.col("last_tried").isNull() | (F.col("last_tried") <= clock.at(now - RETRY_DELAY))
+    first_pages, saw_pages, goes_on = requests, False, True
+    while goes_on:
+        # The checkpoint keeps Spark from sending a request again when it recomputes a partition.
+        fetched = checkpoint(fetch(_open_requests(first_pages, outcomes).where(is_due)))
+        tasks, in_task = fetched.rdd.getNumPartitions(), F.monotonically_increasing_id() % 2**33
+        response_id = next_id + in_task * tasks + F.spark_partition_id()
+        fetched = fetched.withColumns({"response_id": response_id, "fetched_at": clock.at(now)})
+        new = checkpoint(_outcomes(fetched))
+        count, pages, goes_on = new.agg(
+            F.count("*"), F.count_if(F.col("feed") == feeds.REGISTER), F.max("records") > 0
+        ).first()
+        if count:
+            table.append(fetched)
+        next_id, sent, saw_pages = next_id + count * tasks, sent + count, saw_pages or pages
+        first_pages, outcomes = requests.limit(0), outcomes.unionByName(new)
+    if saw_pages:
+        _report_pulls(warehouse, outcomes)
+    return sent, _open_requests(requests, outcomes)
+
+
+def _outcomes(responses: DataFrame) -> DataFrame:
+    """What polling needs to know of each response, without its body."""
+    is_page = (F.col("feed") == feeds.REGISTER) & archive.succeeded()
+    page = F.when(is_page, json_document(F.col("body"), feeds.REGISTER_PAYLOAD))
+    return responses.withColumn("page", page).select(
+        *feeds.REQUEST,
+        "response_id",
+        "fetched_at",
+        archive.is_valid().alias("answered"),
+        F.array_size("page.result.records").alias("records"),
+        values.as_count(F.col("page.result.total")).alias("total"),
+    )
+
+
+def _pages(outcomes: DataFrame) -> DataFrame:
+    """The answered pages of registers."""
+    answers = outcomes.where((F.col("feed") == feeds.REGISTER) & F.col("answered"))
+    return first_per(answers, feeds.REQUEST, [F.desc("response_id")]).fillna(0, ["records"])
+
+
+def _open_requests(first_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Unanswered requests with retries left: their ``offset``, ``last_tried`` and ``attempt``."""
+    received = F.sum("records").over(Window.partitionBy(*_PULL).orderBy("page_no"))
+    following = (
+        _pages(outcomes)
+        .withColumn("offset", received)
+        .where(F.col("records") > 0)
+        .withColumn("page_no", F.col("page_no") + 1)
+        .select(*feeds.REQUEST, "offset")
     )
-    retry_is_due = (
-        ~F.col("answered")
-        & (F.col("attempt") <= RETRIES)
-        & (F.col("last_tried") <= clock.at(now - RETRY_DELAY))
+    history = outcomes.groupBy(*feeds.REQUEST).agg(
+        F.size(F.collect_set("response_id")).alias("tries"),
+        F.max("fetched_at").alias("last_tried"),
+        F.bool_or("answered").alias("answered"),
     )
+    attempt = F.coalesce("tries", F.lit(0)) + 1
     return (
-        archive.select_responses(requests, end=now)
+        first_pages.withColumn("offset", F.lit(0))
+        .unionByName(following)
         .join(history, list(feeds.REQUEST), "left")
-        .where(F.col("attempt").isNull() | retry_is_due)
-        .select(*feeds.REQUEST, F.coalesce("attempt", F.lit(0)).alias("attempt"))
+        .where(~F.col("answered").eqNullSafe(True) & (attempt <= RETRIES + 1))
+        .select(*feeds.REQUEST, "offset", "last_tried", attempt.alias("attempt"))
     )
 
 
-def _further_pages(archived: DataFrame, page_size: int) -> DataFrame:
-    """The register pages after the first, whose ``total`` says how many there are."""
-    first_pages = archive.answers(
-        archived.where(F.col("page_no") == 0), [feeds.REGISTER], feeds.REGISTER_PAYLOAD
-    )
-    last_page = F.floor((values.as_count(F.col("payload.result.total")) - 1) / page_size)
-    pages = F.when(last_page > 0, F.sequence(F.lit(1), last_page.cast("int")))
-    return first_pages.withColumn("page_no", F.explode(pages)).select(*feeds.REQUEST)
+def _report_pulls(warehouse: Warehouse, outcomes: DataFrame) -> None:
+    """Store how far each register got, and warn of finished ones that contradict their total."""
+    pulls = _pages(outcomes).groupBy(*_PULL)
+    pulls = pulls.agg(
+        F.count("*").alias("pages"),
+        F.sum("records").alias("records"),
+        F.max("total").alias("total"),
+        F.bool_or(F.col("records") == 0).alias("finished"),
+    ).withColumn("adds_up", F.col("records") == F.col("total"))
+    seen, odd = pulls.agg(F.count("*"), F.count_if(F.col("finished") & ~F.col("adds_up"))).first()
+    if seen:
+        upsert(warehouse.table(REGISTER_PULLS), pulls, _PULL)
+    if odd:
+        _log.warning("%d registers do not add up to their total; see %s", odd, REGISTER_PULLS.name)

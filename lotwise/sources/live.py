@@ -25,6 +25,7 @@ ENDPOINTS = {
     "wind_speed": "environment/wind-speed",
 }
 
+# How many records a register request asks for. The service may give fewer.
 REGISTER_PAGE_SIZE = 100
 
 
@@ -41,7 +42,7 @@ class Service:
     timeout_seconds: float = 30
 
     def url(self) -> Column:
-        """The address of each request row."""
+        """The address of each request row. A register page starts after ``offset`` records."""
         is_register = F.col("feed") == feeds.REGISTER
         paths = F.map_from_arrays(F.lit(list(ENDPOINTS)), F.lit(list(ENDPOINTS.values())))
         snapshot = F.format_string(
@@ -53,7 +54,7 @@ class Service:
         page = F.format_string(
             f"%slimit={REGISTER_PAGE_SIZE}&offset=%d",
             F.lit(self.register_url + ("&" if "?" in self.register_url else "?")),
-            F.col("page_no") * REGISTER_PAGE_SIZE,
+            F.col("offset"),
         )
         return _in_area(F.when(is_register, page).otherwise(snapshot))
 

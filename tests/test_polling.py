@@ -1,9 +1,12 @@
 """Polling with retries and paging. The services and their addresses are made up for the tests."""
 
 import io
+import json
 import re
+from dataclasses import replace
 from datetime import timedelta
 from urllib.error import HTTPError
+from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
 import pytest
@@ -11,7 +14,6 @@ import pytest
 from lotwise.plans import polling
 from lotwise.sources import archive, live
 from lotwise.sources.inputs import Inputs
-from tests import payloads
 from tests.support import assert_rows, bag, frame, plan_of, time
 
 SLOT = time("2020-01-25 03:00")
@@ -26,23 +28,30 @@ def requests(spark, *names):
 @pytest.fixture
 def services(monkeypatch):
     """Temperature and the register answer, rainfall refuses, and humidity times out."""
-    register_page = payloads.register([], total=2 * live.REGISTER_PAGE_SIZE + 1).encode()
 
     def urlopen(url, timeout):
         if "rainfall" in url:
             raise HTTPError(url, 503, "busy", None, io.BytesIO(b"try later"))
         if "humidity" in url:
             raise TimeoutError(timeout)
-        return addinfourl(io.BytesIO(register_page if "register" in url else b"{}"), None, url, 200)
+        body = "{}"
+        if "register" in url:
+            # Of 25 records, the register gives ten at a time, however many were asked for.
+            query = dict(parse_qsl(urlsplit(url).query))
+            numbers = range(25)[int(query["offset"]) :][:10]
+            records = [{"car_park_no": f"C{number}"} for number in numbers]
+            body = json.dumps({"result": {"records": records, "total": query.get("total")}})
+        return addinfourl(io.BytesIO(body.encode()), None, url, 200)
 
     monkeypatch.setattr(live, "urlopen", urlopen)
 
 
 def test_addresses(spark):
-    rows = [("wind_speed", "far north", "20200308T023000", 0), ("datastore", "x", "", 2)]
-    assert [url for (url,) in frame(spark, REQUEST, rows).select(SERVICE.url()).collect()] == [
+    rows = [("wind_speed", "far north", "20200308T023000", 0, 0), ("datastore", "x", "", 2, 17)]
+    urls = frame(spark, f"{REQUEST}, offset int", rows).select(SERVICE.url())
+    assert [url for (url,) in urls.collect()] == [
         "https://feeds.invalid/far+north/environment/wind-speed?date_time=2020-03-08T02%3A30%3A00",
-        "https://register.invalid/?id=7&limit=100&offset=200",
+        "https://register.invalid/?id=7&limit=100&offset=17",
     ]
 
 
@@ -77,13 +86,25 @@ def test_failures_are_retried_five_times_fifteen_minutes_apart(spark, warehouse)
 
 
 @pytest.mark.usefixtures("services")
-def test_the_first_register_page_tells_how_many_follow(spark, warehouse):
-    for minutes in range(3):
-        now = SLOT + timedelta(minutes=minutes)
-        polling.poll(requests(spark, "datastore"), warehouse, SERVICE.fetch, now)
+@pytest.mark.parametrize(("total", "adds_up"), [("25", True), ("", None), ("12", False)])
+def test_one_pass_follows_the_register_to_its_end(spark, warehouse, total, adds_up):
+    service = replace(SERVICE, register_url=f"https://register.invalid/?total={total}")
+    assert polling.poll(requests(spark, "datastore"), warehouse, service.fetch, SLOT) == 4
     answered = archive.scan_snapshots(Inputs(spark, warehouse.location).responses, start=SLOT)
     assert re.search(r"PartitionFilters: .*>= 2020-01-25", plan_of(answered))
-    assert_rows(answered.select("page_no", "responses"), [(0, 1), (1, 1), (2, 1)])
+    bodies = "".join(body for _, body in sorted(bag(answered, "response_id", "body")))
+    assert re.findall(r"C\d+", bodies) == [f"C{number}" for number in range(25)]
+    pulls = warehouse.table(polling.REGISTER_PULLS).rows()
+    assert_rows(pulls.select("pages", "records", "finished", "adds_up"), [(4, 25, True, adds_up)])
+
+
+@pytest.mark.usefixtures("services")
+def test_a_pass_after_a_long_outage_makes_up_for_every_slot_and_retry(spark, warehouse):
+    areas, first = frame(spark, "area string", [("north",)]), time("2020-01-10 20:00")
+    for now in (first, first + timedelta(hours=12)):
+        polling.poll_on_schedule(areas, warehouse, SERVICE.fetch, now)
+    sent = bag(Inputs(spark, warehouse.location).responses, "feed")
+    assert (sent["temperature",], sent["rainfall",]) == (73, 74)
 
 
 @pytest.mark.usefixtures("services")
