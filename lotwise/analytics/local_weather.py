@@ -9,10 +9,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.analytics.weather import valid_rainfall, valid_temperatures
+from lotwise.analytics.weather import PLAUSIBLE_TEMPERATURE, valid_rainfall, valid_temperatures
 from lotwise.functions import clock
 from lotwise.operators import series, spatial
 from lotwise.operators.joins import lookup
+from lotwise.operators.rows import overall
 from lotwise.operators.spatial import POSITION
 
 
@@ -51,6 +52,41 @@ def with_weather(rows: DataFrame, homes: DataFrame, weather: DataFrame) -> DataF
     return lookup(lookup(rows, homes, ["carpark_id"]), weather, ["station_id", "date_time"])
 
 
+def hourly_conditions(
+    reports: DataFrame, register: DataFrame, temperature: DataFrame, rainfall: DataFrame
+) -> DataFrame:
+    """Each carpark's occupancy by clock hour, with its address then and the region's mean weather.
+
+    Everything is reduced to hours before it is joined.
+    """
+    hour = clock.hour_start("date_time").alias("hour_start")
+    snapshots = register.where(clock.is_refresh_slot("slot"))
+    in_force = F.array_max(F.filter("slots", lambda slot: slot <= F.col("hour_start")))
+    hours = (
+        series.car_reports(reports)
+        .groupBy("carpark_id", hour)
+        .agg(
+            F.count("*").alias("reports"),
+            F.max("loaded_at").alias("loaded_at"),
+            series.occupancy(F.sum("lots_available"), F.sum("total_lots")).alias("occupancy"),
+        )
+        .withColumn("slots", overall(snapshots, F.collect_set("slot")))
+        .withColumn("slot", in_force)
+        .drop("slots")
+    )
+    addresses = snapshots.groupBy("slot", "carpark_id").agg(
+        F.min("carpark_location").alias("carpark_location")
+    )
+    believable = temperature.where(F.col("temperature").between(*PLAUSIBLE_TEMPERATURE))
+    means = (
+        believable.unionByName(rainfall.where(F.col("rainfall") >= 0), allowMissingColumns=True)
+        .groupBy(hour)
+        .agg(*(F.avg(name).alias(f"mean_{name}") for name in ("temperature", "rainfall")))
+    )
+    located = lookup(hours, addresses, ["slot", "carpark_id"]).drop("slot")
+    return lookup(located, means, ["hour_start"])
+
+
 def rain_effect(reports: DataFrame, rainfall: DataFrame, homes: DataFrame) -> DataFrame:
     """Each carpark's occupancy in wet and in dry hours, by hour of the day.
 

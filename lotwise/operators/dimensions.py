@@ -42,6 +42,14 @@ def carpark_rows(register: DataFrame, reports: DataFrame) -> DataFrame:
     )
 
 
+def with_carpark_details(rows: DataFrame, carparks: DataFrame) -> DataFrame:
+    """Add the smallest address and the largest capacity that the dimension has for each id."""
+    details = carparks.groupBy("carpark_id").agg(
+        F.min("carpark_location").alias("carpark_location"), F.max("total_lots").alias("total_lots")
+    )
+    return lookup(rows, details, ["carpark_id"])
+
+
 def register_entries(snapshots: DataFrame) -> DataFrame:
     """One record per snapshot and id. Of several, the one whose details sort first counts."""
     identified = snapshots.where(F.col("carpark_id").isNotNull())

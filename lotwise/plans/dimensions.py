@@ -47,12 +47,16 @@ def replace_dimension(
     report.rewrite(lambda _: check, report.partitions_of(staged))
 
 
-def refresh_stations(responses: DataFrame, warehouse: Warehouse) -> None:
+def refresh_stations(
+    responses: DataFrame, warehouse: Warehouse, keep_history: bool = False
+) -> None:
     """Replace the station dimension by the humidity feed's list in the latest refresh slot."""
-    _refresh(responses, warehouse, star.STATION_DIMENSION, datasets.STATIONS, lambda rows, _: rows)
+    _refresh(responses, warehouse, star.STATION_DIMENSION, lambda rows, _: rows, keep_history)
 
 
-def refresh_carparks(responses: DataFrame, warehouse: Warehouse) -> None:
+def refresh_carparks(
+    responses: DataFrame, warehouse: Warehouse, keep_history: bool = False
+) -> None:
     """Replace the carpark dimension by the latest register, with the same slot's capacities."""
 
     def with_capacities(register: DataFrame, slot: datetime) -> DataFrame:
@@ -60,26 +64,36 @@ def refresh_carparks(responses: DataFrame, warehouse: Warehouse) -> None:
         reports = archive.accepted_rows(archive.screen(snapshot, LOT_REPORTS), LOT_REPORTS)
         return dimensions.carpark_rows(register, checkpoint(reports))
 
-    _refresh(responses, warehouse, star.CARPARK_DIMENSION, datasets.CARPARKS, with_capacities)
+    _refresh(responses, warehouse, star.CARPARK_DIMENSION, with_capacities, keep_history)
 
 
 def _refresh(
     responses: DataFrame,
     warehouse: Warehouse,
     dimension: star.Dimension,
-    dataset: datasets.Dataset,
     build: Callable[[DataFrame, datetime], DataFrame],
+    keep_history: bool,
 ) -> None:
-    """Land the refresh slots and load the latest with rows, unless a newer one is stored."""
+    """Land the refresh slots and load the latest with rows, unless a newer one is stored.
+
+    A rerun may take back the stored snapshot, by answering its slot with nothing acceptable. The
+    dimension then returns to the latest snapshot that is still landed.
+    """
+    dataset = datasets.OF_DIMENSION[dimension]
     due = responses.where(clock.is_refresh_slot(clock.slot_from_key("slot_key")))
-    landed = land_accepted(due, warehouse, dataset)
+    landed = land_accepted(due, warehouse, dataset, keep_history)
+    if not landed:
+        return
     slot = max((slot for slot, rows in landed.items() if rows), default=None)
-    if slot is None:
+    stored = warehouse.table(dimension.spec).read().agg(F.max("slot")).first()[0]
+    answers = archive.select_responses(due, [dataset.feed], stored, stored)
+    if landed.get(stored) == 0 and not answers.where(archive.is_valid()).isEmpty():
+        newest = warehouse.table(dataset.landing).read().agg(F.max("slot_key")).first()[0]
+        slot = clock.parse_slot_key(newest) if newest else stored
+    elif slot is None or stored and stored > slot:
         return
-    newer = warehouse.table(dimension.spec).read().where(F.col("slot") > clock.at(slot))
-    if newer.isEmpty():
-        staged = stage_landed(warehouse, dataset, [slot])
-        replace_dimension(warehouse, dimension, staged, build(staged, slot))
+    staged = stage_landed(warehouse, dataset, [slot])
+    replace_dimension(warehouse, dimension, staged, build(staged, slot))
 
 
 def replace_unique_carparks(warehouse: Warehouse, snapshots: DataFrame, reports: DataFrame) -> None:

@@ -42,10 +42,12 @@ def load_fact(warehouse: Warehouse, target: str, staged: DataFrame, append: bool
         table.replace(staged)
 
 
-def ingest_feed(responses: DataFrame, warehouse: Warehouse, fact: star.Fact) -> list[datetime]:
+def ingest_feed(
+    responses: DataFrame, warehouse: Warehouse, fact: star.Fact, keep_history: bool = False
+) -> list[datetime]:
     """Take a fact's feed from raw responses through landing and staging; returns the slots."""
     dataset = datasets.OF_FACT[fact]
-    slots = sorted(land_accepted(responses, warehouse, dataset))
+    slots = sorted(land_accepted(responses, warehouse, dataset, keep_history))
     store_slots(warehouse, fact, stage_landed(warehouse, dataset, slots), slots)
     return slots
 
@@ -82,11 +84,17 @@ def loaded_slots(
     report, in_range = warehouse.table(load_report(fact)), clock.is_between("slot", start, end)
     if not report.exists():
         return set()
-    stored = warehouse.table(fact.spec).read().where(in_range).groupBy("slot").count()
-    reported = report.read().where(in_range).select("slot", "staged_rows")
+    dates = clock.dates_between(start, end)
+    stored = read_slots_of(warehouse, fact, dates).where(in_range).groupBy("slot").count()
+    reported = report.read(dates).where(in_range).select("slot", "staged_rows")
     return distinct_slots(reported.intersect(stored))
 
 
+def read_slots_of(warehouse: Warehouse, fact: star.Fact, dates: set[date]) -> DataFrame:
+    """The partitions of a fact in which the slots of ``dates`` can have rows, and no others."""
+    return warehouse.table(fact.spec).read(dates | _noted_stray_dates(warehouse, fact, dates))
+
+
 def replace_fact(warehouse: Warehouse, fact: star.Fact, staged: DataFrame) -> None:
     """Replace a whole fact and its count report. Availability also replaces the time table."""
     table = warehouse.table(fact.spec)
@@ -140,6 +148,12 @@ def _note_stray_dates(
     A reading is filed by its own time, which may lie on any date. Noting such dates before the
     write lets a later run find all of a slot's rows without searching the whole history.
     """
+    warehouse.table(_stray_dates(fact)).append(_strays(staged))
+    return _noted_stray_dates(warehouse, fact, slot_dates)
+
+
+def _noted_stray_dates(warehouse: Warehouse, fact: star.Fact, slot_dates: set[date]) -> set[date]:
     notes = warehouse.table(_stray_dates(fact))
-    notes.append(_strays(staged))
+    if slot_dates.isdisjoint(notes.partitions()):
+        return set()
     return {day for (day,) in notes.read(slot_dates).select("filed_under").distinct().collect()}

@@ -63,15 +63,15 @@ def fold(
     """Fold partial aggregates into stored ones, and compute the ``derived`` columns anew.
 
     ``combine`` gives each aggregate's way of merging; the other columns identify its group.
-    Deliveries are numbered upward. A row keeps its ``last_delivery`` and so ignores a replay.
+    A row lists the ``deliveries`` in it, so they may come in any order and a replay is ignored.
     """
     group = [name for name in partials.columns if name not in combine]
-    arrived = checkpoint(partials.withColumn("last_delivery", F.lit(delivery)))
-    combine = {**combine, "last_delivery": F.max}
+    arrived = checkpoint(partials.withColumn("deliveries", F.array(F.lit(delivery).cast("bigint"))))
+    combine = {**combine, "deliveries": lambda name: F.sort_array(F.flatten(F.collect_list(name)))}
     totals = [merge(name).alias(name) for name, merge in combine.items()]
 
     def merged(stored: DataFrame) -> DataFrame:
-        taken_in = stored.where(F.col("last_delivery") >= delivery).select(*group)
+        taken_in = stored.where(F.array_contains("deliveries", delivery)).select(*group)
         new = join_on(arrived, taken_in, group, "anti", nulls_match=True)
         both = stored.select(*new.columns).unionByName(new)
         return both.groupBy(*group).agg(*totals).withColumns(dict(derived))
@@ -88,3 +88,20 @@ def upsert(table: Table, rows: DataFrame, key: Sequence[str]) -> None:
         return kept.select(*rows.columns).unionByName(rows)
 
     table.rewrite(merged, table.partitions_of(rows) if table.spec.partition else None)
+
+
+def exchange(table: Table, old: DataFrame, new: DataFrame) -> None:
+    """Put ``new`` in place of the stored rows ``old``, rewriting only partitions that differ.
+
+    The table may not hold a row twice.
+    """
+    names = list(table.spec.columns)
+    signed = old.select(*names, F.lit(-1).alias("change")).union(new.select(*names, F.lit(1)))
+    changes = signed.groupBy(*names).agg(F.sum("change").alias("change"))
+    changes = checkpoint(changes.where("change != 0"))
+
+    def revised(stored: DataFrame) -> DataFrame:
+        kept = join_on(stored.select(*names), changes, names, "anti", nulls_match=True)
+        return kept.unionByName(changes.where("change > 0").drop("change"))
+
+    table.rewrite(revised, table.partitions_of(changes))

@@ -15,6 +15,7 @@ from lotwise.functions import clock
 from lotwise.operators.flatten import typed
 from lotwise.operators.quality import enforce
 from lotwise.operators.rows import union_labelled
+from lotwise.plans import history
 from lotwise.runtime import cached, checkpoint, run_together
 from lotwise.sources import archive
 from lotwise.sources.datasets import Dataset
@@ -57,18 +58,20 @@ def land(
 
 
 def land_accepted(
-    responses: DataFrame, warehouse: Warehouse, dataset: Dataset
+    responses: DataFrame, warehouse: Warehouse, dataset: Dataset, keep_history: bool = False
 ) -> dict[datetime, int]:
     """Land a feed's accepted answers and quarantine the rest. Returns the rows landed per slot."""
     selected = archive.select_responses(responses, [dataset.feed])
     with cached(archive.screen(selected, dataset.listing)) as screened:
         sizes = screened.groupBy("slot").agg(F.sum(F.array_size("records")))
         landed = {slot: rows or 0 for slot, rows in sizes.collect()}
-        run_together(
-            warehouse.spark,
+        steps = [
             partial(quarantine_responses, warehouse, dataset.feed, screened, landed),
             partial(land, warehouse, dataset, screened, landed),
-        )
+        ]
+        if keep_history:
+            steps.append(partial(history.record, warehouse, dataset, screened, landed))
+        run_together(warehouse.spark, *steps)
     return landed
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lotwise.analytics.coverage import daily_slot_coverage
 from lotwise.functions import clock
 from lotwise.operators.quality import require_rows
-from lotwise.plans import dimensions, facts, summaries
+from lotwise.plans import checks, dimensions, facts, history, summaries
 from lotwise.runtime import for_each, run_together
 from lotwise.sources import archive
 from lotwise.warehouse import Warehouse, star
@@ -20,28 +20,49 @@ def run_schedule(
     warehouse: Warehouse,
     start: datetime | None = None,
     end: datetime | None = None,
+    *,
+    enforcing: bool = False,
+    keep_history: bool = False,
 ) -> DataFrame:
     """Land, stage, load and check the slots from ``start`` through ``end``.
 
-    The three facts and two dimensions load side by side. Failed count checks are written to
-    ``reports/`` and drop nothing. Running a range again, also after a stop, doubles no rows.
+    Count checks are written to ``reports/`` and drop nothing. If ``enforcing``, the daily table
+    stops before the first slot that fails, and any failed check raises ``QualityError`` once all
+    is stored. Running a range again, also after a stop, doubles no rows.
 
     Returns the daily carpark table, and raises if it is empty. A run over everything replaces
-    that table; a run over a range recomputes only the days that it loaded.
+    that table; a run over a range recomputes only the days that it checked.
     """
     fact, daily = warehouse.table(star.AVAILABILITY.spec), warehouse.table(star.DAILY_CARPARK_STATS)
     adds_to_history = (start or end) and daily.exists() and any(fact.partitions())
     selected = archive.select_responses(responses, start=start, end=end)
-    availability_slots, *_ = run_together(
+    loaded = load_slots(selected, warehouse, keep_history)
+    slots = checks.record_checks(warehouse, loaded, enforcing)
+    if adds_to_history:
+        summaries.refresh_daily_carpark_stats(warehouse, slots)
+    else:
+        summaries.summarise_fact(warehouse, star.AVAILABILITY.name)
+    if enforcing:
+        checks.enforce_checks(warehouse)
+    return require_rows(daily.rows(), daily.spec.name)
+
+
+def load_slots(
+    responses: DataFrame, warehouse: Warehouse, keep_history: bool = False
+) -> set[datetime]:
+    """Load the three facts and both dimensions side by side, and return the facts' slots.
+
+    ``keep_history`` also fills the tables of :mod:`lotwise.plans.history`.
+    """
+    if keep_history:
+        history.create_missing(warehouse)
+    _, _, *loaded = run_together(
         warehouse.spark,
-        *(partial(facts.ingest_feed, selected, warehouse, kind) for kind in star.FACTS),
-        partial(dimensions.refresh_carparks, selected, warehouse),
-        partial(dimensions.refresh_stations, selected, warehouse),
+        partial(dimensions.refresh_carparks, responses, warehouse, keep_history),
+        partial(dimensions.refresh_stations, responses, warehouse, keep_history),
+        *(partial(facts.ingest_feed, responses, warehouse, f, keep_history) for f in star.FACTS),
     )
-    if adds_to_history:
-        summaries.refresh_daily_carpark_stats(warehouse, availability_slots)
-        return require_rows(daily.rows(), daily.spec.name)
-    return summaries.rebuild_daily_stats(warehouse, fact.read(), warehouse.table(star.TIME).read())
+    return set().union(*loaded)
 
 
 def backfill(
@@ -66,10 +87,10 @@ def backfill(
             facts.ingest_feed(archive.in_slots(in_range, missing), warehouse, fact)
 
     for_each(warehouse.spark, star.FACTS, catch_up)
+    dates = clock.dates_between(start, end)
     if warehouse.table(star.DAILY_CARPARK_STATS).exists():
         # An earlier run may have stopped after loading its slots and before summarising them.
-        dates = filter(None, warehouse.table(star.AVAILABILITY.spec).partitions())
-        covered = [day for day in dates if start.date() <= day <= end.date()]
+        covered = dates.intersection(warehouse.table(star.AVAILABILITY.spec).partitions())
         summaries.refresh_daily_carpark_stats(warehouse, covered)
-    stored = {fact.feed: warehouse.table(fact.spec).read() for fact in star.FACTS}
+    stored = {fact.feed: facts.read_slots_of(warehouse, fact, dates) for fact in star.FACTS}
     return daily_slot_coverage(stored, start, end)

@@ -10,8 +10,9 @@ from lotwise.analytics import coverage
 from lotwise.operators.daily import plain_daily_stats, weighted_daily_stats
 from lotwise.operators.dimensions import time_rows
 from lotwise.operators.quality import require_rows
+from lotwise.plans.checks import only_published
 from lotwise.plans.incremental import fold, upsert
-from lotwise.warehouse import Partition, TableSpec, Warehouse, columns, star
+from lotwise.warehouse import Partition, Table, TableSpec, Warehouse, columns, star
 
 COUNTER_DAYS = TableSpec(
     "daily_lot_type_stats",
@@ -20,7 +21,7 @@ COUNTER_DAYS = TableSpec(
         "max_lots_available int, min_lots_available int, average_lots_available double"
     ),
     Partition("stat_date", "date"),
-    columns("lots_sum bigint, lots_count bigint, first_delivery bigint, last_delivery bigint"),
+    columns("lots_sum bigint, lots_count bigint, deliveries array<long>"),
 )
 COVERAGE_SKETCHES = TableSpec(
     "daily_coverage_sketches",
@@ -46,6 +47,17 @@ def rebuild_daily_stats(
     return require_rows(table.rows(), destination)
 
 
+def summarise_fact(warehouse: Warehouse, name: str) -> Table:
+    """Replace the daily summary of the stored fact called ``name``, and return that table."""
+    fact = star.fact_named(name)
+    rows, time = (warehouse.table(spec).read() for spec in (fact.spec, star.TIME))
+    if fact == star.AVAILABILITY:
+        rows = only_published(warehouse, rows)
+    table = warehouse.table(star.DAILY_SUMMARIES[fact])
+    table.replace(weighted_daily_stats(rows, time, fact.measure, fact.entity))
+    return table
+
+
 def rebuild_plain_daily_stats(
     warehouse: Warehouse, origin: DataFrame, destination: str, measure: str, key: str
 ) -> DataFrame:
@@ -57,25 +69,24 @@ def rebuild_plain_daily_stats(
 def refresh_daily_carpark_stats(warehouse: Warehouse, dates: Iterable[date]) -> None:
     """Recompute the daily carpark table for ``dates`` only, from the stored availability fact.
 
-    The table merges years, so the same month and day of every other year is read as well.
+    The table merges years, so the same month and day of every other year is read as well. Slots
+    that an enforced check holds back are left out.
     """
-    days = {(day.month, day.day) for day in dates}
+    days = set(map(star.month_day, dates))
     if not days:
         return
     fact = warehouse.table(star.AVAILABILITY.spec)
-    rows = fact.read([day for day in fact.partitions() if day and (day.month, day.day) in days])
+    alike = [day for day in fact.partitions() if day and star.month_day(day) in days]
+    rows = only_published(warehouse, fact.read(alike), alike)
     fresh = weighted_daily_stats(rows, time_rows(rows), "lots_available", "carpark_id")
-    stale = (F.col("month") * 100 + F.col("day")).isin([month * 100 + day for month, day in days])
-    warehouse.table(star.DAILY_CARPARK_STATS).rewrite(
-        lambda stored: stored.where(~stale).unionByName(fresh), {month for month, _ in days}
-    )
+    warehouse.table(star.DAILY_CARPARK_STATS).rewrite(lambda _: fresh, days)
 
 
 def merge_counter_days(warehouse: Warehouse, reports: DataFrame, delivery: int) -> None:
     """Fold a delivery of reports into the daily statistics per lot type.
 
     Sums and counts are stored beside the mean, so no earlier report is read again. Deliveries
-    are numbered upward, and a replayed one changes nothing.
+    may come in any order, and a replayed number changes nothing.
     """
     partials = (
         reports.withColumn("stat_date", F.to_date("date_time"))
@@ -86,7 +97,6 @@ def merge_counter_days(warehouse: Warehouse, reports: DataFrame, delivery: int)
             F.min("lots_available").alias("min_lots_available"),
             F.sum("lots_available").alias("lots_sum"),
             F.count("lots_available").alias("lots_count"),
-            F.lit(delivery).alias("first_delivery"),
         )
     )
     combine = {
@@ -95,7 +105,6 @@ def merge_counter_days(warehouse: Warehouse, reports: DataFrame, delivery: int)
         "min_lots_available": F.min,
         "lots_sum": F.sum,
         "lots_count": F.sum,
-        "first_delivery": F.min,
     }
     mean = {"average_lots_available": F.try_divide("lots_sum", "lots_count")}
     fold(warehouse.table(COUNTER_DAYS), partials, combine, mean, delivery)
@@ -105,8 +114,8 @@ def counter_days(warehouse: Warehouse, delivery: int) -> DataFrame:
     """The stored statistics, with what the merges from ``delivery`` on did to each row."""
     stored = warehouse.table(COUNTER_DAYS).read()
     action = (
-        F.when(F.col("last_delivery") < delivery, "kept")
-        .when(F.col("first_delivery") >= delivery, "inserted")
+        F.when(F.array_max("deliveries") < delivery, "kept")
+        .when(F.array_min("deliveries") >= delivery, "inserted")
         .otherwise("updated")
     )
     return stored.select(*COUNTER_DAYS.columns, action.alias("merge_action"))

@@ -1,21 +1,30 @@
 """Loading a warehouse from archived responses, landed CSV files and day documents."""
 
+from contextlib import suppress
 from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwise.analytics.local_weather import hourly_conditions
+from lotwise.functions import clock
 from lotwise.operators.dimensions import as_entities
+from lotwise.operators.quality import QualityError
 from lotwise.operators.rows import union_labelled
 from lotwise.plans import dimensions, facts, lake, landing, maintenance, rebuild, schedule
+from lotwise.plans.checks import SLOT_CHECKS
+from lotwise.plans.summaries import summarise_fact
 from lotwise.runtime import for_each
-from lotwise.sources import datasets
+from lotwise.sources import archive, datasets
 from lotwise.sources.inputs import Inputs
 from lotwise.warehouse import Warehouse, star
 
-# The slot at which the first leg of the backfill stops.
+# The slot at which the first leg of a load in two legs stops.
 BACKFILL_PAUSE = datetime(2020, 1, 25, 3)
 
+# The first slot whose count checks are enforced.
+ENFORCED_FROM = datetime(2020, 2, 1)
+
 # A reading that no document holds, which the day load enters by hand.
 MANUAL_READING = (datetime(2004, 10, 19, 10, 23, 54), "S21", 33.1)
 
@@ -25,6 +34,29 @@ def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return schedule.run_schedule(Inputs(spark, data_dir).responses, Warehouse.scratch(spark))
 
 
+def warehouse_enforced_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Enforce the count checks from February 2020 on, and list the slots that got published."""
+    warehouse = Warehouse.scratch(spark)
+    run = partial(schedule.run_schedule, Inputs(spark, data_dir).responses, warehouse)
+    # The stored report is the result, also when it explains why a run failed.
+    with suppress(QualityError):
+        run(end=ENFORCED_FROM - clock.SLOT)
+    with suppress(QualityError):
+        run(start=ENFORCED_FROM, enforcing=True)
+    return warehouse.table(SLOT_CHECKS).rows()
+
+
+def warehouse_history_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a warehouse that keeps its history, and report hourly conditions from it alone."""
+    responses, warehouse = Inputs(spark, data_dir).responses, Warehouse.scratch(spark)
+    for start, end in ((None, BACKFILL_PAUSE), (BACKFILL_PAUSE + clock.SLOT, None)):
+        leg = archive.select_responses(responses, start=start, end=end)
+        schedule.load_slots(leg, warehouse, keep_history=True)
+    for_each(spark, ["temperature_events", "rainfall_events"], partial(summarise_fact, warehouse))
+    kept = Inputs(spark, warehouse.location)
+    return hourly_conditions(kept.availability, kept.carparks, kept.temperature, kept.rainfall)
+
+
 def _feed_to_fact(spark: SparkSession, data_dir: str, fact: star.Fact) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     facts.ingest_feed(Inputs(spark, data_dir).responses, warehouse, fact)

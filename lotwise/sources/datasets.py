@@ -70,3 +70,4 @@ STATIONS = Dataset(
 
 ALL = (AVAILABILITY, TEMPERATURE, RAINFALL, CARPARKS, STATIONS)
 OF_FACT = {star.AVAILABILITY: AVAILABILITY, star.TEMPERATURE: TEMPERATURE, star.RAINFALL: RAINFALL}
+OF_DIMENSION = {star.CARPARK_DIMENSION: CARPARKS, star.STATION_DIMENSION: STATIONS}

@@ -44,8 +44,9 @@ class Inputs:
         self.folder = str(folder).rstrip("/")
 
     def read(self, name: str) -> DataFrame:
-        """The table called ``name``."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        """The table called ``name``. Only an archive keeps the column that names its folders."""
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        return rows if name == "feed_responses" else rows.drop("slot_date")
 
     @property
     def responses(self) -> DataFrame:

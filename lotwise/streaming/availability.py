@@ -20,7 +20,7 @@ ARRIVED_REPORTS = arrivals_table(
 DAILY_TABLE = replace(
     star.DAILY_CARPARK_STATS,
     name="live_daily_carpark_stats",
-    lineage={"total": "decimal(38, 0)", "weights": "decimal(38, 0)", "last_delivery": "bigint"},
+    lineage={"total": "decimal(38, 0)", "weights": "decimal(38, 0)", "deliveries": "array<long>"},
 )
 BOARD = TableSpec(
     "latest_availability",

@@ -1,12 +1,14 @@
 """The star schema: five staging tables, three dimensions, three facts and the daily summaries."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from lotwise.warehouse.spec import Partition, TableSpec, by_date, columns
 
 # The scheduled run that delivered a row.
 SLOT_LINEAGE = columns("slot timestamp_ntz")
 BY_SLOT_DATE = by_date("slot", "slot_date")
+BY_MONTH_DAY = Partition("month_day", "int", "month * 100 + day")
 
 _TEMPERATURE = columns("date_time timestamp_ntz, station_id string, temperature double")
 _RAINFALL = columns("date_time timestamp_ntz, station_id string, rainfall double")
@@ -53,6 +55,7 @@ class Dimension:
 # A carpark has a row per lot type, each with that type's capacity.
 CARPARK_DIMENSION = Dimension(CARPARK, "carpark_id", repeats_key=True)
 STATION_DIMENSION = Dimension(WEATHER_STATIONS, "station_id", repeats_key=False)
+DIMENSIONS = (CARPARK_DIMENSION, STATION_DIMENSION)
 
 
 @dataclass(frozen=True)
@@ -114,7 +117,17 @@ def daily_summary(name: str, key: str, measure: str, measure_type: str) -> Table
         f"min_{measure}": measure_type,
         f"average_{measure}": "bigint" if measure_type.endswith("int") else "double",
     }
-    return TableSpec(name, declared, Partition("month", "int"), order=("day", key))
+    return TableSpec(name, declared, BY_MONTH_DAY, order=(key,))
+
+
+def month_day(day: date) -> int:
+    """The partition of a daily summary that holds ``day``, in whatever year."""
+    return day.month * 100 + day.day
 
 
 DAILY_CARPARK_STATS = daily_summary("daily_carpark_stats", "carpark_id", "lots_available", "int")
+DAILY_SUMMARIES = {
+    AVAILABILITY: DAILY_CARPARK_STATS,
+    TEMPERATURE: daily_summary("daily_temperature_stats", "station_id", "temperature", "double"),
+    RAINFALL: daily_summary("daily_rainfall_stats", "station_id", "rainfall", "double"),
+}

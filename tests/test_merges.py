@@ -68,6 +68,13 @@ def test_syncing_a_slot_writes_no_more_than_it_must(spark, warehouse):
     assert not sync([*RERUN[1:], FIRST[0]]) & first_files
 
 
+def test_daily_statistics_lose_no_delivery_that_comes_out_of_order(spark, warehouse):
+    for number, rows in ((2, RERUN), (1, FIRST), (2, RERUN)):
+        summaries.merge_counter_days(warehouse, reports(spark, rows), number)
+    merged = summaries.counter_days(warehouse, 2).where("carpark_id = 'A'")
+    assert_rows(merged.select("row_count", "average_lots_available"), [(3, 5.0), (1, 4.0)])
+
+
 def test_daily_statistics_take_in_a_replayed_delivery_once(spark, warehouse):
     path = warehouse.table(summaries.COUNTER_DAYS).path
     summaries.merge_counter_days(warehouse, reports(spark, FIRST), 1)
