@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.forecasting import features
@@ -21,37 +21,41 @@ def forecast_with_bands(
     reports: DataFrame,
     cutoff: datetime,
     coverage: float = 0.8,
-    fewest_cases: int = 288,
+    pooled_cases: int = clock.SLOTS_PER_DAY,
 ) -> DataFrame:
     """Train before ``cutoff``, then store and return the forecasts made from it on.
 
-    The range comes from quantiles of the carpark's own training errors, or of everyone's if it
-    has fewer than ``fewest_cases``. Coverage, width and error are written to ``reports/``.
+    The range blends quantiles of the carpark's own training errors with those of everyone's, which
+    weigh as much as ``pooled_cases`` own cases. Coverage, width and error go to ``reports/``.
     """
     cases = scratch_table(features.day_ahead_cases(series.points(reports)))
     in_training = (F.col("date_time") < clock.at(cutoff)) & F.col("has_habit")
     model = HABITS.fit(cases.where(in_training))
     scored = predict(model, cases).withColumn("forecast", features.within_unit(F.col("prediction")))
     later = features.starting_from(scored, cutoff + clock.DAY)
-    banded = _with_bands(later, scored.where(in_training), coverage, fewest_cases)
+    banded = _with_bands(later, scored.where(in_training), coverage, pooled_cases)
     forecasts = warehouse.replace_as("day_ahead_forecasts", banded)
     warehouse.replace_as("reports/day_ahead_forecasts", _quality(forecasts))
     return forecasts
 
 
 def _with_bands(
-    scored: DataFrame, training: DataFrame, coverage: float, fewest_cases: int
+    scored: DataFrame, training: DataFrame, coverage: float, pooled_cases: int
 ) -> DataFrame:
     forecast = F.col("forecast")
     # Errors in steps of a thousandth have at most 2,001 values, which bounds the exact quantiles.
     error = F.rint((F.col("occupancy") - forecast) * 1000).alias("thousandths")
     tally = training.groupBy("carpark_id", error).count()
     tails = F.percentile("thousandths", [(1 - coverage) / 2, (1 + coverage) / 2], F.col("count"))
-    own = tally.groupBy("carpark_id").agg(
-        F.when(F.sum("count") >= fewest_cases, tails).alias("own_band")
-    )
-    band = F.coalesce("own_band", overall(tally, tails), F.lit([-1000.0, 1000.0]))
-    low, high = (features.within_unit(forecast + band[side] / 1000) for side in (0, 1))
+    own = tally.groupBy("carpark_id").agg(tails.alias("own_band"), F.sum("count").alias("cases"))
+    pooled = F.coalesce(overall(tally, tails), F.lit([-1000.0, 1000.0]))
+    trust = F.col("cases") / (F.col("cases") + pooled_cases)
+
+    def bound(side: int) -> Column:
+        pull = F.coalesce(trust * (F.col("own_band")[side] - pooled[side]), F.lit(0.0))
+        return features.within_unit(forecast + (pooled[side] + pull) / 1000)
+
+    low, high = bound(0), bound(1)
     return scored.join(own, "carpark_id", "left").select(
         "carpark_id",
         F.col("date_time").alias("target_time"),

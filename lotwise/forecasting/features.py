@@ -22,8 +22,8 @@ MEMORY = timedelta(weeks=4)
 
 HISTORY = ("occupancy", "usual_change", "excess", "blind_trend")
 CALENDAR = ("day_sine", "day_cosine", "weekend")
-LOCAL_WEATHER = ("has_temperature", "temperature", "rainfall", "wet_occupancy")
-REGIONAL_RAIN = ("wet_share",)
+LOCAL_RAIN = ("rainfall", "wet_occupancy")
+LOCAL_WEATHER = ("has_temperature", "temperature", *LOCAL_RAIN)
 FULLNESS = ("occupancy", "usual_change", "usually_full", "log_free_lots", "log_expected_room")
 DAY_AHEAD = ("habit", "excess_a_day_before")
 
@@ -124,32 +124,44 @@ def with_local_weather(
     known_at: datetime,
 ) -> DataFrame:
     """Add the weather at each carpark's nearest station, by the snapshots before ``known_at``."""
-    known = F.col("slot") < clock.at(known_at)
-    homes = places.home_stations(register.where(known), stations.where(known))
     by_slot = local_weather.weather_by_slot(_as_served(temperature), _as_served(rainfall))
-    # Cases are pooled, so no station and time is hot, and a plain join will do.
     return (
-        lookup(cases, homes, ["carpark_id"])
-        .join(by_slot, ["station_id", "date_time"], "left")
+        _at_home(cases, homes_known_at(register, stations, known_at), by_slot)
         .withColumn("has_temperature", F.col("temperature").isNotNull().cast("double"))
-        .withColumn("wet_occupancy", F.when(F.col("rainfall") > 0, F.col("occupancy")))
-        .fillna(0.0, list(LOCAL_WEATHER))
+        .fillna(0.0, ["temperature"])
     )
 
 
-def gauge_counts(rainfall: DataFrame) -> DataFrame:
-    """Per slot, how many rain readings the whole network has and how many of them are wet."""
+def homes_known_at(register: DataFrame, stations: DataFrame, moment: datetime) -> DataFrame:
+    """Each carpark's nearest station, by the latest snapshots before ``moment``."""
+    known = F.col("slot") < clock.at(moment)
+    return places.home_stations(register.where(known), stations.where(known))
+
+
+def gauge_readings(rainfall: DataFrame) -> DataFrame:
+    """The heaviest rainfall that each station has made known in each slot."""
     return (
         weather.valid_rainfall(_as_served(rainfall))
-        .groupBy(clock.next_slot("date_time").alias("date_time"))
-        .agg(F.count("*").alias("readings"), F.count_if(F.col("rainfall") > 0).alias("wet"))
+        .groupBy(clock.next_slot("date_time").alias("date_time"), "station_id")
+        .agg(F.max("rainfall").alias("rainfall"))
     )
 
 
-def with_regional_rain(cases: DataFrame, gauges: DataFrame) -> DataFrame:
-    """Add the share of wet readings in the slot, from one or several :func:`gauge_counts`."""
-    shares = gauges.groupBy("date_time").agg((F.sum("wet") / F.sum("readings")).alias("wet_share"))
-    return lookup(cases, shares, ["date_time"]).fillna(0.0, ["wet_share"])
+def with_local_rain(cases: DataFrame, homes: DataFrame, gauges: DataFrame) -> DataFrame:
+    """Add the rain at each carpark's station, from one or several :func:`gauge_readings`."""
+    by_slot = gauges.groupBy("station_id", "date_time").agg(F.max("rainfall").alias("rainfall"))
+    return _at_home(cases, homes, by_slot)
+
+
+def _at_home(cases: DataFrame, homes: DataFrame, by_slot: DataFrame) -> DataFrame:
+    """Add the readings of each carpark's station. Unknown rain counts as none."""
+    # Cases are pooled, so no station and time is hot, and a plain join will do.
+    return (
+        lookup(cases, homes, ["carpark_id"])
+        .join(by_slot, ["station_id", "date_time"], "left")
+        .withColumn("wet_occupancy", F.when(F.col("rainfall") > 0, F.col("occupancy")))
+        .fillna(0.0, list(LOCAL_RAIN))
+    )
 
 
 def _as_served(readings: DataFrame) -> DataFrame:

@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from lotwise.warehouse import TableSpec, Warehouse, columns
 
+# Listed in place of a recipe's name for a model that only follows a rule of thumb.
+UNTRAINED = "untrained"
+
 _log = logging.getLogger(__name__)
 
 
@@ -73,12 +76,19 @@ class ModelStore:
         return self.versions.read().orderBy(F.desc("version")).first()
 
     def promote(self, model: PipelineModel, recipe: Recipe, trained_until: datetime) -> int:
-        """Save a new version. It is listed last, so a half-saved model never serves."""
+        """Save a new version, and return the number of the one that now serves.
+
+        It is listed last, so a half-saved model never serves. A rule of thumb is listed as
+        :data:`UNTRAINED`, and is not saved at all while a trained model serves.
+        """
         serving = self.serving()
+        name = UNTRAINED if isinstance(model.stages[-1], SQLTransformer) else recipe.name
+        if name == UNTRAINED and serving and serving["recipe"] != UNTRAINED:
+            return serving["version"]
         version = serving["version"] + 1 if serving else 1
         model.write().overwrite().save(self._path(version))
         names = list(self.versions.spec.columns)
-        self.versions.insert_values(names, (version, recipe.name, trained_until))
+        self.versions.insert_values(names, (version, name, trained_until))
         return version
 
     def load(self, version: int) -> PipelineModel:

@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 from functools import partial
 from itertools import product
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.forecasting import features, hour_ahead
 from lotwise.forecasting.features import CALENDAR, HISTORY
-from lotwise.forecasting.models import ModelStore, Recipe, predict, root_mean_square
+from lotwise.forecasting.models import UNTRAINED, ModelStore, Recipe, predict, root_mean_square
 from lotwise.functions import clock
 from lotwise.operators.quality import require_rows
 from lotwise.operators.rows import union_all
@@ -38,8 +39,9 @@ def select_model(
     """Backtest candidates against the serving model, and promote one that is clearly better.
 
     The last ``splits`` periods each test models trained on everything before them. The serving
-    model is tested as saved; without one, forecasting no change takes its place. A candidate
-    that beats its mean error by the share ``margin`` is trained on all cases and promoted.
+    model is tested as saved, except on a period that it has seen: there its recipe is fitted
+    anew. Without a serving model, forecasting no change takes its place. A candidate that beats
+    its mean error by the share ``margin`` is trained on all cases and promoted.
 
     Returns the stored scoreboard, one row per model and split.
     """
@@ -49,11 +51,19 @@ def select_model(
     serving = store.serving()
     incumbent = store.load(serving["version"]) if serving else None
 
+    def incumbent_at(start: datetime) -> PipelineModel | None:
+        if not serving or serving["recipe"] == UNTRAINED or serving["trained_until"] <= start:
+            return incumbent
+        recipes = {recipe.name: recipe for recipe in (CALENDAR_ONLY, *CANDIDATES, *candidates)}
+        if serving["recipe"] not in recipes:
+            raise ValueError(f"a fair backtest needs {serving['recipe']!r} among the candidates")
+        return recipes[serving["recipe"]].fit(features.known_before(cases, start))
+
     def backtest(recipe: Recipe | None, start: datetime) -> DataFrame:
         tests = features.starting_from(cases, start).where(
             F.col("date_time") < clock.at(start + split_length)
         )
-        model = recipe.fit(features.known_before(cases, start)) if recipe else incumbent
+        model = recipe.fit(features.known_before(cases, start)) if recipe else incumbent_at(start)
         scored = predict(model, tests) if model else tests.withColumn("prediction", F.lit(0.0))
         return scored.select(
             F.lit(recipe.name if recipe else SERVING).alias("model"),

@@ -1,45 +1,71 @@
-"""Scoring availability snapshots as they arrive, with whichever saved model serves at the time."""
+"""Scoring availability snapshots as they arrive, with the newest saved model that may score them.
+
+A model never scores a snapshot from the period that it was trained on. A late snapshot thus goes to
+the version that served at its time, and no forecast uses anything dated after its origin.
+"""
 
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotwise.forecasting import features, hour_ahead
-from lotwise.forecasting.features import CALENDAR, HISTORY, HORIZON, MEMORY, REGIONAL_RAIN
+from lotwise.forecasting.features import CALENDAR, HISTORY, HORIZON, LOCAL_RAIN, MEMORY
 from lotwise.forecasting.models import ModelStore, Recipe, predict
 from lotwise.functions import clock
 from lotwise.operators import series
-from lotwise.operators.rows import overall
+from lotwise.operators.joins import lookup
+from lotwise.operators.rows import distinct_slots, top_per, union_all
 from lotwise.plans.incremental import sync_slots
 from lotwise.runtime import checkpoint, run_together
-from lotwise.streaming.job import StreamJob, append_batch, arrivals_table
+from lotwise.streaming.job import StreamJob, append_batch, arrivals_table, dates_from
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns
 
 LIVE_MODEL = "live_occupancy"
-LIVE_RECIPE = Recipe("habits_and_rain", (*HISTORY, *CALENDAR, *REGIONAL_RAIN), "change")
+LIVE_RECIPE = Recipe("habits_and_rain", (*HISTORY, *CALENDAR, *LOCAL_RAIN), "change")
 
 CAR_REPORTS = arrivals_table("forecast_reports", series.POINT_INPUT)
-GAUGES = arrivals_table("forecast_gauges", "date_time timestamp_ntz, readings bigint, wet bigint")
+GAUGES = arrivals_table(
+    "forecast_gauges", "date_time timestamp_ntz, station_id string, rainfall double"
+)
 _FORECAST = columns(
-    "carpark_id string, origin_time timestamp_ntz, target_time timestamp_ntz, "
-    "current_occupancy double, forecast double, model_version int"
+    "carpark_id string, origin_time timestamp_ntz, target_time timestamp_ntz, model_version int, "
+    "current_occupancy double, forecast double"
 )
 FORECAST_LOG = TableSpec("live_forecasts", _FORECAST, by_date("origin_time", "origin_date"))
 COMING_HOUR = TableSpec("coming_hour_forecasts", _FORECAST)
 
+_STEPS = HORIZON // clock.SLOT
+
 
-def train_live_model(warehouse: Warehouse, cutoff: datetime) -> int:
-    """Train on what the stream has seen before ``cutoff``. The next batch uses the new version."""
+def train_live_model(
+    warehouse: Warehouse, cutoff: datetime, register: DataFrame, stations: DataFrame
+) -> int:
+    """Train on what the stream has seen before ``cutoff``. The next batch uses the new version.
+
+    The snapshots of ``register`` and ``stations`` tie each carpark to a rain gauge.
+    """
+    homes = warehouse.table(_homes(cutoff))
+    homes.replace(features.homes_known_at(register, stations, cutoff))
     cases = hour_ahead.settled_cases(series.points(warehouse.table(CAR_REPORTS).read()))
-    cases = features.with_regional_rain(cases, warehouse.table(GAUGES).read())
-    return hour_ahead.train_and_save(
-        ModelStore(warehouse, LIVE_MODEL),
-        LIVE_RECIPE,
-        hour_ahead.kept_for(cases, [LIVE_RECIPE]),
-        cutoff,
-    )
+    cases = features.with_local_rain(cases, homes.read(), warehouse.table(GAUGES).read())
+    kept = hour_ahead.kept_for(cases, [LIVE_RECIPE])
+    return hour_ahead.train_and_save(ModelStore(warehouse, LIVE_MODEL), LIVE_RECIPE, kept, cutoff)
+
+
+def stored_forecasts(warehouse: Warehouse) -> DataFrame:
+    """All forecasts. ``is_current`` marks those from each carpark's latest snapshot."""
+    key = ["carpark_id", "origin_time"]
+    current = warehouse.table(COMING_HOUR).read().select(*key, F.lit(True).alias("is_current"))
+    marked = lookup(warehouse.table(FORECAST_LOG).rows(), current.distinct(), key)
+    return marked.fillna(False, ["is_current"])
+
+
+def _homes(cutoff: datetime) -> TableSpec:
+    """The gauge of each carpark, as the model trained until ``cutoff`` knows it."""
+    name = f"models/{LIVE_MODEL}/homes_{clock.format_slot_key(cutoff)}"
+    return TableSpec(name, columns("carpark_id string, station_id string"))
 
 
 def _combined(reports: DataFrame, rainfall: DataFrame) -> DataFrame:
@@ -47,31 +73,40 @@ def _combined(reports: DataFrame, rainfall: DataFrame) -> DataFrame:
 
 
 def _absorb(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Remember the batch, then score the slots in it that the model was not trained on."""
+    """Remember the batch, then score its slots."""
     parked, rained = run_together(
         warehouse.spark,
         partial(append_batch, warehouse.table(CAR_REPORTS), series.car_reports(batch), batch_id),
-        partial(append_batch, warehouse.table(GAUGES), features.gauge_counts(batch), batch_id),
+        partial(append_batch, warehouse.table(GAUGES), features.gauge_readings(batch), batch_id),
     )
-    store = ModelStore(warehouse, LIVE_MODEL)
-    serving = store.serving()
-    origins = {slot for slot in parked | rained if serving and slot >= serving["trained_until"]}
-    if not origins:
+    versions = sorted(ModelStore(warehouse, LIVE_MODEL).versions.rows().collect(), reverse=True)
+    if not versions:
         return
-    scored = predict(store.load(serving["version"]), _cases_at(warehouse, origins))
-    forecasts = scored.select(
-        "carpark_id",
-        F.col("date_time").alias("origin_time"),
-        (F.col("date_time") + HORIZON).alias("target_time"),
-        F.col("occupancy").alias("current_occupancy"),
-        hour_ahead.forecast(),
-        F.lit(serving["version"]).alias("model_version"),
-    )
-    _publish(warehouse, checkpoint(forecasts), origins)
-
-
-def _cases_at(warehouse: Warehouse, origins: set[datetime]) -> DataFrame:
-    """The cases at some slots, reading only the times of earlier days that their features use."""
+    waiting = parked | rained | _awaiting(warehouse, versions[0])
+    scored, steps = set(), []
+    for version in versions:
+        if origins := {slot for slot in waiting - scored if slot >= version["trained_until"]}:
+            steps.append(partial(_forecasts, warehouse, version, origins))
+            scored |= origins
+    if scored:
+        _publish(warehouse, union_all(run_together(warehouse.spark, *steps)), scored)
+
+
+def _awaiting(warehouse: Warehouse, newest: Row) -> set[datetime]:
+    """The slots that came before a new version was saved, although they are its to score."""
+    board = warehouse.table(COMING_HOUR).read()
+    if not board.where(F.col("model_version") == newest["version"]).isEmpty():
+        return set()
+    reports, since = warehouse.table(CAR_REPORTS), newest["trained_until"]
+    later = features.starting_from(reports.read(dates_from(reports, since.date())), since)
+    return distinct_slots(later, "date_time")
+
+
+def _forecasts(warehouse: Warehouse, version: Row, origins: set[datetime]) -> DataFrame:
+    """Forecasts for each slot of the hour after ``origins``, along the hour's predicted change.
+
+    Of earlier days, only the times that the features use are read.
+    """
     needed = {
         origin - clock.DAY * days + HORIZON * side
         for origin in origins
@@ -79,17 +114,35 @@ def _cases_at(warehouse: Warehouse, origins: set[datetime]) -> DataFrame:
         for side in (-1, 0, 1)
     }
     points = series.points(warehouse.table(CAR_REPORTS).read_at("date_time", needed))
-    cases = features.hour_ahead_cases(points).where(clock.is_any_of("date_time", origins))
-    return features.with_regional_rain(cases, warehouse.table(GAUGES).read_at("date_time", origins))
+    cases = features.with_local_rain(
+        features.hour_ahead_cases(points).where(clock.is_any_of("date_time", origins)),
+        warehouse.table(_homes(version["trained_until"])).read(),
+        warehouse.table(GAUGES).read_at("date_time", origins),
+    )
+    model = ModelStore(warehouse, LIVE_MODEL).load(version["version"])
+    scored = predict(model, cases).select("carpark_id", "date_time", "occupancy", "prediction")
+    ahead = checkpoint(scored).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_STEPS))))
+    step, now = F.col("step"), F.col("occupancy")
+    return ahead.select(
+        "carpark_id",
+        F.col("date_time").alias("origin_time"),
+        (F.col("date_time") + F.lit(clock.SLOT) * step).alias("target_time"),
+        F.lit(version["version"]).alias("model_version"),
+        now.alias("current_occupancy"),
+        features.within_unit(now + F.col("prediction") * step / _STEPS).alias("forecast"),
+    )
 
 
 def _publish(warehouse: Warehouse, forecasts: DataFrame, origins: set[datetime]) -> None:
-    """Log the forecasts, and show the app those whose target lies after the newest snapshot."""
-    log = warehouse.table(FORECAST_LOG)
-    sync_slots(log, forecasts, origins, {origin.date() for origin in origins}, "origin_time")
-    recent = log.read(log.partitions()[-2:])
-    coming = recent.where(F.col("target_time") > overall(recent, F.max("origin_time")))
-    warehouse.table(COMING_HOUR).rewrite(lambda _: coming)
+    """Log the forecasts, and then show the app those from each carpark's latest snapshot."""
+    dates = {origin.date() for origin in origins}
+    sync_slots(warehouse.table(FORECAST_LOG), forecasts, origins, dates, "origin_time")
+
+    def latest(board: DataFrame) -> DataFrame:
+        both = board.where(~clock.is_any_of("origin_time", origins)).unionByName(forecasts)
+        return top_per(both, ["carpark_id"], [F.desc("origin_time")], _STEPS)
+
+    warehouse.table(COMING_HOUR).rewrite(latest)
 
 
 SCORING = StreamJob("forecast_scoring", _absorb, _combined)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwise.forecasting import day_ahead, features, hour_ahead, per_carpark, selection
-from lotwise.forecasting.models import ModelStore
+from lotwise.forecasting.models import UNTRAINED, ModelStore, Recipe
 from lotwise.functions import clock
 from lotwise.operators import series
 from lotwise.queries import CUTOFF, forecasts, streams
@@ -220,17 +220,66 @@ def test_selection_keeps_a_serving_model_that_no_candidate_beats(spark, sample,
     assert (serving.version, serving.recipe) == (1, habits.name)
 
 
-def test_the_stream_forecasts_the_coming_hour(spark, awkward_folder):
-    points = histories(awkward_folder)
-    newest = max(map(max, points.values()))
-    expected = {
-        (carpark, moment + clock.HOUR, occupancy)
-        for carpark, history in points.items()
-        for moment, occupancy in history.items()
-        if moment > newest - clock.HOUR
-    }
-    board = streams.streaming_forecast_scoring(spark, awkward_folder)
-    assert_rows(board.select("carpark_id", "target_time", "current_occupancy"), list(expected))
+def test_a_serving_model_gains_nothing_from_having_seen_the_test_days(spark, sample, warehouse):
+    habits = selection.CANDIDATES[0]
+    settled = hour_ahead.settled_cases(series.points(Inputs(spark, sample).availability))
+    cases = hour_ahead.kept_for(settled, [habits])
+    store = ModelStore(warehouse, hour_ahead.OCCUPANCY_MODEL)
+    hour_ahead.train_and_save(store, habits, cases, CUTOFF + clock.WEEK)
+    scores = selection.select_model(warehouse, cases, [habits], splits=1)
+    errors = dict(scores.select("model", "rmse").collect())
+    assert errors[selection.SERVING] == pytest.approx(errors[habits.name], rel=1e-9)
+
+
+def test_a_rule_of_thumb_is_labelled_and_never_replaces_a_trained_model(spark, warehouse):
+    recipe, store = Recipe("line", ("x",), "y"), ModelStore(warehouse, "line")
+    cases = spark.range(9).selectExpr("double(id) AS x", "double(id % 4) AS y")
+    serving = [store.promote(recipe.fit(cases.limit(n)), recipe, CUTOFF) for n in (0, 9, 0)]
+    assert serving == [1, 2, 2]
+    assert_rows(store.versions.rows().select("version", "recipe"), [(1, UNTRAINED), (2, "line")])
+
+
+def test_bands_move_smoothly_from_the_pooled_errors_to_a_carparks_own(spark):
+    errors = [("calm", 0.0)] * 287 + [("calmer", 0.0)] * 288 + [("wild", 0.4), ("wild", -0.4)] * 500
+    training = frame(spark, "carpark_id string, error double", errors).selectExpr(
+        "carpark_id", "0.5 + error AS occupancy", "0.5D AS forecast", "0 AS date_time"
+    )
+    scored = training.union(training.withColumn("carpark_id", F.lit("new")))
+    banded = day_ahead._with_bands(scored, training, coverage=0.8, pooled_cases=144)
+    upper = dict(banded.select("carpark_id", "upper_bound").collect())
+    assert upper["new"] == pytest.approx(0.9)
+    assert upper["calmer"] == pytest.approx(0.5 + 0.4 / 3)
+    assert 0 < upper["calm"] - upper["calmer"] < 0.001
+
+
+def streamed_forecasts(spark, folder):
+    """The stream's forecasts, checked for everything but accuracy, and the points behind them."""
+    points, rows = histories(folder), streams.streaming_forecast_scoring(spark, folder).collect()
+    assert sorted((*row[:5], row.is_current) for row in rows) == [
+        (carpark, at, at + step * clock.SLOT, 1 + (at >= streams.RETRAINING), now, at == latest)
+        for carpark, history in sorted(points.items())
+        for latest in [max(history)]
+        for at, now in history.items()
+        for step in range(1, 7)
+        if at >= CUTOFF
+    ]
+    assert all(0 <= row.forecast <= 1 for row in rows)
+    return rows, points
+
+
+def test_the_stream_forecasts_the_hour_after_every_point(spark, awkward_folder):
+    streamed_forecasts(spark, awkward_folder)
+
+
+def test_the_stream_beats_forecasting_no_change(spark, sample):
+    rows, points = streamed_forecasts(spark, sample)
+    errors = [
+        (row.forecast - actual, row.current_occupancy - actual)
+        for row in rows
+        if (actual := points[row.carpark_id].get(row.target_time)) is not None
+    ]
+    model, no_change = np.linalg.norm(errors, axis=0)
+    assert model <= 0.8 * no_change
 
 
 def test_the_stream_scores_like_a_batch_with_the_newest_model(spark, sample, warehouse):
@@ -238,13 +287,15 @@ def test_the_stream_scores_like_a_batch_with_the_newest_model(spark, sample, war
     is_last = F.col("date_time") == clock.at(last)
     deliver(live.SCORING, warehouse, inputs.availability.where(~is_last), inputs.rainfall)
     for cutoff in (CUTOFF - clock.WEEK, CUTOFF):
-        live.train_live_model(warehouse, cutoff)
+        live.train_live_model(warehouse, cutoff, inputs.carparks, inputs.stations)
     deliver(live.SCORING, warehouse, inputs.availability.where(is_last), inputs.rainfall.limit(0))
 
     cases = features.hour_ahead_cases(series.points(inputs.availability)).where(is_last)
-    cases = features.with_regional_rain(cases, features.gauge_counts(inputs.rainfall))
+    homes = features.homes_known_at(inputs.carparks, inputs.stations, CUTOFF)
+    cases = features.with_local_rain(cases, homes, features.gauge_readings(inputs.rainfall))
     scored = ModelStore(warehouse, live.LIVE_MODEL).load(2).transform(cases)
     expected = dict(scored.select("carpark_id", hour_ahead.forecast()).collect())
     board = warehouse.table(live.COMING_HOUR).rows().where("model_version = 2")
+    board = board.where(F.col("target_time") == clock.at(last + clock.HOUR))
     assert expected
     assert dict(board.select("carpark_id", "forecast").collect()) == pytest.approx(expected)
