@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from lotwise.forecasting import hour_ahead, selection
 from lotwise.functions import clock
-from lotwise.plans import lake, maintenance, polling, rebuild, schedule
+from lotwise.operators.quality import require_rows
+from lotwise.plans import history, lake, maintenance, polling, rebuild, schedule, summaries
 from lotwise.queries.catalog import all_queries
 from lotwise.runtime import build_session
 from lotwise.sources import day_files, landed_files, live
@@ -28,6 +29,7 @@ STREAMS = {
     job.name: (job, tables)
     for job, *tables in (
         (ingest.INGEST, "feed_responses"),
+        (ingest.FACTS, "feed_responses"),
         (dimensions.CARPARKS, "staged_carparks"),
         (dimensions.STATIONS, "staged_stations"),
         (availability.DAILY_STATS, "staged_availability"),
@@ -42,9 +44,6 @@ STREAMS = {
     )
 }
 
-# Long enough for a first register page and then the others to use up their retries.
-POLL_LOOKBACK = timedelta(hours=3)
-
 
 def _list(_: Arguments) -> None:
     """List the queries and what each returns."""
@@ -69,7 +68,14 @@ def _reset(args: Arguments) -> DataFrame:
 
 def _run(args: Arguments) -> DataFrame:
     """Load and check the archived responses of a slot range, and update the daily table."""
-    return schedule.run_schedule(_responses(args), _warehouse(args), args.start, args.end)
+    modes = {"enforcing": args.enforce, "keep_history": args.keep_history}
+    return schedule.run_schedule(_responses(args), _warehouse(args), args.start, args.end, **modes)
+
+
+def _summarise(args: Arguments) -> DataFrame:
+    """Rebuild the daily highest, lowest and average values of a stored fact."""
+    table = summaries.summarise_fact(_warehouse(args), args.fact)
+    return require_rows(table.rows(), table.spec.name)
 
 
 def _backfill(args: Arguments) -> DataFrame:
@@ -117,9 +123,10 @@ def _publish(args: Arguments) -> DataFrame:
 
 
 def _sql(args: Arguments) -> DataFrame:
-    """Run Spark SQL over the star schema and the daily table."""
+    """Run Spark SQL over the star schema, the daily tables and the history."""
     warehouse = _warehouse(args)
-    maintenance.register_views(warehouse)
+    live_tables = availability.DAILY_TABLE, dimensions.LIVE_CARPARKS.spec
+    maintenance.register_views(warehouse, *live_tables, *history.HISTORIES.values())
     return warehouse.spark.sql(args.statement)
 
 
@@ -134,15 +141,15 @@ def _stream(args: Arguments) -> None:
         for inbox, table in zip(args.inbox, tables, strict=True)
     ]
     job.start(warehouse, *arrivals, every=args.every).awaitTermination()
+    job.verify(warehouse)
 
 
 def _poll(args: Arguments) -> None:
     """Send the requests and retries that are due, and archive the responses."""
-    warehouse, now = _warehouse(args), datetime.now()
-    start, end = args.start or (args.end or now) - POLL_LOOKBACK, args.end or now
-    requests = live.scheduled_requests(_areas(args), start, end)
-    service = live.Service(args.feeds_url, args.register_url)
-    print(f"{polling.poll(requests, warehouse, service.fetch, now)} responses archived")
+    fetch, now = live.Service(args.feeds_url, args.register_url).fetch, datetime.now()
+    areas, warehouse = _areas(args), _warehouse(args)
+    sent = polling.poll_on_schedule(areas, warehouse, fetch, now, args.start, args.end)
+    print(f"{sent} responses archived")
 
 
 def _select_model(args: Arguments) -> DataFrame:
@@ -155,7 +162,9 @@ def _select_model(args: Arguments) -> DataFrame:
 def _train_live(args: Arguments) -> None:
     """Train the model of the forecast stream on the slots that the stream has seen."""
     cutoff = args.end + clock.SLOT if args.end else datetime.now()
-    print(f"version {forecasts.train_live_model(_warehouse(args), cutoff)} now serves")
+    inputs = Inputs(_session(args), args.data)
+    version = forecasts.train_live_model(_warehouse(args), cutoff, inputs.carparks, inputs.stations)
+    print(f"version {version} now serves")
 
 
 def _session(args: Arguments) -> SparkSession:
@@ -192,6 +201,8 @@ _OPTIONS = {
     "--lake": {"help": "a folder with <dataset>_<slot>.csv files at any depth"},
     "--start": {"type": _slot, "help": "the first slot, like 20200125T030000"},
     "--end": {"type": _slot, "help": "the last slot"},
+    "--enforce": {"action": "store_true", "help": "stop the daily table at a failed count check"},
+    "--keep-history": {"action": "store_true", "help": "store what reports and forecasts read"},
     "--url": {"required": True, "help": "a JDBC URL"},
     "--inbox": {"required": True, "action": "append", "help": "one for each input of the stream"},
     "--every": {"help": "keep running, with a batch this often, like '10 minutes'"},
@@ -208,7 +219,8 @@ _COMMANDS = {
     "list": (_list, ""),
     "query": (_query, "name --data --master --output"),
     "reset": (_reset, "--warehouse --master --output"),
-    "run": (_run, "--data --warehouse --start --end --master --output"),
+    "run": (_run, "--data --warehouse --start --end --enforce --keep-history --master --output"),
+    "summarise": (_summarise, "fact --warehouse --master --output"),
     "backfill": (_backfill, "--data --warehouse --start --end --master --output"),
     "rebuild": (_rebuild, "--warehouse --lake --master --output"),
     "load-days": (_load_days, "--folder --warehouse --master --output"),
@@ -219,7 +231,7 @@ _COMMANDS = {
     "poll": (_poll, "--warehouse --area --feeds-url --register-url --start --end --master"),
     "pull-days": (_pull_days, "--warehouse --area --date --feeds-url --master --output"),
     "select-model": (_select_model, "--data --warehouse --master --output"),
-    "train-live": (_train_live, "--warehouse --end --master"),
+    "train-live": (_train_live, "--data --warehouse --end --master"),
 }
 
 

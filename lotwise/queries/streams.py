@@ -1,26 +1,39 @@
 """The streams, run over the whole history in several batches with a restart after each."""
 
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.operators.dimensions import as_entities
+from lotwise.functions import clock
+from lotwise.operators.dimensions import as_entities, with_carpark_details
 from lotwise.operators.quality import require_rows
 from lotwise.operators.rows import union_labelled
 from lotwise.plans.facts import as_measures
-from lotwise.queries import CUTOFF, two_deliveries
+from lotwise.queries import CUTOFF
 from lotwise.runtime import run_together
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import alerts, availability, dimensions, forecasts, ingest, weather
 from lotwise.streaming.replay import deliver, replay
 from lotwise.warehouse import Warehouse, star
 
+# When the forecast stream gets its second model.
+RETRAINING = datetime(2020, 1, 4)
+
+
+def streaming_warehouse_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole warehouse live, and return its daily table with addresses and capacities."""
+    warehouse = Warehouse.scratch(spark)
+    replay(ingest.INGEST, warehouse, Inputs(spark, data_dir).responses, arrival="fetched_at")
+    daily, carparks = map(warehouse.table, (star.DAILY_CARPARK_STATS, star.CARPARK))
+    return with_carpark_details(daily.rows(), carparks.rows())
+
 
 def incremental_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn arriving responses into the three facts, each request exactly once."""
     warehouse = Warehouse.scratch(spark)
-    replay(ingest.INGEST, warehouse, Inputs(spark, data_dir).responses, arrival="fetched_at")
+    replay(ingest.FACTS, warehouse, Inputs(spark, data_dir).responses, arrival="fetched_at")
     stored = {
         fact.feed: as_measures(warehouse.table(fact.spec).read(), fact, "slot")
         for fact in star.FACTS
@@ -45,10 +58,8 @@ def streaming_dimension_refresh(spark: SparkSession, data_dir: str) -> DataFrame
         partial(scattered, dimensions.CARPARKS, warehouse, inputs.carparks),
         partial(scattered, dimensions.STATIONS, warehouse, inputs.stations),
     )
-    stored = {
-        spec.name: as_entities(warehouse.table(spec).read())
-        for spec in (star.CARPARK, star.WEATHER_STATIONS)
-    }
+    specs = {"carpark": dimensions.LIVE_CARPARKS.spec, "weather_stations": star.WEATHER_STATIONS}
+    stored = {name: as_entities(warehouse.table(spec).read()) for name, spec in specs.items()}
     return union_labelled("dimension", stored)
 
 
@@ -102,10 +113,13 @@ def streaming_weather_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_forecast_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score snapshots as they arrive after the cutoff, and return the coming hour's forecasts."""
+    """Forecast the hour after each arriving snapshot, with a model that is retrained on the way."""
     inputs, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark)
-    history, live = zip(*map(two_deliveries, (inputs.availability, inputs.rainfall)), strict=True)
-    deliver(forecasts.SCORING, warehouse, *history)
-    forecasts.train_live_model(warehouse, CUTOFF)
-    replay(forecasts.SCORING, warehouse, *live, batches=2)
-    return warehouse.table(forecasts.COMING_HOUR).rows()
+    waiting = inputs.availability, inputs.rainfall
+    for cutoff in (CUTOFF, RETRAINING):
+        has_arrived = F.col("loaded_at") < clock.at(cutoff)
+        deliver(forecasts.SCORING, warehouse, *(rows.where(has_arrived) for rows in waiting))
+        waiting = [rows.where(~has_arrived) for rows in waiting]
+        forecasts.train_live_model(warehouse, cutoff, inputs.carparks, inputs.stations)
+    deliver(forecasts.SCORING, warehouse, *waiting)
+    return forecasts.stored_forecasts(warehouse)

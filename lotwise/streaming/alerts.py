@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import clock
 from lotwise.operators import series
-from lotwise.operators.rows import first_per, overall, time_span
+from lotwise.operators.rows import overall, time_span
+from lotwise.plans.incremental import exchange
 from lotwise.runtime import checkpoint
-from lotwise.streaming.job import StreamJob, append_batch, arrivals_table, dates_from
+from lotwise.streaming.job import StreamJob, append_batch, arrivals_table, dates_from, rows_since
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns
 
 # The percentages of free lots at which an alert is raised and cleared. The band between them
@@ -26,6 +27,11 @@ ALERT_LOG = TableSpec(
     ),
     by_date("date_time"),
 )
+# The carparks whose alert is open, and those that the last batch touched. A row remembers the state
+# from which that batch began, in case the batch is delivered again.
+OPEN_ALERTS = TableSpec(
+    "state/open_alerts", columns("carpark_id string, alert string, before string, batch_id bigint")
+)
 
 # A row is a stretch of regular reports and the pause after it, filed under the date on which the
 # pause ends. Pauses that have not ended are in the null partition, which every batch revises.
@@ -39,8 +45,8 @@ SILENCES = TableSpec(
 )
 
 
-def alert_events(points: DataFrame, earlier_log: DataFrame) -> DataFrame:
-    """The points at which an alert is raised or cleared, carrying on from ``earlier_log``.
+def alert_events(points: DataFrame, states: DataFrame) -> DataFrame:
+    """The points at which an alert is raised or cleared, from each carpark's state ``before``.
 
     Only points outside the band can change the state. Among those, an event is simply a point on
     the other side than the one before it.
@@ -50,30 +56,49 @@ def alert_events(points: DataFrame, earlier_log: DataFrame) -> DataFrame:
         free_percent >= capacity * CLEAR_AT_PERCENT, "cleared"
     )
     decisive = points.withColumn("alert", side).where(F.col("alert").isNotNull())
-    carried = first_per(earlier_log, ["carpark_id"], [F.desc("date_time")])
-    candidates = decisive.select(*ALERT_LOG.columns, F.lit(True).alias("is_new")).unionByName(
-        carried.select(*ALERT_LOG.columns, F.lit(False).alias("is_new"))
-    )
-    before = F.lag("alert", default="cleared").over(series.in_time_order("carpark_id"))
-    changes = candidates.withColumn("changes", F.col("alert") != before)
-    return changes.where("is_new AND changes").select(*ALERT_LOG.columns)
+    started = decisive.join(states.select("carpark_id", "before"), "carpark_id")
+    before = F.coalesce(F.lag("alert").over(series.in_time_order("carpark_id")), "before")
+    changes = started.withColumn("changes", F.col("alert") != before)
+    return changes.where("changes").select(*ALERT_LOG.columns)
 
 
 def _absorb_into_alerts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    """Work out the log anew from the batch's earliest slot, and keep everything before it."""
-    reports, log = warehouse.table(CAR_REPORTS), warehouse.table(ALERT_LOG)
-    slots = append_batch(reports, series.car_reports(batch), batch_id)
-    if not slots:
+    """Work out the log anew for the batch's carparks, each from its own earliest new report."""
+    reports, log, known = map(warehouse.table, (CAR_REPORTS, ALERT_LOG, OPEN_ALERTS))
+    arrived = series.car_reports(batch)
+    if not append_batch(reports, arrived, batch_id):
         return
-    is_settled = F.col("date_time") < clock.at(min(slots))
-    dates = dates_from(reports, min(slots).date())
+    starts = checkpoint(arrived.groupBy("carpark_id").agg(F.min("date_time").alias("since")))
+    old = checkpoint(rows_since(log, starts, "carpark_id"))
+    states = checkpoint(_states_before(starts, old, known.read(), batch_id))
+    new = checkpoint(alert_events(series.points(rows_since(reports, starts, "carpark_id")), states))
+
+    last = new.groupBy("carpark_id").agg(F.max_by("alert", "date_time").alias("alert"))
+    touched = states.join(last, "carpark_id", "left").withColumns(
+        {"alert": F.coalesce("alert", "before"), "batch_id": F.lit(batch_id)}
+    )
 
-    def corrected(stored: DataFrame) -> DataFrame:
-        points = series.points(reports.read(dates).where(~is_settled))
-        events = alert_events(points, log.read().where(is_settled))
-        return stored.where(is_settled).select(*events.columns).unionByName(events)
+    def updated(stored: DataFrame) -> DataFrame:
+        still_open = stored.where(F.col("alert") == "raised").join(states, "carpark_id", "anti")
+        return still_open.unionByName(touched)
 
-    log.rewrite(corrected, dates)
+    known.rewrite(updated)
+    exchange(log, old, new)
+
+
+def _states_before(
+    starts: DataFrame, later_events: DataFrame, known: DataFrame, batch_id: int
+) -> DataFrame:
+    """Events alternate, so the state at a time is the opposite of the next event, if any."""
+    following = later_events.groupBy("carpark_id").agg(F.min_by("alert", "date_time").alias("next"))
+    before = (
+        F.when(F.col("batch_id") == batch_id, F.col("before"))
+        .when(F.col("next") == "raised", "cleared")
+        .when(F.col("next") == "cleared", "raised")
+        .otherwise(F.coalesce("alert", F.lit("cleared")))
+    )
+    joined = starts.join(following, "carpark_id", "left").join(known, "carpark_id", "left")
+    return joined.select("carpark_id", before.alias("before"))
 
 
 def merge_stretches(stretches: DataFrame) -> DataFrame:

@@ -8,25 +8,35 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import clock
 from lotwise.operators.dimensions import station_rows
-from lotwise.operators.rows import latest_snapshot
+from lotwise.operators.rows import latest_snapshot, overall, union_all
 from lotwise.plans.dimensions import replace_dimension
 from lotwise.runtime import run_together
 from lotwise.streaming.job import BATCH_LINEAGE, StreamJob
-from lotwise.warehouse import TableSpec, Warehouse, star
+from lotwise.warehouse import Warehouse, star
 
 UNIDENTIFIED_STATIONS = replace(star.STAGING_STATIONS, name="quarantine/unidentified_stations")
+# Register snapshots carry no capacities, so their stream must not overwrite ``carpark``.
+LIVE_CARPARKS = replace(
+    star.CARPARK_DIMENSION, spec=replace(star.STAGING_CARPARKS, name="live_carpark")
+)
 
 
 def _newest_snapshot(
-    warehouse: Warehouse, staging: TableSpec, batch: DataFrame, batch_id: int
+    warehouse: Warehouse, dimension: star.Dimension, batch: DataFrame, batch_id: int
 ) -> DataFrame | None:
     """Add a batch to the snapshot being collected; returns it, or ``None`` if nothing changes."""
-    lineage = {**staging.lineage, **BATCH_LINEAGE}
-    collected = warehouse.table(replace(staging, name=f"state/{staging.name}", lineage=lineage))
+    spec = dimension.spec
+    lineage = {**spec.lineage, **BATCH_LINEAGE}
+    collected = warehouse.table(replace(spec, name=f"state/{spec.name}", lineage=lineage))
     arrived = batch.withColumn("batch_id", F.lit(batch_id))
+    current = warehouse.table(spec).read().withColumn("batch_id", F.lit(-1))
 
     def newest(stored: DataFrame) -> DataFrame:
-        return latest_snapshot(stored.where(F.col("batch_id") != batch_id).unionByName(arrived))
+        # Another job may have moved the dimension past what this stream has seen.
+        seen = overall(stored, F.max("slot"))
+        foreign = current.where(seen.isNull() | (F.col("slot") > seen))
+        earlier = stored.where(F.col("batch_id") != batch_id)
+        return latest_snapshot(union_all([earlier, foreign, arrived]))
 
     if newest(collected.read()).where(F.col("batch_id") == batch_id).isEmpty():
         return None
@@ -35,14 +45,13 @@ def _newest_snapshot(
 
 
 def _absorb_carparks(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    snapshot = _newest_snapshot(warehouse, star.STAGING_CARPARKS, batch, batch_id)
+    snapshot = _newest_snapshot(warehouse, LIVE_CARPARKS, batch, batch_id)
     if snapshot is not None:
-        rows = snapshot.withColumn("total_lots", F.lit(None))
-        replace_dimension(warehouse, star.CARPARK_DIMENSION, snapshot, rows)
+        replace_dimension(warehouse, LIVE_CARPARKS, snapshot, snapshot)
 
 
 def _absorb_stations(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
-    snapshot = _newest_snapshot(warehouse, star.STAGING_STATIONS, batch, batch_id)
+    snapshot = _newest_snapshot(warehouse, star.STATION_DIMENSION, batch, batch_id)
     if snapshot is not None:
         rows, unidentified = station_rows(snapshot), snapshot.where(F.col("station_id").isNull())
         run_together(

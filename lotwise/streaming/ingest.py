@@ -11,7 +11,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotwise.operators.quality import require_rows
 from lotwise.operators.rows import union_labelled
+from lotwise.plans import checks, schedule, summaries
 from lotwise.plans.facts import load_report, store_slots
 from lotwise.plans.landing import quarantine_responses
 from lotwise.runtime import cached, for_each, run_together
@@ -27,25 +29,43 @@ BATCH_REPORT = TableSpec(
 )
 
 
-def _absorb(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+def _absorb_into_warehouse(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Do all that a scheduled run does, for the slots of one batch."""
+    slots = archive.slots_of(batch)
+    if not slots:
+        return
+    # A response that is archived twice counts once, so a repeated append is harmless.
+    warehouse.table(RECEIVED).append(batch)
+    loaded = schedule.load_slots(_received(warehouse, slots), warehouse, keep_history=True)
+    run_together(
+        warehouse.spark,
+        partial(checks.record_checks, warehouse, loaded),
+        partial(_report, warehouse, dict.fromkeys(star.FACTS, slots), batch_id),
+    )
+    summaries.refresh_daily_carpark_stats(warehouse, loaded)
+
+
+def _absorb_into_facts(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
+    """Load only the facts and the time table, without landing CSV."""
     asked = archive.with_slot(batch.select("feed", "slot_key").distinct()).collect()
     if not asked:
         return
-    # A response that is archived twice counts once, so a repeated append is harmless.
     warehouse.table(RECEIVED).append(batch)
     slots = {fact: [row.slot for row in asked if row.feed == fact.feed] for fact in star.FACTS}
-    due = [fact for fact in star.FACTS if slots[fact]]
-    counts = for_each(warehouse.spark, due, lambda fact: _reload(warehouse, fact, slots[fact]))
-    report = union_labelled("fact", {fact.name: totals for fact, totals in counts.items()})
-    stamped = report.withColumn("batch_id", F.lit(batch_id))
-    warehouse.table(BATCH_REPORT).rewrite(lambda _: stamped, [batch_id])
-
-
-def _reload(warehouse: Warehouse, fact: star.Fact, slots: list[datetime]) -> DataFrame:
-    """Load some slots of a fact from all that was received, and return their total counts."""
-    dataset, dates = datasets.OF_FACT[fact], {slot.date() for slot in slots}
-    received = archive.select_responses(warehouse.table(RECEIVED).read(dates), [fact.feed])
-    with cached(archive.screen(archive.in_slots(received, slots), dataset.listing)) as screened:
+    due = {fact: own for fact, own in slots.items() if own}
+    for_each(warehouse.spark, due, lambda fact: _reload(warehouse, fact, due[fact]))
+    _report(warehouse, due, batch_id)
+
+
+def _received(warehouse: Warehouse, slots: list[datetime]) -> DataFrame:
+    return archive.in_slots(warehouse.table(RECEIVED).read({slot.date() for slot in slots}), slots)
+
+
+def _reload(warehouse: Warehouse, fact: star.Fact, slots: list[datetime]) -> None:
+    """Load some slots of a fact from all that was received."""
+    dataset = datasets.OF_FACT[fact]
+    received = archive.select_responses(_received(warehouse, slots), [fact.feed])
+    with cached(archive.screen(received, dataset.listing)) as screened:
         rows = archive.accepted_rows(screened, dataset.listing)
         staged = rows.toDF(*dataset.staging.columns, "slot")
         run_together(
@@ -53,13 +73,28 @@ def _reload(warehouse: Warehouse, fact: star.Fact, slots: list[datetime]) -> Dat
             partial(quarantine_responses, warehouse, fact.feed, screened, slots),
             partial(store_slots, warehouse, fact, staged, slots),
         )
-    checks = warehouse.table(load_report(fact)).read_at("slot", slots)
+
+
+def _report(warehouse: Warehouse, slots: dict[star.Fact, list[datetime]], batch_id: int) -> None:
+    """Store the total counts of each fact's slots under the number of the batch."""
     totals = [F.sum(name).alias(name) for name in ("staged_rows", "stored_rows")]
-    return checks.agg(F.lit(len(slots)).alias("slots"), *totals).fillna(0)
+    counts = {
+        fact.name: warehouse.table(load_report(fact))
+        .read_at("slot", own)
+        .agg(F.lit(len(own)).alias("slots"), *totals)
+        for fact, own in slots.items()
+    }
+    report = union_labelled("fact", counts).fillna(0).withColumn("batch_id", F.lit(batch_id))
+    warehouse.table(BATCH_REPORT).rewrite(lambda _: report, [batch_id])
+
+
+def _require_daily_rows(warehouse: Warehouse) -> None:
+    require_rows(warehouse.table(star.DAILY_CARPARK_STATS).rows(), star.DAILY_CARPARK_STATS.name)
 
 
 def _fact_feeds(responses: DataFrame) -> DataFrame:
     return archive.select_responses(responses, [fact.feed for fact in star.FACTS])
 
 
-INGEST = StreamJob("ingest", _absorb, _fact_feeds)
+INGEST = StreamJob("ingest", _absorb_into_warehouse, verify=_require_daily_rows)
+FACTS = StreamJob("facts", _absorb_into_facts, _fact_feeds)

@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from lotwise.functions import clock
+from lotwise.operators.joins import lookup
 from lotwise.operators.rows import distinct_slots
 from lotwise.warehouse import Table, TableSpec, Warehouse, by_date, columns
 
@@ -26,13 +28,14 @@ class StreamJob:
     """A stream that keeps tables of a warehouse current.
 
     ``prepare`` turns the arriving streams into one. ``absorb`` is then called with the
-    warehouse, each batch and the batch's number.
+    warehouse, each batch and the batch's number. ``verify`` may raise once the job has ended.
     """
 
     name: str
     absorb: Callable[[Warehouse, DataFrame, int], None]
     prepare: Callable[..., DataFrame] = lambda arrivals: arrivals
     output_mode: str = "append"
+    verify: Callable[[Warehouse], object] = lambda warehouse: None
 
     def start(
         self, warehouse: Warehouse, *arrivals: DataFrame, every: str | None = None
@@ -80,3 +83,16 @@ def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[datetime]:
 def dates_from(table: Table, first: date) -> list[date]:
     """The table's date partitions from ``first`` on."""
     return [day for day in table.partitions() if day and day >= first]
+
+
+def rows_since(table: Table, starts: DataFrame, key: str, time: str = "date_time") -> DataFrame:
+    """For each ``key`` in ``starts``, its rows whose ``time`` is its own ``since`` or later.
+
+    The table must be partitioned by the date of ``time``. Earlier dates are not opened, and the
+    scan skips what lies outside the range of the keys.
+    """
+    earliest, least, greatest = starts.agg(F.min("since"), F.min(key), F.max(key)).first()
+    stored = table.read(dates_from(table, earliest.date()))
+    stored = stored.where(F.col(key).between(least, greatest) & (F.col(time) >= clock.at(earliest)))
+    own = lookup(stored, starts.select(key, "since"), [key], "inner")
+    return own.where(F.col(time) >= F.col("since")).select(*table.spec.columns)

@@ -62,3 +62,4 @@ def _run(job: StreamJob, warehouse: Warehouse, deliveries: Sequence[Sequence[Dat
             Folder(spark, inbox).take_in(next(parcels))
             arrivals.append(watch(spark, inbox, rows.schema))
         job.start(warehouse, *arrivals).awaitTermination()
+    job.verify(warehouse)

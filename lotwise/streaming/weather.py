@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from lotwise.analytics import weather
 from lotwise.functions import clock
 from lotwise.operators.rows import time_span, union_labelled
-from lotwise.plans.incremental import insert_missing
+from lotwise.plans.incremental import exchange, insert_missing
 from lotwise.runtime import checkpoint
-from lotwise.streaming.job import StreamJob, arrivals_table, dates_from
+from lotwise.streaming.job import StreamJob, arrivals_table, rows_since
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns, star
 
 MATCH_TOLERANCE = timedelta(minutes=20)
@@ -47,21 +47,18 @@ def _absorb_distinct(warehouse: Warehouse, batch: DataFrame, _: int) -> None:
 
 
 def _absorb_into_spells(warehouse: Warehouse, wet: DataFrame, _: int) -> None:
-    """Recompute the spells that end late enough for the batch to extend or merge them."""
-    span = time_span(wet)
-    if not span:
+    """Recompute the spells of the batch's stations that end late enough to be extended."""
+    arrivals = checkpoint(wet.groupBy("station_id").agg(F.min("date_time").alias("start_time")))
+    if arrivals.isEmpty():
         return
     # Spells ignore repeated readings, so a repeated append is harmless.
-    readings = warehouse.table(WET_READINGS)
+    readings, spells = warehouse.table(WET_READINGS), warehouse.table(SPELLS)
     readings.append(wet)
-    first_date = (min(span) - weather.SPELL_BREAK).date()
-
-    def recomputed(stored: DataFrame) -> DataFrame:
-        begun = stored.agg(F.min(F.to_date("start_time"))).first()[0] or first_date
-        spells = weather.rain_spells(readings.read(dates_from(readings, min(begun, first_date))))
-        return spells.where(F.to_date("end_time") >= first_date)
-
-    warehouse.table(SPELLS).rewrite(recomputed, dates_from(readings, first_date))
+    reach = arrivals.withColumn("since", F.col("start_time") - weather.SPELL_BREAK)
+    old = checkpoint(rows_since(spells, reach, "station_id", "end_time"))
+    beginnings = arrivals.unionByName(old.select(*arrivals.columns)).groupBy("station_id")
+    starts = beginnings.agg(F.min("start_time").alias("since"))
+    exchange(spells, old, weather.rain_spells(rows_since(readings, starts, "station_id")))
 
 
 def _matchable(rainfall: DataFrame, temperature: DataFrame) -> DataFrame:

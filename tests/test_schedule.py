@@ -5,10 +5,11 @@ from datetime import date
 
 import pytest
 
+from lotwise.cli import main
 from lotwise.operators.quality import QualityError
-from lotwise.plans import dimensions, facts, landing, maintenance, rebuild, schedule
+from lotwise.plans import checks, dimensions, facts, landing, maintenance, rebuild, schedule
 from lotwise.sources import archive, datasets
-from lotwise.warehouse import Warehouse, star
+from lotwise.warehouse import Table, Warehouse, star
 from tests.faults import Stopped, stop_before_append
 from tests.payloads import availability, register, response, weather
 from tests.support import assert_rows, bag, data_files, frame, time
@@ -226,3 +227,49 @@ def test_the_snapshot_source_selects_feeds_and_slots(responses):
     assert_rows(answer, [("2019-08-25T03:10:00", 3, 3)])
     with pytest.raises(ValueError, match="unknown feed snow"):
         archive.scan_snapshots(responses, ["snow"])
+
+
+def test_a_backfill_of_one_day_opens_only_that_date(responses, loaded, monkeypatch):
+    scan, opened = Table._scan, []
+
+    def noting(table, partitions):
+        if table.spec.name in {fact.name for fact in star.FACTS}:
+            opened.append(partitions)
+        return scan(table, partitions)
+
+    monkeypatch.setattr(Table, "_scan", noting)
+    copy = Warehouse(loaded.spark, f"{loaded.location}-facts")
+    shutil.copytree(loaded.location, copy.location, ignore=shutil.ignore_patterns("daily_*"))
+    schedule.backfill(responses, copy, time("2020-08-25 00:00"), time("2020-08-25 23:50"))
+    assert opened and all(partitions == {date(2020, 8, 25)} for partitions in opened)
+
+
+def test_a_stored_weather_fact_is_summarised_by_name(loaded):
+    assert main(["summarise", "temperature_events", "--warehouse", loaded.location]) == 0
+    summary = loaded.table(star.DAILY_SUMMARIES[star.TEMPERATURE]).rows()
+    assert_rows(summary, [(8, 25, "ST1", 27.0, 27.0, 27.0), (None, None, "ST1", 29.0, 29.0, 29.0)])
+
+
+def test_an_enforced_failure_holds_the_daily_table_until_it_is_mended(
+    spark, responses, warehouse, tmp_path
+):
+    responses.write.parquet(str(tmp_path / "feed_responses.parquet"))
+    assert main(["run", "--enforce", "--data", str(tmp_path), "--warehouse", warehouse.location])
+    report, daily = map(warehouse.table, (checks.SLOT_CHECKS, star.DAILY_CARPARK_STATS))
+    assert_rows(report.rows().where("NOT passed"), [("temperature", AT_NEXT, 1, 0, False, False)])
+
+    with pytest.raises(QualityError, match="count check"):
+        schedule.run_schedule(responses, warehouse, time("2020-01-01 00:00"), enforcing=True)
+    assert bag(report.rows().where("published"), "slot") == {(AT_REFRESH,): 3}
+    assert_rows(daily.rows().where("carpark_id = 'CPA'"), [(8, 25, "CPA", 10, 3, 6)])
+
+    on_time = response(20, "temperature", NEXT, weather([("2019-08-25T03:10:00", {"ST1": 29})]))
+    mended = responses.union(frame(spark, "feed_responses", [on_time]))
+    assert_rows(schedule.run_schedule(mended, warehouse, AT_NEXT, AT_NEXT, enforcing=True), DAILY)
+
+
+def test_a_register_that_repeats_an_id_fails_an_enforced_check(spark, warehouse):
+    twice = response(1, "datastore", REFRESH, register(RECORDS * 2))
+    dimensions.refresh_carparks(frame(spark, "feed_responses", [twice]), warehouse)
+    with pytest.raises(QualityError, match="count check of carpark"):
+        checks.enforce_checks(warehouse)

@@ -6,13 +6,16 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lotwise.analytics.local_weather import hourly_conditions
+from lotwise.operators.quality import QualityError
 from lotwise.plans import landing
+from lotwise.sources.inputs import Inputs
 from lotwise.streaming import alerts, availability, dimensions, ingest, weather
 from lotwise.streaming.replay import deliver
 from lotwise.warehouse import star
 from tests import payloads
 from tests.faults import Stopped, stop_during_swap
-from tests.support import assert_rows, data_files, frame, time
+from tests.support import assert_rows, bag, data_files, frame, time
 
 MIDNIGHT = time("2020-01-01 00:00")
 
@@ -54,9 +57,9 @@ def test_a_newer_answer_replaces_loaded_rows_and_an_older_one_does_not(send, war
         body = payloads.availability("", {area: [("C", free, 9)]})
         return payloads.response(number, "availability", "20200101T000000", body, area=area)
 
-    send(ingest.INGEST, feed_responses=[answer(2, "a", 1), answer(3, "b", 2), answer(4, "c", 3)])
+    send(ingest.FACTS, feed_responses=[answer(2, "a", 1), answer(3, "b", 2), answer(4, "c", 3)])
     late = [answer(1, "a", 7), answer(5, "b", 8), answer(6, "c", "n/a")]
-    send(ingest.INGEST, twice=True, feed_responses=late)
+    send(ingest.FACTS, twice=True, feed_responses=late)
 
     stored = warehouse.table(star.AVAILABILITY.spec).rows()
     assert_rows(stored, [(MIDNIGHT, "a", 1), (MIDNIGHT, "b", 8)])
@@ -67,6 +70,81 @@ def test_a_newer_answer_replaces_loaded_rows_and_an_older_one_does_not(send, war
     assert_rows(batches.select("batch_id", "staged_rows", "stored_rows"), [(0, 3, 3), (1, 2, 2)])
 
 
+def test_arriving_responses_reach_the_daily_table_dimensions_and_reports(spark, send, warehouse):
+    january, february = "20200125T030000", "20200225T030000"
+    hour = time("2020-01-25 03:00")
+    sky = payloads.weather([("2020-01-25T03:00:00+08:00", {"W": 30})], [("W", "Pier", 1, 2)])
+    bodies = [
+        ("availability", january, payloads.availability("", {"A": [("C", 2, 8)]})),
+        ("temperature", january, sky),
+        ("humidity", january, sky),
+        ("datastore", january, payloads.register([("A", "Old Road", 1, 2)])),
+        ("datastore", february, payloads.register([("A", "New Road", 1, 2)])),
+        ("datastore", february, payloads.register([("A", "Taken back", "n/a", 2)])),
+    ]
+    responses = [payloads.response(number, *body) for number, body in enumerate(bodies)]
+    send(ingest.INGEST, feed_responses=responses[:-1])
+    assert bag(warehouse.table(star.CARPARK).rows(), "carpark_location") == {("New Road",): 1}
+    send(ingest.INGEST, feed_responses=[responses[-1], responses[0]])
+
+    assert_rows(warehouse.table(star.DAILY_CARPARK_STATS).rows(), [(1, 25, "A", 2, 2, 2)])
+    assert_rows(warehouse.table(star.CARPARK).rows(), [("A", "Old Road", 2.0, 1.0, 8)])
+    assert_rows(warehouse.table(star.WEATHER_STATIONS).rows(), [("W", "Pier", 1.0, 2.0)])
+    kept = Inputs(spark, warehouse.location)
+    hours = hourly_conditions(kept.availability, kept.carparks, kept.temperature, kept.rainfall)
+    assert_rows(hours, [("A", hour, 1, hour, 0.75, "Old Road", 30.0, None)])
+
+
+def test_an_ingest_that_ends_without_daily_rows_fails(send):
+    with pytest.raises(QualityError, match="no rows"):
+        send(ingest.INGEST, feed_responses=[])
+
+
+def test_a_batch_leaves_the_files_of_other_days_alone(send, warehouse):
+    table = warehouse.table(availability.DAILY_TABLE)
+    send(availability.DAILY_STATS, staged_availability=[report(0), report(24 * 60)])
+    before = data_files(table.path)
+    send(availability.DAILY_STATS, staged_availability=[report(10)])
+    assert {file.parent.name for file in before & data_files(table.path)} == {"month_day=102"}
+
+
+def test_streamed_snapshots_respect_dimensions_that_a_batch_job_filled(spark, send, warehouse):
+    old, new = time("2019-01-25 03:00"), time("2020-02-25 03:00")
+    stations, carparks = map(warehouse.table, (star.WEATHER_STATIONS, star.CARPARK))
+    stations.replace(frame(spark, "staged_stations", [("A", None, 1.0, 2.0, new)]))
+    register = frame(spark, "staged_carparks", [("A", None, 1.0, 2.0, new)])
+    carparks.replace(register.selectExpr("*", "9 AS total_lots"))
+
+    send(dimensions.CARPARKS, staged_carparks=[("B", None, 1.0, 2.0, old)])
+    assert_rows(carparks.rows(), [("A", None, 1.0, 2.0, 9)])
+    for slot, expected in ((old, [("A",)]), (new, [("A",), ("B",)])):
+        send(dimensions.STATIONS, staged_stations=[("B", None, 1.0, 2.0, slot)])
+        assert_rows(stations.rows().select("station_id"), expected)
+
+
+def test_a_late_report_rewrites_only_dates_whose_alerts_change(send, warehouse):
+    log, day = warehouse.table(alerts.ALERT_LOG), 24 * 60
+    send(alerts.FULL_ALERTS, staged_availability=[report(n * day, 50 * (n % 2)) for n in range(3)])
+    before = data_files(log.path)
+    send(alerts.FULL_ALERTS, staged_availability=[report(-10, 0, "B"), report(10, 1)])
+    assert before <= data_files(log.path) and log.rows().count() == 4
+
+
+def test_an_alert_that_a_late_report_takes_back_can_be_raised_again(send, warehouse):
+    send(alerts.FULL_ALERTS, staged_availability=[report(0, 0)])
+    send(alerts.FULL_ALERTS, twice=True, staged_availability=[report(0, 20)])
+    send(alerts.FULL_ALERTS, staged_availability=[report(10, 0)])
+    assert_rows(warehouse.table(alerts.ALERT_LOG).rows(), [("A", minute(10), "raised", 0, 100)])
+
+
+def test_late_rain_leaves_the_spells_of_other_stations_alone(send, warehouse):
+    spells = warehouse.table(weather.SPELLS)
+    send(weather.RAIN_SPELLS, staged_rainfall=[reading(n * 24 * 60, 1.0) for n in range(3)])
+    before = data_files(spells.path)
+    send(weather.RAIN_SPELLS, staged_rainfall=[reading(-10, 1.0, "X")])
+    assert before <= data_files(spells.path) and spells.rows().count() == 4
+
+
 def test_a_late_row_reweights_other_carparks_across_years(send, warehouse):
     a_year_earlier = -365 * 24 * 60
     first = [report(a_year_earlier, 10), report(0, 40), report(-10, 5)]
