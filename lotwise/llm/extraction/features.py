@@ -56,6 +56,7 @@ def describe(page: Page) -> list[list[str]]:
             [
                 "bias",
                 f"tag:{element.tag}",
+                f"path:{container.tag}/{element.tag}",
                 *inherited,
                 *(f"not {landmark}" for landmark in present - inherited),
                 f"length:{min(len(text).bit_length(), 10)}",
@@ -84,7 +85,7 @@ def _story(page: Page, prose: Counter) -> tuple[int, Element | None]:
                 story = _container(heading)
                 if story.tag in ("header", "hgroup"):
                     story = _container(story)
-                if prose[story] > prose[heading] + _MOTTO:
+                if story.tag in ("article", "main") or prose[story] > prose[heading] + _MOTTO:
                     return place, story
     return 0, None
 

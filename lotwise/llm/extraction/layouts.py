@@ -158,6 +158,7 @@ class Composer:
 
     def _prose(self) -> str:
         text = self._words(1, self._random.choice([4, 20, 60, 150]))
+        text += " cookies" * self._chance(0.02)
         linked = self._some(lambda: f" {self._link()}{self._words(2, 20)}", 0.15)
         return f"<{self._paragraph}>{text}{linked}{'.' * self._chance(0.85)}</{self._paragraph}>"
 
