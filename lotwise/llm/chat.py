@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwise.llm.batches import arrow_schema, batched_rows, rows_of
+from lotwise.llm.tables import stored
+from lotwise.operators.joins import join_on
 
 _SAMPLES = (
     "conv_id long, part long, sample long, text string, rewritten boolean, turns array<struct<"
@@ -128,18 +130,18 @@ def format_conversations(
     ``turns`` with their spans. ``loss`` marks the content of ``trained_roles``. Every turn is
     listed in exactly one sample.
 
-    A conversation is rendered in parts of ``part_turns`` turn numbers, so a very long one spreads
-    over tasks and costs linear time. Null roles and texts are empty. Turns without a number come
-    last, in a part of their own. Equal numbers are ordered by role and text, and repeated rows
-    stay. Rows with a null id form one conversation. Other columns are ignored, and no rows give no
-    rows.
+    A conversation of more than ``part_turns`` turns is rendered in parts of so many turn numbers,
+    so that it spreads over tasks and costs linear time. Null roles and texts are empty. Turns
+    without a number come last, equal numbers are ordered by role and text, and repeated rows stay.
+    Rows with a null id form one conversation. Other columns are ignored, and no rows give no rows.
     """
-    rows = turns.select(
-        F.col("conv_id").cast("long").alias("conv_id"),
-        F.expr(f"CAST(turn AS long) div {part_turns:d}").alias("part"),
-        "turn",
-        *(F.coalesce(name, F.lit("")).alias(name) for name in Turn._fields),
-    ).fillna(2**63 - 1, "part")
+    said = [F.coalesce(name, F.lit("")).alias(name) for name in Turn._fields]
+    turn = F.coalesce(F.col("turn").cast("long"), F.lit(2**63 - 1)).alias("turn")
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), turn, *said)
+    divided = stored(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
+    part = F.expr(f"if(count IS NULL, 0, turn div {part_turns:d})").alias("part")
+    rows = join_on(rows, divided, ["conv_id"], "left", nulls_match=True)
+    rows = rows.select("conv_id", part, "turn", *Turn._fields)
     fields = arrow_schema(_SAMPLES)
 
     def samples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

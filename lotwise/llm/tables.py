@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from importlib.resources import files
 from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,6 +28,11 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return tune(spark).read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
+def defining_sql(query: Callable) -> str:
+    """DuckDB SQL over the input tables that gives the rows of ``query``, where SQL can."""
+    return (files("lotwise.llm") / "sql" / f"{query.__name__}.sql").read_text()
+
+
 def ids_and_texts(docs: DataFrame) -> DataFrame:
     """Just ``doc_id`` and ``text``, so that no other column can clash. A null text is empty."""
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))

@@ -57,6 +57,12 @@ def test_a_template_that_rewrites_history_gives_several_samples(spark):
     assert [turn.loss for turn in second.turns] == [False, True]
 
 
+def test_a_short_conversation_is_one_sample_however_its_turns_are_numbered(spark):
+    rows = [(1, None, "user", "c"), (1, 10**12, "assistant", "b"), (1, -7, "user", "a")]
+    (sample,) = format_conversations(frame(spark, TURNS, rows)).collect()
+    assert contents(sample.text, sample.turns) == ["a", "b", "c"]
+
+
 def digest_row(conv_id, turns):
     said = "".join(f"{role}\n{text}\n" for role, text in turns)
     loss = "".join(text for role, text in turns if role == "assistant")

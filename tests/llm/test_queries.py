@@ -1,7 +1,6 @@
 """The reports on the sample tables, and the pipeline on a corpus with planted cases."""
 
 from collections import defaultdict
-from importlib.resources import files
 
 import duckdb
 import numpy as np
@@ -11,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from lotwise.llm import queries
-from lotwise.llm.tables import SCHEMAS
+from lotwise.llm.tables import SCHEMAS, defining_sql
 from lotwise.llm.tokens import Vocabulary
 from tests.llm.corpus import prose
 from tests.support import arrow_table, assert_same_table, data_folder
@@ -23,8 +22,7 @@ def test_a_report_equals_its_sql(spark, query):
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{folder}/{table}.parquet'")
-        sql = (files("lotwise.llm") / "sql" / f"{query.__name__}.sql").read_text()
-        expected = pa.table(connection.sql(sql))
+        expected = pa.table(connection.sql(defining_sql(query)))
     assert_same_table(query(spark, folder).toArrow(), expected)
 
 
