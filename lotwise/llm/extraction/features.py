@@ -51,6 +51,9 @@ def describe(page: Page) -> list[list[str]]:
     described = []
     for place, (text, element, link_chars) in enumerate(page.blocks):
         container, inherited = _container(element), ancestry[element]
+        if not inherited.isdisjoint(("in:furniture", "named:furniture")):
+            # Furniture gains nothing from lying inside the story.
+            inherited -= _LANDMARKS
         nearby = prose[container] + linked[container]
         described.append(
             [
@@ -105,6 +108,8 @@ def _ancestry(
         if element is story or element.tag == "main":
             # A wrapper with a name like "with-sidebar" says nothing about the story inside it.
             inherited -= {"named:furniture", "named:header"}
+            # Nor does a form around the whole page.
+            inherited -= {"in:form", "in:furniture"} if "in:form" in inherited else set()
         ancestry[element] = inherited | added if added else inherited
     return ancestry
 

@@ -87,7 +87,8 @@ class Composer:
     def _part(self, part: str, inner: str) -> str:
         tags, names = _PARTS[part]
         label = "main" if part == "story" else "other"
-        tag, name = "div", self._random.choice(names)
+        tag = self._random.choice(["div", "div", "div", "section" if "<" in inner else "p"])
+        name = self._random.choice(names)
         if self._style == "semantic" and tags:
             tag, name = self._random.choice(tags), name if self._chance(0.2) else ""
         elif self._style == "bare":
@@ -129,7 +130,8 @@ class Composer:
         heading = self._some(lambda: f"<h3>{self._words(1, 2)}</h3>", 0.7)
         if self._style != "bare" and self._chance(0.3):
             return self._part("comments", heading + self._paragraphs(1, 6, 3, 120))
-        return self._part("comments", heading + self._several(1, 5, comment))
+        thread = self._several(1, 5, comment)
+        return self._part("comments", heading + (f"<ol>{thread}</ol>" if tag == "li" else thread))
 
     def _form(self) -> str:
         inner = f"{self._paragraphs(0, 1, 4, 25)}<label>{self._words(1, 3)}</label><input>"

@@ -76,11 +76,12 @@ def test_blocks_of_held_out_layouts_are_labelled_rightly(extractor):
         f'<div class="user_comments"><p>{REMARK}<p>{REMARK}<p>{REMARK}</div>'
         "<form><label>Name</label><button>Send</button></form></div>",
         f"<body>{LINKS}<h1>Title</h1><p>{FIRST}<br>{SECOND}<div>&copy; Site</div>",
+        f"<form>{LINKS}<div><h1>Title</h1><p>{FIRST}<p>{SECOND}</div><footer>{REMARK}</form>",
         f"<div>{LINKS}</div><div><h1>Title</h1><div>{FIRST}</div><div>{SECOND}</div></div>"
         f"<div><div><b>ann</b><p>{REMARK}</div></div><div>All rights reserved.</div>",
         f"<table><tr><td>{LINKS}<td><h1>Title</h1><p>{FIRST}<p>{SECOND}<tr><td>&copy; Site</table>",
     ],
-    ids=["semantic", "named", "flat", "bare", "table"],
+    ids=["semantic", "named", "flat", "form", "bare", "table"],
 )
 def test_hand_written_layouts_lose_their_furniture(extractor, html):
     assert extractor.extract(html) == f"Title {FIRST} {SECOND}"
