@@ -48,6 +48,8 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Otherwise a hot key stays in one task if the next step reuses the join's partitioning.
         "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+        # Otherwise a task holds several copies of a 64 MB batch outside the heap.
+        "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
         # Otherwise listing the landing zone takes a task per slot.
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks),
     }
