@@ -67,7 +67,7 @@ def describe(texts: Texts, passage_words: int) -> tuple[np.ndarray, np.ndarray]:
         np.sqrt(np.diff(by_word) / passage_words),
         _root_shares((hashes % _WORD_BUCKETS).astype(np.int64), _WORD_BUCKETS, by_word),
     ]
-    return np.column_stack(features).astype(np.float32), bounds
+    return np.column_stack(features).astype(np.float16), bounds
 
 
 def _root_shares(classes: np.ndarray, count: int, bounds: np.ndarray) -> np.ndarray:

@@ -37,7 +37,7 @@ class QualityClassifier(NamedTuple):
     ) -> "QualityClassifier":
         """Learn from ``labels`` with ``doc_id`` and a ``quality`` of 0 or 1.
 
-        At most ``max_labels`` of them, chosen by a hash of the id, reach the fit, with about 600
+        At most ``max_labels`` of them, chosen by a hash of the id, reach the fit, with about 300
         bytes for each passage. Null labels, and labels without a document, teach nothing.
         """
         known = labels.select("doc_id", "quality").dropna()
@@ -53,7 +53,8 @@ class QualityClassifier(NamedTuple):
         bags = map_slices(labelled, described, schema, size=_SLICE_BYTES).toArrow()
         bags = bags.sort_by([(name, "ascending") for name in bags.column_names])
         data, bounds = Texts.of(bags["bag"].combine_chunks())
-        rows = data.view(np.float32).reshape(-1, passages.FEATURES)
+        rows = data.view(np.float16).reshape(-1, passages.FEATURES)
+        bounds = bounds // (rows.itemsize * passages.FEATURES)
 
         centre = rows.sum(axis=0, dtype=np.float64) / max(len(rows), 1)
         rows = rows - centre.astype(np.float32)
@@ -62,7 +63,6 @@ class QualityClassifier(NamedTuple):
         deviation = np.sqrt(np.square(rows[:, form]).sum(axis=0) / max(len(rows), 1))
         spread[form] = np.maximum(deviation, _LEAST_SPREAD)
         rows /= spread
-        bounds = bounds // (rows.itemsize * passages.FEATURES)
         network = attention.train(rows, bounds, bags["quality"].to_numpy())
         return cls(network, centre, spread, passage_words)
 
