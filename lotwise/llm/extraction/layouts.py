@@ -26,7 +26,7 @@ _PARTS = {
 }
 
 
-def made_up_pages(spark: SparkSession, count: int = 900) -> DataFrame:
+def made_up_pages(spark: SparkSession, count: int = 1200) -> DataFrame:
     """``count`` rows of labelled ``html``. They are the same in every run."""
 
     def composed(seeds: pa.Array) -> pa.Array:
@@ -42,6 +42,7 @@ class Composer:
         self._random = Random(seed)
         self._style = ("semantic", "named", "bare")[seed % 3]
         self._paragraph = "div" if self._chance(0.15) else "p"
+        self._in_table = self._style != "semantic" and self._chance(0.15)
         letters = (self._random.choices(ascii_lowercase, k=2 + n % 7) for n in range(40))
         self._vocabulary = ["".join(word) for word in letters]
 
@@ -93,6 +94,8 @@ class Composer:
             tag, name = self._random.choice(tags), name if self._chance(0.2) else ""
         elif self._style == "bare":
             name = "x"
+        if self._in_table and part in ("header", "menu", "story", "footer"):
+            return f'<table><tr><td class="{name}" data-label="{label}">{inner}</td></tr></table>'
         return f'<{tag} class="{name}" data-label="{label}">{inner}</{tag}>'
 
     def _header(self) -> str:
