@@ -13,19 +13,16 @@ def close_links(links: DataFrame, store: Store) -> DataFrame:
     least neighbour, hands its other neighbours over to that one, and halves all paths (after Liu
     and Tarjan, SOSA 2019). Links that tasks have already gathered into stars need very few passes.
     """
-    links = store(links.distinct())
     while True:
-        parents = store(links.groupBy("doc_id").agg(F.min("class_id").alias("parent")))
-        others = links.join(parents, "doc_id").where("class_id != parent")
-        handed_over = others.select("class_id", "parent", F.lit(True))
-        halved = parents.join(parents.toDF("parent", "above"), "parent", "left").select(
-            "doc_id",
-            F.coalesce("above", "parent").alias("class_id"),
-            F.col("above").isNotNull().alias("changed"),
-        )
-        links = store(halved.union(handed_over))
-        if links.where("changed").count() == 0:
-            return links.drop("changed")
+        links = store(links)
+        least, greatest = F.min("class_id").alias("parent"), F.max("class_id").alias("rival")
+        parents = store(links.groupBy("doc_id").agg(least, greatest))
+        paths = parents.join(parents.drop("rival").toDF("parent", "above"), "parent", "left")
+        if paths.where("above IS NOT NULL OR rival != parent").count() == 0:
+            return parents.select("doc_id", F.col("parent").alias("class_id"))
+        others = links.join(parents.where("rival != parent"), "doc_id").where("class_id != parent")
+        halved = paths.select("doc_id", F.coalesce("above", "parent").alias("class_id"))
+        links = halved.union(others.select("class_id", "parent"))
 
 
 def with_class(rows: DataFrame, classes: DataFrame, column: str = "doc_id") -> DataFrame:

@@ -84,7 +84,9 @@ class NearDuplicates:
             divided = members.where("blocks > 1")
             if divided.count():
                 tiles = self._tiles(store(with_class(divided, classes)), texts, store)
-                classes = close_links(classes.union(self._links(tiles, texts)), store)
+                merges = close_links(self._links(tiles, texts), store)
+                merged = with_class(classes.toDF("doc_id", "former"), merges, "former")
+                classes = store(merged.drop("former").unionByName(merges))
 
             copied = originals.where("copies > 1").select(*_FINGERPRINT, "doc_id")
             copied = store(copied.withColumnRenamed("doc_id", "original"))
@@ -113,7 +115,7 @@ class NearDuplicates:
         """Tiles in which each *stray*, a member outside the largest class, meets every member."""
         sizes = members.groupBy("group", "class_id").count().groupBy("group")
         largest = sizes.agg(F.max_by("class_id", F.struct("count", "class_id")).alias("largest"))
-        loners = self._loners(texts.join(store(members.select("doc_id").distinct()), "doc_id"))
+        loners = self._loners(texts.join(members, "doc_id", "left_semi"))
         members = members.join(store(loners), "doc_id", "left_anti").join(store(largest), "group")
         members = store(members.withColumn("stray", F.col("class_id") != F.col("largest")))
 
