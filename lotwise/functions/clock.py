@@ -48,7 +48,7 @@ def is_between(column: str, start: datetime, end: datetime) -> Column:
 
 
 def is_any_of(column: str, slots: Iterable[datetime]) -> Column:
-    """Whether a column of slots holds one of ``slots``, in a form that Parquet scans can use.
+    """Whether a column of times holds one of ``slots``, in a form that Parquet scans can use.
 
     Scattered slots are listed. Many close ones become their range and a bit for each slot in it,
     which makes one small expression of a whole year.
@@ -67,7 +67,8 @@ def is_any_of(column: str, slots: Iterable[datetime]) -> Column:
     number = period_number(column) - (first - _EPOCH) // SLOT
     own = F.get(bits, F.floor(number / _BITS).cast("int"))
     is_set = F.getbit(own, F.pmod(number, F.lit(_BITS)).cast("int")) == 1
-    return is_between(column, first, slots[-1]) & is_set
+    on_grid = period_start(period_number(column)) == F.col(column)
+    return is_between(column, first, slots[-1]) & is_set & on_grid
 
 
 def dates_between(start: datetime, end: datetime) -> set[date]:

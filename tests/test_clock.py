@@ -77,7 +77,8 @@ def test_refresh_slot(spark, slot, is_due):
 def test_a_year_of_slots_with_gaps_is_selected_without_listing_them(spark):
     grid = [clock.HISTORY_START + clock.SLOT * step for step in range(-100, 52_660)]
     wanted = {slot for step, slot in enumerate(grid[100:-100]) if step % 97}
-    rows = frame(spark, "slot timestamp_ntz", [(None,), *((slot,) for slot in grid)])
+    times = [None, min(wanted) + clock.SLOT / 2, *grid]
+    rows = frame(spark, "slot timestamp_ntz", [(moment,) for moment in times])
     chosen = rows.repartition(2).where(clock.is_any_of("slot", wanted))
     assert set(chosen.toArrow()["slot"].to_pylist()) == wanted
     assert len(plan_of(chosen)) < 40_000
