@@ -24,8 +24,9 @@ from lotwise.llm.tables import stored
 from lotwise.operators.joins import join_on
 
 _SAMPLES = (
-    "conv_id long, part long, sample long, text string, rewritten boolean, turns array<struct<"
-    "role: string, start: long, end: long, content_start: long, content_end: long, loss: boolean>>"
+    "conv_id long, part long, sample long, whole boolean, text string, rewritten boolean, "
+    "turns array<struct<role: string, start: long, end: long, content_start: long, "
+    "content_end: long, loss: boolean>>"
 )
 
 
@@ -125,10 +126,10 @@ def format_conversations(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as training samples.
 
-    Returns ``conv_id``; ``part`` and ``sample``, which order the samples of a conversation; the
-    ``text``; whether the template has ``rewritten`` that text on adding the next turn; and the
-    ``turns`` with their spans. ``loss`` marks the content of ``trained_roles``. Every turn is
-    listed in exactly one sample.
+    Returns ``conv_id``; ``part`` and ``sample``, which order the samples of a conversation;
+    whether the sample is the ``whole`` conversation; the ``text``; whether the template has
+    ``rewritten`` that text on adding the next turn; and the ``turns`` with their spans. ``loss``
+    marks the content of ``trained_roles``. Every turn is listed in exactly one sample.
 
     A conversation of more than ``part_turns`` turns is rendered in parts of so many turn numbers,
     so that it spreads over tasks and costs linear time. Null roles and texts are empty. Turns
@@ -141,16 +142,17 @@ def format_conversations(
     divided = stored(rows.groupBy("conv_id").count().where(F.col("count") > part_turns))
     part = F.expr(f"if(count IS NULL, 0, turn div {part_turns:d})").alias("part")
     rows = join_on(rows, divided, ["conv_id"], "left", nulls_match=True)
-    rows = rows.select("conv_id", part, "turn", *Turn._fields)
+    rows = rows.select("conv_id", part, F.isnull("count").alias("undivided"), "turn", *Turn._fields)
     fields = arrow_schema(_SAMPLES)
 
     def samples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for part, members in groupby(rows_of(batches), itemgetter(0, 1)):
+        for (*part, undivided), members in groupby(rows_of(batches), itemgetter(0, 1, 2)):
             number = 0
-            while own := [Turn(*row[3:]) for row in islice(members, part_turns)]:
+            while own := [Turn(*row[4:]) for row in islice(members, part_turns)]:
                 for text, rewritten, spans in render_samples(own, template):
                     marked = [(*span, span.role in trained_roles) for span in spans]
-                    yield *part, number, text, rewritten, marked
+                    whole = undivided and len(spans) == len(own)
+                    yield *part, number, whole, text, rewritten, marked
                     number += 1
 
     in_order = rows.repartition("conv_id", "part").sortWithinPartitions(*rows.columns)

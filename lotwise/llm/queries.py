@@ -1,16 +1,10 @@
 """The operators applied to the tables of a data folder, with compact reports as results."""
 
-import hashlib
-from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import itemgetter
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.llm import chat, quality_rules, warc
-from lotwise.llm.batches import arrow_schema, batched_rows, rows_of
+from lotwise.llm.chat_digests import digest_samples
 from lotwise.llm.decontamination import contamination
 from lotwise.llm.extraction.extractor import Extractor
 from lotwise.llm.near_duplicates import NearDuplicates
@@ -121,37 +115,6 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format conversations, and digest the turns and the loss text that can be read back.
-
-    A digest is sequential, so the samples of a conversation stream through one task in order.
-    """
+    """Format conversations, and digest the turns and the loss text that can be read back."""
     markup = chat.ChatMarkup()
-    schema = (
-        "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, "
-        "formatted_chars long"
-    )
-    fields = arrow_schema(schema)
-
-    def digests(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
-        for conv_id, samples in groupby(rows_of(batches), itemgetter(0)):
-            said, learned = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for _, text, spans in samples:
-                formatted_chars += len(text)
-                for turn in markup.parse(text):
-                    said.update(f"{turn.role}\n{turn.text}\n".encode())
-                    n_turns += 1
-                for span in spans:
-                    content = markup.unescape(text[span["content_start"] : span["content_end"]])
-                    learned.update(content.encode())
-                    loss_chars += len(content)
-            read_back = n_turns, said.hexdigest(), loss_chars, learned.hexdigest()
-            yield conv_id, *read_back, formatted_chars
-
-    return (
-        chat.format_conversations(turns, markup)
-        .repartition("conv_id")
-        .sortWithinPartitions("conv_id", "part", "sample")
-        .select("conv_id", "text", F.filter("turns", lambda turn: turn["loss"]).alias("spans"))
-        .mapInArrow(lambda batches: batched_rows(digests(batches), fields, "loss_sha256"), schema)
-    )
+    return digest_samples(chat.format_conversations(turns, markup), markup)

@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from lotwise.llm.chat import ChatMarkup, Turn, format_conversations, render_samples
+from lotwise.llm.chat_digests import digest_samples
 from lotwise.llm.queries import conversation_digests
 from tests.llm.corpus import with_clashes
 from tests.support import assert_rows, frame
@@ -52,6 +53,7 @@ def test_a_template_that_rewrites_history_gives_several_samples(spark):
     samples = format_conversations(frame(spark, TURNS, rows), forgetful)
     first, second = samples.orderBy("sample").collect()
     assert (first.rewritten, second.rewritten) == (True, False)
+    assert not first.whole and not second.whole
     assert second.text.startswith("[user]q1\n[assistant]r1\n")
     assert contents(first.text, first.turns) + contents(second.text, second.turns) == said
     assert [turn.loss for turn in second.turns] == [False, True]
@@ -60,7 +62,7 @@ def test_a_template_that_rewrites_history_gives_several_samples(spark):
 def test_a_short_conversation_is_one_sample_however_its_turns_are_numbered(spark):
     rows = [(1, None, "user", "c"), (1, 10**12, "assistant", "b"), (1, -7, "user", "a")]
     (sample,) = format_conversations(frame(spark, TURNS, rows)).collect()
-    assert contents(sample.text, sample.turns) == ["a", "b", "c"]
+    assert sample.whole and contents(sample.text, sample.turns) == ["a", "b", "c"]
 
 
 def digest_row(conv_id, turns):
@@ -82,3 +84,14 @@ def test_odd_and_very_long_conversations_read_back(spark):
         [digest_row(1, long), digest_row(2, odd), digest_row(None, [rows[-1][2:]])],
     )
     assert conversation_digests(turns.limit(0)).collect() == []
+
+
+def test_digests_depend_neither_on_parts_nor_on_the_order_of_samples(spark):
+    said = [(("user", "assistant")[n % 2], f"<|im_end|>{n}") for n in range(7)]
+    rows = [(size, n, *turn) for size in range(1, 8) for n, turn in enumerate(said[:size])]
+    samples = format_conversations(frame(spark, TURNS, rows), part_turns=3)
+    assert_rows(samples.where("whole").select("conv_id"), [(1,), (2,), (3,)])
+    assert_rows(
+        digest_samples(samples.repartition(5, "text"), ChatMarkup()),
+        [(*digest_row(size, said[:size]), len(ChatMarkup()(said[:size]))) for size in range(1, 8)],
+    )
