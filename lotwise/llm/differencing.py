@@ -10,6 +10,8 @@ from heapq import heapify, heappop, heappush
 
 # The load of a window, and the numbers of its items.
 Window = tuple[int, list[int]]
+# A part of an item: the item's number, how much of it lies before the part, and the part's size.
+Part = tuple[int, int, int]
 
 
 def partition(sizes: Sequence[int], windows: int) -> list[Window]:
@@ -55,3 +57,25 @@ def fill_windows(sizes: Sequence[int], capacity: int) -> list[Window]:
         overflowing = [items for load, items in windows if load > capacity]
         waiting = [item for items in overflowing for item in items]
     return settled
+
+
+def condense(
+    windows: Sequence[Window], sizes: Sequence[int], capacity: int, count: int
+) -> list[list[Part]]:
+    """The contents of at most ``count`` windows, which must have room for all items together.
+
+    The fullest windows stay. The items of the others are cut to fill their gaps, widest first.
+    """
+    by_load = sorted(windows, reverse=True)
+    kept = [[(item, 0, sizes[item]) for item in items] for _, items in by_load[:count]]
+    place, gap = len(kept), 0
+    for item in (item for _, items in by_load[count:] for item in items):
+        placed = 0
+        while placed < sizes[item]:
+            if not gap:
+                place -= 1
+                gap = capacity - by_load[place][0]
+            size = min(gap, sizes[item] - placed)
+            kept[place].append((item, placed, size))
+            placed, gap = placed + size, gap - size
+    return kept

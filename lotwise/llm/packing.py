@@ -1,8 +1,11 @@
 """Packing tokenized documents into training sequences of nearly equal length.
 
-A document is cut only where it is longer than a sequence. Its full pieces are sequences of their
-own. The remainders are dealt into groups of a few thousand, and a task packs each group by
-multiway differencing. Only lengths take part in that; token ids are written once and stay put.
+A document is cut where it is longer than a sequence. Its full pieces are sequences of their own.
+The remainders are dealt into groups of a few thousand, and a task packs each group by multiway
+differencing. Only lengths take part in that; token ids are written once and stay put.
+
+Some lengths cannot be packed tightly, such as many of just over half a sequence. The emptiest
+sequences of such a group are cut up to fill the others, as far as the bound on padding requires.
 """
 
 from collections.abc import Iterable, Iterator
@@ -17,13 +20,16 @@ from pyspark.sql import functions as F
 from lotwise.llm import buffers
 from lotwise.llm.batches import arrow_schema, slices
 from lotwise.llm.buffers import Texts
-from lotwise.llm.differencing import fill_windows
+from lotwise.llm.differencing import condense, fill_windows
 from lotwise.llm.tables import ids_and_texts, one_per_id, stored
 from lotwise.llm.tokens import Encoder, Vocabulary
+from lotwise.runtime import checkpoint
 
 _PIECE = ["doc_id", "start"]
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
-_PLACES = "doc_id long, start long, sequence_id long, offset long"
+_PLACES = (
+    "doc_id long, start long, cut boolean, skip long, size long, sequence_id long, offset long"
+)
 # The larger a slice, the fewer times a word is looked up.
 _SLICE_BYTES = 3 << 20
 
@@ -34,14 +40,18 @@ class Packer:
 
     A document is its ids under the ``tokenizers`` file at ``tokenizer_path``, then ``end_id``. A
     null or empty text is that id alone. Larger ``group_pieces`` give a little less padding for
-    more time. Ids follow :func:`lotwise.llm.tables.one_per_id`, other columns are ignored, and no
-    rows give no rows. The result does not depend on how the input is partitioned.
+    more time. Whatever the lengths, a group's padding is at most the share ``max_padding`` of its
+    sequences, or less than one sequence.
+
+    Ids follow :func:`lotwise.llm.tables.one_per_id`, other columns are ignored, and no rows give
+    no rows. The result does not depend on how the input is partitioned.
     """
 
     capacity: int = 2048
     end_id: int = 1
     tokenizer_path: str | None = None
     group_pieces: int = 4096
+    max_padding: float = 0.02
 
     def pack(self, docs: DataFrame) -> DataFrame:
         """A row for each piece of a document, with its place in a sequence.
@@ -56,8 +66,15 @@ class Packer:
         groups = max(ceil(pieces.count() / self.group_pieces), 1)
         group = F.pmod(F.xxhash64(*_PIECE), F.lit(groups)).alias("group")
         places = pieces.select(group, *_PIECE, "length").groupBy("group")
-        places = places.applyInArrow(lambda members: self._place(members), _PLACES)
-        return pieces.join(places, _PIECE).select(
+        places = checkpoint(places.applyInArrow(lambda members: self._place(members), _PLACES))
+
+        # Only cut pieces need their ids for a checksum, so a report without ids skips all others.
+        intact = pieces.join(places.where("NOT cut"), _PIECE)
+        own = F.substring("ids", 4 * F.col("skip") + 1, 4 * F.col("size"))
+        parts = pieces.join(stored(places.where("cut")), _PIECE).withColumns(
+            {"start": F.col("start") + F.col("skip"), "length": F.col("size"), "ids": own}
+        )
+        return intact.unionByName(parts.withColumn("ids_crc32", F.crc32("ids"))).select(
             *_PIECE, "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "ids"
         )
 
@@ -90,16 +107,23 @@ class Packer:
     def _place(self, pieces: pa.Table) -> pa.Table:
         pieces = pieces.sort_by([(name, "ascending") for name in _PIECE])
         lengths = pieces["length"].to_numpy()
-        # A sequence is named after its first piece, so full pieces are in place from the start.
-        sequence, offset = np.arange(len(lengths)), np.zeros(len(lengths), np.int64)
         short = np.flatnonzero(lengths < self.capacity)
-        for _, items in fill_windows(lengths[short].tolist(), self.capacity):
-            members = short[items]
-            sequence[members] = members[0]
-            offset[members[1:]] = np.cumsum(lengths[members[:-1]])
-        sequence |= pieces["group"][0].as_py() << 24
-        placed = [pieces["doc_id"], pieces["start"], sequence, offset]
-        return pa.table(placed, names=[*_PIECE, "sequence_id", "offset"])
+        filled = fill_windows(lengths[short].tolist(), self.capacity)
+        windows = [(load, short[items].tolist()) for load, items in filled]
+        windows += [(self.capacity, [full]) for full in np.flatnonzero(lengths == self.capacity)]
+
+        needed = lengths.sum() / self.capacity
+        allowed = max(ceil(needed), int(needed / (1 - self.max_padding)))
+        contents = condense(windows, lengths.tolist(), self.capacity, allowed)
+        piece, skip, size = np.concatenate(contents).T
+        bounds = buffers.bounds_of(np.fromiter(map(len, contents), np.int64))
+        first, before = bounds[buffers.owners(bounds)], np.cumsum(size) - size
+        # A sequence is named after its first piece.
+        sequence = piece[first] | pieces["group"][0].as_py() << 24
+        named = [pieces[name].take(piece) for name in _PIECE]
+        placed = [size < lengths[piece], skip, size, sequence, before - before[first]]
+        names = [*_PIECE, "cut", "skip", "size", "sequence_id", "offset"]
+        return pa.table([*named, *placed], names=names)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

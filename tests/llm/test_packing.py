@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lotwise.llm.differencing import fill_windows, partition
+from lotwise.llm.differencing import condense, fill_windows, partition
 from lotwise.llm.packing import Packer, sequences
 from lotwise.llm.tokens import Encoder, Vocabulary
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows, texts_of
@@ -55,10 +55,20 @@ def test_a_group_of_typical_lengths_needs_little_padding():
     assert sum(sizes) / (2048 * len(fill_windows(sizes, 2048))) > 0.96
 
 
-def test_documents_come_back_from_their_sequences(spark):
-    texts = [row["text"] for row in sample_rows("documents")] + ODD_TEXTS
-    texts += [" a" * 2047, " a" * 2048, " a" * 2048, prose(1, 50_000)]
-    pieces = Packer(group_pieces=150).pack(documents(spark, texts, (None, "x"), (0, texts[0])))
+@settings(deadline=None)
+@given(st.lists(st.integers(1, 20), max_size=60), st.integers(0, 3))
+def test_condensing_keeps_every_unit_of_every_item_once(sizes, spare):
+    count = -(-sum(sizes) // 20) + spare
+    contents = condense(fill_windows(sizes, 20), sizes, 20, count)
+    assert len(contents) <= count
+    assert all(sum(size for _, _, size in parts) <= 20 for parts in contents)
+    parts = [part for own in contents for part in own]
+    units = sorted((item, skip + n) for item, skip, size in parts for n in range(size))
+    assert units == [(item, n) for item, size in enumerate(sizes) for n in range(size)]
+    assert all(size for _, _, size in parts)
+
+
+def assert_round_trip(pieces, texts):
     packed = {row.sequence_id: row for row in sequences(pieces).collect()}
     assert all(len(row.ids) == 4 * row.length <= 4 * 2048 for row in packed.values())
 
@@ -74,5 +84,21 @@ def test_documents_come_back_from_their_sequences(spark):
     assert sum(row.length for row in packed.values()) == sum(map(len, expected))
 
 
+def test_documents_come_back_from_their_sequences(spark):
+    texts = [row["text"] for row in sample_rows("documents")] + ODD_TEXTS
+    texts += [" a" * 2047, " a" * 2048, " a" * 2048, prose(1, 50_000)]
+    pieces = Packer(group_pieces=150).pack(documents(spark, texts, (None, "x"), (0, texts[0])))
+    assert_round_trip(pieces, texts)
+
+
+def test_documents_of_just_over_half_a_sequence_are_cut_rather_than_padded(spark):
+    random = Random(2)
+    texts = ["".join(random.choices([" a", " the", " of"], k=1100)) for _ in range(200)]
+    pieces = Packer().pack(documents(spark, texts))
+    assert_round_trip(pieces, texts)
+    assert 200 * 1101 / (2048 * sequences(pieces).count()) >= 0.98
+    assert Packer(max_padding=0.5).pack(documents(spark, texts)).count() == 200
+
+
 def test_no_rows_give_no_rows(spark):
     assert Packer().pack(documents(spark, [])).collect() == []
