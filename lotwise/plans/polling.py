@@ -9,12 +9,12 @@ import logging
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwise import feeds
 from lotwise.functions import clock, values
-from lotwise.functions.documents import json_document
+from lotwise.functions.documents import json_document, let
 from lotwise.operators.rows import first_per
 from lotwise.plans.incremental import upsert
 from lotwise.runtime import checkpoint
@@ -41,6 +41,7 @@ REGISTER_PULLS = TableSpec(
 Fetch = Callable[[DataFrame], DataFrame]
 
 _PULL = ["area", "slot_key"]
+_RESPONSE = [*feeds.REQUEST, "response_id", "fetched_at"]
 _log = logging.getLogger(__name__)
 
 
@@ -91,48 +92,54 @@ def _pass(
     requests = archive.select_responses(requests, end=now).select(*feeds.REQUEST).distinct()
     slots = archive.slots_of(requests)
     archived = archive.in_slots(table.read({slot.date() for slot in slots}), slots)
-    outcomes = checkpoint(_outcomes(archived))
+    outcome = _outcome()
+    outcomes = checkpoint(archived.select(*_RESPONSE, outcome))
 
     # Ids rise from pass to pass: the second of the pass, then a number that is unique within it.
     next_id, sent = (now - clock.HISTORY_START) // timedelta(seconds=1) * 2**31, 0
     is_due = F.col("last_tried").isNull() | (F.col("last_tried") <= clock.at(now - RETRY_DELAY))
     first_pages, saw_pages, goes_on = requests, False, True
     while goes_on:
+        due = _open_requests(first_pages, outcomes).where(is_due)
         # The checkpoint keeps Spark from sending a request again when it recomputes a partition.
-        fetched = checkpoint(fetch(_open_requests(first_pages, outcomes).where(is_due)))
+        fetched = checkpoint(fetch(due).select("*", outcome))
         tasks, in_task = fetched.rdd.getNumPartitions(), F.monotonically_increasing_id() % 2**33
         response_id = next_id + in_task * tasks + F.spark_partition_id()
         fetched = fetched.withColumns({"response_id": response_id, "fetched_at": clock.at(now)})
-        new = checkpoint(_outcomes(fetched))
-        count, pages, goes_on = new.agg(
-            F.count("*"), F.count_if(F.col("feed") == feeds.REGISTER), F.max("records") > 0
+        count, pages, goes_on = fetched.agg(
+            F.count("*"), F.count_if(_is_page()), F.max("records") > 0
         ).first()
         if count:
             table.append(fetched)
         next_id, sent, saw_pages = next_id + count * tasks, sent + count, saw_pages or pages
-        first_pages, outcomes = requests.limit(0), outcomes.unionByName(new)
+        first_pages, outcomes = requests.limit(0), outcomes.union(fetched.select(outcomes.columns))
     if saw_pages:
         _report_pulls(warehouse, outcomes)
     return sent, _open_requests(requests, outcomes)
 
 
-def _outcomes(responses: DataFrame) -> DataFrame:
-    """What polling needs to know of each response, without its body."""
-    is_page = (F.col("feed") == feeds.REGISTER) & archive.succeeded()
-    page = F.when(is_page, json_document(F.col("body"), feeds.REGISTER_PAYLOAD))
-    return responses.withColumn("page", page).select(
-        *feeds.REQUEST,
-        "response_id",
-        "fetched_at",
-        archive.is_valid().alias("answered"),
-        F.array_size("page.result.records").alias("records"),
-        values.as_count(F.col("page.result.total")).alias("total"),
-    )
+def _outcome() -> Column:
+    """What polling needs to know of a body: the columns ``answered``, ``records`` and ``total``."""
+
+    def findings(page: Column) -> Column:
+        return F.struct(
+            archive.is_valid().alias("answered"),
+            F.array_size(page["result"]["records"]).alias("records"),
+            values.as_count(page["result"]["total"]).alias("total"),
+        )
+
+    arrived = (F.col("feed") == feeds.REGISTER) & archive.succeeded()
+    page = F.when(arrived, json_document(F.col("body"), feeds.REGISTER_PAYLOAD))
+    return F.inline(F.array(let(page, findings)))
+
+
+def _is_page() -> Column:
+    return (F.col("feed") == feeds.REGISTER) & F.col("answered")
 
 
 def _pages(outcomes: DataFrame) -> DataFrame:
     """The answered pages of registers."""
-    answers = outcomes.where((F.col("feed") == feeds.REGISTER) & F.col("answered"))
+    answers = outcomes.where(_is_page())
     return first_per(answers, feeds.REQUEST, [F.desc("response_id")]).fillna(0, ["records"])
 
 
@@ -170,8 +177,7 @@ def _report_pulls(warehouse: Warehouse, outcomes: DataFrame) -> None:
         F.max("total").alias("total"),
         F.bool_or(F.col("records") == 0).alias("finished"),
     ).withColumn("adds_up", F.col("records") == F.col("total"))
-    seen, odd = pulls.agg(F.count("*"), F.count_if(F.col("finished") & ~F.col("adds_up"))).first()
-    if seen:
-        upsert(warehouse.table(REGISTER_PULLS), pulls, _PULL)
-    if odd:
+    pulls = checkpoint(pulls)
+    upsert(warehouse.table(REGISTER_PULLS), pulls, _PULL)
+    if odd := pulls.where("finished AND NOT adds_up").count():
         _log.warning("%d registers do not add up to their total; see %s", odd, REGISTER_PULLS.name)
