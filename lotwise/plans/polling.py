@@ -98,9 +98,8 @@ def _pass(
     # Ids rise from pass to pass: the second of the pass, then a number that is unique within it.
     next_id, sent = (now - clock.HISTORY_START) // timedelta(seconds=1) * 2**31, 0
     is_due = F.col("last_tried").isNull() | (F.col("last_tried") <= clock.at(now - RETRY_DELAY))
-    first_pages, saw_pages, goes_on = requests, False, True
+    due, saw_pages, goes_on = _open_requests(requests, outcomes).where(is_due), False, True
     while goes_on:
-        due = _open_requests(first_pages, outcomes).where(is_due)
         # The checkpoint keeps Spark from sending a request again when it recomputes a partition.
         fetched = checkpoint(fetch(due).select("*", outcome))
         tasks, in_task = fetched.rdd.getNumPartitions(), F.monotonically_increasing_id() % 2**33
@@ -112,7 +111,7 @@ def _pass(
         if count:
             table.append(fetched)
         next_id, sent, saw_pages = next_id + count * tasks, sent + count, saw_pages or pages
-        first_pages, outcomes = requests.limit(0), outcomes.union(fetched.select(outcomes.columns))
+        due, outcomes = _next_pages(fetched), outcomes.union(fetched.select(outcomes.columns))
     if saw_pages:
         _report_pulls(warehouse, outcomes)
     return sent, _open_requests(requests, outcomes)
@@ -143,6 +142,17 @@ def _pages(outcomes: DataFrame) -> DataFrame:
     return first_per(answers, feeds.REQUEST, [F.desc("response_id")]).fillna(0, ["records"])
 
 
+def _next_pages(fetched: DataFrame) -> DataFrame:
+    """The requests that freshly answered pages open. They are new, so no history is needed."""
+    following = {
+        "page_no": F.col("page_no") + 1,
+        "offset": F.col("offset") + F.col("records"),
+        "attempt": F.lit(1),
+    }
+    opened = fetched.where(_is_page() & (F.col("records") > 0)).withColumns(following)
+    return opened.select(*feeds.REQUEST, "offset", "attempt")
+
+
 def _open_requests(first_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Unanswered requests with retries left: their ``offset``, ``last_tried`` and ``attempt``."""
     received = F.sum("records").over(Window.partitionBy(*_PULL).orderBy("page_no"))

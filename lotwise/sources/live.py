@@ -60,7 +60,7 @@ class Service:
 
     def fetch(self, requests: DataFrame) -> DataFrame:
         """Send each request once, and return it with the ``status`` and ``body`` that came back."""
-        return self._sent(requests.select(*feeds.REQUEST, self.url().alias("url")))
+        return self._sent(requests.select(*feeds.REQUEST, "offset", self.url().alias("url")))
 
     def fetch_days(self, days: DataFrame, metric: str) -> DataFrame:
         """Ask for a whole ``date`` of a weather metric per ``area``, as saved day documents.

@@ -10,6 +10,7 @@ from urllib.parse import parse_qsl, urlsplit
 from urllib.response import addinfourl
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise.plans import polling
 from lotwise.sources import archive, live
@@ -98,6 +99,20 @@ def test_one_pass_follows_the_register_to_its_end(spark, warehouse, total, adds_
     assert_rows(pulls.select("pages", "records", "finished", "adds_up"), [(4, 25, True, adds_up)])
 
 
+@pytest.mark.usefixtures("services")
+def test_a_register_resumes_at_the_page_that_failed(spark, warehouse):
+    def second_page_refused(due):
+        status = F.when(F.col("page_no") == 1, 503).otherwise(F.col("status"))
+        return SERVICE.fetch(due).withColumn("status", status)
+
+    wanted = requests(spark, "datastore")
+    assert polling.poll(wanted, warehouse, second_page_refused, SLOT) == 2
+    assert polling.poll(wanted, warehouse, SERVICE.fetch, SLOT + polling.RETRY_DELAY) == 3
+    answered = Inputs(spark, warehouse.location).responses.where("status = 200")
+    bodies = "".join(body for _, body in sorted(bag(answered, "page_no", "body")))
+    assert re.findall(r"C\d+", bodies) == [f"C{number}" for number in range(25)]
+
+
 @pytest.mark.usefixtures("services")
 def test_a_pass_after_a_long_outage_makes_up_for_every_slot_and_retry(spark, warehouse):
     areas, first = frame(spark, "area string", [("north",)]), time("2020-01-10 20:00")
