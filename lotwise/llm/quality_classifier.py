@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from lotwise.llm import attention, buffers, passages
 from lotwise.llm.batches import map_slices, slices
 from lotwise.llm.buffers import Texts
-from lotwise.llm.tables import ids_and_texts
+from lotwise.llm.tables import ids_and_texts, workspace
 
 THRESHOLD = 0.3
 _SLICE_BYTES = 1 << 18
+_PASSAGE_BYTES = np.dtype(np.float16).itemsize * passages.FEATURES
 # Keeps a feature that hardly varies among the labelled texts from being blown up in others.
 _LEAST_SPREAD = 0.1
 
@@ -33,28 +34,27 @@ class QualityClassifier(NamedTuple):
 
     @classmethod
     def fit(
-        cls, docs: DataFrame, labels: DataFrame, max_labels: int = 6000, passage_words: int = 64
+        cls,
+        docs: DataFrame,
+        labels: DataFrame,
+        max_labels: int = 6000,
+        passage_words: int = 64,
+        max_passages: int = 150_000,
     ) -> "QualityClassifier":
         """Learn from ``labels`` with ``doc_id`` and a ``quality`` of 0 or 1.
 
-        At most ``max_labels`` of them, chosen by a hash of the id, reach the fit, with about 300
-        bytes for each passage. Null labels, and labels without a document, teach nothing.
+        The fit sees whole texts, chosen by a hash of the id: at most ``max_labels``, with at most
+        ``max_passages`` passages of about 300 bytes each in all. An id teaches once, by one of its
+        texts and the mean of its labels. Null labels, and labels without a document, teach nothing.
         """
-        known = labels.select("doc_id", "quality").dropna()
-        sample = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_labels)
-
-        def described(batch: pa.RecordBatch) -> list:
-            rows, bounds = passages.describe(Texts.of(batch["text"]), passage_words)
-            bags = buffers.binary_array(rows.ravel(), bounds * passages.FEATURES)
-            return [batch["doc_id"], batch["quality"], bags]
-
-        labelled = ids_and_texts(docs).join(F.broadcast(sample), "doc_id")
-        schema = "doc_id long, quality double, bag binary"
-        bags = map_slices(labelled, described, schema, size=_SLICE_BYTES).toArrow()
-        bags = bags.sort_by([(name, "ascending") for name in bags.column_names])
+        known = labels.groupBy("doc_id").agg(F.avg("quality").alias("quality")).dropna()
+        sample = _shuffled(known).limit(max_labels)
+        with workspace(docs.sparkSession) as store:
+            bags = store(_labelled_bags(docs, sample, passage_words))
+            bags = _within(bags, max_passages * _PASSAGE_BYTES).toArrow().sort_by("doc_id")
         data, bounds = Texts.of(bags["bag"].combine_chunks())
         rows = data.view(np.float16).reshape(-1, passages.FEATURES)
-        bounds = bounds // (rows.itemsize * passages.FEATURES)
+        bounds = bounds // _PASSAGE_BYTES
 
         centre = rows.sum(axis=0, dtype=np.float64) / max(len(rows), 1)
         rows = rows - centre.astype(np.float32)
@@ -93,6 +93,35 @@ class QualityClassifier(NamedTuple):
             yield self.network.forward((rows - self.centre) / self.spread, bounds), bounds
 
 
+def _shuffled(rows: DataFrame) -> DataFrame:
+    return rows.orderBy(F.xxhash64("doc_id"), "doc_id")
+
+
+def _labelled_bags(docs: DataFrame, sample: DataFrame, passage_words: int) -> DataFrame:
+    """For each id of a bounded ``sample``, its ``quality`` and a ``bag`` of passage features."""
+
+    def described(batch: pa.RecordBatch) -> list:
+        rows, bounds = passages.describe(Texts.of(batch["text"]), passage_words)
+        bags = buffers.binary_array(rows.ravel(), bounds * passages.FEATURES)
+        return [batch["doc_id"], batch["quality"], bags]
+
+    labelled = ids_and_texts(docs).join(F.broadcast(sample), "doc_id")
+    schema = "doc_id long, quality double, bag binary"
+    bags = map_slices(labelled, described, schema, size=_SLICE_BYTES)
+    return bags.groupBy("doc_id", "quality").agg(F.max("bag").alias("bag"))
+
+
+def _within(bags: DataFrame, room: int) -> DataFrame:
+    """The bags that fit into ``room`` bytes when they are offered in shuffled order."""
+    passed_over = []
+    for doc_id, size in _shuffled(bags.select("doc_id", F.length("bag"))).collect():
+        if size <= room:
+            room -= size
+        else:
+            passed_over.append(doc_id)
+    return bags.where(~F.col("doc_id").isin(passed_over))
+
+
 def is_held_out(doc_id: Column | str = "doc_id") -> Column:
     """Whether a document belongs to the fixed fifth that is kept for evaluation."""
     doc_id = F.col(doc_id) if isinstance(doc_id, str) else doc_id

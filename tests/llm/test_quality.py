@@ -65,6 +65,27 @@ def test_without_labels_every_odd_row_scores_one_half(spark):
     assert model.keep(documents(spark, [])).collect() == []
 
 
+@pytest.fixture
+def trained_bags(monkeypatch):
+    """How many passages each text has that reaches the fit. No training takes place."""
+    sizes = []
+    monkeypatch.setattr(attention, "train", lambda _, bounds, __: sizes.extend(np.diff(bounds)))
+    return sizes
+
+
+def test_a_labelled_id_teaches_once_however_often_it_repeats(spark, trained_bags):
+    docs = documents(spark, [prose(0, 128), prose(1, 64)], *[(1, prose(n, 64)) for n in range(500)])
+    QualityClassifier.fit(docs, frame(spark, LABELS, [(0, 0)] * 50 + [(1, 1)] * 50), max_labels=2)
+    assert trained_bags == [2, 1]
+
+
+def test_the_fit_takes_whole_texts_up_to_a_bound_in_passages(spark, trained_bags):
+    docs = documents(spark, [prose(n, 64 * (30 if n % 2 else 3)) for n in range(20)])
+    labels = frame(spark, LABELS, [(n, 1) for n in range(20)])
+    QualityClassifier.fit(docs, labels, max_passages=20)
+    assert trained_bags == [3] * 6
+
+
 def test_held_out_labels_are_predicted_and_never_learned(spark, tmp_path):
     folder = data_folder("sf0.01")
     scores, labels = queries.quality_scores(spark, folder), read(spark, folder, "labels")
