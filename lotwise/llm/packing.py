@@ -126,12 +126,15 @@ class Packer:
         return pa.table([*named, *placed], names=names)
 
 
-def sequences(pieces: DataFrame) -> DataFrame:
+def sequences(pieces: DataFrame, pad_to: int = 0, pad_id: int = 0) -> DataFrame:
     """Join packed pieces into ``sequence_id``, ``length``, ``ids`` and the pieces' ``offsets``.
 
     The offsets tell a trainer where attention must not cross from one document to the next.
+    Shorter ``ids`` are filled up to ``pad_to`` with ``pad_id``, which ``length`` does not count.
     """
     parts = F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts")
     joined = F.aggregate("parts.ids", F.lit(b""), lambda head, ids: F.concat(head, ids))
     gathered = pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts)
-    return gathered.withColumns({"ids": joined, "offsets": F.col("parts.offset")}).drop("parts")
+    width = 4 * F.greatest("length", F.lit(pad_to)).cast("int")
+    padded = F.rpad(joined, width, F.lit(pad_id.to_bytes(4, "little")))
+    return gathered.withColumns({"ids": padded, "offsets": F.col("parts.offset")}).drop("parts")

@@ -100,5 +100,13 @@ def test_documents_of_just_over_half_a_sequence_are_cut_rather_than_padded(spark
     assert Packer(max_padding=0.5).pack(documents(spark, texts)).count() == 200
 
 
+@pytest.mark.parametrize(("pad_to", "padding"), [(8, 4), (4, 0), (2, 0)])
+def test_padding_fills_a_sequence_and_never_shortens_it(spark, pad_to, padding):
+    pieces = Packer(capacity=8).pack(documents(spark, [" a a a"]))
+    (row,) = sequences(pieces, pad_to, pad_id=50256).collect()
+    assert np.frombuffer(row.ids, "<u4").tolist() == [257, 257, 257, 1] + [50256] * padding
+    assert row.length == 4
+
+
 def test_no_rows_give_no_rows(spark):
     assert Packer().pack(documents(spark, [])).collect() == []
