@@ -5,7 +5,7 @@ from contextlib import contextmanager
 from importlib.resources import files
 from itertools import count
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwise.runtime import scratch_folder, tune
@@ -39,17 +39,24 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
 
 
+def with_text(docs: DataFrame, text: Column) -> DataFrame:
+    """The documents with a new ``text``, and with ``n_chars`` counted anew."""
+    return docs.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> DataFrame:
     """One row for each id, for operators that identify a row by it.
 
     Rows without an id are left out. Of rows that share an id, the one with the greatest
-    ``content`` stays. Ids are checked first, which spares a table with a true key the shuffle.
+    ``content`` stays. The other columns, read as text, break ties, so a repeated task chooses the
+    same row. Ids are checked first, which spares a table with a true key the shuffle.
     """
     rows = rows.where(F.col(key).isNotNull())
     surplus = rows.select(F.count(key) - F.count_distinct(key)).first()[0]
     if not surplus:
         return rows
-    chosen = F.max_by(F.struct("*"), F.coalesce(content, F.lit("")))
+    row = F.struct("*")
+    chosen = F.max_by(row, F.struct(content, row.dropFields(content).cast("string")))
     return rows.groupBy(F.col(key).alias("key")).agg(chosen.alias("row")).select("row.*")
 
 
