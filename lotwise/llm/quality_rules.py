@@ -18,7 +18,7 @@ from lotwise.llm import text_counts
 from lotwise.llm.attention import sigmoid
 from lotwise.llm.batches import map_slices
 from lotwise.llm.buffers import Texts
-from lotwise.llm.tables import ids_and_texts, stored
+from lotwise.llm.tables import ids_and_texts, one_per_id, stored, without_ids
 
 # Every estimate starts from so many imagined votes, of which this share is right.
 _PRIOR_VOTES, _PRIOR_ACCURACY = 4.0, 0.75
@@ -137,3 +137,12 @@ def judge(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5
     failed = F.expr("n_words < 10 OR 100 * n_repeat_words > 20 * n_words")
     judged = voted.withColumns({"quality": quality, "base_failed": failed})
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("quality") >= threshold))
+
+
+def keep(docs: DataFrame, rules: Sequence[Rule] = RULES, threshold: float = 0.5) -> DataFrame:
+    """The documents that :func:`judge` keeps, with all their columns.
+
+    Ids follow :func:`lotwise.llm.tables.one_per_id`.
+    """
+    docs = one_per_id(docs)
+    return without_ids(docs, judge(docs, rules, threshold).where("NOT kept"))

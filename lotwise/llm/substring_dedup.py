@@ -15,7 +15,7 @@ can hold the corpus, so windows are routed by their content:
 """
 
 from functools import partial, reduce
-from itertools import chain, repeat
+from itertools import accumulate, chain, pairwise, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +26,7 @@ from lotwise.llm import buffers
 from lotwise.llm.batches import map_groups, map_slices
 from lotwise.llm.buffers import Texts
 from lotwise.llm.suffix_array import common_prefixes, suffix_array
-from lotwise.llm.tables import Store, ids_and_texts, one_per_id, stored, workspace
+from lotwise.llm.tables import Store, ids_and_texts, one_per_id, stored, with_text, workspace
 
 # A piece is the bytes of document ``doc_id`` from ``start`` on. ``first`` and ``last`` number its
 # windows from 0. No window lies in two pieces.
@@ -71,6 +71,29 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
     return map_slices(texts.join(repeats, "doc_id", "left"), _cut, _RESULT, "bytes", _SLICE_BYTES)
 
 
+def without_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
+    """The documents with the ``text`` that :func:`remove_repeats` keeps, and all other columns.
+
+    A character that a cut splits is removed whole. A null text becomes empty.
+    """
+    docs = one_per_id(docs)
+    cut = remove_repeats(docs, length).where(F.size("removed") > 0)
+    cut = stored(map_slices(cut, _decoded, "doc_id long, kept string", "kept"))
+    text = F.coalesce(cut["kept"], docs["text"], F.lit(""))
+    return with_text(docs.join(cut, "doc_id", "left"), text).drop(cut["kept"])
+
+
+def _decoded(docs: pa.RecordBatch) -> list:
+    """Each kept run is decoded alone, or the remains of two split characters could form a third."""
+    texts = []
+    for kept, removed in zip(docs["kept"].to_pylist(), docs["removed"].to_pylist(), strict=True):
+        lost = accumulate(span["end"] - span["start"] for span in removed)
+        seams = [span["end"] - before for span, before in zip(removed, lost, strict=True)]
+        runs = (kept[start:end] for start, end in pairwise([0, *seams, len(kept)]))
+        texts.append("".join(run.decode(errors="ignore") for run in runs))
+    return [docs["doc_id"], texts]
+
+
 def _pieces(texts: DataFrame, length: int, windows: int) -> DataFrame:
     """Overlapping pieces with at most so many ``windows``."""
     last = F.length("bytes") - length
