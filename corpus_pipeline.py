@@ -14,7 +14,7 @@ from lotwise.llm.near_duplicates import NearDuplicates
 from lotwise.llm.packing import Packer
 from lotwise.llm.pii.detector import Detector
 from lotwise.llm.quality_classifier import QualityClassifier, is_held_out
-from lotwise.llm.tables import read, stored
+from lotwise.llm.tables import read, stored, with_text
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -35,8 +35,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data by tags, and count ``n_chars`` anew."""
-    redacted = docs.withColumn("text", Detector.standard(spark).redact(F.col("text")))
-    return redacted.withColumn("n_chars", F.length("text").cast("long"))
+    return with_text(docs, Detector.standard(spark).redact(F.col("text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
