@@ -5,6 +5,7 @@ honest testing. All windows are per carpark and share a single shuffle.
 """
 
 import math
+from calendar import SATURDAY
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 
 from lotwise.analytics import local_weather, places, weather
 from lotwise.functions import clock
-from lotwise.operators import series
-from lotwise.operators.joins import lookup
+from lotwise.operators import bundles, series
+from lotwise.runtime import tasks_for
 
 HORIZON = clock.HOUR
 
@@ -86,6 +87,19 @@ def hour_ahead_cases(points: DataFrame) -> DataFrame:
     )
 
 
+def times_behind(origins: set[datetime]) -> set[datetime]:
+    """The times of the points that the hour-ahead features at ``origins`` are made from."""
+    alike = {
+        earlier
+        for origin in origins
+        for earlier in (origin - clock.DAY * days for days in range(1, MEMORY.days + 1))
+        if (earlier.weekday() >= SATURDAY) == (origin.weekday() >= SATURDAY)
+    }
+    hour_before = {time - HORIZON for time in origins}
+    hour_after = {time + HORIZON for time in alike}
+    return origins | hour_before | alike | hour_after
+
+
 def day_ahead_cases(points: DataFrame) -> DataFrame:
     """Each point that has one exactly a day earlier, with what was known at that earlier time."""
     now, usual = F.col("occupancy"), F.col("usual")
@@ -149,21 +163,41 @@ def gauge_readings(rainfall: DataFrame) -> DataFrame:
 
 def with_local_rain(cases: DataFrame, homes: DataFrame, gauges: DataFrame) -> DataFrame:
     """Add the rain at each carpark's station, from one or several :func:`gauge_readings`."""
-    by_slot = gauges.groupBy("station_id", "date_time").agg(F.max("rainfall").alias("rainfall"))
+    wet = gauges.where(F.col("rainfall") > 0)
+    by_slot = wet.groupBy("station_id", "date_time").agg(F.max("rainfall").alias("rainfall"))
     return _at_home(cases, homes, by_slot)
 
 
 def _at_home(cases: DataFrame, homes: DataFrame, by_slot: DataFrame) -> DataFrame:
-    """Add the readings of each carpark's station. Unknown rain counts as none."""
-    # Cases are pooled, so no station and time is hot, and a plain join will do.
+    """Add the readings of each carpark's station to pooled cases. Unknown rain counts as none.
+
+    The readings travel in bundles to where their carparks are, and are merged into the cases
+    there. A join would shuffle every case by station and time.
+    """
+    key = ["carpark_id", "date_time"]
+    days = _copied_to_carparks(by_slot, homes, tasks_for(cases))
+    readings = bundles.unpack(series.by_carpark(days, like=cases)).drop("date")
+    own = series.by_carpark(cases).withColumn("is_case", F.lit(True))
+    both = own.unionByName(readings, allowMissingColumns=True)
     return (
-        lookup(cases, homes, ["carpark_id"])
-        .join(by_slot, ["station_id", "date_time"], "left")
+        both.groupBy(*key)
+        .agg(*(F.max(name).alias(name) for name in both.columns if name not in key))
+        .where("is_case")
+        .drop("is_case")
         .withColumn("wet_occupancy", F.when(F.col("rainfall") > 0, F.col("occupancy")))
         .fillna(0.0, list(LOCAL_RAIN))
     )
 
 
+def _copied_to_carparks(by_slot: DataFrame, homes: DataFrame, tasks: int) -> DataFrame:
+    """For each carpark, the bundles of its station's readings."""
+    # Joining by day of the month too splits up a station that very many carparks share.
+    key = ["station_id", "day"]
+    days = bundles.pack(bundles.dated(by_slot), ["station_id"]).withColumn("day", F.day("date"))
+    by_day = homes.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(31))))
+    return days.repartition(tasks, *key).join(by_day.hint("merge"), key).drop(*key)
+
+
 def _as_served(readings: DataFrame) -> DataFrame:
     """A reading cannot be known before it is taken, nor before the slot that serves it."""
     return readings.withColumn("date_time", F.greatest("date_time", "slot"))

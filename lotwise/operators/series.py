@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwise.functions import clock
+from lotwise.operators import bundles
+from lotwise.runtime import tasks_for
 
 CAR_LOTS = "C"
 
@@ -20,6 +22,9 @@ POINT_INPUT = (
     "total_lots int"
 )
 
+# A stored point takes two to five bytes, and some hundreds while its features are computed.
+_SERIES_TASK_BYTES = 1_500_000
+
 
 def plausible_reports(reports: DataFrame) -> DataFrame:
     """Reports with a positive capacity and a count of free lots that fits it."""
@@ -63,6 +68,37 @@ def distinct_slots_of_day() -> Column:
 def points(reports: DataFrame) -> DataFrame:
     """One row per carpark and time, with ``free_lots``, ``capacity`` and ``occupancy``."""
     pooled = car_reports(reports).groupBy("carpark_id", "date_time").agg(*pooled_lots())
+    return _with_occupancy(pooled)
+
+
+def point_bundles(reports: DataFrame) -> DataFrame:
+    """The ``free_lots`` and ``capacity`` of :func:`points`, bundled per carpark and date.
+
+    Pooling and packing share one shuffle. The reports of a busy id are spread by date, and added
+    up as they stream into their task.
+    """
+    days = bundles.dated(car_reports(reports)).repartition("carpark_id", "date")
+    pooled = days.groupBy("carpark_id", "date", "date_time").agg(*pooled_lots())
+    return bundles.pack(pooled, ["carpark_id"])
+
+
+def bundled_points(days: DataFrame) -> DataFrame:
+    """The :func:`points` in one or several :func:`point_bundles`, dealt :func:`by_carpark`."""
+    totals = [F.sum(name).alias(name) for name in ("free_lots", "capacity")]
+    pooled = bundles.unpack(by_carpark(days)).groupBy("carpark_id", "date_time").agg(*totals)
+    return _with_occupancy(pooled)
+
+
+def by_carpark(rows: DataFrame, like: DataFrame | None = None) -> DataFrame:
+    """Deal whole carparks to tasks, so that later steps per carpark need no shuffle.
+
+    With ``like``, a carpark's rows go to the same task as its rows in that table.
+    """
+    tasks = tasks_for(rows if like is None else like, _SERIES_TASK_BYTES)
+    return rows.repartition(tasks, "carpark_id")
+
+
+def _with_occupancy(pooled: DataFrame) -> DataFrame:
     return pooled.withColumn("occupancy", occupancy(F.col("free_lots"), F.col("capacity")))
 
 

@@ -1,5 +1,6 @@
 """Session settings, shared scratch space, lineage cuts and side-by-side steps."""
 
+import math
 import re
 import tempfile
 import uuid
@@ -25,6 +26,9 @@ SESSION_DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The stored size of about a million counter readings.
+_TASK_BYTES = 4_000_000
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -67,6 +71,18 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(rows: DataFrame, task_bytes: int = _TASK_BYTES) -> int:
+    """How many tasks should share ``rows``: one per ``task_bytes`` of the files behind them."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    stored = sum(
+        source.relation().sizeInBytes()
+        for source in map(sources.apply, range(sources.size()))
+        if source.nodeName() == "LogicalRelation"
+        and source.relation().getClass().getSimpleName() == "HadoopFsRelation"
+    )
+    return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(stored / task_bytes))
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that this session allows to be broadcast; negative if it allows none."""
     size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -110,10 +126,18 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """Like :func:`checkpoint`, but as Parquet, so that readers can skip columns and rows."""
     path = scratch_folder(rows.sparkSession)
     # Computed measures rarely repeat, so building dictionaries would only cost time.
-    rows.write.option("parquet.enable.dictionary", "false").parquet(path)
+    rows.write.option("parquet.enable.dictionary", "false").parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def shuffled_once(rows: DataFrame) -> DataFrame:
+    """``rows`` for several actions that share their shuffles. Nothing else is stored."""
+    spark = rows.sparkSession
+    # This is ``createDataFrame(rows.rdd, rows.schema)`` without taking the rows through Python.
+    shared = spark._jsparkSession.createDataFrame(rows._jdf.rdd(), rows._jdf.schema())
+    return DataFrame(shared, spark)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the actions of one block. Lost partitions are recomputed."""

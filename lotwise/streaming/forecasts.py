@@ -11,21 +11,26 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from lotwise.forecasting import features, hour_ahead
-from lotwise.forecasting.features import CALENDAR, HISTORY, HORIZON, LOCAL_RAIN, MEMORY
+from lotwise.forecasting.features import CALENDAR, HISTORY, HORIZON, LOCAL_RAIN
 from lotwise.forecasting.models import ModelStore, Recipe, predict
 from lotwise.functions import clock
-from lotwise.operators import series
+from lotwise.operators import bundles, series
 from lotwise.operators.joins import lookup
 from lotwise.operators.rows import distinct_slots, top_per, union_all
 from lotwise.plans.incremental import sync_slots
-from lotwise.runtime import checkpoint, run_together
+from lotwise.runtime import run_together, scratch_table, shuffled_once
 from lotwise.streaming.job import StreamJob, append_batch, arrivals_table, dates_from
 from lotwise.warehouse import TableSpec, Warehouse, by_date, columns
 
 LIVE_MODEL = "live_occupancy"
 LIVE_RECIPE = Recipe("habits_and_rain", (*HISTORY, *CALENDAR, *LOCAL_RAIN), "change")
 
-CAR_REPORTS = arrivals_table("forecast_reports", series.POINT_INPUT)
+# Batches look back over weeks, so points are kept in bundles. ``date_time`` is a bundle's first.
+POINTS = arrivals_table(
+    "forecast_points",
+    "date_time timestamp_ntz, carpark_id string, times array<bigint>, free_lots array<bigint>, "
+    "capacity array<bigint>",
+)
 GAUGES = arrivals_table(
     "forecast_gauges", "date_time timestamp_ntz, station_id string, rainfall double"
 )
@@ -33,7 +38,13 @@ _FORECAST = columns(
     "carpark_id string, origin_time timestamp_ntz, target_time timestamp_ntz, model_version int, "
     "current_occupancy double, forecast double"
 )
-FORECAST_LOG = TableSpec("live_forecasts", _FORECAST, by_date("origin_time", "origin_date"))
+FORECAST_LOG = TableSpec(
+    "live_forecasts",
+    _FORECAST,
+    by_date("origin_time", "origin_date"),
+    rebalance=False,
+    options={"compression": "zstd"},
+)
 COMING_HOUR = TableSpec("coming_hour_forecasts", _FORECAST)
 
 _STEPS = HORIZON // clock.SLOT
@@ -48,10 +59,12 @@ def train_live_model(
     """
     homes = warehouse.table(_homes(cutoff))
     homes.replace(features.homes_known_at(register, stations, cutoff))
-    cases = hour_ahead.settled_cases(series.points(warehouse.table(CAR_REPORTS).read()))
-    cases = features.with_local_rain(cases, homes.read(), warehouse.table(GAUGES).read())
-    kept = hour_ahead.kept_for(cases, [LIVE_RECIPE])
-    return hour_ahead.train_and_save(ModelStore(warehouse, LIVE_MODEL), LIVE_RECIPE, kept, cutoff)
+    points = series.bundled_points(bundles.dated(warehouse.table(POINTS).read()))
+    points = features.with_local_rain(points, homes.read(), warehouse.table(GAUGES).read())
+    # The recipe is fitted in a single pass, so its cases are not worth storing.
+    used = ["date_time", *LIVE_RECIPE.features, LIVE_RECIPE.label]
+    cases = shuffled_once(hour_ahead.settled_cases(points).select(*used))
+    return hour_ahead.train_and_save(ModelStore(warehouse, LIVE_MODEL), LIVE_RECIPE, cases, cutoff)
 
 
 def stored_forecasts(warehouse: Warehouse) -> DataFrame:
@@ -76,8 +89,8 @@ def _absorb(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
     """Remember the batch, then score its slots."""
     parked, rained = run_together(
         warehouse.spark,
-        partial(append_batch, warehouse.table(CAR_REPORTS), series.car_reports(batch), batch_id),
-        partial(append_batch, warehouse.table(GAUGES), features.gauge_readings(batch), batch_id),
+        partial(_remember_points, warehouse, batch, batch_id),
+        partial(_remember_rain, warehouse, batch, batch_id),
     )
     versions = sorted(ModelStore(warehouse, LIVE_MODEL).versions.rows().collect(), reverse=True)
     if not versions:
@@ -92,36 +105,51 @@ def _absorb(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         _publish(warehouse, union_all(run_together(warehouse.spark, *steps)), scored)
 
 
+def _remember_points(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> set[datetime]:
+    first = bundles.moment(F.col(bundles.TIMES)[0])
+    days = series.point_bundles(batch).withColumn("date_time", first)
+    return append_batch(warehouse.table(POINTS), series.car_reports(batch), batch_id, days)
+
+
+def _remember_rain(warehouse: Warehouse, batch: DataFrame, batch_id: int) -> set[datetime]:
+    """Unknown rain counts as none, so dry readings need not be kept."""
+    wet = features.gauge_readings(batch.where(F.col("rainfall") > 0))
+    return append_batch(warehouse.table(GAUGES), features.gauge_readings(batch), batch_id, wet)
+
+
+def _points_at(warehouse: Warehouse, times: set[datetime]) -> DataFrame:
+    """The points at ``times``. The scan skips other dates, and single snapshots of other times."""
+    is_wanted = clock.is_any_of("date_time", times)
+    days = warehouse.table(POINTS).read({time.date() for time in times})
+    days = bundles.dated(days.where(is_wanted | (F.size(bundles.TIMES) > 1)))
+    return series.bundled_points(days).where(is_wanted)
+
+
 def _awaiting(warehouse: Warehouse, newest: Row) -> set[datetime]:
     """The slots that came before a new version was saved, although they are its to score."""
     board = warehouse.table(COMING_HOUR).read()
     if not board.where(F.col("model_version") == newest["version"]).isEmpty():
         return set()
-    reports, since = warehouse.table(CAR_REPORTS), newest["trained_until"]
-    later = features.starting_from(reports.read(dates_from(reports, since.date())), since)
-    return distinct_slots(later, "date_time")
+    points, since = warehouse.table(POINTS), newest["trained_until"]
+    days = bundles.dated(points.read(dates_from(points, since.date())))
+    return distinct_slots(features.starting_from(bundles.unpack(days), since), "date_time")
 
 
 def _forecasts(warehouse: Warehouse, version: Row, origins: set[datetime]) -> DataFrame:
     """Forecasts for each slot of the hour after ``origins``, along the hour's predicted change.
 
-    Of earlier days, only the times that the features use are read.
+    Of earlier days, only the times that the features use are pooled and sorted.
     """
-    needed = {
-        origin - clock.DAY * days + HORIZON * side
-        for origin in origins
-        for days in range(MEMORY.days + 1)
-        for side in (-1, 0, 1)
-    }
-    points = series.points(warehouse.table(CAR_REPORTS).read_at("date_time", needed))
-    cases = features.with_local_rain(
-        features.hour_ahead_cases(points).where(clock.is_any_of("date_time", origins)),
+    points = features.with_local_rain(
+        _points_at(warehouse, features.times_behind(origins)),
         warehouse.table(_homes(version["trained_until"])).read(),
         warehouse.table(GAUGES).read_at("date_time", origins),
     )
+    cases = features.hour_ahead_cases(points).where(clock.is_any_of("date_time", origins))
     model = ModelStore(warehouse, LIVE_MODEL).load(version["version"])
     scored = predict(model, cases).select("carpark_id", "date_time", "occupancy", "prediction")
-    ahead = checkpoint(scored).withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(_STEPS))))
+    steps = F.explode(F.sequence(F.lit(1), F.lit(_STEPS)))
+    ahead = scratch_table(scored).withColumn("step", steps)
     step, now = F.col("step"), F.col("occupancy")
     return ahead.select(
         "carpark_id",

@@ -72,10 +72,15 @@ def arrivals_table(name: str, declaration: str) -> TableSpec:
     )
 
 
-def append_batch(table: Table, rows: DataFrame, batch_id: int) -> set[datetime]:
-    """Append a batch once, however often it is delivered. Returns the slots of its rows."""
+def append_batch(
+    table: Table, rows: DataFrame, batch_id: int, stored_as: DataFrame | None = None
+) -> set[datetime]:
+    """Append a batch once, however often it is delivered. Returns the slots of its rows.
+
+    ``stored_as`` is a more compact form of the rows, which the table keeps in their place.
+    """
     slots = distinct_slots(rows, "date_time")
-    stamped = rows.withColumn("batch_id", F.lit(batch_id))
+    stamped = (rows if stored_as is None else stored_as).withColumn("batch_id", F.lit(batch_id))
     table.replace_where(F.col("batch_id") == batch_id, stamped, {slot.date() for slot in slots})
     return slots
 

@@ -15,7 +15,7 @@ from lotwise.warehouse import Warehouse
 from lotwise.warehouse.folder import Folder
 
 # Small row groups let several tasks share a file.
-_PARCEL_OPTIONS = {"parquet.block.row.count.limit": "65536"}
+_PARCEL_OPTIONS = {"parquet.block.row.count.limit": "65536", "compression": "zstd"}
 
 
 def replay(
