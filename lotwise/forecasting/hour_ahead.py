@@ -33,14 +33,15 @@ def settled_cases(points: DataFrame) -> DataFrame:
 
 def weather_cases(inputs: Inputs, known_at: datetime) -> DataFrame:
     """:func:`settled_cases` with the weather at each carpark."""
-    return features.with_local_weather(
-        settled_cases(series.points(inputs.availability)),
+    points = features.with_local_weather(
+        series.bundled_points(series.point_bundles(inputs.availability)),
         inputs.temperature,
         inputs.rainfall,
         inputs.carparks,
         inputs.stations,
         known_at,
     )
+    return settled_cases(points)
 
 
 def kept_for(cases: DataFrame, recipes: Iterable[Recipe]) -> DataFrame:

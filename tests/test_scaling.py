@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotwise import runtime
-from lotwise.forecasting import features
+from lotwise.forecasting import features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
 from lotwise.sources.inputs import Inputs
@@ -107,3 +107,12 @@ def test_the_times_behind_an_origin_give_the_features_of_the_whole_history(spark
     needed = features.times_behind(origins)
     assert len(needed) <= 2 * (20 + 8) + 3
     assert known(points.where(clock.is_any_of("date_time", needed))) == known(points)
+
+
+def test_training_cases_shuffle_each_report_once(inputs, monkeypatch):
+    few = frame(inputs.spark, "staged_temperature", TABLES["staged_temperature"][:1])
+    monkeypatch.setattr(Inputs, "temperature", few)
+    cases = hour_ahead.weather_cases(inputs, START)
+    assert shuffled_rows(cases) < 1.6 * len(REPORTS)
+    assert cases.count() == len(CARPARKS) * (len(TIMES) - 6)
+    assert cases.where("temperature = 27.5").count() == 4 * (len(CARPARKS) - 1)
