@@ -23,6 +23,7 @@ def weather_by_slot(
     """Each station's latest valid readings as of each slot, none older than ``lifetime``.
 
     A reading is copied to the few slots it can serve, which turns an as-of join into an equi-join.
+    The copies are made where a station's pooled readings have met, so they are never shuffled.
     """
     measures = ("temperature", "rainfall")
     readings = (
@@ -39,7 +40,8 @@ def weather_by_slot(
         for name in measures
     ]
     return (
-        readings.withColumns({"first": first, "last": last})
+        readings.repartition("station_id")
+        .withColumns({"first": first, "last": last})
         .withColumn("slot_no", F.explode(slots))
         .groupBy("station_id", "slot_no")
         .agg(*latest)

@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotwise import runtime
+from lotwise.analytics import local_weather
 from lotwise.forecasting import features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
@@ -116,3 +117,10 @@ def test_training_cases_shuffle_each_report_once(inputs, monkeypatch):
     assert shuffled_rows(cases) < 1.6 * len(REPORTS)
     assert cases.count() == len(CARPARKS) * (len(TIMES) - 6)
     assert cases.where("temperature = 27.5").count() == 4 * (len(CARPARKS) - 1)
+
+
+def test_the_copies_of_a_reading_are_not_shuffled(inputs):
+    hourly = inputs.temperature.where("minute(date_time) = 0")
+    by_slot = local_weather.weather_by_slot(hourly, inputs.rainfall.limit(0))
+    assert shuffled_rows(by_slot) <= 2 * 48
+    assert by_slot.count() == 4 * 48
