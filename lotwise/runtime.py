@@ -48,6 +48,9 @@ def tune(spark: SparkSession) -> SparkSession:
         # a million rows in a single task while other cores idle.
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+        # The stock ceilings would let a task group or sort forty million of them.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
         # Otherwise a small cached batch keeps all shuffle partitions, and is written as many files.
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         # Otherwise a hot key stays in one task if the next step reuses the join's partitioning.
@@ -83,6 +86,20 @@ def tasks_for(rows: DataFrame, task_bytes: int = _TASK_BYTES) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(stored / task_bytes))
 
 
+def widen_shuffles(rows: DataFrame) -> None:
+    """Let the session's shuffles start with enough partitions for ``rows``.
+
+    Adaptive execution merges small partitions, but cannot split those of a grouping or a window.
+    A starting number that the session chose itself is kept.
+    """
+    spark, tasks = rows.sparkSession, tasks_for(rows)
+    option, own = "spark.sql.adaptive.coalescePartitions.initialPartitionNum", "lotwise.widenedTo"
+    width = spark.conf.get(option, None)
+    if width == spark.conf.get(own, None) and tasks > int(width or shuffle_partitions(spark)):
+        spark.conf.set(option, tasks)
+        spark.conf.set(own, tasks)
+
+
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that this session allows to be broadcast; negative if it allows none."""
     size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()

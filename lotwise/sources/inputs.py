@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwise.runtime import tune
+from lotwise.runtime import tune, widen_shuffles
 from lotwise.warehouse import star
 
 SCHEMAS = {
@@ -46,6 +46,7 @@ class Inputs:
     def read(self, name: str) -> DataFrame:
         """The table called ``name``. Only an archive keeps the column that names its folders."""
         rows = self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.folder}/{name}.parquet")
+        widen_shuffles(rows)
         return rows if name == "feed_responses" else rows.drop("slot_date")
 
     @property

@@ -4,7 +4,9 @@ All reports, readings and responses are made up for the tests.
 """
 
 from datetime import timedelta
+from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,6 +15,7 @@ from lotwise.analytics import local_weather
 from lotwise.forecasting import features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
+from lotwise.queries import star_schema
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import forecasts as scoring
 from lotwise.streaming.replay import deliver
@@ -124,3 +127,43 @@ def test_the_copies_of_a_reading_are_not_shuffled(inputs):
     by_slot = local_weather.weather_by_slot(hourly, inputs.rainfall.limit(0))
     assert shuffled_rows(by_slot) <= 2 * 48
     assert by_slot.count() == 4 * 48
+
+
+@pytest.fixture(scope="module")
+def large_folder(tmp_path_factory):
+    """The same tables, with the reports repeated to fill some sixty megabytes."""
+    path = tmp_path_factory.mktemp("repeated")
+    for name, rows in TABLES.items():
+        table = pa.concat_tables([arrow_table(name, rows)] * (300 if rows is REPORTS else 1))
+        pq.write_table(table, path / f"{name}.parquet", use_dictionary=False, compression="none")
+    return str(path)
+
+
+@pytest.fixture
+def small_cluster(spark, monkeypatch):
+    """An untuned session that plans like a cluster with one core and two shuffle partitions."""
+    monkeypatch.setattr(runtime, "is_local", lambda _: False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    session.conf.set("spark.sql.shuffle.partitions", "2")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+def assert_shuffles_are_fine_grained(rows, folder):
+    stored = Path(folder, "staged_availability.parquet").stat().st_size
+    shuffles = steps(rows, "ShuffleExchangeExec")
+    assert stored / min(step.outputPartitioning().numPartitions() for step in shuffles) <= 4e6
+    assert rows.sparkSession.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes") == "16m"
+
+
+def test_the_register_join_widens_with_the_reports(small_cluster, large_folder):
+    joined = star_schema.availability_point_in_time(small_cluster, large_folder)
+    assert_shuffles_are_fine_grained(joined, large_folder)
+
+
+def test_a_chosen_number_of_starting_partitions_is_kept(small_cluster, large_folder):
+    option = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    small_cluster.conf.set(option, "3")
+    Inputs(small_cluster, large_folder).read("staged_availability")
+    assert small_cluster.conf.get(option) == "3"
