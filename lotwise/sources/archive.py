@@ -20,11 +20,15 @@ from lotwise.operators.rows import distinct_slots, first_per
 from lotwise.sources.inputs import SCHEMAS
 from lotwise.warehouse import Partition, TableSpec, columns
 
+# A row group is the least that a scan can skip or give to a task, and parsing its bodies is slow.
+_ARCHIVE_OPTIONS = {"parquet.block.row.count.limit": "2048"}
+
 
 def archive_table(name: str) -> TableSpec:
     """A stored archive: one folder per date of the slot, sorted so that scans skip other feeds."""
     by_slot_date = Partition("slot_date", "date", "to_timestamp_ntz(left(slot_key, 8), 'yyyyMMdd')")
-    return TableSpec(name, columns(SCHEMAS["feed_responses"]), by_slot_date, order=("feed",))
+    declared = columns(SCHEMAS["feed_responses"])
+    return TableSpec(name, declared, by_slot_date, order=("feed",), options=_ARCHIVE_OPTIONS)
 
 
 def succeeded() -> Column:
@@ -61,7 +65,8 @@ def in_slots(responses: DataFrame, slots: Collection[datetime]) -> DataFrame:
     """The responses of the listed slots, filtered in the scan."""
     if not slots:
         return responses.limit(0)
-    in_range = with_slot(select_responses(responses, start=min(slots), end=max(slots)))
+    in_range = select_responses(responses, start=min(slots), end=max(slots))
+    in_range = in_range.withColumn("slot", computed_once(clock.slot_from_key("slot_key")))
     return in_range.where(clock.is_any_of("slot", slots)).select(*responses.columns)
 
 

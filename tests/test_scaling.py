@@ -18,8 +18,9 @@ from lotwise.operators import series
 from lotwise.queries import star_schema
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import forecasts as scoring
+from lotwise.streaming import ingest
 from lotwise.streaming.replay import deliver
-from tests.support import arrow_table, bag, frame, setting, time
+from tests.support import arrow_table, bag, data_files, frame, setting, time
 
 # New York's clocks skip an hour in this night.
 START = time("2020-03-08 00:00")
@@ -167,3 +168,10 @@ def test_a_chosen_number_of_starting_partitions_is_kept(small_cluster, large_fol
     small_cluster.conf.set(option, "3")
     Inputs(small_cluster, large_folder).read("staged_availability")
     assert small_cluster.conf.get(option) == "3"
+
+
+def test_an_archived_date_can_be_parsed_by_many_tasks(spark, warehouse):
+    rows = [(n, "rainfall", f"A{n}", "20200308T000000", 0, START, 200, "{}") for n in range(9000)]
+    table = warehouse.table(ingest.RECEIVED)
+    table.append(frame(spark, "feed_responses", rows))
+    assert sum(pq.read_metadata(path).num_row_groups for path in data_files(table.path)) >= 4
