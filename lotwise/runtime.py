@@ -49,6 +49,7 @@ def tune(spark: SparkSession) -> SparkSession:
         "spark.sql.files.openCostInBytes": "128k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
         # The stock ceilings would let a task group or sort forty million of them.
+        "spark.sql.files.maxPartitionBytes": "8m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "32m",
         # Otherwise a small cached batch keeps all shuffle partitions, and is written as many files.

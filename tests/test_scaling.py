@@ -15,7 +15,7 @@ from lotwise.analytics import local_weather
 from lotwise.forecasting import features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
-from lotwise.queries import star_schema
+from lotwise.queries import parking, star_schema
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import forecasts as scoring
 from lotwise.streaming import ingest
@@ -170,6 +170,22 @@ def test_a_chosen_number_of_starting_partitions_is_kept(small_cluster, large_fol
     assert small_cluster.conf.get(option) == "3"
 
 
+def bytes_per_scan_task(rows, folder):
+    (scan,) = steps(rows, "FileSourceScanExec")
+    stored = Path(folder, "staged_availability.parquet").stat().st_size
+    return stored / scan.inputRDD().getNumPartitions()
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        parking.occupancy_gap_fill,
+    ],
+)
+def test_a_task_pools_a_bounded_share_of_the_reports(small_cluster, large_folder, query):
+    assert bytes_per_scan_task(query(small_cluster, large_folder), large_folder) <= 8 * 2**20
+
+
 def test_an_archived_date_can_be_parsed_by_many_tasks(spark, warehouse):
     rows = [(n, "rainfall", f"A{n}", "20200308T000000", 0, START, 200, "{}") for n in range(9000)]
     table = warehouse.table(ingest.RECEIVED)
