@@ -15,7 +15,7 @@ from lotwise.analytics import local_weather
 from lotwise.forecasting import features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
-from lotwise.queries import parking, star_schema
+from lotwise.queries import forecasts, parking, star_schema
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import forecasts as scoring
 from lotwise.streaming import ingest
@@ -180,6 +180,7 @@ def bytes_per_scan_task(rows, folder):
     "query",
     [
         parking.occupancy_gap_fill,
+        forecasts.seasonal_smoothing_forecast,
     ],
 )
 def test_a_task_pools_a_bounded_share_of_the_reports(small_cluster, large_folder, query):
