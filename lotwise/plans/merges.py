@@ -11,6 +11,7 @@ from lotwise.operators.dimensions import CARPARK_DETAILS, register_entries, time
 from lotwise.operators.joins import lookup
 from lotwise.operators.rows import distinct_slots, overall
 from lotwise.plans.incremental import insert_missing
+from lotwise.runtime import checkpoint
 from lotwise.warehouse import Partition, TableSpec, Warehouse, by_date, columns, star
 
 UNIQUE_TIME = replace(star.TIME, name="time_unique", partition=Partition("year", "int"))
@@ -71,10 +72,11 @@ def _newest(reports: DataFrame) -> DataFrame:
         newest = F.when(F.min(version) < F.max(version), F.max(version)).alias("newest")
         return rows.groupBy(*group).agg(newest).where(F.col("newest").isNotNull())
 
-    # Few slots are ever rerun, and only their rows need to be grouped by key.
-    rerun = lookup(reports, contested(reports, ["date_time"]), ["date_time"], "semi")
-    ranked = lookup(reports, contested(rerun, key), key, nulls_match=True)
-    return ranked.where(version == F.coalesce("newest", version))
+    # Few slots are ever rerun, and only their rows need to be grouped and joined by key.
+    slots = checkpoint(contested(reports, ["date_time"]))
+    rerun, single = (lookup(reports, slots, ["date_time"], how) for how in ("semi", "anti"))
+    ranked = lookup(rerun, contested(rerun, key), key, nulls_match=True)
+    return single.unionByName(ranked.where(version == F.coalesce("newest", version)).drop("newest"))
 
 
 def merge_register(warehouse: Warehouse, snapshots: DataFrame) -> None:

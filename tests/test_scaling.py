@@ -15,6 +15,7 @@ from lotwise.analytics import local_weather
 from lotwise.forecasting import features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
+from lotwise.plans import merges
 from lotwise.queries import forecasts, parking, star_schema
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import forecasts as scoring
@@ -187,6 +188,16 @@ def test_a_task_pools_a_bounded_share_of_the_reports(small_cluster, large_folder
     assert bytes_per_scan_task(query(small_cluster, large_folder), large_folder) <= 8 * 2**20
 
 
+def test_only_rerun_slots_are_shuffled_by_key(inputs):
+    rerun = (START, "P0", "C", 9, 300, TIMES[-1])
+    reports = inputs.availability.union(frame(inputs.spark, "staged_availability", [rerun]))
+    # The one rerun slot fits this limit, and its key does not.
+    with setting(inputs.spark, "spark.sql.autoBroadcastJoinThreshold", "30"):
+        newest = merges._newest(merges._versioned(reports, is_new=True))
+        assert shuffled_rows(newest) <= 2 * len(CARPARKS)
+    assert bag(newest, *reports.columns) == dict.fromkeys([rerun, *REPORTS[1:]], 1)
+
+
 def test_an_archived_date_can_be_parsed_by_many_tasks(spark, warehouse):
     rows = [(n, "rainfall", f"A{n}", "20200308T000000", 0, START, 200, "{}") for n in range(9000)]
     table = warehouse.table(ingest.RECEIVED)
