@@ -1,17 +1,15 @@
 """Carparks in relation to each other and to the weather stations."""
 
-from functools import partial
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwise.operators import series, spatial
+from lotwise.operators import bundles, series, spatial
 from lotwise.operators.components import with_component
 from lotwise.operators.joins import lookup
 from lotwise.operators.spatial import POSITION
 from lotwise.runtime import checkpoint, scratch_table
 
-_SPOT = [*POSITION, "date_time"]
+_SPOT = [*POSITION, "date", "date_time"]
 
 
 def nearest_stations(register: DataFrame, stations: DataFrame, count: int = 3) -> DataFrame:
@@ -48,13 +46,20 @@ def occupancy_heatmap(reports: DataFrame, register: DataFrame, cell_m: int = 100
 def nearby_alternatives(reports: DataFrame, register: DataFrame, walk_m: float = 500) -> DataFrame:
     """Whenever a carpark is full: how many within a walk have room, and which is closest.
 
-    The search runs per time and grid cell, and between positions instead of carparks. A first
-    pass keeps only a count and the least distance, so that no pair is ever stored or sorted. A
-    second pass looks no further than that distance, and settles ties by id.
+    The search runs per date and grid cell, and between positions instead of carparks. What a
+    position offers is shuffled as one bundle a day. A first pass keeps only a count and the least
+    distance, so that no pair is ever stored or sorted. A second pass looks no further than that
+    distance, and settles ties by id.
     """
     placed = scratch_table(_placed_points(reports, register))
-    full = placed.where(F.col("free_lots") == 0).select("carpark_id", *_SPOT)
-    search = partial(spatial.within, targets=_offers(placed), radius=walk_m, same=["date_time"])
+    full = bundles.unpack(placed).where(F.col("free_lots") == 0).select("carpark_id", *_SPOT)
+    # Bundles are far larger in memory than their files suggest, so they must not be broadcast.
+    offers = _offers(placed).hint("merge")
+
+    def search(spots: DataFrame, reach: Column | None = None) -> DataFrame:
+        near = spatial.within(spots, offers, walk_m, ["date"], reach)
+        return bundles.pick(near).where(F.col("free_lots") > 0)
+
     counted = (
         search(full.select(*_SPOT).distinct())
         .groupBy(*_SPOT)
@@ -63,7 +68,7 @@ def nearby_alternatives(reports: DataFrame, register: DataFrame, walk_m: float =
     best = (
         search(counted, reach=F.col("least_m"))
         .groupBy(*_SPOT, "options", "distance_m")
-        .agg(F.min("first").alias("first"))
+        .agg(F.min(F.struct("carpark_id", "free_lots")).alias("first"))
     )
     return full.join(best, _SPOT, "left").select(
         "carpark_id",
@@ -76,23 +81,29 @@ def nearby_alternatives(reports: DataFrame, register: DataFrame, walk_m: float =
 
 
 def _placed_points(reports: DataFrame, register: DataFrame) -> DataFrame:
-    """The points of registered carparks, with their position and whether it is ``shared``."""
+    """Registered carparks' bundles of points, with their position and whether it is ``shared``."""
     sites = checkpoint(spatial.carpark_sites(register))
     crowds = sites.groupBy(*POSITION).agg((F.count("*") > 1).alias("shared"))
-    points = series.points(reports).select("carpark_id", "date_time", "free_lots")
+    points = series.point_bundles(reports).drop("capacity")
     return lookup(points, lookup(sites, crowds, POSITION), ["carpark_id"], "inner")
 
 
 def _offers(placed: DataFrame) -> DataFrame:
-    """Per position and time, the number of ``sites`` with room and the ``first`` of them by id.
+    """Bundles of a carpark's ``free_lots``, and of the number of ``sites`` that it stands for.
 
-    Most positions hold one carpark, so only the shared ones are shuffled.
+    Most positions hold one carpark. At a shared one, the first by id that has room at a time
+    stands for all that have.
     """
-    first = F.struct("carpark_id", "free_lots").alias("first")
-    with_room = placed.where(F.col("free_lots") > 0)
-    alone = with_room.where("NOT shared").select(*_SPOT, F.lit(1).alias("sites"), first)
-    crowds = with_room.where("shared").groupBy(*_SPOT)
-    return alone.unionByName(crowds.agg(F.count("*").alias("sites"), F.min(first).alias("first")))
+    ones = F.array_repeat(F.lit(1).cast("bigint"), F.size("free_lots"))
+    alone = placed.where("NOT shared").drop("shared").withColumn("sites", ones)
+    crowds = (
+        bundles.unpack(placed.where("shared"))
+        .where(F.col("free_lots") > 0)
+        .groupBy(*_SPOT)
+        .agg(F.count("*").alias("sites"), F.min(F.struct("carpark_id", "free_lots")).alias("first"))
+        .select(*_SPOT, "sites", "first.*")
+    )
+    return alone.unionByName(bundles.pack(crowds, [*POSITION, "carpark_id"]))
 
 
 def parking_zones(register: DataFrame, hop_m: float = 300) -> DataFrame:

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from lotwise import runtime
-from lotwise.analytics import local_weather
+from lotwise.analytics import local_weather, places
 from lotwise.forecasting import features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
@@ -200,6 +200,12 @@ def test_only_rerun_slots_are_shuffled_by_key(inputs):
     assert bag(newest, *reports.columns) == dict.fromkeys([rerun, *REPORTS[1:]], 1)
 
 
+def test_offers_of_free_lots_are_shuffled_by_the_day(inputs):
+    found = places.nearby_alternatives(inputs.availability, inputs.carparks)
+    assert shuffled_rows(found) < len(REPORTS) / 10
+    assert bag(found)["P15", TIMES[285], 9, "P14", 100.0, 299] == 1
+
+
 def test_an_archived_date_can_be_parsed_by_many_tasks(spark, warehouse):
     rows = [(n, "rainfall", f"A{n}", "20200308T000000", 0, START, 200, "{}") for n in range(9000)]
     table = warehouse.table(ingest.RECEIVED)
