@@ -16,7 +16,7 @@ from lotwise.forecasting import features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
 from lotwise.plans import merges
-from lotwise.queries import forecasts, parking, star_schema
+from lotwise.queries import forecasts, parking, star_schema, weather
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import forecasts as scoring
 from lotwise.streaming import ingest
@@ -206,6 +206,11 @@ def test_offers_of_free_lots_are_shuffled_by_the_day(inputs):
     assert bag(found)["P15", TIMES[285], 9, "P14", 100.0, 299] == 1
 
 
+def test_the_weather_join_widens_with_the_reports(small_cluster, large_folder):
+    joined = weather.availability_weather_asof(small_cluster, large_folder)
+    assert_shuffles_are_fine_grained(joined, large_folder)
+
+
 def test_an_archived_date_can_be_parsed_by_many_tasks(spark, warehouse):
     rows = [(n, "rainfall", f"A{n}", "20200308T000000", 0, START, 200, "{}") for n in range(9000)]
     table = warehouse.table(ingest.RECEIVED)
