@@ -7,6 +7,7 @@ request, so it makes up for an outage of any length. Run a pass every few minute
 
 import logging
 from collections.abc import Callable
+from dataclasses import replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, Window
@@ -15,7 +16,7 @@ from pyspark.sql import functions as F
 from lotwise import feeds
 from lotwise.functions import clock, values
 from lotwise.functions.documents import json_document, let
-from lotwise.operators.rows import first_per
+from lotwise.operators.rows import first_per, union_all
 from lotwise.plans.incremental import upsert
 from lotwise.runtime import checkpoint
 from lotwise.sources import archive
@@ -27,7 +28,11 @@ RETRIES = 5
 RETRY_DELAY = timedelta(minutes=15)
 
 # Named like the input table, so that a polling warehouse can serve as a data folder.
-RESPONSES = archive.archive_table("feed_responses.parquet")
+# A response's outcome is stored beside it, so that later passes need not parse its body again.
+RESPONSES = replace(
+    archive.archive_table("feed_responses.parquet"),
+    lineage=columns("answered boolean, records int, total int"),
+)
 PROGRESS = TableSpec("state/poll_progress", columns("area string, open_since timestamp_ntz"))
 REGISTER_PULLS = TableSpec(
     "reports/register_pulls",
@@ -92,13 +97,15 @@ def _pass(
     requests = archive.select_responses(requests, end=now).select(*feeds.REQUEST).distinct()
     slots = archive.slots_of(requests)
     archived = archive.in_slots(table.read({slot.date() for slot in slots}), slots)
-    outcome = _outcome()
-    outcomes = checkpoint(archived.select(*_RESPONSE, outcome))
+    outcome, is_judged = _outcome(), F.col("answered").isNotNull()
+    judged = archived.where(is_judged).select(*_RESPONSE, *RESPONSES.lineage)
+    outcomes = checkpoint(judged.union(archived.where(~is_judged).select(*_RESPONSE, outcome)))
 
     # Ids rise from pass to pass: the second of the pass, then a number that is unique within it.
     next_id, sent = (now - clock.HISTORY_START) // timedelta(seconds=1) * 2**31, 0
     is_due = F.col("last_tried").isNull() | (F.col("last_tried") <= clock.at(now - RETRY_DELAY))
-    due, saw_pages, goes_on = _open_requests(requests, outcomes).where(is_due), False, True
+    waiting = checkpoint(_open_requests(requests, outcomes))
+    due, failed, saw_pages, goes_on = waiting.where(is_due), [], False, True
     while goes_on:
         # The checkpoint keeps Spark from sending a request again when it recomputes a partition.
         fetched = checkpoint(fetch(due).select("*", outcome))
@@ -112,9 +119,12 @@ def _pass(
             table.append(fetched)
         next_id, sent, saw_pages = next_id + count * tasks, sent + count, saw_pages or pages
         due, outcomes = _next_pages(fetched), outcomes.union(fetched.select(outcomes.columns))
+        failed.append(fetched.where("NOT answered").select(*feeds.REQUEST))
     if saw_pages:
         _report_pulls(warehouse, outcomes)
-    return sent, _open_requests(requests, outcomes)
+    last_tries = waiting.where(is_due & (F.col("attempt") > RETRIES))
+    to_retry = union_all(failed).join(last_tries, list(feeds.REQUEST), "anti")
+    return sent, to_retry.unionByName(waiting.where(~is_due).select(*feeds.REQUEST))
 
 
 def _outcome() -> Column:
@@ -163,8 +173,11 @@ def _open_requests(first_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
         .withColumn("page_no", F.col("page_no") + 1)
         .select(*feeds.REQUEST, "offset")
     )
-    history = outcomes.groupBy(*feeds.REQUEST).agg(
-        F.size(F.collect_set("response_id")).alias("tries"),
+    # A sort is quickest if its first key tells most rows apart, and there are only a few feeds.
+    request = [*_PULL, "feed", "page_no"]
+    by_request = outcomes.repartition(*request).groupBy(*request)
+    history = by_request.agg(
+        F.count_distinct("response_id").cast("int").alias("tries"),
         F.max("fetched_at").alias("last_tried"),
         F.bool_or("answered").alias("answered"),
     )
@@ -172,7 +185,7 @@ def _open_requests(first_pages: DataFrame, outcomes: DataFrame) -> DataFrame:
     return (
         first_pages.withColumn("offset", F.lit(0))
         .unionByName(following)
-        .join(history, list(feeds.REQUEST), "left")
+        .join(history, request, "left")
         .where(~F.col("answered").eqNullSafe(True) & (attempt <= RETRIES + 1))
         .select(*feeds.REQUEST, "offset", "last_tried", attempt.alias("attempt"))
     )

@@ -121,8 +121,10 @@ def scheduled_requests(areas: DataFrame, start: datetime, end: datetime) -> Data
         .when(feed.isin(feeds.AVAILABILITY, "temperature", "rainfall"), True)
         .otherwise(F.minute("slot") % 30 == 0)
     )
+    # A list of areas fits in one task, but the requests that it turns into do not.
     return (
-        areas.withColumn("slot", F.explode(slots))
+        areas.repartition(areas.sparkSession.sparkContext.defaultParallelism, "area")
+        .withColumn("slot", F.explode(slots))
         .withColumn("feed", F.explode(F.lit(list(feeds.ALL))))
         .where(is_due)
         .select("feed", "area", clock.slot_key("slot").alias("slot_key"), F.lit(0).alias("page_no"))

@@ -9,14 +9,16 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from lotwise import runtime
 from lotwise.analytics import local_weather, places
 from lotwise.forecasting import features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
-from lotwise.plans import merges
+from lotwise.plans import merges, polling
 from lotwise.queries import forecasts, parking, star_schema, weather
+from lotwise.sources import live
 from lotwise.sources.inputs import Inputs
 from lotwise.streaming import forecasts as scoring
 from lotwise.streaming import ingest
@@ -216,3 +218,23 @@ def test_an_archived_date_can_be_parsed_by_many_tasks(spark, warehouse):
     table = warehouse.table(ingest.RECEIVED)
     table.append(frame(spark, "feed_responses", rows))
     assert sum(pq.read_metadata(path).num_row_groups for path in data_files(table.path)) >= 4
+
+
+def test_a_poll_stores_outcomes_and_judges_responses_that_have_none(spark, warehouse):
+    request = ("rainfall", "north", "20200308T000000", 0)
+    table = warehouse.table(polling.RESPONSES)
+    table.append(frame(spark, "feed_responses", [(1, *request, START, 200, "{}")]))
+    areas = frame(spark, "area string", [("north",)])
+
+    def fetch(due):
+        return due.withColumns({"status": F.lit(200), "body": F.lit("{}")})
+
+    passes = [polling.poll_on_schedule(areas, warehouse, fetch, t, end=START) for t in TIMES[:4:3]]
+    assert passes == [5, 0]
+    assert bag(table.read(), "answered") == {(True,): 5, (None,): 1}
+
+
+def test_the_schedule_of_many_areas_is_made_by_many_tasks(spark):
+    areas = spark.range(0, 200, 1, 1).select(F.col("id").cast("string").alias("area"))
+    requests = live.scheduled_requests(areas, START, START)
+    assert requests.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
