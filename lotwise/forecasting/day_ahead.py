@@ -28,7 +28,7 @@ def forecast_with_bands(
     The range blends quantiles of the carpark's own training errors with those of everyone's, which
     weigh as much as ``pooled_cases`` own cases. Coverage, width and error go to ``reports/``.
     """
-    cases = scratch_table(features.day_ahead_cases(series.points(reports)))
+    cases = scratch_table(features.day_ahead_cases(series.by_carpark(series.points(reports))))
     in_training = (F.col("date_time") < clock.at(cutoff)) & F.col("has_habit")
     model = HABITS.fit(cases.where(in_training))
     scored = predict(model, cases).withColumn("forecast", features.within_unit(F.col("prediction")))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lotwise import runtime
 from lotwise.analytics import local_weather, places
-from lotwise.forecasting import features, hour_ahead
+from lotwise.forecasting import day_ahead, features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
 from lotwise.plans import merges, polling
@@ -238,3 +238,15 @@ def test_the_schedule_of_many_areas_is_made_by_many_tasks(spark):
     areas = spark.range(0, 200, 1, 1).select(F.col("id").cast("string").alias("area"))
     requests = live.scheduled_requests(areas, START, START)
     assert requests.rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+
+
+def test_the_day_ahead_windows_share_one_shuffle(inputs, warehouse, monkeypatch):
+    moved = []
+
+    def measured(cases):
+        moved.append(shuffled_rows(cases))
+        return runtime.scratch_table(cases)
+
+    monkeypatch.setattr(day_ahead, "scratch_table", measured)
+    day_ahead.forecast_with_bands(warehouse, inputs.availability, START)
+    assert moved == [2 * len(REPORTS)]
