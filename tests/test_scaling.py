@@ -23,6 +23,7 @@ from lotwise.sources.inputs import Inputs
 from lotwise.streaming import forecasts as scoring
 from lotwise.streaming import ingest
 from lotwise.streaming.replay import deliver
+from lotwise.warehouse import Warehouse, star
 from tests.support import arrow_table, bag, data_files, frame, setting, time
 
 # New York's clocks skip an hour in this night.
@@ -250,3 +251,11 @@ def test_the_day_ahead_windows_share_one_shuffle(inputs, warehouse, monkeypatch)
     monkeypatch.setattr(day_ahead, "scratch_table", measured)
     day_ahead.forecast_with_bands(warehouse, inputs.availability, START)
     assert moved == [2 * len(REPORTS)]
+
+
+def test_a_task_reads_a_bounded_share_of_a_stored_fact(small_cluster, large_folder, tmp_path):
+    table = Warehouse(runtime.tune(small_cluster), str(tmp_path)).table(star.AVAILABILITY.spec)
+    stored = Path(table.path, "fact_date=2020-03-08", "part-0.parquet")
+    stored.parent.mkdir(parents=True)
+    stored.hardlink_to(Path(large_folder, "staged_availability.parquet"))
+    assert bytes_per_scan_task(table.read(), large_folder) <= 8 * 2**20
