@@ -187,6 +187,7 @@ def bytes_per_scan_task(rows, folder):
         forecasts.seasonal_smoothing_forecast,
         parking.weekly_occupancy_profile,
         parking.occupancy_anomalies,
+        forecasts.forecast_baseline_backtest,
     ],
 )
 def test_a_task_pools_a_bounded_share_of_the_reports(small_cluster, large_folder, query):
