@@ -188,6 +188,7 @@ def bytes_per_scan_task(rows, folder):
         parking.weekly_occupancy_profile,
         parking.occupancy_anomalies,
         forecasts.forecast_baseline_backtest,
+        parking.occupancy_autocorrelation,
     ],
 )
 def test_a_task_pools_a_bounded_share_of_the_reports(small_cluster, large_folder, query):
