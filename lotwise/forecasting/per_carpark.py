@@ -115,7 +115,7 @@ def seasonal_smoothing(
         return pa.ListArray.from_arrays(np.arange(len(sizes) + 1) * len(ahead), forecasts.ravel())
 
     histories = (
-        series.with_slot_number(series.points(reports))
+        series.with_slot_number(series.whole_series(reports))
         .groupBy("carpark_id")
         .agg(F.sort_array(F.collect_list(F.struct("slot_no", "occupancy"))).alias("history"))
     )

@@ -1,7 +1,7 @@
 """Clean time series from raw lot counter reports, and steps along such series.
 
 One id can stand for very many counters. Reports are therefore pooled into *points*, one per
-carpark and slot, by an aggregation that combines in every task first. After that no carpark has
+carpark and slot, by tasks that share a busy id slot by slot. After that no carpark has
 more than 144 rows a day, so windows over a carpark are bounded by the calendar.
 """
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwise.functions import clock
 from lotwise.operators import bundles
-from lotwise.runtime import tasks_for
+from lotwise.runtime import spread, tasks_for
 
 CAR_LOTS = "C"
 
@@ -66,9 +66,18 @@ def distinct_slots_of_day() -> Column:
 
 
 def points(reports: DataFrame) -> DataFrame:
-    """One row per carpark and time, with ``free_lots``, ``capacity`` and ``occupancy``."""
-    pooled = car_reports(reports).groupBy("carpark_id", "date_time").agg(*pooled_lots())
-    return _with_occupancy(pooled)
+    """One row per carpark and time, with ``free_lots``, ``capacity`` and ``occupancy``.
+
+    Most points have one report, so a scan that pooled them would hold its whole split in memory
+    and save next to nothing. They are pooled after a shuffle that widens with the input.
+    """
+    key = ("carpark_id", "date_time")
+    return _with_occupancy(spread(car_reports(reports), *key).groupBy(*key).agg(*pooled_lots()))
+
+
+def whole_series(reports: DataFrame) -> DataFrame:
+    """The :func:`points`, a bounded share to a task. Later steps per carpark need no shuffle."""
+    return spread(points(reports), "carpark_id")
 
 
 def point_bundles(reports: DataFrame) -> DataFrame:

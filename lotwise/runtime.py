@@ -87,6 +87,17 @@ def tasks_for(rows: DataFrame, task_bytes: int = _TASK_BYTES) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(stored / task_bytes))
 
 
+def spread(rows: DataFrame, *keys: str, task_bytes: int = _TASK_BYTES) -> DataFrame:
+    """Deal ``rows`` by ``keys`` to :func:`tasks_for` tasks, whatever sizes the session prefers.
+
+    Adaptive execution still picks the number for rows that are few, or that come from no files.
+    """
+    tasks = tasks_for(rows, task_bytes)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartition(tasks, *keys)
+    return rows.repartition(*keys)
+
+
 def widen_shuffles(rows: DataFrame) -> None:
     """Let the session's shuffles start with enough partitions for ``rows``.
 

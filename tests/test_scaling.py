@@ -24,7 +24,7 @@ from lotwise.streaming import forecasts as scoring
 from lotwise.streaming import ingest
 from lotwise.streaming.replay import deliver
 from lotwise.warehouse import Warehouse, star
-from tests.support import arrow_table, bag, data_files, frame, setting, time
+from tests.support import arrow_table, assert_same_table, bag, data_files, frame, setting, time
 
 # New York's clocks skip an hour in this night.
 START = time("2020-03-08 00:00")
@@ -261,3 +261,32 @@ def test_a_task_reads_a_bounded_share_of_a_stored_fact(small_cluster, large_fold
     stored.parent.mkdir(parents=True)
     stored.hardlink_to(Path(large_folder, "staged_availability.parquet"))
     assert bytes_per_scan_task(table.read(), large_folder) <= 8 * 2**20
+
+
+@pytest.fixture
+def coarse_cluster(small_cluster, monkeypatch):
+    """The small cluster in a session that asks for Spark's large splits and partitions."""
+    monkeypatch.setattr(type(small_cluster.sparkContext), "defaultParallelism", 1)
+    small_cluster.conf.set("spark.sql.files.maxPartitionBytes", "128m")
+    small_cluster.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    return small_cluster
+
+
+def fewest_holding_tasks(rows):
+    """The fewest tasks of any step that held computed ``rows`` in memory; 0 if a scan did."""
+    kinds = ("HashAggregateExec", "ObjectHashAggregateExec", "SortExec")
+    holding = [step for kind in kinds for step in steps(rows, kind)]
+    return min(step.outputPartitioning().numPartitions() for step in holding)
+
+
+def assert_series_are_held_in_shares(query, session, folder, large_folder):
+    rows = query(session, large_folder)
+    # Repeating all reports changes no occupancy.
+    assert_same_table(rows.toArrow(), query(session, folder).toArrow())
+    stored = Path(large_folder, "staged_availability.parquet").stat().st_size
+    assert fewest_holding_tasks(rows) >= stored / 4e6
+
+
+def test_smoothing_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
+    query = forecasts.seasonal_smoothing_forecast
+    assert_series_are_held_in_shares(query, coarse_cluster, folder, large_folder)
