@@ -41,7 +41,7 @@ def weekly_profile(reports: DataFrame) -> DataFrame:
     """
     when = [clock.weekday("date_time").alias("weekday"), F.hour("date_time").alias("hour")]
     return (
-        series.points(reports)
+        series.whole_series(reports)
         .groupBy("carpark_id", *when)
         .agg(
             F.count("*").alias("points"),

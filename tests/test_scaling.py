@@ -290,3 +290,8 @@ def assert_series_are_held_in_shares(query, session, folder, large_folder):
 def test_smoothing_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
     query = forecasts.seasonal_smoothing_forecast
     assert_series_are_held_in_shares(query, coarse_cluster, folder, large_folder)
+
+
+def test_the_weekly_profile_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
+    query = parking.weekly_occupancy_profile
+    assert_series_are_held_in_shares(query, coarse_cluster, folder, large_folder)
