@@ -295,3 +295,8 @@ def test_smoothing_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
 def test_the_weekly_profile_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
     query = parking.weekly_occupancy_profile
     assert_series_are_held_in_shares(query, coarse_cluster, folder, large_folder)
+
+
+def test_the_search_for_anomalies_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
+    query = parking.occupancy_anomalies
+    assert_series_are_held_in_shares(query, coarse_cluster, folder, large_folder)
