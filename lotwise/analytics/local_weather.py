@@ -15,6 +15,10 @@ from lotwise.operators import series, spatial
 from lotwise.operators.joins import lookup
 from lotwise.operators.rows import overall
 from lotwise.operators.spatial import POSITION
+from lotwise.runtime import spread
+
+# Weather changes slowly, so a stored reading can take less than a byte.
+_READING_TASK_BYTES = 500_000
 
 
 def weather_by_slot(
@@ -24,11 +28,14 @@ def weather_by_slot(
 
     A reading is copied to the few slots it can serve, which turns an as-of join into an equi-join.
     The copies are made where a station's pooled readings have met, so they are never shuffled.
+    Pooling and copying each follow a shuffle that widens with the input, which bounds their tasks.
     """
     measures = ("temperature", "rainfall")
+    valid = valid_temperatures(temperature).unionByName(
+        valid_rainfall(rainfall), allowMissingColumns=True
+    )
     readings = (
-        valid_temperatures(temperature)
-        .unionByName(valid_rainfall(rainfall), allowMissingColumns=True)
+        spread(valid, "station_id", "date_time", task_bytes=_READING_TASK_BYTES)
         .groupBy("station_id", F.col("date_time").alias("read_at"))
         .agg(*(F.max(name).alias(name) for name in measures))
     )
@@ -40,7 +47,7 @@ def weather_by_slot(
         for name in measures
     ]
     return (
-        readings.repartition("station_id")
+        spread(readings, "station_id", task_bytes=_READING_TASK_BYTES)
         .withColumns({"first": first, "last": last})
         .withColumn("slot_no", F.explode(slots))
         .groupBy("station_id", "slot_no")

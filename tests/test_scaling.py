@@ -300,3 +300,18 @@ def test_the_weekly_profile_sizes_its_own_tasks(coarse_cluster, folder, large_fo
 def test_the_search_for_anomalies_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
     query = parking.occupancy_anomalies
     assert_series_are_held_in_shares(query, coarse_cluster, folder, large_folder)
+
+
+def test_the_weather_by_slot_sizes_its_own_tasks(coarse_cluster, tmp_path):
+    for name in ("staged_temperature", "staged_rainfall"):
+        table = pa.concat_tables([arrow_table(name, TABLES[name])] * 200)
+        path = tmp_path / f"{name}.parquet"
+        pq.write_table(table, path, use_dictionary=False, compression="none")
+    inputs = Inputs(coarse_cluster, tmp_path)
+    by_slot = local_weather.weather_by_slot(inputs.temperature, inputs.rainfall)
+    lasting = [TIMES[-1] + clock.SLOT * number for number in (1, 2, 3)]
+    assert bag(by_slot) == {
+        ("W", moment, 27.5, min(moment, TIMES[-1]).hour % 2): 1 for moment in TIMES + lasting
+    }
+    stored = sum(path.stat().st_size for path in tmp_path.iterdir())
+    assert fewest_holding_tasks(by_slot) >= stored / 5e5
