@@ -1,9 +1,11 @@
 """Loading the three facts and the time table."""
 
-from collections.abc import Collection, Mapping
+import math
+from collections.abc import Collection, Iterator, Mapping
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from lotwise.runtime import run_together
 from lotwise.sources import datasets
 from lotwise.warehouse import TableSpec, Warehouse, columns, star
 
+_SORTED_ROWS_PER_TASK = 1_000_000
+
 
 def load_report(fact: star.Fact) -> TableSpec:
     """The count checks of a fact, one row per loaded slot. A slot's row is written last."""
@@ -34,12 +38,18 @@ def _stray_dates(fact: star.Fact) -> TableSpec:
 
 
 def load_fact(warehouse: Warehouse, target: str, staged: DataFrame, append: bool = True) -> None:
-    """Append staged rows to the fact called ``target``, or replace the whole fact by them."""
+    """Append staged rows to the fact called ``target``, or replace the whole fact by them.
+
+    A large load is cut into ranges of time and entity. Rebalancing cannot split what one scan task
+    has read of a date, so its sorts would be as large as the splits.
+    """
     table = warehouse.table(star.fact_named(target).spec)
+    tasks = math.ceil(staged.count() / _SORTED_ROWS_PER_TASK)
+    ranges = tasks if tasks > warehouse.spark.sparkContext.defaultParallelism else None
     if append:
-        table.append(staged)
+        table.append(staged, ranges)
     else:
-        table.replace(staged)
+        table.replace(staged, ranges)
 
 
 def ingest_feed(
@@ -157,3 +167,37 @@ def _noted_stray_dates(warehouse: Warehouse, fact: star.Fact, slot_dates: set[da
     if slot_dates.isdisjoint(notes.partitions()):
         return set()
     return {day for (day,) in notes.read(slot_dates).select("filed_under").distinct().collect()}
+
+
+def availability_by_time(warehouse: Warehouse) -> DataFrame:
+    """Each time of the stored availability fact, with its rows, range of ids and free lots.
+
+    Spark sorts all rows of a task to find the least and greatest text, so each Arrow batch is
+    summarised first. Files are in time order, which leaves few rows of a batch.
+    """
+    keys = ["date_time", "fact_date"]
+    totals = [
+        ([], "count_all"),
+        ("carpark_id", "min"),
+        ("carpark_id", "max"),
+        ("lots_available", "sum"),
+    ]
+    schema = (
+        "date_time timestamp_ntz, fact_date date, count_all bigint, carpark_id_min string, "
+        "carpark_id_max string, lots_available_sum bigint"
+    )
+    names = list(columns(schema))
+
+    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            times = pa.Table.from_batches([batch]).group_by(keys, use_threads=False)
+            yield from times.aggregate(totals).select(names).to_batches()
+
+    stored = warehouse.table(star.AVAILABILITY.spec).read()
+    parts = stored.select(*keys, "carpark_id", "lots_available").mapInArrow(summarise, schema)
+    return parts.groupBy(*keys).agg(
+        F.sum("count_all").alias("row_count"),
+        F.min("carpark_id_min").alias("first_carpark_id"),
+        F.max("carpark_id_max").alias("last_carpark_id"),
+        F.sum("lots_available_sum").alias("lots_sum"),
+    )

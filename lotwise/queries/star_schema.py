@@ -162,13 +162,7 @@ def fact_clustered_write(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     staged = Inputs(spark, data_dir).staged(star.AVAILABILITY)
     facts.load_fact(warehouse, star.AVAILABILITY.name, staged)
-    stored = warehouse.table(star.AVAILABILITY.spec).read()
-    return stored.groupBy("date_time", "fact_date").agg(
-        F.count("*").alias("row_count"),
-        F.min("carpark_id").alias("first_carpark_id"),
-        F.max("carpark_id").alias("last_carpark_id"),
-        F.sum("lots_available").alias("lots_sum"),
-    )
+    return facts.availability_by_time(warehouse)
 
 
 def fact_rerun_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,10 +108,10 @@ class Table:
         """The table as users see it."""
         return self.read().select(*self.spec.columns)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows, repeats included."""
+    def append(self, rows: DataFrame, ranges: int | None = None) -> None:
+        """Add rows, repeats included. ``ranges`` tasks each sort one stretch of the order."""
         self.recover()
-        self._write(rows, "append")
+        self._write(rows, "append", ranges=ranges)
 
     def append_columns(self, rows: DataFrame, names: Sequence[str]) -> None:
         """Add rows whose columns fill ``names`` by position, leaving the other columns null."""
@@ -138,10 +138,10 @@ class Table:
         if len(set(names)) < len(names):
             raise ValueError(f"a column of {self.spec.name} is listed twice")
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, ranges: int | None = None) -> None:
         """Replace everything by rows that come from elsewhere, even by none at all."""
         self.recover()
-        self._write(rows, "overwrite")
+        self._write(rows, "overwrite", ranges=ranges)
 
     def recreate(self) -> None:
         """Drop the table with its data, and create it empty with its schema on file."""
@@ -260,12 +260,19 @@ class Table:
         self._write(rows, "overwrite", "dynamic" if self.spec.partition else "static", file_number)
 
     def _write(
-        self, rows: DataFrame, mode: str, reach: str = "static", file_number: Column | None = None
+        self,
+        rows: DataFrame,
+        mode: str,
+        reach: str = "static",
+        file_number: Column | None = None,
+        ranges: int | None = None,
     ) -> None:
         rows = self._conformed(rows)
         layout = [self.spec.partition.name] if self.spec.partition else []
         if file_number is not None:
             rows = rows.repartition(shuffle_partitions(self.spark), *layout, file_number)
+        elif ranges:
+            rows = rows.repartitionByRange(ranges, *layout, *self.spec.order)
         elif layout and self.spec.rebalance:
             # Rebalancing gives a small partition one file and splits a large one over many tasks.
             rows = rows.hint("rebalance", *layout)

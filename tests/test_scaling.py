@@ -16,7 +16,7 @@ from lotwise.analytics import local_weather, places
 from lotwise.forecasting import day_ahead, features, hour_ahead
 from lotwise.functions import clock
 from lotwise.operators import series
-from lotwise.plans import merges, polling
+from lotwise.plans import facts, merges, polling
 from lotwise.queries import forecasts, parking, star_schema, weather
 from lotwise.sources import live
 from lotwise.sources.inputs import Inputs
@@ -315,3 +315,34 @@ def test_the_weather_by_slot_sizes_its_own_tasks(coarse_cluster, tmp_path):
     }
     stored = sum(path.stat().st_size for path in tmp_path.iterdir())
     assert fewest_holding_tasks(by_slot) >= stored / 5e5
+
+
+@pytest.mark.parametrize("append", [True, False])
+def test_a_large_load_is_sorted_in_ranges(coarse_cluster, folder, tmp_path, monkeypatch, append):
+    monkeypatch.setattr(facts, "_SORTED_ROWS_PER_TASK", 500)
+    warehouse, fact = Warehouse(coarse_cluster, str(tmp_path)), star.AVAILABILITY
+    facts.load_fact(warehouse, fact.name, Inputs(coarse_cluster, folder).staged(fact), append)
+    files = [
+        [(row["date_time"], row["carpark_id"]) for row in pq.read_table(path).to_pylist()]
+        for path in data_files(warehouse.table(fact.spec).path)
+    ]
+    assert max(map(len, files)) < 1000
+    assert [key for keys in sorted(files) for key in keys] == sorted(row[:2] for row in REPORTS)
+
+
+def test_times_are_summarised_without_sorting_the_stored_rows(coarse_cluster, tmp_path):
+    coarse_cluster.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "100")
+    ids = [None, "a", "Z", "\uffff", "\U0001f697"]
+    rows = [(START, carpark, 2**31 - 1) for carpark in ids] * 150 + [(TIMES[1], None, None)]
+    staged = frame(
+        coarse_cluster, "date_time timestamp_ntz, carpark_id string, lots_available int", rows
+    )
+    warehouse = Warehouse(coarse_cluster, str(tmp_path))
+    facts.load_fact(warehouse, star.AVAILABILITY.name, staged)
+    summary = facts.availability_by_time(warehouse)
+    assert bag(summary) == {
+        (START, START.date(), 750, "Z", "\U0001f697", 750 * (2**31 - 1)): 1,
+        (TIMES[1], START.date(), 1, None, None, None): 1,
+    }
+    (batches,) = steps(summary, "MapInArrowExec")
+    assert batches.metrics().apply("pythonNumRowsReceived").value() < 20
