@@ -351,3 +351,8 @@ def test_times_are_summarised_without_sorting_the_stored_rows(coarse_cluster, tm
 def test_the_backtest_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
     query = forecasts.forecast_baseline_backtest
     assert_series_are_held_in_shares(query, coarse_cluster, folder, large_folder)
+
+
+def test_autocorrelation_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
+    query = parking.occupancy_autocorrelation
+    assert_series_are_held_in_shares(query, coarse_cluster, folder, large_folder)
