@@ -29,6 +29,9 @@ SESSION_DEFAULTS = {
 # The stored size of about a million counter readings.
 _TASK_BYTES = 4_000_000
 
+# Readings that wait for a shuffle take some twenty times their stored size.
+_SPLIT_BYTES = 16 * 2**20
+
 
 def build_session(
     master: str | None = None, options: Mapping[str, str] | None = None
@@ -94,10 +97,29 @@ def spread(rows: DataFrame, *keys: str, task_bytes: int = _TASK_BYTES) -> DataFr
     """
     tasks = tasks_for(rows, task_bytes)
     if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        widen_scans(rows)
         return rows.repartition(tasks, *keys)
     return rows.repartition(*keys)
 
 
+def widen_scans(rows: DataFrame) -> None:
+    """Let the session's scans have enough tasks to read ``rows`` in small splits.
+
+    A task that deals rows to over 200 partitions holds its whole split in memory first. A session
+    whose splits are small already, or that chose a least number of tasks itself, is left alone.
+    """
+    spark, tasks = rows.sparkSession, tasks_for(rows, _SPLIT_BYTES)
+    if _bytes_of(spark, "spark.sql.files.maxPartitionBytes") <= _SPLIT_BYTES:
+        return
+    option, own = "spark.sql.files.minPartitionNum", "lotwise.scansWidenedTo"
+    width = spark.conf.get(option, None)
+    cores = spark.sparkContext.defaultParallelism
+    usual = spark.conf.get("spark.sql.leafNodeDefaultParallelism", None) or cores
+    if width == spark.conf.get(own, None) and tasks > int(width or usual):
+        spark.conf.set(option, tasks)
+        spark.conf.set(own, tasks)
+
+
 def widen_shuffles(rows: DataFrame) -> None:
     """Let the session's shuffles start with enough partitions for ``rows``.
 
@@ -114,7 +136,11 @@ def widen_shuffles(rows: DataFrame) -> None:
 
 def broadcast_limit(spark: SparkSession) -> int:
     """The most bytes that this session allows to be broadcast; negative if it allows none."""
-    size = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    return _bytes_of(spark, "spark.sql.autoBroadcastJoinThreshold")
+
+
+def _bytes_of(spark: SparkSession, option: str) -> int:
+    size = spark.conf.get(option).strip().lower()
     number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", size).groups()
     return int(number) * 1024 ** ["", *"kmgtp"].index(unit)
 

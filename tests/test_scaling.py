@@ -356,3 +356,25 @@ def test_the_backtest_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
 def test_autocorrelation_sizes_its_own_tasks(coarse_cluster, folder, large_folder):
     query = parking.occupancy_autocorrelation
     assert_series_are_held_in_shares(query, coarse_cluster, folder, large_folder)
+
+
+@pytest.mark.parametrize(
+    "query", [parking.occupancy_autocorrelation, forecasts.forecast_baseline_backtest]
+)
+def test_a_task_deals_out_a_bounded_share_of_the_reports(coarse_cluster, large_folder, query):
+    assert bytes_per_scan_task(query(coarse_cluster, large_folder), large_folder) <= 16 * 2**20
+    assert coarse_cluster.conf.get("spark.sql.files.maxPartitionBytes") == "128m"
+
+
+@pytest.mark.parametrize(
+    ("option", "value", "fewest_tasks"),
+    [
+        ("spark.sql.files.minPartitionNum", "2", "2"),
+        ("spark.sql.files.maxPartitionBytes", "16MB", None),
+        ("spark.sql.leafNodeDefaultParallelism", "50", None),
+    ],
+)
+def test_chosen_scan_sizes_are_kept(coarse_cluster, large_folder, option, value, fewest_tasks):
+    coarse_cluster.conf.set(option, value)
+    parking.occupancy_autocorrelation(coarse_cluster, large_folder)
+    assert coarse_cluster.conf.get("spark.sql.files.minPartitionNum", None) == fewest_tasks
